@@ -18,6 +18,7 @@ from rosterlens.reports.timeline import SPAN, cohort_spans
 from rosterlens.schema import COHORT
 from rosterlens.sinks.versioned import VersionedTable
 from rosterlens.sources.snapshots import Snapshots
+from rosterlens.sources.tables import literal_table
 
 REGISTER_SCHEMA = """
     office string, cohort_name string, site_name string, first_snapshot long, last_snapshot long,
@@ -56,14 +57,13 @@ def _update(snapshots: Snapshots, path: str, schema: str, merge: _Merge) -> Data
     """Write the table, then the list of merged ids. After a crash between the two, the merge is redone."""
     spark = snapshots.downloads.sparkSession
     table = VersionedTable(spark, f"{path}/rows", schema)
-    ledger = VersionedTable(spark, f"{path}/merged_snapshots", "snapshot_id long")
-    merged = {row.snapshot_id for row in ledger.read().collect()}
+    ledger = VersionedTable(spark, f"{path}/merged_snapshots", "ids array<long>")
+    merged = {snapshot_id for row in ledger.read().collect() for snapshot_id in row.ids}
     if pending := set(snapshots.ids) - merged:
         ids = sorted(merged | pending)
         stored = table.read(before=len(merged) + 1)
         table.replace(merge(stored, replace(snapshots, ids=tuple(ids)), pending), version=len(ids))
-        listed = F.explode(F.lit(ids).cast("array<long>")).alias("snapshot_id")
-        ledger.replace(spark.range(1, numPartitions=1).select(listed), version=len(ids))
+        ledger.replace(literal_table(spark, [[ids]], ledger.schema), version=len(ids))
     return table.read()
 
 

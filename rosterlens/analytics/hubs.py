@@ -29,7 +29,7 @@ def plan_hubs(active: DataFrame, folder: str, count: int = 12) -> DataFrame:
     """
     placed = active.where(has_usable_coordinates())
     with cached(measure(placed, COORDINATES, ["site_count"])) as spots:
-        hubs = [] if spots.isEmpty() else settle_hubs(spots, _cluster(spots, count), count)
+        hubs = _place_hubs(spots, count)
     assigned = placed.select("row_id", _nearest(hubs).alias("hub")).select("row_id", "hub.*")
     return (
         write_table(assigned, f"{folder}/site_hubs")
@@ -56,10 +56,12 @@ def settle_hubs(spots: DataFrame, hubs: Sequence[Position], count: int) -> list[
     raise RuntimeError(f"hubs did not settle in {_MAX_PASSES} passes")
 
 
-def _cluster(spots: DataFrame, count: int) -> list[Position]:
+def _place_hubs(spots: DataFrame, count: int) -> list[Position]:
+    if spots.count() <= count:
+        return sorted(map(tuple, spots.select(*COORDINATES).collect()))
     points = spots.withColumn("features", array_to_vector(F.array(*COORDINATES)))
     model = KMeans(k=count, weightCol="site_count", tol=_TOLERANCE, maxIter=50, seed=1).fit(points)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    return settle_hubs(spots, [tuple(centre.tolist()) for centre in model.clusterCenters()], count)
 
 
 def _regions(spots: DataFrame, hubs: Sequence[Position]) -> list[Row]:

@@ -13,6 +13,7 @@ from rosterlens.period import Period
 from rosterlens.reports.measures import is_recognized, measure, sums
 from rosterlens.reports.prepare import fill_places, filter_active, filter_offices, filter_site_type
 from rosterlens.schema import COHORT, COORDINATES
+from rosterlens.sources.tables import literal_table
 from rosterlens.storage import checkpoint
 
 # Web Mercator maps end just beyond this latitude.
@@ -75,7 +76,7 @@ def geography_rollup(active: DataFrame) -> DataFrame:
     subtotals = finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels))))).withColumns(
         {name: F.when(depth > position, F.col(name)) for position, name in enumerate(levels)}
     )
-    overall = active.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("depth"))
+    overall = literal_table(active.sparkSession, [[0]], "depth int")
     site_count, *others = sums(additive)
     return (
         subtotals.unionByName(overall, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,11 +25,13 @@ from rosterlens.functions.dates import days_between, midnight
 from rosterlens.functions.numbers import nan_to_null
 from rosterlens.functions.text import lower_case
 from rosterlens.operators.frequencies import count_values
+from rosterlens.sources.tables import literal_table
 from rosterlens.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 _HASH_SLOTS = 2**12
+_QUALITY_SCHEMA = "check_rows long, error_ratio double, auc double"
 _ENROLMENT_INPUTS = ("office", "team_size", "lacks_team_size", "planned_years", "lacks_planned_years")
 
 
@@ -53,12 +56,25 @@ OVERRUN = Target(
 )
 
 
+class Quality(NamedTuple):
+    """How a model did on the check rows.
+
+    ``error_ratio`` is its error as a share of the error of always giving the training rows' usual answer:
+    squared against their mean for a yes or no, else absolute against their median. ``auc`` is the chance
+    that a yes scores above a no.
+    """
+
+    check_rows: int
+    error_ratio: float | None
+    auc: float | None = None
+
+
 @dataclass(frozen=True)
 class Forecast:
     """``row_id`` and prediction of the later sites, and the model's quality on the check rows."""
 
     scores: DataFrame
-    quality: dict[str, float | None]
+    quality: Quality
 
 
 def forecast(sites: DataFrame, target: Target, train_before: date, check_before: date, folder: str) -> Forecast:
@@ -78,8 +94,7 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
 
     quality = _quality(_predict(model, check, target), training, target)
     log.info("quality of %s on the check rows: %s", target.output, quality)
-    figures = [F.lit(value).cast("double").alias(name) for name, value in quality.items()]
-    sites.sparkSession.range(1, numPartitions=1).select(*figures).write.json(f"{folder}/quality")
+    literal_table(sites.sparkSession, [quality], _QUALITY_SCHEMA).write.json(f"{folder}/quality")
     return Forecast(score(model, sites.where(planned_end >= midnight(train_before)), target), quality)
 
 
@@ -108,9 +123,7 @@ def _examples(sites: DataFrame, target: Target) -> DataFrame:
 
 def _fit(training: DataFrame, target: Target) -> PipelineModel:
     # One blank case for each of the labels 0 and 1 (Laplace's rule) keeps the fit defined on any history.
-    blanks = training.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(1).alias("row_count")
-    )
+    blanks = literal_table(training.sparkSession, [(0.0, 1), (1.0, 1)], "label double, row_count long")
     settings = {"weightCol": "row_count", "regParam": 0.001, "standardization": False, "maxIter": 40, "tol": 1e-4}
     learner = LogisticRegression(**settings) if target.is_binary else LinearRegression(loss="huber", **settings)
     hasher = FeatureHasher(inputCols=list(target.inputs), outputCol="features", numFeatures=_HASH_SLOTS)
@@ -122,8 +135,7 @@ def _predict(model: PipelineModel, examples: DataFrame, target: Target) -> DataF
     return model.transform(examples).select(*examples.columns, answer.alias(target.output))
 
 
-def _quality(checked: DataFrame, training: DataFrame, target: Target) -> dict[str, float | None]:
-    """The model's error as a share of the error of the best constant answer; for a yes or no, also the AUC."""
+def _quality(checked: DataFrame, training: DataFrame, target: Target) -> Quality:
     label, rows = F.col("label"), F.col("row_count")
     usual = F.try_divide(F.sum(label * rows), F.sum(rows)) if target.is_binary else F.percentile(label, 0.5, rows)
 
@@ -134,8 +146,8 @@ def _quality(checked: DataFrame, training: DataFrame, target: Target) -> dict[st
         F.coalesce(F.sum(rows), F.lit(0)).alias("check_rows"),
         F.try_divide(error(target.output), error("usual")).alias("error_ratio"),
     )
-    quality = figures.first().asDict()
-    if target.is_binary and quality["check_rows"]:
+    quality = Quality(*figures.first())
+    if target.is_binary and quality.check_rows:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=target.output, weightCol="row_count", numBins=0)
-        quality["auc"] = evaluator.evaluate(checked)
+        return quality._replace(auc=evaluator.evaluate(checked))
     return quality

@@ -17,20 +17,20 @@ from rosterlens.reports.summary import office_measures, present_static
 from rosterlens.schema import COHORT
 from rosterlens.sinks.partitions import replace_partitions
 from rosterlens.sinks.periods import read_all_periods
+from rosterlens.sources.tables import literal_table
 
 
 def quarter_summaries(sites: DataFrame, programme: Period) -> DataFrame:
     """The batch report's office summary for every quarter of the programme, from one scan."""
-    first, last = _bounds(programme)
     period = period_key("quarter_start", quarter_end("quarter_start")).alias("period")
     measures = (
         office_measures(_reported(sites, programme), by=["last_quarter"])
-        .withColumn("quarter_start", F.explode(quarters_between(first, F.col("last_quarter"))))
+        .withColumn("quarter_start", _each_reporting_quarter(programme))
         .groupBy(period, "office")
         .agg(*sums(SUMMARY_MEASURES))
     )
-    quarters = F.explode(quarters_between(first, last)).alias("quarter_start")
-    return present_static(measures, sites.sparkSession.range(1, numPartitions=1).select(quarters).select(period))
+    keys = [[quarter.key] for quarter in programme.quarters()]
+    return present_static(measures, literal_table(sites.sparkSession, keys, "period string"))
 
 
 def backfill_summaries(sites: DataFrame, programme: Period, folder: str) -> DataFrame:
@@ -42,7 +42,6 @@ def backfill_summaries(sites: DataFrame, programme: Period, folder: str) -> Data
 
 def running_by_quarter(sites: DataFrame, programme: Period) -> DataFrame:
     """Sites and cohorts really running in each quarter, beside the report's count, which includes later starts."""
-    first, _ = _bounds(programme)
     first_running = F.when(F.col("start_date") <= F.col("planned_end"), quarter_start("start_date"))
     stretches = measure(
         _reported(sites, programme).dropna(subset="office"),
@@ -55,7 +54,7 @@ def running_by_quarter(sites: DataFrame, programme: Period) -> DataFrame:
 
     is_running_cohort = (F.col("running_sites") > 0) & F.col("cohort_name").isNotNull() & F.col("coach").isNotNull()
     return (
-        stretches.withColumn("quarter_start", F.explode(quarters_between(first, F.col("last_quarter"))))
+        stretches.withColumn("quarter_start", _each_reporting_quarter(programme))
         .groupBy("quarter_start", *COHORT)
         .agg(
             F.sum("site_count").alias("reported_sites"),
@@ -98,12 +97,11 @@ def enrolment_flow(sites: DataFrame) -> DataFrame:
     )
 
 
-def _bounds(programme: Period) -> tuple[Column, Column]:
-    return quarter_start(midnight(programme.start)), quarter_start(midnight(programme.end))
+def _each_reporting_quarter(programme: Period) -> Column:
+    return F.explode(quarters_between(quarter_start(midnight(programme.start)), F.col("last_quarter")))
 
 
 def _reported(sites: DataFrame, programme: Period) -> DataFrame:
     """The sites that any quarter reports, with the ``last_quarter`` that does."""
-    _, last = _bounds(programme)
     reported = filter_active(sites, Period.quarter_of(programme.start).start)
-    return reported.withColumn("last_quarter", F.least(quarter_start("planned_end"), last))
+    return reported.withColumn("last_quarter", quarter_start(F.least("planned_end", midnight(programme.end))))

@@ -9,6 +9,7 @@ from rosterlens.functions.geo import has_coordinates
 from rosterlens.reports.measures import sums
 from rosterlens.reports.summary import TOTAL
 from rosterlens.schema import COHORT, COORDINATES
+from rosterlens.sources.tables import literal_table
 
 # 2^14 registers give a standard error of 0.8%, so a miss of 5% is over six deviations away.
 _LOG_REGISTERS = 14
@@ -39,7 +40,7 @@ def office_reach(sites: DataFrame) -> DataFrame:
         .groupBy("office")
         .agg(*merged)
     )
-    empty_total = sites.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
+    empty_total = literal_table(sites.sparkSession, [[True]], "is_total boolean")
     return (
         offices.withColumn("is_total", F.explode(F.lit([False, True])))
         .unionByName(empty_total, allowMissingColumns=True)

@@ -68,7 +68,8 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     lookup = names.select(F.col("node").alias(column), F.col("name").alias("_new"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    renamed = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column))
+    return renamed.select(*rows.columns)
 
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:

@@ -28,11 +28,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 def cross_check_sql() -> dict[str, str]:
     """DuckDB SQL by query name, over views named after the tables. It is written for clarity, not scale."""
     names = sorted(entry.name.removesuffix(".sql") for entry in _SQL.iterdir() if entry.is_file())
-    return {name: _load_sql(name) for name in names}
+    return {name: load_sql(name) for name in names}
 
 
-def _load_sql(name: str) -> str:
+def load_sql(name: str) -> str:
     """Read a statement, replacing each ``$other`` by the query or shared part of that name."""
     source = next(path for path in (_SQL / f"{name}.sql", _SQL / "parts" / f"{name}.sql") if path.is_file())
     template = Template(source.read_text(encoding="utf-8"))
-    return template.substitute({other: _load_sql(other) for other in template.get_identifiers()})
+    return template.substitute({other: load_sql(other) for other in template.get_identifiers()})

@@ -17,6 +17,7 @@ from rosterlens.schema import DATE_COLUMNS, SHEET_HEADERS
 from rosterlens.sinks import csv_files, json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import parse_records, read_exported_texts, record_sites, rejected_records
+from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_table
 from rosterlens.storage import checkpoint, new_folder, write_table
 
@@ -67,5 +68,5 @@ def export_points(
 ) -> DataFrame:
     """Write the point table of the dashboard's map export for one setting of its filters."""
     shown = filter_site_type(read_active(spark, data_dir, period), site_type)
-    points = locations.export_points(shown, read_table(spark, data_dir, "offices"), chosen)
+    points = locations.export_points(shown, read_offices(spark, data_dir), chosen)
     return write_table(points, f"{folder or new_folder(spark, 'export')}/points")

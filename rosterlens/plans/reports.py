@@ -13,6 +13,7 @@ from rosterlens.plans.inputs import PERIOD, read_active
 from rosterlens.reports import completed, locations, offices, prepare, runs, summary, tables, timeline
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import parse_records, record_sites
+from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_roster, read_table
 from rosterlens.storage import new_folder
 
@@ -20,7 +21,7 @@ from rosterlens.storage import new_folder
 def static_report(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Run the batch report on the raw sheet and return its four stored tables as one."""
     outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
-    run = runs.run_report(read_table(spark, data_dir, "sites_raw"), read_table(spark, data_dir, "offices"), outputs)
+    run = runs.run_report(read_table(spark, data_dir, "sites_raw"), read_offices(spark, data_dir), outputs)
     return tables.stack_sections(run.tables).select(F.lit(period.key).alias("period"), "*")
 
 
@@ -28,7 +29,7 @@ def interactive_report(spark: SparkSession, data_dir: str, *, period: Period = P
     """Build the dashboard from the raw sheet and return the tables and count of its opening view as one."""
     outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
     sheet = read_table(spark, data_dir, "sites_raw")
-    run = runs.run_report(sheet, read_table(spark, data_dir, "offices"), outputs, interactive=True)
+    run = runs.run_report(sheet, read_offices(spark, data_dir), outputs, interactive=True)
     return tables.stack_sections(run.tables)
 
 
@@ -42,7 +43,7 @@ def filtered_report(
 ) -> DataFrame:
     """Answer one setting of the dashboard's filters from the exported JSON records."""
     sites = record_sites(parse_records(read_table(spark, data_dir, "site_records")))
-    view = tables.dashboard_view(sites, read_table(spark, data_dir, "offices"), period.start, site_type, chosen)
+    view = tables.dashboard_view(sites, read_offices(spark, data_dir), period.start, site_type, chosen)
     return tables.stack_sections(view)
 
 
@@ -53,13 +54,13 @@ def prepare_sites(spark: SparkSession, data_dir: str, *, period: Period = PERIOD
 
 def site_locations_static(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """The batch report's map markers."""
-    return locations.static_locations(read_active(spark, data_dir, period), read_table(spark, data_dir, "offices"))
+    return locations.static_locations(read_active(spark, data_dir, period), read_offices(spark, data_dir))
 
 
 def site_locations_interactive(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """The dashboard's map markers."""
     active = read_active(spark, data_dir, period)
-    return locations.interactive_locations(active, read_table(spark, data_dir, "offices"))
+    return locations.interactive_locations(active, read_offices(spark, data_dir))
 
 
 def cohort_timeline_static(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
@@ -94,17 +95,17 @@ def completed_cohorts_interactive(spark: SparkSession, data_dir: str, *, period:
 
 def timeline_series(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """Each office's timeline bars as pages of arrays for a chart."""
-    return timeline.timeline_series(read_active(spark, data_dir, period), read_table(spark, data_dir, "offices"))
+    return timeline.timeline_series(read_active(spark, data_dir, period), read_offices(spark, data_dir))
 
 
 def point_series(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """Each office's export points as pages of arrays for a map."""
-    return locations.point_series(read_active(spark, data_dir, period), read_table(spark, data_dir, "offices"))
+    return locations.point_series(read_active(spark, data_dir, period), read_offices(spark, data_dir))
 
 
 def office_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's tick list of offices."""
-    return offices.office_choices(read_roster(spark, data_dir), read_table(spark, data_dir, "offices"))
+    return offices.office_choices(read_roster(spark, data_dir), read_offices(spark, data_dir))
 
 
 def load_counts(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:

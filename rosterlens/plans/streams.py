@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD
+from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_roster, read_table, stream_table
 from rosterlens.storage import new_folder
 from rosterlens.streaming import records, refresh, requests, sites, workbooks
@@ -18,7 +19,7 @@ def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period =
     return refresh.refresh_job(
         stream_table(spark, data_dir, "snapshots"),
         partial(read_table, spark, data_dir, "snapshot_sites"),
-        read_table(spark, data_dir, "offices"),
+        read_offices(spark, data_dir),
         period,
         folder or new_folder(spark, "stream"),
     ).catch_up()
@@ -26,7 +27,7 @@ def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period =
 
 def stream_site_locations(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Keep the map markers current while sites are appended."""
-    appended, offices = stream_table(spark, data_dir, "sites"), read_table(spark, data_dir, "offices")
+    appended, offices = stream_table(spark, data_dir, "sites"), read_offices(spark, data_dir)
     return sites.locations_job(appended, offices, period.start, folder or new_folder(spark, "stream")).catch_up()
 
 

@@ -10,7 +10,7 @@ from rosterlens.reports.pages import write_report_pages
 from rosterlens.reports.runs import run_workbook_reports
 from rosterlens.reports.tables import stack_sections
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.tables import read_table
+from rosterlens.sources.offices import read_offices
 from rosterlens.sources.workbooks import check_workbooks, decode_workbooks, read_downloads, rejected_workbooks, sheet_rows
 from rosterlens.storage import checkpoint, new_folder, write_table
 
@@ -30,13 +30,13 @@ def scan_workbooks(spark: SparkSession, data_dir: str, *, folder: str = "") -> D
 def workbook_reports(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Run the batch report for every good download and return its summary and completed cohorts."""
     outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
-    report = run_workbook_reports(read_downloads(spark, data_dir), read_table(spark, data_dir, "offices"), outputs)
+    report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
     return stack_sections({name: report[name] for name in ("summary", "completed")}, keys=["workbook_id"])
 
 
 def workbook_report_pages(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Write an HTML report for every good download and return the index of the pages."""
     outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
-    offices = read_table(spark, data_dir, "offices")
+    offices = read_offices(spark, data_dir)
     report = run_workbook_reports(read_downloads(spark, data_dir), offices, outputs)
     return write_report_pages(report, offices, outputs)

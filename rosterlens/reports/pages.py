@@ -21,6 +21,7 @@ from rosterlens.reports.offices import lookup_office_style
 from rosterlens.schema import LOCATION
 from rosterlens.sinks.csv_files import COMPLETED_HEADERS, SUMMARY_HEADERS
 from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.sources.tables import literal_table
 from rosterlens.storage import cached
 
 _LOCATION_HEADERS = {**{name: name.capitalize() for name in LOCATION}, "site_count": "Sites"}
@@ -52,6 +53,15 @@ def write_report_pages(report: Mapping[str, DataFrame], offices: DataFrame, outp
         return outputs.write_table("page_index", index)
 
 
+def write_single_page(
+    tables: Mapping[str, DataFrame], file_name: str, offices: DataFrame, outputs: PeriodOutputs
+) -> DataFrame:
+    """Write the page for the four tables of one workbook, as workbook 1."""
+    report = {section: table.withColumn("workbook_id", F.lit(1).cast("long")) for section, table in tables.items()}
+    report["workbooks"] = literal_table(offices.sparkSession, [(1, file_name)], "workbook_id long, file_name string")
+    return write_report_pages(report, offices, outputs)
+
+
 def _slots(report: Mapping[str, DataFrame], offices: DataFrame, period: Period) -> dict[str, DataFrame]:
     """The fragments for each ``$name`` line of the template."""
     workbooks, locations = report["workbooks"], report["locations"]

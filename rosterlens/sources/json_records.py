@@ -33,11 +33,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     parsed = spread(records).select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
 
     is_whole = F.col("damaged").isNull() & (F.size("items") == 2) & F.get("items", 1)["_envelope_end"]
-    return parsed.select(
-        "row_id",
-        F.when(is_whole, F.get("items", 0)).alias("record"),
-        F.when(is_whole, None).otherwise(F.col("record_json")).alias("record_json"),
-    )
+    record = F.when(is_whole, F.get("items", 0))
+    rejected_text = F.when(record.isNull(), F.col("record_json"))
+    return parsed.select("row_id", record.alias("record"), rejected_text.alias("record_json"))
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rosterlens.schema import conform_schema
 
@@ -29,6 +34,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(table_path(data_dir, f"{{{name}}}"))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few constant rows. Passed as Arrow they become part of the plan, and need no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that costly parsing follows. A large scan is left unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -14,11 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_iso_date, parse_us_date
-from rosterlens.schema import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, SCHEDULE_COLUMNS, SHEET_COLUMNS, SHEET_HEADERS
+from rosterlens.schema import (
+    DATE_COLUMNS,
+    OPTIONAL_COLUMNS,
+    REQUIRED_COLUMNS,
+    SCHEDULE_COLUMNS,
+    SHEET_COLUMNS,
+    SHEET_HEADERS,
+    MissingColumnsError,
+)
 from rosterlens.session import ship_with_tasks
 from rosterlens.sources import xlsx
-from rosterlens.sources.tables import read_table, spread, table_path
-from rosterlens.storage import exists
+from rosterlens.sources.tables import literal_table, read_table, spread, table_path
+from rosterlens.storage import checkpoint, exists
 
 ship_with_tasks(xlsx.__name__)
 
@@ -60,7 +68,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     scanned = files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
     # The scan passes over files of zero bytes, but a failed download has to be reported.
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    listed = literal_table(spark, [[uri] for uri in files.inputFiles()], "uri string")
     listed = listed.withColumn("uri", F.regexp_replace("uri", "^file:///", "file:/"))
     skipped = listed.join(scanned.select("uri"), "uri", "left_anti")
     escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
@@ -83,11 +91,6 @@ def decode_workbooks(downloads: DataFrame) -> DataFrame:
     return spread(downloads.select(*DOWNLOAD, "file_bytes")).mapInArrow(decode, schema)
 
 
-def is_header_row() -> Column:
-    """Whether a decoded row is row 1, which every download has exactly once."""
-    return F.col("sheet_row") == 1
-
-
 def check_workbooks(decoded: DataFrame) -> DataFrame:
     """Per download: ``ok``, ``missing_columns`` or ``unreadable``, the absent headers and the row count."""
 
@@ -100,7 +103,7 @@ def check_workbooks(decoded: DataFrame) -> DataFrame:
         .when(F.size(missing_required) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return decoded.where(is_header_row()).select(
+    return decoded.where(F.col("sheet_row") == 1).select(
         *DOWNLOAD,
         status.alias("status"),
         missing_required.alias("missing_required"),
@@ -119,24 +122,9 @@ def rejected_workbooks(decoded: DataFrame) -> DataFrame:
     return check_workbooks(decoded).where(F.col("status") != "ok")
 
 
-def name_cells(decoded: DataFrame) -> DataFrame:
-    """Spread ``cells`` over the sheet's columns: all text but ``participants``, with markers as null."""
-    cells = F.transform("cells", lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
-    values = F.col("_values")
-    named = {name: values[position] for position, name in enumerate(SHEET_COLUMNS)}
-    named["participants"] = F.when(_kind("participants") == xlsx.NUMBER, named["participants"].try_cast("double"))
-    return decoded.withColumn("_values", cells).withColumns(named).drop("_values", "cells")
-
-
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The raw site table: every row below the header of every good download, with its file and position."""
-    rows = name_cells(decoded.where(~is_header_row()))
-    return rows.select("workbook_id", "file_name", "sheet_row", *SHEET_COLUMNS)
-
-
-def is_stray_cell(name: str) -> Column:
-    """Whether a named cell of a date column holds something other than a real date."""
-    return F.col(name).isNotNull() & (_kind(name) != xlsx.DATE)
+    return _data_rows(decoded).select("workbook_id", "file_name", "sheet_row", *SHEET_COLUMNS)
 
 
 def dated_sheets(decoded: DataFrame) -> DataFrame:
@@ -148,13 +136,43 @@ def dated_sheets(decoded: DataFrame) -> DataFrame:
     whole_sheet = Window.partitionBy("workbook_id")
 
     def dates(name: str) -> Column:
-        is_mixed = F.bool_or(is_stray_cell(name)).over(whole_sheet)
+        is_mixed = F.bool_or(_is_stray_cell(name)).over(whole_sheet)
         return F.when(is_mixed, parse_us_date(F.col(name))).otherwise(parse_iso_date(F.col(name)))
 
-    rows = name_cells(decoded.where(~is_header_row())).withColumnRenamed("sheet_row", "row_id")
+    rows = _data_rows(decoded).withColumnRenamed("sheet_row", "row_id")
     return rows.withColumns({name: dates(name) for name in SCHEDULE_COLUMNS})
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """One .xlsx file as a raw sheet, in which a column of nothing but date cells is typed.
+
+    Unlike a scan of many files, this raises if the file is unreadable or lacks a required header.
+    """
+    decoded = checkpoint(decode_workbooks(read_workbook_files(spark, path)))
+    if rejected := rejected_workbooks(decoded).first():
+        if rejected.missing_required:
+            raise MissingColumnsError(f"{path} lacks required columns: {', '.join(rejected.missing_required)}")
+        raise ValueError(f"{path} is not a readable workbook")
+    rows = _data_rows(decoded)
+    is_mixed = rows.select(*[F.bool_or(_is_stray_cell(name)).alias(name) for name in DATE_COLUMNS]).first()
+    typed = rows.withColumns({name: parse_iso_date(F.col(name)) for name in DATE_COLUMNS if not is_mixed[name]})
+    return typed.select(F.col("sheet_row").alias("row_id"), *SHEET_COLUMNS)
+
+
+def _data_rows(decoded: DataFrame) -> DataFrame:
+    """The rows below the header, with ``cells`` spread over named columns: all text but ``participants``."""
+    cells = F.transform("cells", lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
+    values = F.col("_values")
+    named = {name: values[position] for position, name in enumerate(SHEET_COLUMNS)}
+    named["participants"] = F.when(_kind("participants") == xlsx.NUMBER, named["participants"].try_cast("double"))
+    return decoded.where(F.col("sheet_row") > 1).withColumn("_values", cells).withColumns(named).drop("_values", "cells")
+
+
+def _is_stray_cell(name: str) -> Column:
+    """Whether a named cell of a date column holds something other than a real date."""
+    return F.col(name).isNotNull() & (_kind(name) != xlsx.DATE)
+
+
 def _kind(name: str) -> Column:
     return F.substring("kinds", SHEET_COLUMNS.index(name) + 1, 1)
 
