@@ -1,30 +1,25 @@
 """What changed from one complete copy of the sheet to the next.
 
-Every copy is compared with its predecessor in the same aggregation: each row is listed under its own
-copy as the new state and under the following copy as the old one, so no self-join is needed.
+Copies are compared without a self-join: one aggregation per key gives that key's state in each copy,
+and neighbouring states are then paired within the row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
 from rosterlens.reports.measures import categorize_implementation, measure
 from rosterlens.reports.prepare import coerce_numbers, filter_active
-from rosterlens.schema import SHEET_COLUMNS
+from rosterlens.schema import SHEET_COLUMNS, SITE, TRACKS
 from rosterlens.sources.snapshots import Snapshots
 
-# The sheet has no site key and row numbers shift between copies, so these names identify a site.
-SITE = ("office", "cohort_name", "site_name")
-
-
-def standing_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per copy and fully named site, with the columns of its topmost row in the struct ``site``."""
-    named = rows.dropna(subset=list(SITE))
-    return named.groupBy("snapshot_id", *SITE).agg(F.min_by(F.struct(*columns), "row_id").alias("site"))
+# An aggregation holds one state per copy, so a long history is compared in stretches of this many copies.
+COPIES_PER_PASS = 16
 
 
 def summary_by_snapshot(snapshots: Snapshots, period: Period) -> DataFrame:
@@ -39,11 +34,18 @@ def summary_by_snapshot(snapshots: Snapshots, period: Period) -> DataFrame:
         "recognized_sites": "recognized_change",
     }
     active = filter_active(snapshots.rows, period.start).dropna(subset="office")
-    counts = _on_both_sides(measure(active, ["snapshot_id", "office"], changes), snapshots)
-    return counts.groupBy("snapshot_id", "office").agg(
-        *[_new(F.col(name)).alias(name) for name in changes],
+    counts = measure(active, ["snapshot_id", "office"], changes)
+    pairs = compare_copies(counts, snapshots.ids, ["office"], lambda copy: F.max(F.when(copy, F.struct(*changes))))
+
+    def count(side: str, name: str) -> Column:
+        return F.coalesce(f"{side}.{name}", F.lit(0))
+
+    return pairs.select(
+        "snapshot_id",
+        "office",
+        *[count("now", name).alias(name) for name in changes],
         *[
-            F.when(_has_predecessor(snapshots), _new(F.col(name)) - _old(F.col(name))).alias(change)
+            F.when(_has_predecessor(snapshots), count("now", name) - count("before", name)).alias(change)
             for name, change in changes.items()
         ],
     )
@@ -54,55 +56,71 @@ def row_changes(snapshots: Snapshots) -> DataFrame:
 
     An edit is one removal and one addition; moving a row is no change. The first copy adds all its rows.
     """
-    rows = coerce_numbers(snapshots.rows).select("snapshot_id", *SHEET_COLUMNS)
-    kept = F.least("now", "before")
+    rows = coerce_numbers(snapshots.rows)
     return (
-        _on_both_sides(rows, snapshots)
-        .groupBy("snapshot_id", *SHEET_COLUMNS)
-        .agg(_new(F.lit(1)).alias("now"), _old(F.lit(1)).alias("before"))
+        compare_copies(rows, snapshots.ids, SHEET_COLUMNS, lambda copy: F.sum(F.when(copy, 1)))
+        .fillna(0, ["now", "before"])
         .groupBy("snapshot_id", "office", "cohort_name")
-        .agg(
-            F.sum(kept).alias("kept_rows"),
-            F.sum(F.col("now") - kept).alias("added_rows"),
-            F.sum(F.col("before") - kept).alias("removed_rows"),
-        )
+        .agg(*row_turnover())
         .where(F.col("added_rows") + F.col("removed_rows") > 0)
     )
 
 
+def row_turnover() -> list[Column]:
+    """Aggregates that count kept, added and removed rows from how often each occurs ``now`` and ``before``."""
+    kept = F.least("now", "before")
+    return [
+        F.sum(kept).alias("kept_rows"),
+        F.sum(F.col("now") - kept).alias("added_rows"),
+        F.sum(F.col("before") - kept).alias("removed_rows"),
+    ]
+
+
 def track_transitions(snapshots: Snapshots) -> DataFrame:
-    """Sites per copy, office and move between tracks, where ``Absent`` stands for joining or leaving."""
-    track = F.coalesce(categorize_implementation(), F.lit("Other"))
-    tracks = standing_rows(snapshots.rows, ["implementation"]).select("snapshot_id", *SITE, "site.*")
+    """Sites per copy, office and move between tracks, where ``Absent`` stands for joining or leaving.
+
+    Where a copy lists a site more than once, the topmost row stands for it.
+    """
+    # Tracks travel as numbers, which Spark aggregates by hashing; text would make it sort the rows.
+    tracks = F.lit([*TRACKS.values(), "Other"])
+    track_number = F.array_position(tracks, F.coalesce(categorize_implementation(), F.lit("Other"))).cast("int")
 
-    def on_side(is_side: Column) -> Column:
-        return F.coalesce(F.max(F.when(is_side, track)), F.lit("Absent"))
+    def track(side: str) -> Column:
+        return F.coalesce(F.try_element_at(tracks, side), F.lit("Absent"))
 
+    named = snapshots.rows.dropna(subset=SITE)
     return (
-        _on_both_sides(tracks, snapshots)
+        compare_copies(named, snapshots.ids, SITE, lambda copy: F.min_by(track_number, F.when(copy, F.col("row_id"))))
         .where(_has_predecessor(snapshots))
-        .groupBy("snapshot_id", *SITE)
-        .agg(on_side(~F.col("is_new")).alias("from_track"), on_side(F.col("is_new")).alias("to_track"))
-        .groupBy("snapshot_id", "office", "from_track", "to_track")
+        .groupBy("snapshot_id", "office", track("before").alias("from_track"), track("now").alias("to_track"))
         .agg(F.count("*").alias("site_count"))
     )
 
 
-def _on_both_sides(rows: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """List each row under its own copy with ``is_new``, and under the following copy without."""
-    sides = F.array(
-        F.struct("snapshot_id", F.lit(True).alias("is_new")),
-        F.struct(snapshots.following().alias("snapshot_id"), F.lit(False).alias("is_new")),
-    )
-    return rows.select(*rows.drop("snapshot_id").columns, F.inline(sides)).dropna(subset="snapshot_id")
+def compare_copies(
+    rows: DataFrame, ids: Sequence[int], keys: Sequence[str], state: Callable[[Column], Column]
+) -> DataFrame:
+    """Per key and ``snapshot_id``: the key's state ``now`` and in the copy ``before``, if either holds it.
 
+    ``state`` takes the condition that a row belongs to one copy and gives an aggregate over such rows,
+    which must be null when there are none.
+    """
 
-def _new(count: Column) -> Column:
-    return F.sum(F.when(F.col("is_new"), count).otherwise(0))
-
+    def compare(start: int) -> DataFrame:
+        stretch = [ids[start - 1] if start else None, *ids[start : start + COPIES_PER_PASS]]
+        states = F.array(*[state(F.col("snapshot_id") == snapshot_id) for snapshot_id in stretch])
+        later_copies = F.posexplode(F.lit(stretch[1:]).cast("array<long>")).alias("step", "snapshot_id")
+        return (
+            rows.where(F.col("snapshot_id").isin(stretch[0 if start else 1 :]))
+            .groupBy(*keys)
+            .agg(states.alias("states"))
+            .select("*", later_copies)
+            .withColumns({"before": F.get("states", "step"), "now": F.get("states", F.col("step") + 1)})
+            .select("snapshot_id", *keys, "before", "now")
+        )
 
-def _old(count: Column) -> Column:
-    return F.sum(F.when(F.col("is_new"), 0).otherwise(count))
+    pairs = union_all(map(compare, range(0, max(len(ids), 1), COPIES_PER_PASS)))
+    return pairs.dropna(how="all", subset=["before", "now"])
 
 
 def _has_predecessor(snapshots: Snapshots) -> Column:

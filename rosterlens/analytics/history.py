@@ -12,10 +12,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.analytics.changes import SITE, standing_rows
 from rosterlens.functions.dates import days_between
 from rosterlens.reports.timeline import SPAN, cohort_spans
-from rosterlens.schema import COHORT
+from rosterlens.schema import COHORT, SITE
 from rosterlens.sinks.versioned import VersionedTable
 from rosterlens.sources.snapshots import Snapshots
 from rosterlens.sources.tables import literal_table
@@ -68,8 +67,11 @@ def _update(snapshots: Snapshots, path: str, schema: str, merge: _Merge) -> Data
 
 
 def _merge_register(stored: DataFrame, snapshots: Snapshots, pending: set[int]) -> DataFrame:
+    """Fold the topmost row of each site in each pending copy into what is known about that site."""
+    named = snapshots.only(pending).rows.dropna(subset=SITE)
+    topmost = named.groupBy("snapshot_id", *SITE).agg(F.min_by(F.struct(*_REGISTERED), "row_id").alias("site"))
     seen_in = F.col("snapshot_id")
-    sightings = standing_rows(snapshots.only(pending).rows, _REGISTERED).select(
+    sightings = topmost.select(
         *SITE,
         "site",
         seen_in.alias("first_snapshot"),

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import has_usable_coordinates
 from rosterlens.reports.measures import measure
 from rosterlens.schema import COORDINATES
-from rosterlens.storage import cached, write_table
+from rosterlens.sources.tables import literal_table
+from rosterlens.storage import checkpoint, write_table
 
 Position = tuple[float, float]
 
@@ -25,17 +26,16 @@ _MAX_PASSES = 200
 def plan_hubs(active: DataFrame, folder: str, count: int = 12) -> DataFrame:
     """Place the hubs, write each site's hub to ``<folder>/site_hubs``, and return one row per hub.
 
-    A site's ``cost`` is its squared distance in degrees to its nearest hub.
+    A site's ``cost`` is its squared distance in degrees to its nearest hub. Clustering runs on the
+    distinct positions, weighted by their sites.
     """
     placed = active.where(has_usable_coordinates())
-    with cached(measure(placed, COORDINATES, ["site_count"])) as spots:
-        hubs = _place_hubs(spots, count)
-    assigned = placed.select("row_id", _nearest(hubs).alias("hub")).select("row_id", "hub.*")
-    return (
-        write_table(assigned, f"{folder}/site_hubs")
-        .groupBy("hub_no", *COORDINATES)
-        .agg(F.count("*").alias("site_count"), F.sum("cost").alias("cost"))
-    )
+    hubs = _place_hubs(checkpoint(measure(placed, COORDINATES, ["site_count"])), count)
+    site_hubs = write_table(_assign(placed, hubs).select("row_id", "hub_no", "cost"), f"{folder}/site_hubs")
+    served = site_hubs.groupBy("hub_no").agg(F.count("*").alias("site_count"), F.sum("cost").alias("cost"))
+    numbered = [(number, *hub) for number, hub in enumerate(hubs, start=1)]
+    positions = literal_table(active.sparkSession, numbered, "hub_no int, latitude double, longitude double")
+    return positions.join(served, "hub_no")
 
 
 def settle_hubs(spots: DataFrame, hubs: Sequence[Position], count: int) -> list[Position]:
@@ -68,22 +68,25 @@ def _regions(spots: DataFrame, hubs: Sequence[Position]) -> list[Row]:
     """One row per hub that has sites, in hub order: their mean, their spots and the worst served one."""
     sites = F.col("site_count")
     regions = (
-        spots.withColumn("hub", _nearest(hubs))
-        .groupBy("hub.hub_no")
+        _assign(spots, hubs)
+        .groupBy("hub_no")
         .agg(
             *[(F.sum(sites * F.col(name)) / F.sum(sites)).alias(name) for name in COORDINATES],
             F.count("*").alias("spots"),
-            F.max(F.struct((sites * F.col("hub.cost")).alias("cost"), *COORDINATES)).alias("worst"),
+            F.max(F.struct((sites * F.col("cost")).alias("cost"), *COORDINATES)).alias("worst"),
         )
     )
     return sorted(regions.collect())
 
 
-def _nearest(hubs: Sequence[Position]) -> Column:
-    """The ``cost``, ``hub_no`` and position of a row's nearest hub; ties go to the lower number."""
-    options = [
-        f"(pow(latitude - {north!r}D, 2) + pow(longitude - {east!r}D, 2), {number}, {north!r}D, {east!r}D)"
-        for number, (north, east) in enumerate(hubs, start=1)
-    ]
-    nearest = F.expr(f"array_min(array({', '.join(options)}))")
-    return nearest.cast("struct<cost: double, hub_no: int, latitude: double, longitude: double>")
+def _assign(rows: DataFrame, hubs: Sequence[Position]) -> DataFrame:
+    """Add the ``cost`` and ``hub_no`` of each row's nearest hub; ties go to the lower number."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    offsets = [(latitude - north, longitude - east) for north, east in hubs]
+    costs = F.array(*[north * north + east * east for north, east in offsets]).cast("array<double>")
+    return (
+        rows.withColumn("costs", costs)
+        .withColumn("cost", F.array_min("costs"))
+        .withColumn("hub_no", F.array_position("costs", F.col("cost")).cast("int"))
+        .drop("costs")
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import has_coordinates, has_usable_coordinates, mercator_tile
@@ -66,22 +66,19 @@ def marker_clusters(active: DataFrame, cells_per_degree: int = 16) -> DataFrame:
 
 
 def geography_rollup(active: DataFrame) -> DataFrame:
-    """Measures per city (``depth`` 3), state (2), country (1) and overall (0, present even without sites)."""
+    """Measures per city (``depth`` 3), state (2), country (1) and overall (0, present even without sites).
+
+    Subtotals are first taken per cohort, which spreads the overall row and makes cohorts countable.
+    """
     levels = ("country", "state", "city")
     additive = ("site_count", "implementation_sites", "recognized_sites", "total_participants")
+    at_each_depth = fill_places(active).withColumn("depth", F.explode(F.lit([0, 1, 2, 3])))
+    area = [F.when(F.col("depth") > above, F.col(name)).alias(name) for above, name in enumerate(levels)]
     is_named = F.col("office").isNotNull() & F.col("cohort_name").isNotNull() & F.col("coach").isNotNull()
-    depth = F.col("depth")
-
-    finest = measure(fill_places(active), [*levels, *COHORT], additive)
-    subtotals = finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels))))).withColumns(
-        {name: F.when(depth > position, F.col(name)) for position, name in enumerate(levels)}
-    )
-    overall = literal_table(active.sparkSession, [[0]], "depth int")
     site_count, *others = sums(additive)
     return (
-        subtotals.unionByName(overall, allowMissingColumns=True)
-        .groupBy("depth", *levels, *COHORT)
-        .agg(*sums(additive))
+        measure(at_each_depth, ["depth", *area, *COHORT], additive)
+        .unionByName(literal_table(active.sparkSession, [[0]], "depth int"), allowMissingColumns=True)
         .groupBy("depth", *levels)
         .agg(site_count, F.count_if(is_named).alias("cohort_count"), *others)
     )
@@ -90,7 +87,7 @@ def geography_rollup(active: DataFrame) -> DataFrame:
 def busiest_locations(active: DataFrame, one_in: int = 500) -> DataFrame:
     """The exact coordinates that hold at least one in ``one_in`` of all sites with coordinates."""
     spots = measure(active.where(has_coordinates()), COORDINATES, ["site_count"])
-    counted = spots.withColumn("total_sites", _total(spots, "site_count"))
+    counted = spots.withColumn("total_sites", spots.select(F.sum("site_count")).scalar())
     return counted.where(F.col("site_count") * one_in >= F.col("total_sites"))
 
 
@@ -104,7 +101,3 @@ def nearest_recognized_peer(sites: DataFrame, period: Period, radius_m: int = 50
     seekers = filter_site_type(filter_active(placed, period.start), "yes").where(~is_recognized(sites))
     matched = join_lookup(seekers, nearest_within(seekers, peers, radius_m), COORDINATES, "left")
     return matched.select("row_id", F.col("target_id").alias("peer_row_id"), "distance_m")
-
-
-def _total(rows: DataFrame, name: str) -> Column:
-    return rows.select(F.sum(name)).scalar()

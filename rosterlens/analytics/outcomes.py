@@ -26,7 +26,7 @@ def top_cohorts(sites: DataFrame, count: int = 10, min_sites: int = 5) -> DataFr
         F.desc("recognition_rate"), F.desc("implementation_sites"), "cohort_name", "coach"
     )
     return (
-        measure(sites.dropna(subset=list(COMPLETED_COHORT)), COHORT, counts)
+        measure(sites.dropna(subset=COMPLETED_COHORT), COHORT, counts)
         .where(F.col("implementation_sites") >= min_sites)
         .withColumn("recognition_rate", F.try_divide("recognized_sites", "implementation_sites"))
         .withColumn("office_rank", F.row_number().over(best_first))
@@ -37,9 +37,8 @@ def top_cohorts(sites: DataFrame, count: int = 10, min_sites: int = 5) -> DataFr
 
 def cohort_overruns(sites: DataFrame) -> DataFrame:
     """Days by which finished cohorts passed their planned end, per office and year: mean and exact percentiles."""
-    keys = ["office", "end_year"]
     overruns = (
-        sites.dropna(subset=list(COHORT))
+        sites.dropna(subset=COHORT)
         .groupBy(*COHORT)
         .agg(
             F.year(F.max("actual_end")).alias("end_year"),
@@ -47,18 +46,7 @@ def cohort_overruns(sites: DataFrame) -> DataFrame:
         )
         .dropna(subset="days")
     )
-    days, cohorts = F.col("days"), F.col("row_count")
-    return (
-        cumulative_counts(overruns, keys, "days")
-        .groupBy(*keys)
-        .agg(
-            F.sum(cohorts).alias("cohort_count"),
-            F.sum(F.when(days > 0, cohorts).otherwise(0)).alias("late_cohorts"),
-            (F.sum(days * cohorts) / F.sum(cohorts)).alias("mean_days"),
-            percentile("days", 50).alias("median_days"),
-            percentile("days", 90).alias("p90_days"),
-        )
-    )
+    return _lateness(overruns, ["office", "end_year"], "cohort")
 
 
 def likelihood_outcomes(sites: DataFrame) -> DataFrame:
@@ -78,6 +66,12 @@ def likelihood_outcomes(sites: DataFrame) -> DataFrame:
     )
 
 
+def anticipation_accuracy(sites: DataFrame) -> DataFrame:
+    """How many days after the date that coaches anticipated sites really earned recognition, per office."""
+    misses = sites.select("office", days_between("anticipated_recognition_date", "recognition_date").alias("days"))
+    return _lateness(misses.dropna(), ["office"], "site")
+
+
 def recognition_curve(sites: DataFrame, today: date) -> DataFrame:
     """The Kaplan-Meier share of implementation sites recognized within a number of days, per office.
 
@@ -114,3 +108,19 @@ def recognition_quantiles(sites: DataFrame, percents: Sequence[int] = (10, 25, 5
         .select("office", "site_count", F.inline("quantiles"))
         .select("office", "pct", "site_count", "wait_days")
     )
+
+
+def _lateness(rows: DataFrame, keys: Sequence[str], unit: str) -> DataFrame:
+    """Per key: the rows, those whose ``days`` are above zero, and the mean, median and 90th percentile."""
+    days, count = F.col("days"), F.col("row_count")
+    return (
+        cumulative_counts(rows, keys, "days")
+        .groupBy(*keys)
+        .agg(
+            F.sum(count).alias(f"{unit}_count"),
+            F.sum(F.when(days > 0, count).otherwise(0)).alias(f"late_{unit}s"),
+            (F.sum(days * count) / F.sum(count)).alias("mean_days"),
+            percentile("days", 50).alias("median_days"),
+            percentile("days", 90).alias("p90_days"),
+        )
+    )

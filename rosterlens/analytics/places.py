@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions.geo import has_usable_coordinates
+from rosterlens.functions.geo import has_plottable_coordinates, has_usable_coordinates
 from rosterlens.functions.text import is_filled, lower_case
 from rosterlens.operators.components import add_component_totals, label_components, link_by_key
 from rosterlens.operators.frequencies import count_values, most_frequent
 from rosterlens.operators.joins import join_lookup
 from rosterlens.schema import COORDINATES, PLACE, UNKNOWN_PLACE
-from rosterlens.storage import checkpoint
+from rosterlens.storage import checkpoint, measured
 
 
 def names_a_place() -> Column:
@@ -36,21 +36,56 @@ def fill_missing_coordinates(sites: DataFrame) -> DataFrame:
     return filled.select("row_id", *COORDINATES, "donor_rows").fillna({"donor_rows": 0})
 
 
+def repair_coordinates(sites: DataFrame, max_degrees: float = 1.0, min_donors: int = 3) -> DataFrame:
+    """Find sites drawn far from the usual coordinates of their place, and undo the slip that explains it.
+
+    ``fault`` names the first correction that brings a site within ``max_degrees`` of them. If none does,
+    it is ``unexplained`` and the coordinates are null. A place needs ``min_donors`` sites that agree.
+    """
+    usual = usual_coordinates(sites).where(F.col("donor_rows") >= min_donors)
+    usual = usual.select(*PLACE, F.struct(*COORDINATES).alias("usual"))
+    drawn = sites.where(has_plottable_coordinates()).select("row_id", *PLACE, *COORDINATES)
+
+    def is_near(north: Column, east: Column) -> Column:
+        # Longitudes are compared the short way around the globe.
+        apart = F.abs(north - F.col("usual.latitude")), F.abs(F.pmod(east - F.col("usual.longitude") + 180, 360) - 180)
+        return F.greatest(*apart) <= max_degrees
+
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    corrections = {
+        "swapped": (longitude, latitude),
+        "longitude_sign": (latitude, -longitude),
+        "latitude_sign": (-latitude, longitude),
+        "both_signs": (-latitude, -longitude),
+    }
+    repairs = [
+        F.when(is_near(*pair), F.struct(F.lit(fault).alias("fault"), pair[0].alias("north"), pair[1].alias("east")))
+        for fault, pair in corrections.items()
+    ]
+    return (
+        drawn.join(measured(usual), list(PLACE))
+        .where(~is_near(latitude, longitude))
+        .select("row_id", F.coalesce(*repairs).alias("repair"))
+        .select("row_id", "repair.*")
+        .toDF("row_id", "fault", *COORDINATES)
+        .fillna({"fault": "unexplained"})
+    )
+
+
 def merge_place_variants(sites: DataFrame) -> DataFrame:
     """Group the spellings of a place and name each group after its commonest one.
 
-    Spellings are linked, through chains of any length, by a shared pair of coordinates or by being
-    equal apart from case and outer spaces.
+    Spellings that are equal apart from case and outer spaces are one node of a graph. Nodes that share a
+    pair of coordinates are linked, and a group is whatever chains of such links connect.
     """
-    spot = F.when(has_usable_coordinates(), F.struct(*COORDINATES)).alias("spot")
-    sightings = count_values(sites.where(names_a_place()), *PLACE, spot)
-    sightings = checkpoint(sightings.withColumn("place", F.to_json(F.array(*PLACE))))
-    places = sightings.groupBy("place", *PLACE).agg(F.sum("row_count").alias("site_count"))
+    spot = [F.when(has_usable_coordinates(), F.col(name)).alias(name) for name in COORDINATES]
+    folded = F.to_json(F.array(*[lower_case(F.trim(name)) for name in PLACE]))
+    sightings = checkpoint(count_values(sites.where(names_a_place()), *PLACE, *spot).withColumn("folded", folded))
 
-    folded = places.withColumns({name: lower_case(F.trim(name)) for name in PLACE})
-    links = link_by_key(sightings, "place", ["spot"]).unionByName(link_by_key(folded, "place", PLACE))
+    places = sightings.groupBy("folded", *PLACE).agg(F.sum("row_count").alias("site_count"))
+    links = link_by_key(sightings.dropna(subset=COORDINATES), "folded", COORDINATES)
     grouped = add_component_totals(
-        label_components(places, "place", links),
+        label_components(places, "folded", links),
         most_frequent(*PLACE, count="site_count").alias("main"),
         F.count("*").alias("group_places"),
         F.sum("site_count").alias("group_sites"),

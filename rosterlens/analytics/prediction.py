@@ -1,8 +1,9 @@
 """Models that learn from past sites what to expect of later ones.
 
-Every input is reduced to a few coarse values, so the training rows collapse in one pass into a small
-weighted table, and the solver's iterations never touch the sites. Text is hashed, which keeps a model
-the same size however many offices and ratings occur, and copes with ones it has not seen.
+Every input is reduced to a few coarse values, so one pass collapses the sites into a much smaller table
+of weighted cases. Fitting, scoring and checking all work on that table, and a join hands the scores back
+to the sites. Text is hashed, which keeps a model the same size however many offices and ratings occur,
+and copes with ones that it has not seen.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -22,17 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import days_between, midnight
-from rosterlens.functions.numbers import nan_to_null
 from rosterlens.functions.text import lower_case
 from rosterlens.operators.frequencies import count_values
+from rosterlens.operators.joins import join_null_safe
 from rosterlens.sources.tables import literal_table
-from rosterlens.storage import checkpoint
+from rosterlens.storage import checkpoint, write_table
 
 log = logging.getLogger(__name__)
 
 _HASH_SLOTS = 2**12
+_ENROLMENT_INPUTS = ("office", "team_size", "planned_months")
 _QUALITY_SCHEMA = "check_rows long, error_ratio double, auc double"
-_ENROLMENT_INPUTS = ("office", "team_size", "lacks_team_size", "planned_years", "lacks_planned_years")
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,20 @@ class Target:
 
 
 RECOGNITION = Target(
-    "probability", "recognition_date IS NOT NULL", (*_ENROLMENT_INPUTS, "implementation", "likelihood")
+    output="probability",
+    label="recognition_date IS NOT NULL",
+    inputs=(*_ENROLMENT_INPUTS, "implementation", "likelihood"),
 )
 DROPOUT = Target(
-    "risk", "CASE WHEN implementation = 'Dropout' THEN 1 WHEN implementation IN ('Yes', 'No') THEN 0 END", _ENROLMENT_INPUTS
+    output="risk",
+    label="CASE WHEN implementation = 'Dropout' THEN 1 WHEN implementation IN ('Yes', 'No') THEN 0 END",
+    inputs=_ENROLMENT_INPUTS,
 )
 OVERRUN = Target(
-    "predicted_days", "datediff(actual_end, planned_end)", (*_ENROLMENT_INPUTS, "implementation"), is_binary=False
+    output="predicted_days",
+    label="datediff(actual_end, planned_end)",
+    inputs=(*_ENROLMENT_INPUTS, "implementation"),
+    is_binary=False,
 )
 
 
@@ -81,58 +89,60 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
     """Fit on sites planned to end before ``train_before``, and score all later ones with the saved model.
 
     The later sites planned to end before ``check_before`` have had time to show their outcome. They
-    measure the model but never shape it. The model and its quality are stored under ``folder``.
+    measure the model but never shape it. ``folder`` receives the model, its scores and its quality.
     """
-    planned_end = F.col("planned_end")
-    examples = _examples(sites.where(planned_end < midnight(check_before)), target)
-    is_past = (planned_end < midnight(train_before)).alias("is_past")
-    cases = checkpoint(count_values(examples.dropna(subset="label"), is_past, *target.inputs, "label"))
-    training, check = cases.where("is_past"), cases.where("NOT is_past")
-
-    _fit(training, target).save(f"{folder}/model")
-    model = PipelineModel.load(f"{folder}/model")
-
-    quality = _quality(_predict(model, check, target), training, target)
+    is_past = F.col("planned_end") < midnight(train_before)
+    label = F.when(F.col("planned_end") < midnight(check_before), F.expr(target.label).cast("double"))
+    sites = _add_coarse_inputs(sites)
+    cases = checkpoint(count_values(sites, is_past.alias("is_past"), *target.inputs, label.alias("label")))
+    training, later = cases.where("is_past AND label IS NOT NULL"), cases.where("NOT is_past")
+
+    fitted = _fit(training, target)
+    fitted.save(f"{folder}/model")
+    saved = type(fitted).load(f"{folder}/model")
+    scores = write_table(_score(saved, later.select(*target.inputs).distinct(), target), f"{folder}/scores")
+
+    quality = _quality(join_null_safe(later.dropna(subset="label"), scores, target.inputs), training, target)
     log.info("quality of %s on the check rows: %s", target.output, quality)
     literal_table(sites.sparkSession, [quality], _QUALITY_SCHEMA).write.json(f"{folder}/quality")
-    return Forecast(score(model, sites.where(planned_end >= midnight(train_before)), target), quality)
-
-
-def score(model: PipelineModel, sites: DataFrame, target: Target) -> DataFrame:
-    """``row_id`` and prediction of each site."""
-    return _predict(model, _examples(sites, target), target).select("row_id", target.output)
+    scored_sites = join_null_safe(sites.where(~is_past), scores, target.inputs)
+    return Forecast(scored_sites.select("row_id", target.output), quality)
+
+
+def _add_coarse_inputs(sites: DataFrame) -> DataFrame:
+    """Whole people and whole months. Outlier head counts and placeholder dates are treated as unknown."""
+    people, days = F.col("participants"), days_between("start_date", "planned_end")
+    return sites.withColumns(
+        {
+            "team_size": F.when(people.between(1, 50), people.cast("int")),
+            "planned_months": F.when(days.between(1, 3 * 365), F.ceil(days / 30)),
+        }
+    )
 
 
-def _examples(sites: DataFrame, target: Target) -> DataFrame:
-    """Inputs and label per site. Outlier head counts and placeholder dates are treated as unknown."""
-    participants = F.rint(nan_to_null("participants"))
-    days = days_between("start_date", "planned_end")
-    has_team, has_plan = participants.between(1, 50), days.between(1, 3 * 365)
-    inputs = {
-        "office": lower_case(F.trim("office")),
-        "implementation": F.col("implementation"),
-        "likelihood": lower_case(F.trim("likelihood")),
-        "team_size": F.when(has_team, F.log(participants)).otherwise(0.0),
-        "lacks_team_size": F.when(has_team, 0.0).otherwise(1.0),
-        "planned_years": F.when(has_plan, F.rint(days / 30) / 12).otherwise(0.0),
-        "lacks_planned_years": F.when(has_plan, 0.0).otherwise(1.0),
-    }
-    label = F.expr(target.label).cast("double").alias("label")
-    return sites.select("row_id", "planned_end", *[inputs[name].alias(name) for name in target.inputs], label)
+def _add_features(cases: DataFrame, target: Target) -> DataFrame:
+    """Text is folded. A number enters as its logarithm, with a flag for when it is unknown."""
+    features = {}
+    for name, data_type in cases.select(*target.inputs).dtypes:
+        if data_type == "string":
+            features[f"folded_{name}"] = lower_case(F.trim(name))
+        else:
+            features |= {f"log_{name}": F.log(name), f"lacks_{name}": F.isnull(name).cast("double")}
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
+    return hasher.transform(cases.withColumns(features))
 
 
-def _fit(training: DataFrame, target: Target) -> PipelineModel:
+def _fit(training: DataFrame, target: Target) -> Model:
     # One blank case for each of the labels 0 and 1 (Laplace's rule) keeps the fit defined on any history.
     blanks = literal_table(training.sparkSession, [(0.0, 1), (1.0, 1)], "label double, row_count long")
-    settings = {"weightCol": "row_count", "regParam": 0.001, "standardization": False, "maxIter": 40, "tol": 1e-4}
+    settings = {"weightCol": "row_count", "regParam": 0.001, "tol": 0.001}
     learner = LogisticRegression(**settings) if target.is_binary else LinearRegression(loss="huber", **settings)
-    hasher = FeatureHasher(inputCols=list(target.inputs), outputCol="features", numFeatures=_HASH_SLOTS)
-    return Pipeline(stages=[hasher, learner]).fit(training.unionByName(blanks, allowMissingColumns=True))
+    return learner.fit(_add_features(training.unionByName(blanks, allowMissingColumns=True), target))
 
 
-def _predict(model: PipelineModel, examples: DataFrame, target: Target) -> DataFrame:
+def _score(model: Model, cases: DataFrame, target: Target) -> DataFrame:
     answer = vector_to_array(F.col("probability"))[1] if target.is_binary else F.col("prediction")
-    return model.transform(examples).select(*examples.columns, answer.alias(target.output))
+    return model.transform(_add_features(cases, target)).select(*target.inputs, answer.alias(target.output))
 
 
 def _quality(checked: DataFrame, training: DataFrame, target: Target) -> Quality:
@@ -143,8 +153,7 @@ def _quality(checked: DataFrame, training: DataFrame, target: Target) -> Quality
         return F.sum(rows * F.abs(F.col(answer) - label) ** (2 if target.is_binary else 1))
 
     figures = checked.withColumn("usual", training.select(usual).scalar()).select(
-        F.coalesce(F.sum(rows), F.lit(0)).alias("check_rows"),
-        F.try_divide(error(target.output), error("usual")).alias("error_ratio"),
+        F.coalesce(F.sum(rows), F.lit(0)), F.try_divide(error(target.output), error("usual"))
     )
     quality = Quality(*figures.first())
     if target.is_binary and quality.check_rows:

@@ -12,7 +12,7 @@ from rosterlens.operators.frequencies import count_values
 from rosterlens.period import Period
 from rosterlens.reports.measures import has_track
 from rosterlens.reports.prepare import coerce_numbers, is_active
-from rosterlens.schema import SHEET_COLUMNS
+from rosterlens.schema import SHEET_COLUMNS, SITE
 from rosterlens.session import run_together
 from rosterlens.storage import write_table
 
@@ -64,6 +64,26 @@ def repeated_rows(sites: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def conflicting_rows(sites: DataFrame) -> DataFrame:
+    """Sites listed more than once with differing cells, as when a pasted row was edited, and where they differ.
+
+    Cells are compared by 64-bit hashes, so that the shuffle carries numbers instead of long notes.
+    """
+    compared = sorted(set(SHEET_COLUMNS) - set(SITE))
+    differing = [F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in compared]
+    return (
+        coerce_numbers(sites.dropna(subset=SITE))
+        .groupBy(*SITE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+            F.array_compact(F.array(*differing)).alias("differing_columns"),
+        )
+        .where(F.size("differing_columns") > 0)
+    )
+
+
 def cohort_conflicts(active: DataFrame) -> DataFrame:
     """Cohort names whose sites disagree on the coach or the actual end, with the commonest of each."""
     name = ["office", "cohort_name"]

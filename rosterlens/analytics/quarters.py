@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import midnight, period_key, quarter_end, quarter_start, quarters_between
+from rosterlens.functions.numbers import clamp
+from rosterlens.operators.frequencies import count_values
 from rosterlens.period import Period
 from rosterlens.reports.measures import SUMMARY_MEASURES, is_completed, measure, sums
 from rosterlens.reports.prepare import filter_active
@@ -19,6 +21,9 @@ from rosterlens.sinks.partitions import replace_partitions
 from rosterlens.sinks.periods import read_all_periods
 from rosterlens.sources.tables import literal_table
 
+# A set of quarters is kept in the bits of a long.
+_MAX_QUARTERS = 62
+
 
 def quarter_summaries(sites: DataFrame, programme: Period) -> DataFrame:
     """The batch report's office summary for every quarter of the programme, from one scan."""
@@ -41,32 +46,43 @@ def backfill_summaries(sites: DataFrame, programme: Period, folder: str) -> Data
 
 
 def running_by_quarter(sites: DataFrame, programme: Period) -> DataFrame:
-    """Sites and cohorts really running in each quarter, beside the report's count, which includes later starts."""
-    first_running = F.when(F.col("start_date") <= F.col("planned_end"), quarter_start("start_date"))
-    stretches = measure(
-        _reported(sites, programme).dropna(subset="office"),
-        [*COHORT, first_running.alias("first_running"), "last_quarter"],
-        ["site_count", "total_participants"],
+    """Sites and cohorts really running in each quarter, beside the report's count, which includes later starts.
+
+    The quarters in which a site runs are the bits of one number. A cohort's are then the OR of its
+    sites', so cohorts are counted without being repeated for each quarter.
+    """
+    if len(programme.quarters()) > _MAX_QUARTERS:
+        raise ValueError(f"at most {_MAX_QUARTERS} quarters can be counted in one run")
+
+    def bit(moment: str) -> Column:
+        position = clamp(quarters_between(midnight(programme.start), moment), 0, _MAX_QUARTERS)
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    first_to_last = F.greatest(2 * bit("last_quarter") - bit("start_date"), F.lit(0))
+    runs_in = F.when(F.col("start_date") <= F.col("planned_end"), first_to_last)
+    reported = _reported(sites, programme).dropna(subset="office").withColumn("runs_in", runs_in)
+    cohorts = (
+        reported.dropna(subset=COHORT)
+        .groupBy(*COHORT)
+        .agg(F.max("last_quarter").alias("last_quarter"), F.bit_or("runs_in").alias("runs_in"))
     )
 
     def while_running(name: str) -> Column:
-        return F.sum(F.when(F.col("first_running") <= F.col("quarter_start"), F.col(name)))
+        return F.sum(F.when(F.col("runs_in").bitwiseAND(bit("quarter_start")) != 0, F.col(name)))
 
-    is_running_cohort = (F.col("running_sites") > 0) & F.col("cohort_name").isNotNull() & F.col("coach").isNotNull()
+    pattern = ["office", "last_quarter", "runs_in"]
     return (
-        stretches.withColumn("quarter_start", _each_reporting_quarter(programme))
-        .groupBy("quarter_start", *COHORT)
+        measure(reported, pattern, ["site_count", "total_participants"])
+        .unionByName(count_values(cohorts, *pattern), allowMissingColumns=True)
+        .withColumn("quarter_start", _each_reporting_quarter(programme))
+        .groupBy("quarter_start", "office")
         .agg(
             F.sum("site_count").alias("reported_sites"),
             while_running("site_count").alias("running_sites"),
+            while_running("row_count").alias("running_cohorts"),
             while_running("total_participants").alias("running_participants"),
         )
-        .groupBy("quarter_start", "office")
-        .agg(
-            *sums(["reported_sites", "running_sites"]),
-            F.count_if(is_running_cohort).alias("running_cohorts"),
-            *sums(["running_participants"]),
-        )
+        .fillna(0)
     )
 
 
@@ -98,7 +114,9 @@ def enrolment_flow(sites: DataFrame) -> DataFrame:
 
 
 def _each_reporting_quarter(programme: Period) -> Column:
-    return F.explode(quarters_between(quarter_start(midnight(programme.start)), F.col("last_quarter")))
+    first = quarter_start(midnight(programme.start))
+    steps = F.sequence(F.lit(0), quarters_between(first, "last_quarter"))
+    return F.explode(F.transform(steps, lambda step: F.add_months(first, 3 * step)))
 
 
 def _reported(sites: DataFrame, programme: Period) -> DataFrame:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import format_long_date, latest_closed_quarter, parse_day_argument, period_key
 from rosterlens.operators.from_day import index_totals, look_up, totals_from_day
-from rosterlens.operators.joins import join_lookup
+from rosterlens.operators.joins import join_lookup, union_all
 from rosterlens.reports.locations import filter_plottable
 from rosterlens.reports.measures import SUMMARY_MEASURES, measure, sums
+from rosterlens.reports.prepare import is_site_type
 from rosterlens.reports.summary import present_interactive
 from rosterlens.schema import COHORT, COMPLETED_COHORT, LOCATION, SITE_TYPES
 from rosterlens.sources.snapshots import Snapshots
@@ -58,8 +59,7 @@ def resolve_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 def filter_totals(sites: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per site type, key and ``from_day``: the measures of the sites planned to end on or after that day."""
-    daily = measure(_per_site_type(_with_end_day(sites)), ["site_type", *keys, "from_day"], measures)
-    return totals_from_day(daily, ["site_type", *keys], measures)
+    return totals_from_day(_daily_measures(sites, keys, measures), ["site_type", *keys], measures)
 
 
 def request_summaries(requests: DataFrame, sites: DataFrame) -> DataFrame:
@@ -77,25 +77,21 @@ def request_view_counts(requests: DataFrame, sites: DataFrame) -> DataFrame:
     A bar, cohort or marker is shown up to the latest planned end among its sites. Counting it on that
     day alone makes distinct counts add up like any other measure.
     """
+    per_day = [
+        _daily_measures(sites, [], ["site_count"]).withColumnRenamed("site_count", "record_count"),
+        _count_groups(sites.dropna(subset="start_date"), COHORT, "bar_count"),
+        _count_groups(sites.dropna(subset="actual_end"), COMPLETED_COHORT, "completed_rows"),
+        _count_groups(filter_plottable(sites), LOCATION, "markers", by=["office"]),
+    ]
+    daily = checkpoint(union_all(per_day))
     counts = ("record_count", "bar_count", "completed_rows", "all_markers")
-    markers = _count_groups(filter_plottable(sites), LOCATION, "markers", by=["office"])
-    daily = (
-        measure(_per_site_type(_with_end_day(sites)), ["site_type", "from_day"], ["site_count"])
-        .unionByName(_count_groups(sites.dropna(subset="start_date"), COHORT, "bar_count"), True)
-        .unionByName(_count_groups(sites.dropna(subset="actual_end"), COMPLETED_COHORT, "completed_rows"), True)
-        .unionByName(markers, True)
-    )
-    daily = checkpoint(daily)
-    overall = daily.withColumnsRenamed({"site_count": "record_count", "markers": "all_markers"})
-    overall = overall.groupBy("site_type", "from_day").agg(*sums(counts))
-    per_office = daily.dropna(subset="markers")
+    overall = daily.withColumnRenamed("markers", "all_markers").groupBy("site_type", "from_day").agg(*sums(counts))
 
-    asked = _valid(requests, keep=["chosen_offices"])
-    answered = _look_up_daily(asked, overall, ["site_type"], counts)
+    answered = _look_up_daily(_valid(requests, keep=["chosen_offices"]), overall, ["site_type"], counts)
     ticked = answered.withColumn("office", F.explode_outer(F.array_distinct("chosen_offices")))
     shown = F.when(F.col("chosen_offices").isNull(), F.col("all_markers")).otherwise(F.col("markers"))
     return (
-        _look_up_daily(ticked, per_office, ["site_type", "office"], ["markers"])
+        _look_up_daily(ticked, daily.dropna(subset="markers"), ["site_type", "office"], ["markers"])
         .groupBy("request_id", "record_count", "bar_count", "completed_rows")
         .agg(F.sum(shown).alias("marker_count"))
     )
@@ -137,19 +133,25 @@ def _with_end_day(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("planned_end").isNotNull()).withColumn("from_day", F.to_date("planned_end"))
 
 
-def _per_site_type(rows: DataFrame) -> DataFrame:
-    """Repeat each row under every ``site_type`` whose filter keeps it."""
-    own_type = F.coalesce(
-        *[F.when(F.col("implementation") == value, name) for name, value in SITE_TYPES.items() if value]
-    )
-    return rows.withColumn("site_type", F.explode(F.array(F.lit("all"), own_type))).dropna(subset="site_type")
+def _daily_measures(sites: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Measures per key and day of planned end, under every ``site_type`` whose filter keeps a site."""
+    types = F.array(*[F.when(is_site_type(name), name) for name in SITE_TYPES])
+    typed = _with_end_day(sites).withColumn("site_type", F.explode(types)).dropna(subset="site_type")
+    return measure(typed, ["site_type", *keys, "from_day"], measures)
 
 
 def _count_groups(sites: DataFrame, group: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Per site type and day, the number of groups whose latest planned end falls on it."""
-    typed = _per_site_type(_with_end_day(sites))
-    last_days = typed.groupBy("site_type", *group).agg(F.max("from_day").alias("from_day"))
-    return last_days.groupBy("site_type", *by, "from_day").agg(F.count("*").alias(name))
+    last_days = [F.max(F.when(is_site_type(kind), F.col("from_day"))).alias(kind) for kind in SITE_TYPES]
+    return (
+        _with_end_day(sites)
+        .groupBy(*group)
+        .agg(*last_days)
+        .unpivot(list(by), list(SITE_TYPES), "site_type", "from_day")
+        .dropna(subset="from_day")
+        .groupBy("site_type", *by, "from_day")
+        .agg(F.count("*").alias(name))
+    )
 
 
 def _look_up_daily(asked: DataFrame, daily: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -16,14 +16,15 @@ from rosterlens.functions.text import matches
 from rosterlens.period import DAY_ARGUMENT
 
 # The two forms of a date in a sheet: typed by hand as month/day/year, and a real date cell as ISO text.
-_US_DATE = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
+_US_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?"
 
 
 def parse_us_date(text: Column) -> Column:
     """Midnight of a real day typed as month/day/four-digit year, padded or not; else null."""
-    reordered = F.when(matches(text, _US_DATE), F.regexp_replace(text, _US_DATE, "$3-$1-$2"))
-    return reordered.try_cast("timestamp_ntz")
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
+    return F.when(matches(text, _US_DATE), reordered).try_cast("timestamp_ntz")
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -66,10 +67,9 @@ def quarter_end(first_day: Column | str) -> Column:
     return F.date_sub(F.add_months(first_day, 3), 1)
 
 
-def quarters_between(first: Column, last: Column) -> Column:
-    """The first days of the quarters from ``first`` to ``last``; null if ``last`` comes earlier."""
-    steps = F.sequence(F.lit(0), F.months_between(last, first).cast("int"), F.lit(3))
-    return F.when(first <= last, F.transform(steps, lambda months: F.add_months(first, months)))
+def quarters_between(start: Column | str, end: Column | str) -> Column:
+    """Calendar quarters from the one that holds ``start`` to the one that holds ``end``."""
+    return (F.year(end) - F.year(start)) * 4 + F.quarter(end) - F.quarter(start)
 
 
 def latest_closed_quarter(moment: Column | str) -> tuple[Column, Column]:

@@ -22,6 +22,11 @@ def nan_to_null(number: Column | str) -> Column:
     return F.nanvl(number, F.lit(None))
 
 
+def clamp(number: Column, low: int, high: int) -> Column:
+    """The number, moved into the range from ``low`` to ``high``. Null gives ``low``."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
 def percent_static(part: Column, whole: Column) -> Column:
     """``133%``, rounded half to even. A zero whole gives ``inf%``, or ``nan%`` if the part is zero too."""
     undefined = F.when(part > 0, "inf%").otherwise("nan%")

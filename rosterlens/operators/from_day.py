@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rosterlens.functions.numbers import clamp
+
 # Days outside these years share a month bucket with the nearest one inside. Results don't depend on it.
 _FIRST_YEAR, _YEARS = 2000, 50
 
@@ -51,4 +53,4 @@ def _latest_first(keys: Sequence[str]) -> WindowSpec:
 def _month(day: str) -> Column:
     """A bucket number that never falls as the day rises; the lowest one for null."""
     months = (F.year(day) - _FIRST_YEAR) * 12 + F.month(day)
-    return F.least(F.greatest(months, F.lit(0)), F.lit(_YEARS * 12))
+    return clamp(months, 0, _YEARS * 12)

@@ -1,8 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables: joins on hot or null keys, and unions of unlike tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,3 +24,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, with columns matched by name and null where a table lacks one."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)

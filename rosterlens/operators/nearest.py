@@ -8,13 +8,13 @@ So a spot meets a bounded number of candidates per open cube, however many targe
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import surface_distance, to_cartesian
+from rosterlens.operators.joins import union_all
 from rosterlens.storage import checkpoint
 
 _SPOT = ("latitude", "longitude")
@@ -50,7 +50,7 @@ def nearest_within(spots: DataFrame, targets: DataFrame, radius_m: int, crowd: i
         searches = levels[-1].select(*_SPOT, *_AXES, "best", F.inline("open"))
         searches = searches.select(*_SPOT, *_AXES, "best", "cube", is_crowded.alias("is_crowded"))
 
-    found = reduce(DataFrame.unionByName, levels).where(F.col("best.distance_m") <= radius_m)
+    found = union_all(levels).where(F.col("best.distance_m") <= radius_m)
     return found.groupBy(*_SPOT).agg(F.min("best").alias("best")).select(*_SPOT, "best.*")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.operators.joins import join_null_safe
-from rosterlens.storage import checkpoint
+from rosterlens.storage import checkpoint, measured
 
 
 def number_rows(
@@ -23,6 +23,8 @@ def number_rows(
     """
     positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     ranged = checkpoint(rows.orderBy(*within, *order).withColumns(positions))
+    if not within and ranged.rdd.getNumPartitions() <= 1:
+        return ranged.withColumn(name, F.col("_position") + 1).drop(*positions)
 
     stretch = [*within, "_range"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
@@ -31,8 +33,8 @@ def number_rows(
         .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
         .select(*stretch, (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    if not within:
-        shifts = F.broadcast(shifts)  # One row per partition.
+    # Without groups there is one shift per partition. With groups, their number has to be found out.
+    shifts = measured(shifts) if within else F.broadcast(shifts)
     return (
         join_null_safe(ranged, shifts, stretch)
         .withColumn(name, F.col("_position") + F.col("_shift"))

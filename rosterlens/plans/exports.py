@@ -18,7 +18,7 @@ from rosterlens.sinks import csv_files, json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import parse_records, read_exported_texts, record_sites, rejected_records
 from rosterlens.sources.offices import read_offices
-from rosterlens.sources.tables import read_table
+from rosterlens.sources.tables import read_roster, read_table
 from rosterlens.storage import checkpoint, new_folder, write_table
 
 
@@ -39,7 +39,7 @@ def write_completed_csv(spark: SparkSession, data_dir: str, *, period: Period =
 def write_json_records(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Export the raw sheet as JSON and return each written record with its dates and its number of nulls."""
     outputs = PeriodOutputs(folder or new_folder(spark, "json"), period)
-    path = json_records.write_json_records(read_table(spark, data_dir, "sites_raw"), outputs)
+    path = json_records.write_json_records(read_roster(spark, data_dir, "sites_raw"), outputs)
     written = read_exported_texts(spark, path).withColumn("members", F.from_json("record_json", "map<string,string>"))
     members = F.col("members")
     return written.select(

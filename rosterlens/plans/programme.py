@@ -65,6 +65,11 @@ def likelihood_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.likelihood_outcomes(read_roster(spark, data_dir))
 
 
+def anticipation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far real recognitions fell from the dates that coaches anticipated, per office."""
+    return outcomes.anticipation_accuracy(read_roster(spark, data_dir))
+
+
 def recognition_curve(spark: SparkSession, data_dir: str, *, today: date = RUN_DATE) -> DataFrame:
     """The share of implementation sites recognized within a given time of starting, per office."""
     return outcomes.recognition_curve(read_roster(spark, data_dir), today)

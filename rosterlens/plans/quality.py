@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.analytics import places, quality, raw_cells, spellings
+from rosterlens.analytics import cleaning, places, quality, raw_cells, spellings
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD, read_active
-from rosterlens.sources.tables import read_roster
-from rosterlens.storage import new_folder
+from rosterlens.sources.tables import read_roster, table_path
+from rosterlens.storage import new_folder, write_table
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,11 @@ def repeated_site_rows(spark: SparkSession, data_dir: str, *, period: Period = P
     return quality.repeated_rows(read_roster(spark, data_dir), period)
 
 
+def conflicting_site_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites that are listed more than once with differing cells."""
+    return quality.conflicting_rows(read_roster(spark, data_dir))
+
+
 def cohort_conflicts(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """Active cohorts whose sites disagree on the coach or the actual end."""
     return quality.cohort_conflicts(read_active(spark, data_dir, period))
@@ -63,6 +68,17 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.fill_missing_coordinates(read_roster(spark, data_dir))
 
 
+def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites drawn far from their place, with swapped or sign-flipped coordinates put right."""
+    return places.repair_coordinates(read_roster(spark, data_dir))
+
+
 def merge_place_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a place with the main spelling of its group."""
     return places.merge_place_variants(read_roster(spark, data_dir))
+
+
+def clean_site_table(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+    """Repair the raw sheet's dates, spellings and pasted copies, and write it as a ``sites`` table."""
+    cleaned = cleaning.clean_sites(read_roster(spark, data_dir, "sites_raw"))
+    return write_table(cleaned, table_path(folder or new_folder(spark, "cleaned"), "sites"))

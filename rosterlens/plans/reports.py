@@ -21,14 +21,14 @@ from rosterlens.storage import new_folder
 def static_report(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Run the batch report on the raw sheet and return its four stored tables as one."""
     outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
-    run = runs.run_report(read_table(spark, data_dir, "sites_raw"), read_offices(spark, data_dir), outputs)
+    run = runs.run_report(read_roster(spark, data_dir, "sites_raw"), read_offices(spark, data_dir), outputs)
     return tables.stack_sections(run.tables).select(F.lit(period.key).alias("period"), "*")
 
 
 def interactive_report(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Build the dashboard from the raw sheet and return the tables and count of its opening view as one."""
     outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
-    sheet = read_table(spark, data_dir, "sites_raw")
+    sheet = read_roster(spark, data_dir, "sites_raw")
     run = runs.run_report(sheet, read_offices(spark, data_dir), outputs, interactive=True)
     return tables.stack_sections(run.tables)
 
@@ -49,7 +49,7 @@ def filtered_report(
 
 def prepare_sites(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """The raw sheet's active rows, cleaned for the batch report."""
-    return prepare.prepare_sites(read_table(spark, data_dir, "sites_raw"), period.start)
+    return prepare.prepare_sites(read_roster(spark, data_dir, "sites_raw"), period.start)
 
 
 def site_locations_static(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:

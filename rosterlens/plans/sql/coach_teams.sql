@@ -1,5 +1,6 @@
 WITH coaches AS (
-    SELECT coach, count(*) AS site_count, count(recognition_date) AS recognized FROM sites WHERE coach <> '' GROUP BY ALL
+    SELECT coach, count(*) AS site_count, count(recognition_date) AS recognized
+    FROM sites WHERE coach <> '' GROUP BY ALL
 ),
 posts AS (SELECT DISTINCT office, cohort_name, coach FROM sites WHERE '' NOT IN (office, cohort_name, coach)),
 links(a, b) AS (

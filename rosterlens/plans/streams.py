@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD
 from rosterlens.sources.offices import read_offices
-from rosterlens.sources.tables import read_roster, read_table, stream_table
+from rosterlens.sources.tables import read_roster, stream_table
 from rosterlens.storage import new_folder
 from rosterlens.streaming import records, refresh, requests, sites, workbooks
 
@@ -18,26 +18,32 @@ def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period =
     """Publish the four report tables of the newest announced copy of the sheet."""
     return refresh.refresh_job(
         stream_table(spark, data_dir, "snapshots"),
-        partial(read_table, spark, data_dir, "snapshot_sites"),
+        partial(read_roster, spark, data_dir, "snapshot_sites"),
         read_offices(spark, data_dir),
         period,
         folder or new_folder(spark, "stream"),
     ).catch_up()
 
 
-def stream_site_locations(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def stream_site_locations(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
     """Keep the map markers current while sites are appended."""
     appended, offices = stream_table(spark, data_dir, "sites"), read_offices(spark, data_dir)
     return sites.locations_job(appended, offices, period.start, folder or new_folder(spark, "stream")).catch_up()
 
 
-def stream_cohort_timeline(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def stream_cohort_timeline(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
     """Keep each cohort's span current while sites are appended."""
     appended = stream_table(spark, data_dir, "sites")
     return sites.timeline_job(appended, period.start, folder or new_folder(spark, "stream")).catch_up()
 
 
-def stream_completed_cohorts(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def stream_completed_cohorts(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
     """Keep each finished cohort's outcome current while sites are appended."""
     appended = stream_table(spark, data_dir, "sites")
     return sites.completed_job(appended, period.start, folder or new_folder(spark, "stream")).catch_up()
@@ -49,7 +55,9 @@ def stream_quarterly_enrolments(spark: SparkSession, data_dir: str, *, folder: s
     return sites.enrolments_job(appended, folder or new_folder(spark, "stream")).catch_up()
 
 
-def stream_office_summary(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def stream_office_summary(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
     """Keep the dashboard's office summary current while JSON records arrive."""
     arriving = stream_table(spark, data_dir, "site_records")
     return records.record_summary_job(arriving, period.start, folder or new_folder(spark, "stream")).catch_up()
@@ -61,7 +69,9 @@ def replace_workbook_rows(spark: SparkSession, data_dir: str, *, folder: str = "
     return workbooks.workbook_rows_job(downloads, folder or new_folder(spark, "stream")).catch_up()
 
 
-def stream_workbook_summary(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def stream_workbook_summary(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
     """Keep one office summary over all rosters current while workbooks arrive."""
     downloads = stream_table(spark, data_dir, "workbooks")
     return workbooks.workbook_summary_job(downloads, period.start, folder or new_folder(spark, "stream")).catch_up()

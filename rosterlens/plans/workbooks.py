@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlens.analytics.downloads import download_changes
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD
-from rosterlens.reports.pages import write_report_pages
+from rosterlens.reports.pages import read_report_pages, write_report_pages
 from rosterlens.reports.runs import run_workbook_reports
 from rosterlens.reports.tables import stack_sections
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.offices import read_offices
-from rosterlens.sources.workbooks import check_workbooks, decode_workbooks, read_downloads, rejected_workbooks, sheet_rows
+from rosterlens.sources.workbooks import (
+    check_workbooks,
+    decode_workbooks,
+    read_downloads,
+    rejected_workbooks,
+    sheet_rows,
+)
 from rosterlens.storage import checkpoint, new_folder, write_table
 
 
@@ -27,6 +34,11 @@ def scan_workbooks(spark: SparkSession, data_dir: str, *, folder: str = "") -> D
     return sheet_rows(decoded)
 
 
+def workbook_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each good download kept, added and removed, against the previous one of its file."""
+    return download_changes(read_downloads(spark, data_dir))
+
+
 def workbook_reports(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Run the batch report for every good download and return its summary and completed cohorts."""
     outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
@@ -34,9 +46,12 @@ def workbook_reports(spark: SparkSession, data_dir: str, *, period: Period = PER
     return stack_sections({name: report[name] for name in ("summary", "completed")}, keys=["workbook_id"])
 
 
-def workbook_report_pages(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
-    """Write an HTML report for every good download and return the index of the pages."""
+def workbook_report_pages(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
+    """Write an HTML report for every good download and return the written pages."""
     outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
     offices = read_offices(spark, data_dir)
     report = run_workbook_reports(read_downloads(spark, data_dir), offices, outputs)
-    return write_report_pages(report, offices, outputs)
+    write_report_pages(report, offices, outputs)
+    return report["workbooks"].drop("downloaded_at").join(read_report_pages(spark, outputs), "workbook_id")

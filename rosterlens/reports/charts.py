@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.html import escape
+from rosterlens.functions.numbers import clamp
 from rosterlens.period import Period
 
 # The map's size in the page template, the room left around its markers, and the largest marker drawn.
@@ -78,7 +79,7 @@ def timeline_bars(timeline: DataFrame, period: Period) -> DataFrame:
 
     def percent(moment: Column) -> Column:
         share = (F.year(moment) - F.col("first_year") + F.dayofyear(moment) / 366) / years
-        return 100 * _clamp(share, 0, 1)
+        return 100 * clamp(share, 0, 1)
 
     left, right = percent(F.least("start_date", "planned_end")), percent(F.col("planned_end"))
     bar = F.format_string(
@@ -98,7 +99,7 @@ def _framed(locations: DataFrame) -> DataFrame:
     workbook = Window.partitionBy("workbook_id")
     frame, scales = {}, []
     for name, limit, pixels in (("latitude", 90, _HEIGHT), ("longitude", 180, _WIDTH)):
-        frame[name] = _clamp(F.col(name), -limit, limit)
+        frame[name] = clamp(F.col(name), -limit, limit)
         low, high = F.min(frame[name]).over(workbook), F.max(frame[name]).over(workbook)
         frame[f"mid_{name}"] = (low + high) / 2
         scales.append((pixels - 2 * _MARGIN) / F.greatest(high - low, F.lit(2)))
@@ -117,8 +118,4 @@ def _with_axis(timeline: DataFrame, period: Period) -> DataFrame:
     workbook = Window.partitionBy("workbook_id")
     ends = {"first_year": F.min(F.least("start_date", "planned_end")), "last_year": F.max("planned_end")}
     shown = period.start.year - _YEARS_AROUND, period.start.year + _YEARS_AROUND
-    return timeline.withColumns({name: _clamp(F.year(end.over(workbook)), *shown) for name, end in ends.items()})
-
-
-def _clamp(value: Column, low: int, high: int) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return timeline.withColumns({name: clamp(F.year(end.over(workbook)), *shown) for name, end in ends.items()})

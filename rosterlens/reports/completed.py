@@ -26,7 +26,7 @@ def default_likelihood() -> Column:
 
 def static_tallies(active: DataFrame, sheet: Sequence[str] = ()) -> DataFrame:
     """Counts per fully named finished cohort and rating. Works on streams."""
-    return _tally(active.dropna(subset=list(COMPLETED_COHORT)), sheet)
+    return _tally(active.dropna(subset=COMPLETED_COHORT), sheet)
 
 
 def static_outcomes(tallies: DataFrame, sheet: Sequence[str] = ()) -> DataFrame:

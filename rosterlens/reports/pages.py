@@ -7,14 +7,14 @@ files like any other output.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import format_iso_day, format_long_date, midnight
 from rosterlens.functions.html import escape, table_row
+from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
 from rosterlens.reports import charts
 from rosterlens.reports.offices import lookup_office_style
@@ -22,7 +22,6 @@ from rosterlens.schema import LOCATION
 from rosterlens.sinks.csv_files import COMPLETED_HEADERS, SUMMARY_HEADERS
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.tables import literal_table
-from rosterlens.storage import cached
 
 _LOCATION_HEADERS = {**{name: name.capitalize() for name in LOCATION}, "site_count": "Sites"}
 
@@ -31,35 +30,36 @@ _LOCATION_HEADERS = {**{name: name.capitalize() for name in LOCATION}, "site_cou
 _VERBATIM_HTM = {"extension": "htm", "sep": "\x01", "quote": "", "escapeQuotes": False}
 
 
-def write_report_pages(report: Mapping[str, DataFrame], offices: DataFrame, outputs: PeriodOutputs) -> DataFrame:
-    """Write ``pages/period=<key>/workbook_id=<id>/*.htm``, and return the stored ``page_index``.
+def write_report_pages(report: Mapping[str, DataFrame], offices: DataFrame, outputs: PeriodOutputs) -> None:
+    """Write one file ``pages/period=<key>/workbook_id=<id>/*.htm`` per workbook, replacing the period's.
 
     ``report`` is the result of :func:`rosterlens.reports.runs.run_workbook_reports`.
     """
-    workbooks, pages = report["workbooks"], outputs.path("pages")
-    lines = _fill_template(workbooks, _slots(report, offices, outputs.period)).repartition("workbook_id")
-    with cached(lines):
-        ordered = lines.sortWithinPartitions("workbook_id", "line_no", "position").select("workbook_id", "html")
-        writer = ordered.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0, **_VERBATIM_HTM)
-        writer.partitionBy("workbook_id").csv(pages, mode="overwrite")
-
-        sizes = lines.groupBy("workbook_id").agg(
-            F.count_if(F.col("slot") == "markers").alias("markers"),
-            F.count_if(F.col("slot") == "bars").alias("bars"),
-            F.sum(F.octet_length("html") + 1).alias("page_bytes"),
-        )
-        folder = F.format_string(f"{pages.removeprefix(f'{outputs.folder}/')}/workbook_id=%d", "workbook_id")
-        index = workbooks.select("workbook_id", "file_name", folder.alias("page_folder")).join(sizes, "workbook_id")
-        return outputs.write_table("page_index", index)
+    (
+        _fill_template(report["workbooks"], _slots(report, offices, outputs.period))
+        .repartition("workbook_id")
+        .sortWithinPartitions("workbook_id", "line_no", "position")
+        .select("workbook_id", "html")
+        .write.partitionBy("workbook_id")
+        .options(partitionOverwriteMode="static", maxRecordsPerFile=0, **_VERBATIM_HTM)
+        .csv(outputs.path("pages"), mode="overwrite")
+    )
 
 
 def write_single_page(
     tables: Mapping[str, DataFrame], file_name: str, offices: DataFrame, outputs: PeriodOutputs
-) -> DataFrame:
+) -> None:
     """Write the page for the four tables of one workbook, as workbook 1."""
     report = {section: table.withColumn("workbook_id", F.lit(1).cast("long")) for section, table in tables.items()}
     report["workbooks"] = literal_table(offices.sparkSession, [(1, file_name)], "workbook_id long, file_name string")
-    return write_report_pages(report, offices, outputs)
+    write_report_pages(report, offices, outputs)
+
+
+def read_report_pages(spark: SparkSession, outputs: PeriodOutputs) -> DataFrame:
+    """A period's written pages: ``workbook_id``, ``period`` and the whole ``html``."""
+    pages = spark.read.text(outputs.path("pages"), wholetext=True, recursiveFileLookup=True)
+    workbook_id = F.regexp_extract("_metadata.file_path", r"workbook_id=(-?\d+)/[^/]+$", 1).cast("long")
+    return pages.select(workbook_id, F.lit(outputs.period.key), "value").toDF("workbook_id", "period", "html")
 
 
 def _slots(report: Mapping[str, DataFrame], offices: DataFrame, period: Period) -> dict[str, DataFrame]:
@@ -91,10 +91,6 @@ def _table(workbooks: DataFrame, rows: DataFrame, headers: Mapping[str, str], po
 def _fill_template(workbooks: DataFrame, slots: Mapping[str, DataFrame]) -> DataFrame:
     """Every line of every page, with the ``line_no`` of the template line that it comes from."""
     template = files(__package__).joinpath("page.html").read_text(encoding="utf-8").splitlines()
-    fixed = workbooks.select("workbook_id", F.posexplode(F.lit(template)).alias("line_no", "html"))
-    filled = [
-        fragments.withColumns({"slot": F.lit(name), "line_no": F.lit(template.index(f"${name}"))})
-        for name, fragments in slots.items()
-    ]
-    fixed = fixed.where(~F.col("html").startswith("$"))
-    return reduce(DataFrame.unionByName, filled).unionByName(fixed, allowMissingColumns=True)
+    lines = workbooks.select("workbook_id", F.posexplode(F.lit(template)).alias("line_no", "html"))
+    filled = [rows.withColumn("line_no", F.lit(template.index(f"${name}"))) for name, rows in slots.items()]
+    return union_all([lines.where(~F.col("html").startswith("$")), *filled])

@@ -67,12 +67,17 @@ def filter_active(sites: DataFrame, start: date) -> DataFrame:
     return sites.where(is_active(start))
 
 
-def filter_site_type(sites: DataFrame, site_type: str) -> DataFrame:
-    """Keep implementation sites (``yes``), training-only sites (``no``) or every site (``all``)."""
+def is_site_type(site_type: str) -> Column:
+    """Whether a site is an implementation site (``yes``), a training-only site (``no``) or any (``all``)."""
     if site_type not in SITE_TYPES:
         raise ValueError(f"site type must be one of {', '.join(SITE_TYPES)}, got {site_type!r}")
     wanted = SITE_TYPES[site_type]
-    return sites if wanted is None else sites.where(F.col("implementation") == wanted)
+    return F.lit(True) if wanted is None else F.col("implementation") == wanted
+
+
+def filter_site_type(sites: DataFrame, site_type: str) -> DataFrame:
+    """Keep the sites of one type."""
+    return sites.where(is_site_type(site_type))
 
 
 def filter_offices(sites: DataFrame, chosen: Collection[str] | None = None) -> DataFrame:

@@ -10,13 +10,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.dates import parse_iso_date
+from rosterlens.period import Period
 from rosterlens.reports.completed import static_completed, static_outcomes, static_tallies
 from rosterlens.reports.locations import static_locations
 from rosterlens.reports.offices import office_choices
-from rosterlens.reports.prepare import filter_active, prepare_sites
+from rosterlens.reports.prepare import filter_active, parse_dates, prepare_sites
 from rosterlens.reports.summary import static_summary
 from rosterlens.reports.tables import dashboard_view, load_counts
 from rosterlens.reports.timeline import static_timeline
+from rosterlens.schema import SCHEDULE_COLUMNS, conform_schema
 from rosterlens.session import run_together
 from rosterlens.sinks.csv_files import write_completed_csv, write_summary_csv
 from rosterlens.sinks.json_records import write_json_records
@@ -30,7 +33,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReportRun:
-    """A finished run: the rows that it loaded and kept, and its stored tables by section."""
+    """A finished run: the rows that it loaded and kept, and its tables by section."""
 
     loaded_rows: int
     active_rows: int
@@ -115,16 +118,18 @@ def _write_batch_report(sheet: DataFrame, active: DataFrame, offices: DataFrame,
 
 
 def _write_dashboard(sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs) -> ReportRun:
-    """Export the sheet, then derive the opening view from the export, as the browser would see it."""
-    spark, start = sheet.sparkSession, outputs.period.start
-    with cached(read_exported_sites(spark, write_json_records(sheet, outputs)).drop("site_name", "notes")) as sites:
-        counts = outputs.write_table("dashboard_counts", load_counts(sites, start))
-        view, _ = run_together(
-            partial(dashboard_view, sites, offices, start),
-            partial(outputs.write_table, "office_choices", office_choices(sites, offices)),
-        )
-    view["count"] = counts.select(
-        F.col("active_rows").alias("site_count"), F.col("earliest_start").cast("timestamp_ntz").alias("start_date")
+    """Export the sheet, then derive the opening view from the export, as the browser would see it.
+
+    The office list and the check figures need only a few columns, so they skip the detour through JSON.
+    """
+    start = outputs.period.start
+    as_exported = parse_dates(conform_schema(sheet), SCHEDULE_COLUMNS, parse_iso_date)
+    records, counts, _ = run_together(
+        partial(write_json_records, sheet, outputs),
+        partial(outputs.write_table, "dashboard_counts", load_counts(as_exported, start)),
+        partial(outputs.write_table, "office_choices", office_choices(as_exported, offices)),
     )
+    view = dashboard_view(read_exported_sites(sheet.sparkSession, records), offices, start)
     figures = counts.first()
+    view["count"] = view["count"].withColumn("start_date", F.lit(figures.earliest_start).cast("timestamp_ntz"))
     return ReportRun(figures.loaded_rows, figures.active_rows, view)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import format_iso_day, midnight
+from rosterlens.operators.joins import union_all
 from rosterlens.reports.completed import interactive_completed
 from rosterlens.reports.locations import interactive_locations
 from rosterlens.reports.measures import measure
@@ -71,7 +71,6 @@ def load_counts(sites: DataFrame, start: date) -> DataFrame:
 
 def stack_sections(tables: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Lay named tables out as one, with the name in ``section`` and null where a table lacks a column."""
-    sections = [table.withColumn("section", F.lit(name)) for name, table in tables.items()]
-    stacked = reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), sections)
+    stacked = union_all(table.withColumn("section", F.lit(name)) for name, table in tables.items())
     present = set(stacked.columns)
     return stacked.select(*keys, *[name for name in STACKED_COLUMNS if name in present])

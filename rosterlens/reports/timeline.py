@@ -22,7 +22,7 @@ _LAST_LINES = {"Coach": "coach", "Start": "start_str", "End": "end_str"}
 
 def cohort_spans(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Span and site count of each cohort that has an office, a name and a coach. Works on streams."""
-    named = sites.dropna(subset=list(COHORT))
+    named = sites.dropna(subset=COHORT)
     return named.groupBy(*by, *COHORT).agg(*_span(), F.count("*").alias("site_count"))
 
 
@@ -66,7 +66,7 @@ def _span() -> list[Column]:
 def _interactive_spans(active: DataFrame) -> DataFrame:
     """Null keys form cohorts too, but a cohort needs both ends to be drawn."""
     spans = active.groupBy(*COHORT).agg(*_span(), F.min("row_id").alias("first_row"))
-    return spans.dropna(subset=list(SPAN))
+    return spans.dropna(subset=SPAN)
 
 
 def _describe_interactive(spans: DataFrame) -> DataFrame:

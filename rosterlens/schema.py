@@ -46,6 +46,9 @@ COMPLETED_COHORT = (*COHORT, "actual_end")
 PLACE = ("city", "state", "country")
 LOCATION = ("office", *PLACE, *COORDINATES)
 
+# The sheet has no site key and row numbers shift between its copies, so these names identify a site.
+SITE = ("office", "cohort_name", "site_name")
+
 # Values of the implementation column and the track that each stands for.
 TRACKS = {"Yes": "Implementation Track Sites", "No": "Training Only Sites", "Dropout": "Dropout Sites"}
 
@@ -55,6 +58,23 @@ SITE_TYPES = {"all": None, "yes": "Yes", "no": "No"}
 # What the batch report shows for a missing city or state.
 UNKNOWN_PLACE = {"city": "Unknown City", "state": "Unknown State"}
 
+COLUMN_TYPES = {
+    **dict.fromkeys(SHEET_COLUMNS, "string"),
+    **dict.fromkeys(DATE_COLUMNS, "timestamp_ntz"),
+    **dict.fromkeys(NUMBER_COLUMNS, "double"),
+}
+TABLE_SCHEMAS = {
+    "sites": "row_id long, " + ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()),
+    "site_records": "row_id long, record_json string",
+    "workbooks": "workbook_id long, file_name string, downloaded_at timestamp_ntz, file_bytes binary",
+    "snapshots": "snapshot_id long, announced_at timestamp_ntz",
+    "report_requests": """
+        request_id long, requested_at timestamp_ntz, start_arg string, end_arg string, site_type string,
+        chosen_offices array<string>
+    """,
+    "offices": "office string, color string",
+}
+
 
 class MissingColumnsError(ValueError):
     """The input lacks columns that the job cannot do without."""
@@ -81,10 +101,5 @@ def conform_schema(sheet: DataFrame) -> DataFrame:
     headed = {header: name for name, header in SHEET_HEADERS.items() if header in sheet.columns}
     sheet = sheet.withColumnsRenamed(headed)
     require_columns(sheet, ("row_id", *REQUIRED_COLUMNS))
-    return sheet.withColumns(
-        {
-            name: F.lit(None).cast("timestamp_ntz" if name in DATE_COLUMNS else "string")
-            for name in OPTIONAL_COLUMNS
-            if name not in sheet.columns
-        }
-    )
+    absent = [name for name in OPTIONAL_COLUMNS if name not in sheet.columns]
+    return sheet.withColumns({name: F.lit(None).cast(COLUMN_TYPES[name]) for name in absent})

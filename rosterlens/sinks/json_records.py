@@ -9,6 +9,7 @@ from rosterlens.functions.dates import format_iso_timestamp, parse_iso_date
 from rosterlens.functions.numbers import nan_to_null, parse_number
 from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_HEADERS, conform_schema, is_text
 from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.sources.tables import spread
 
 
 def write_json_records(sheet: DataFrame, outputs: PeriodOutputs) -> str:
@@ -19,7 +20,7 @@ def write_json_records(sheet: DataFrame, outputs: PeriodOutputs) -> str:
     """
     sheet = conform_schema(sheet)
     record = F.struct(*[_member(sheet, name).alias(header) for name, header in SHEET_HEADERS.items()])
-    lines = sheet.select("row_id", record.alias("record"))
+    lines = spread(sheet).select("row_id", record.alias("record"))
     return outputs.write_files("records", lines, "json", ignoreNullFields=False)
 
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlens.operators.joins import join_null_safe
+from rosterlens.operators.joins import join_null_safe, union_all
 from rosterlens.storage import exists, list_names
 
 
@@ -70,7 +69,7 @@ class VersionedTable:
         if len(layers) == 1:
             return layers[0]
         oldest, *later = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        changes = reduce(DataFrame.unionByName, later)
+        changes = union_all(later)
         latest = changes.groupBy(*self.keys).agg(F.max("_layer").alias("_latest"))
         candidates = join_null_safe(oldest.unionByName(changes), latest, self.keys, "left")
         return candidates.where(F.col("_layer") == F.coalesce("_latest", F.lit(0))).drop("_layer", "_latest")

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens.sources.tables import literal_table, table_path
+from rosterlens.schema import TABLE_SCHEMAS
+from rosterlens.sources.tables import literal_table, read_table, table_path
 from rosterlens.storage import exists
 
 # The programme's offices and their map colours, for input that comes without an offices table.
 OFFICE_COLORS = {"BTO": "#94C155", "FEMP": "#185E25", "ITO": "#0C2E60", "SCEP": "#4FA6DC"}
 
-_SCHEMA = "office string, color string"
-
 
 def default_offices(spark: SparkSession) -> DataFrame:
     """The programme's own offices."""
-    return literal_table(spark, OFFICE_COLORS.items(), _SCHEMA)
+    return literal_table(spark, OFFICE_COLORS.items(), TABLE_SCHEMAS["offices"])
 
 
 def read_offices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's ``offices`` table, or the programme's own offices if it has none."""
-    path = table_path(data_dir, "offices")
-    return spark.read.schema(_SCHEMA).parquet(path) if exists(spark, path) else default_offices(spark)
+    if exists(spark, table_path(data_dir, "offices")):
+        return read_table(spark, data_dir, "offices")
+    return default_offices(spark)

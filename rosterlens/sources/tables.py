@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterlens.schema import conform_schema
+from rosterlens.schema import TABLE_SCHEMAS, conform_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,20 +18,24 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of a data folder under its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_roster(spark: SparkSession, data_dir: str, name: str = "sites") -> DataFrame:
-    """Read a table with one row per site, refusing it if a required column is missing."""
-    return conform_schema(read_table(spark, data_dir, name))
+    """Read a table with one row per site, refusing it if a required column is missing.
+
+    Sheets are edited by hand, so the schema comes from the files: a declared one would fill gaps with null.
+    """
+    return conform_schema(spark.read.parquet(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
     """Read a table as a stream of its files, about ``batch_bytes`` at a time."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    # A file stream takes a plain path for a directory. As a glob, the path may also be a single file.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(table_path(data_dir, f"{{{name}}}"))
+    # By default a file stream skips a new file that is dated more than a week before the newest one.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # It also takes a plain path for a directory. As a glob, the path may be a single file too.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

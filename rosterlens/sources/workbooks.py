@@ -165,7 +165,8 @@ def _data_rows(decoded: DataFrame) -> DataFrame:
     values = F.col("_values")
     named = {name: values[position] for position, name in enumerate(SHEET_COLUMNS)}
     named["participants"] = F.when(_kind("participants") == xlsx.NUMBER, named["participants"].try_cast("double"))
-    return decoded.where(F.col("sheet_row") > 1).withColumn("_values", cells).withColumns(named).drop("_values", "cells")
+    below_header = decoded.where(F.col("sheet_row") > 1)
+    return below_header.withColumn("_values", cells).withColumns(named).drop("_values", "cells")
 
 
 def _is_stray_cell(name: str) -> Column:

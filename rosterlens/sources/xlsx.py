@@ -24,6 +24,7 @@ _MAX_ROWS = 1_048_576
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
+_CHUNK_BYTES = 2**16
 _BATCH_ROWS = 4096
 
 Cell = tuple[str, str | None]
@@ -38,31 +39,43 @@ class _Workbook:
         book, links = self._xml(book_path), self._links(book_path)
         first_tab = book.find("{*}sheets/{*}sheet")
         self._sheet_path = links[next(link for name, link in first_tab.items() if name.endswith("}id"))]
-        self._namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("v", "is", "r", "t")}
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
         self._strings = [self._text(item) for item in self._xml(links.get("sharedStrings"))]
         self._date_styles = _date_styles(self._xml(links.get("styles")))
 
     def rows(self) -> dict[int, dict[int, Cell]]:
         """The cells that store a value, by row and column number."""
-        rows, number, row_tag = {}, 0, f"{self._namespace}row"
-        for _, element in ElementTree.iterparse(self._zip.open(self._sheet_path)):
-            if element.tag != row_tag:
-                continue
-            number, column = int(element.get("r", number + 1)), 0
+        rows, number, column_numbers = {}, 0, _ColumnNumbers()
+        for row in self._row_elements():
+            number, column, cells = int(row.get("r", number + 1)), 0, {}
             if not 1 <= number <= _MAX_ROWS:
                 raise ValueError(f"row {number} lies outside the sheet")
-            for cell in element:
-                column = _column_number(cell.get("r", "")) or column + 1
+            for cell in row:
+                column = column_numbers[cell.get("r", "").rstrip("0123456789")] or column + 1
                 if value := self._cell(cell):
-                    rows.setdefault(number, {})[column] = value
-            element.clear()
+                    cells[column] = value
+            if cells:
+                rows[number] = cells
         return rows
 
+    def _row_elements(self) -> Iterator[ElementTree.Element]:
+        """Parse the sheet in chunks and hand over the finished rows, so that its tree is never held whole."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        with self._zip.open(self._sheet_path) as sheet:
+            while chunk := sheet.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for rows in document.findall("*/{*}sheetData"):
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.find("*/{*}sheetData")
+
     def _cell(self, cell: ElementTree.Element) -> Cell | None:
-        stored = cell.findtext(f"{self._namespace}v")
+        stored = cell.findtext(self._tags["v"])
         match cell.get("t", "n"):
-            case "inlineStr" if (inline := cell.find(f"{self._namespace}is")) is not None:
+            case "inlineStr" if (inline := cell.find(self._tags["is"])) is not None:
                 return TEXT, self._text(inline)
             case "str" if stored is not None:
                 return TEXT, stored
@@ -89,8 +102,8 @@ class _Workbook:
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text, or formatted runs joined."""
-        runs = [item, *item.findall(f"{self._namespace}r")]
-        return "".join([run.findtext(f"{self._namespace}t", "") for run in runs])
+        runs = [item, *item.findall(self._tags["r"])]
+        return "".join([run.findtext(self._tags["t"], "") for run in runs])
 
     def _links(self, part: str) -> dict[str, str]:
         """The paths of the parts that a part links to, under both the link's id and its type."""
@@ -116,12 +129,12 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(number) for number, format_id in enumerate(formats) if shows_date.get(format_id)}
 
 
-def _column_number(address: str) -> int:
-    """28 for ``AB7``."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+class _ColumnNumbers(dict):
+    """Column letters to numbers, such as 28 for ``AB``, each worked out once."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = self[letters[:-1]] * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+        return self[letters]
 
 
 def _sheet_rows(data: bytes | None, headers: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:

@@ -14,17 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+    """The folder in ``spark.checkpoint.dir``, made ready for checkpoints.
 
     Only a local session may leave the setting out, since only there do all tasks see the same disk.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rosterlens-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

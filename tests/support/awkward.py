@@ -31,6 +31,8 @@ _SPOTS = [
     (39.8125, -104.9375),
     (40.1, -105.2),
     (-105.0, 39.75),
+    (39.75, 105.0),
+    (-39.75, -105.0),
     (51.5, 0.00001),
     (51.5, -0.00025),
     (-16.8, 180.0),
@@ -41,9 +43,10 @@ _SPOTS = [
     (90.0, -160.0),
     (12345678.5, 181.0),
 ]
+_ODD_OFFICES = ["", " ", "BTO ", "bto", "Total", "#1", "Éco", "E\u0301co", "a,b"]
 _POOLS = {
-    "office": [None, "", " ", "BTO", "BTO", "BTO ", "bto", "ITO", "ITO", "Joint", "Total", "#1", "Éco", "Éco", "a,b"],
-    "cohort_name": [None, "", "null", "Alpha", "alpha  ", "a|b", "a", 'say "hi"', "two\r\nlines", "\\", "～", "😀"],
+    "office": [None, "BTO", "BTO", "ITO", "ITO", "Joint", *_ODD_OFFICES],
+    "cohort_name": [None, "", "null", "Alpha", "alpha\xa0 ", "a|b", "a", 'say "hi"', "two\r\nlines", "\\", "～", "😀"],
     "coach": [None, "", "Ana", "Ana\t", "b|c", "c", "Bo"],
     "city": [None, "", "null", "Unknown City", "Salem", "Sallem", "Salem ", "salem", "Slaem", "Sal😀m", "S", "T"],
     "state": [None, "", "Unknown State", "OR", "OR", "OR", " or"],
@@ -134,7 +137,8 @@ def _records(random: Random, count: int) -> list[dict]:
         members = {header: site[name] for name, header in SHEET_HEADERS.items() if random.random() < 0.97}
         text = json.dumps({**members, "office": "ignored", "Extra": {"Office": 1}}, ensure_ascii=random.random() < 0.5)
         cut = random.randrange(1, len(text))
-        damaged = [None, "", "null", "[]", "{}", "7", f"[{text}]", f"{text} x", f"{text},{text}", text[:cut], text[cut:]]
+        damaged = [None, "", "null", "[]", "{}", "7", f"[{text}]", f"{text} x", f"{text},{text}"]
+        damaged += [text[:cut], text[cut:]]
         records.append({"row_id": site["row_id"], "record_json": random.choice([text] * 30 + damaged)})
     return records
 

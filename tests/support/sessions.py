@@ -15,12 +15,16 @@ AS_ON_A_CLUSTER = {
 
 
 def start_session() -> SparkSession:
-    """A local session in a zone whose clocks skip a midnight, so that any use of the zone shows."""
+    """A local session in a zone whose clocks skip a midnight, so that any use of the zone shows.
+
+    It also rejects every join that has no keys.
+    """
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

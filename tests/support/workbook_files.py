@@ -12,6 +12,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 from rosterlens.schema import SHEET_COLUMNS, SHEET_HEADERS
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+_PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 # Style 1 is a built-in date format, 2 a custom one, and 3 a number format whose text holds date letters.
@@ -94,7 +95,7 @@ def _links(links: dict[str, tuple[str, str]]) -> str:
     entries = "".join(
         f'<Relationship Id="{name}" Type="{_LINK}/{kind}" Target="{target}"/>' for name, (kind, target) in links.items()
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+    return f'<Relationships {_PACKAGE}>{entries}</Relationships>'
 
 
 def _letters(position: int) -> str:

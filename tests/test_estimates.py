@@ -65,7 +65,8 @@ def test_few_spots_each_get_their_own_hub(spark, tmp_path, latitudes):
 
 
 def test_missing_and_empty_hubs_are_replaced(spark):
-    spots = literal_table(spark, [(n * n, 1, 1) for n in range(9)], "latitude double, longitude double, site_count long")
+    schema = "latitude double, longitude double, site_count long"
+    spots = literal_table(spark, [(n * n, 1, 1) for n in range(9)], schema)
     hubs = settle_hubs(spots, [(0.0, 0.0), (-80.0, 0.0)], count=5)
     assert len(set(hubs)) == 5 and all(0 <= latitude <= 64 for latitude, _ in hubs)
 

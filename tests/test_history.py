@@ -1,7 +1,8 @@
 import pytest
 
+from rosterlens.analytics import changes
 from rosterlens.analytics.history import update_site_register, update_span_history
-from rosterlens.plans.catalog import load_sql
+from rosterlens.plans.catalog import load_sql, named_queries
 from rosterlens.sources.snapshots import read_snapshots
 from tests.support.compare import assert_matches_sql
 
@@ -25,3 +26,9 @@ def test_a_merge_that_stopped_halfway_is_redone(spark, awkward_dir, tmp_path, na
     [commit] = tmp_path.glob("*/merged_snapshots/full_4/_SUCCESS")
     commit.unlink()
     assert_matches_sql(update(snapshots, str(tmp_path)), load_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["summary_by_snapshot", "snapshot_row_changes", "track_transitions"])
+def test_a_long_history_is_compared_in_stretches(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(changes, "COPIES_PER_PASS", 4)
+    assert_matches_sql(named_queries()[name](spark, awkward_dir), load_sql(name), awkward_dir)

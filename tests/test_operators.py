@@ -42,7 +42,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         groups |= dict.fromkeys(small, large)
 
     found = defaultdict(set)
-    for node, component in label_components(spark.range(count), "id", literal_table(spark, edges, "a long, b long")).collect():
+    labelled = label_components(spark.range(count), "id", literal_table(spark, edges, "a long, b long"))
+    for node, component in labelled.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, groups.values()))
 
@@ -60,14 +61,15 @@ def test_nearest_neighbours_in_dense_towns_at_a_pole_and_across_the_date_line(sp
     spots, targets = scatter(100), random.permutation(scatter(150))
     spots = np.concatenate([spots, targets[:20]])
     (north, east), (to_north, to_east) = np.radians(spots).T[:, :, None], np.radians(targets).T
-    haversine = np.sin((to_north - north) / 2) ** 2 + np.cos(north) * np.cos(to_north) * np.sin((to_east - east) / 2) ** 2
+    haversine = np.sin((to_north - north) / 2) ** 2
+    haversine += np.cos(north) * np.cos(to_north) * np.sin((to_east - east) / 2) ** 2
     metres = np.round(2 * 6_371_000 * np.arcsin(np.sqrt(haversine)))
     expected = [(*spot, row.min(), row.argmin()) for spot, row in zip(spots.tolist(), metres) if row.min() <= 50_000]
 
     position = "latitude double, longitude double"
     numbered = [(number, *target) for number, target in enumerate(targets.tolist())]
-    spots, targets = literal_table(spark, spots, position), literal_table(spark, numbered, f"target_id long, {position}")
-    assert rows_of(nearest_within(spots, targets, 50_000, crowd)) == sorted(expected)
+    targets = literal_table(spark, numbered, f"target_id long, {position}")
+    assert rows_of(nearest_within(literal_table(spark, spots, position), targets, 50_000, crowd)) == sorted(expected)
 
 
 def test_one_edit_pairs_of_all_short_words(spark):

@@ -83,8 +83,8 @@ def test_only_a_newer_good_download_replaces_a_file(spark, tmp_path):
         append_file(tmp_path, "workbooks", downloads)
         return rows_of(streams.replace_workbook_rows(spark, str(tmp_path), folder=str(tmp_path / "job")), "workbook_id")
 
-    two_sites = roster_bytes([site(), site()])
-    assert arrive(download(1, two_sites, day=5), download(2, roster_bytes([site()]), "other.xlsx")) == [(1,), (1,), (2,)]
+    one_site, two_sites = roster_bytes([site()]), roster_bytes([site(), site()])
+    assert arrive(download(1, two_sites, day=5), download(2, one_site, "other.xlsx")) == [(1,), (1,), (2,)]
     assert arrive(download(3, two_sites, day=4), download(4, b"", day=6)) == [(1,), (1,), (2,)]
     assert arrive(download(5, roster_bytes([]), day=5)) == [(2,)]
 

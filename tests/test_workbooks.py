@@ -1,9 +1,17 @@
+from collections import Counter
+from random import Random
 from xml.etree import ElementTree
 
 import pytest
 
 from rosterlens.plans.catalog import load_sql
-from rosterlens.plans.workbooks import scan_workbooks, validate_workbooks, workbook_report_pages, workbook_reports
+from rosterlens.plans.workbooks import (
+    scan_workbooks,
+    validate_workbooks,
+    workbook_download_changes,
+    workbook_report_pages,
+    workbook_reports,
+)
 from rosterlens.schema import REQUIRED_COLUMNS, SHEET_COLUMNS, SHEET_HEADERS
 from rosterlens.sources.workbooks import MISSING_MARKERS, decode_workbooks, sheet_rows
 from tests.support.compare import assert_same_rows, connect, in_order, rows_of
@@ -49,7 +57,7 @@ def test_every_kind_of_cell(spark):
 
 @pytest.mark.parametrize("from_1904", [False, True])
 def test_dates_and_participants(spark, from_1904):
-    sites = [site(start_date=at("2025-09-07T00:30:00"), participants=2.5), site(start_date="1/5/2024", participants="3")]
+    sites = [site(start_date=at("2025-09-07T00:30"), participants=2.5), site(start_date="1/5/2024", participants="3")]
     rows = scan(spark, roster_bytes(sites, from_1904=from_1904))
     assert rows_of(rows, "start_date", "participants") == [("1/5/2024", None), ("2025-09-07T00:30:00", 2.5)]
 
@@ -115,19 +123,34 @@ def test_a_column_with_any_text_loses_its_date_cells_in_that_workbook_only(spark
     assert in_order(totals, "workbook_id", "total_participants") == [(1,), (10,), (0,), (0,)]
 
 
+def test_downloads_are_compared_with_the_previous_good_one_of_their_file(spark, tmp_path, as_on_a_cluster):
+    random, downloads, expected = Random(1), [], []
+    for file_name in ("a.xlsx", "b.xlsx"):
+        before = Counter()
+        for version_no, size in enumerate([6, 9, 0, 4, 4], start=1):
+            now = Counter(random.choices([None, "Ana", "Bo"], k=size))
+            workbook_id = 100 - len(downloads)
+            data = roster_bytes([site(coach=coach) for coach in now.elements()])
+            downloads += [download(workbook_id, data, file_name, version_no), download(-workbook_id, b"", file_name, 2)]
+            turnover = [rows.total() for rows in (now & before, now - before, before - now)]
+            expected.append((workbook_id, file_name, version_no, *turnover))
+            before = now
+    append_file(tmp_path, "workbooks", downloads)
+    assert rows_of(workbook_download_changes(spark, str(tmp_path))) == sorted(expected)
+
+
 def test_pages(spark, tmp_path):
     # A made-up name that would break out of the markup if it were not escaped.
     name = '</td><script>"a" & b\n'
     sheets = [SITES, [site(cohort_name=name, latitude=999, planned_end=at("2099-12-31"))], []]
     append_file(tmp_path, "workbooks", [download(n, roster_bytes(sheet)) for n, sheet in enumerate(sheets, start=1)])
-    index = workbook_report_pages(spark, str(tmp_path), folder=str(tmp_path))
-    assert in_order(index, "workbook_id", "markers", "bars") == [(5, 4), (1, 1), (0, 0)]
-
-    pages = []
-    for folder, size in in_order(index, "workbook_id", "page_folder", "page_bytes"):
-        [file] = (tmp_path / folder).glob("*.htm")
-        assert file.stat().st_size == size
-        pages.append(ElementTree.parse(file))
+    written = in_order(workbook_report_pages(spark, str(tmp_path), folder=str(tmp_path)), "workbook_id", "html")
+    files = sorted(tmp_path.glob(f"pages/period={PERIOD.key}/workbook_id=*/*.htm"))
+    assert [(file.read_text(encoding="utf-8"),) for file in files] == written
+
+    pages = [ElementTree.parse(file) for file in files]
+    assert [len(page.findall(".//circle")) for page in pages] == [5, 1, 0]
+    assert [len(page.findall(".//div[@class='bar']")) for page in pages] == [4, 1, 0]
 
     def cells(page, table):
         return [[cell.text for cell in row] for row in page.findall(f".//table[@id='{table}']/tr")[1:]]
