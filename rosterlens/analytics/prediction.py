@@ -14,11 +14,11 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,10 +97,8 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
     cases = checkpoint(count_values(sites, is_past.alias("is_past"), *target.inputs, label.alias("label")))
     training, later = cases.where("is_past AND label IS NOT NULL"), cases.where("NOT is_past")
 
-    fitted = _fit(training, target)
-    fitted.save(f"{folder}/model")
-    saved = type(fitted).load(f"{folder}/model")
-    scores = write_table(_score(saved, later.select(*target.inputs).distinct(), target), f"{folder}/scores")
+    _fit(training, target).save(f"{folder}/model")
+    scores = write_table(_score(later.select(*target.inputs).distinct(), target, folder), f"{folder}/scores")
 
     quality = _quality(join_null_safe(later.dropna(subset="label"), scores, target.inputs), training, target)
     log.info("quality of %s on the check rows: %s", target.output, quality)
@@ -109,6 +107,12 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
     return Forecast(scored_sites.select("row_id", target.output), quality)
 
 
+def score_sites(sites: DataFrame, target: Target, folder: str) -> DataFrame:
+    """``row_id`` and prediction of newly enrolled sites, from the model that :func:`forecast` saved."""
+    cases = _add_coarse_inputs(sites).select("row_id", *target.inputs)
+    return _score(cases, target, folder).select("row_id", target.output)
+
+
 def _add_coarse_inputs(sites: DataFrame) -> DataFrame:
     """Whole people and whole months. Outlier head counts and placeholder dates are treated as unknown."""
     people, days = F.col("participants"), days_between("start_date", "planned_end")
@@ -140,9 +144,12 @@ def _fit(training: DataFrame, target: Target) -> Model:
     return learner.fit(_add_features(training.unionByName(blanks, allowMissingColumns=True), target))
 
 
-def _score(model: Model, cases: DataFrame, target: Target) -> DataFrame:
-    answer = vector_to_array(F.col("probability"))[1] if target.is_binary else F.col("prediction")
-    return model.transform(_add_features(cases, target)).select(*target.inputs, answer.alias(target.output))
+def _score(cases: DataFrame, target: Target, folder: str) -> DataFrame:
+    if target.is_binary:
+        model, answer = LogisticRegressionModel.load(f"{folder}/model"), vector_to_array(F.col("probability"))[1]
+    else:
+        model, answer = LinearRegressionModel.load(f"{folder}/model"), F.col("prediction")
+    return model.transform(_add_features(cases, target)).select(*cases.columns, answer.alias(target.output))
 
 
 def _quality(checked: DataFrame, training: DataFrame, target: Target) -> Quality:

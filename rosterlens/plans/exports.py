@@ -32,7 +32,7 @@ def write_summary_csv(spark: SparkSession, data_dir: str, *, period: Period = PE
 def write_completed_csv(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Write the completed cohorts as CSV and return the written records."""
     outputs = PeriodOutputs(folder or new_folder(spark, "csv"), period)
-    outcomes = static_outcomes(static_tallies(read_active(spark, data_dir, period)))
+    outcomes = checkpoint(static_outcomes(static_tallies(read_active(spark, data_dir, period))))
     return csv_files.read_csv_records(spark, csv_files.write_completed_csv(outcomes, outputs))
 
 

@@ -1,4 +1,5 @@
-WITH spellings AS (SELECT column_name || '=' || spelling AS cell, preferred FROM ($spelling_variants)),
+WITH sites AS (FROM sites_raw),
+spellings AS (SELECT column_name || '=' || spelling AS cell, preferred FROM ($spelling_variants)),
 cleaned AS (
     SELECT row_id, site_name, notes, latitude.number AS latitude, longitude.number AS longitude,
            if(isnan(participants), NULL, participants) AS participants,
@@ -14,7 +15,8 @@ cleaned AS (
                     implementation) AS implementation,
            coalesce((SELECT preferred FROM spellings WHERE cell = 'completed=' || completed),
                     completed) AS completed,
-           coalesce(known[['likelihood', likelihood]], likelihood) AS likelihood
+           coalesce((SELECT preferred FROM spellings WHERE cell = 'likelihood=' || likelihood),
+                    likelihood) AS likelihood
     FROM ($raw_cells)
 )
 SELECT min(row_id) AS row_id, office, cohort_name, coach, city, state, country, latitude, longitude, start_date,

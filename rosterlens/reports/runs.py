@@ -26,7 +26,7 @@ from rosterlens.sinks.json_records import write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import read_exported_sites
 from rosterlens.sources.workbooks import dated_sheets, decode_workbooks, good_workbooks, rejected_workbooks
-from rosterlens.storage import cached
+from rosterlens.storage import cached, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +60,13 @@ def run_workbook_reports(downloads: DataFrame, offices: DataFrame, outputs: Peri
 
     Returns them with ``workbooks``, the list of those reported. The others go to ``rejected_workbooks``.
     """
-    with cached(decode_workbooks(downloads)) as decoded:
-        workbooks, _ = run_together(
-            partial(outputs.write_table, "workbooks", good_workbooks(decoded)),
-            partial(outputs.write_table, "rejected_workbooks", rejected_workbooks(decoded)),
-        )
-        with cached(prepare_sites(dated_sheets(decoded), outputs.period.start, keep=["workbook_id"])) as active:
-            tables = write_static_tables(active, offices, outputs, workbooks.select("workbook_id"))
-    return {"workbooks": workbooks, **tables}
+    decoded = checkpoint(decode_workbooks(downloads))
+    workbooks, _, active = run_together(
+        partial(outputs.write_table, "workbooks", good_workbooks(decoded)),
+        partial(outputs.write_table, "rejected_workbooks", rejected_workbooks(decoded)),
+        lambda: checkpoint(prepare_sites(dated_sheets(decoded), outputs.period.start, keep=["workbook_id"])),
+    )
+    return {"workbooks": workbooks, **write_static_tables(active, offices, outputs, workbooks.select("workbook_id"))}
 
 
 def archive_completed(copies: Mapping[Period, DataFrame], folder: str) -> None:

@@ -14,7 +14,6 @@ from rosterlens.functions.dates import format_iso_day, format_seconds
 from rosterlens.operators.numbering import number_rows
 from rosterlens.schema import COMPLETED_COHORT
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.storage import cached
 
 # The columns of the two published tables and the headers that readers see.
 SUMMARY_HEADERS = {
@@ -58,13 +57,15 @@ def write_summary_csv(summary: DataFrame, outputs: PeriodOutputs) -> str:
 
 
 def write_completed_csv(completed: DataFrame, outputs: PeriodOutputs) -> str:
-    """Write the completed cohorts in key order, with times of day only if any end has one."""
+    """Write the completed cohorts in key order, with times of day only if any end has one.
+
+    The table is read more than once, so it should be a stored or checkpointed one.
+    """
     end = F.col("actual_end")
-    with cached(completed.select(*COMPLETED_HEADERS)) as rows:
-        whole_days = rows.where(end != F.to_date(end).cast("timestamp_ntz")).isEmpty()
-        shown_end = format_iso_day(end) if whole_days else format_seconds(end)
-        ordered = rows.orderBy(*COMPLETED_COHORT).withColumn("actual_end", shown_end)
-        return _write(ordered, COMPLETED_HEADERS, outputs, "completed_csv")
+    whole_days = completed.where(end != F.to_date(end).cast("timestamp_ntz")).isEmpty()
+    shown_end = format_iso_day(end) if whole_days else format_seconds(end)
+    ordered = completed.orderBy(*COMPLETED_COHORT).withColumn("actual_end", shown_end)
+    return _write(ordered, COMPLETED_HEADERS, outputs, "completed_csv")
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:

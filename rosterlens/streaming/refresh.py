@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.period import Period
@@ -13,45 +13,60 @@ from rosterlens.reports.runs import write_static_tables
 from rosterlens.reports.tables import SECTIONS, STATIC_REPORT_SCHEMA, stack_sections
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sinks.versioned import VersionedTable
+from rosterlens.sources.tables import literal_table
 from rosterlens.storage import cached
 from rosterlens.streaming.jobs import StreamJob
 
 
-def refresh_job(
-    announcements: DataFrame,
-    read_downloads: Callable[[], DataFrame],
-    offices: DataFrame,
-    period: Period,
-    folder: str,
-) -> StreamJob:
-    """Maintain the four report tables of the highest announced copy.
+class PublishedReport:
+    """A period's four report tables, always from a single copy of the sheet.
 
-    Each copy's tables are written to an edition of their own. Only then is it recorded as published, so
-    readers switch to all four at once and see nothing of the edition before. ``read_downloads`` is
-    called for every rebuild, since a DataFrame would not see files added after it was made.
+    Each copy's tables are written to an edition of their own, which is recorded as published only when it
+    is complete. So readers switch to all four at once, and see nothing of the edition before.
     """
-    spark = announcements.sparkSession
-    job_folder = f"{folder}/refresh/period={period.key}"
-    published = VersionedTable(spark, f"{job_folder}/published", "snapshot_id long")
 
-    def edition(snapshot_id: int) -> PeriodOutputs:
-        return PeriodOutputs(f"{folder}/editions/{snapshot_id}", period)
+    def __init__(self, spark: SparkSession, folder: str, period: Period):
+        self._spark, self._folder, self._period = spark, folder, period
+        self._record = VersionedTable(spark, f"{folder}/published/period={period.key}", "snapshot_id long")
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        offer = batch.agg(F.max("snapshot_id").alias("snapshot_id"))
-        offered, current = offer.first().snapshot_id, published.latest_version()
-        if offered is None or (current is not None and offered <= current):
+    def snapshot_id(self) -> int | None:
+        """The copy that is published, if any."""
+        return self._record.latest_version()
+
+    def offer(self, snapshot_id: int, sheet: DataFrame, offices: DataFrame) -> None:
+        """Build and publish the report of a copy, unless that copy or a newer one is published already."""
+        current = self.snapshot_id()
+        if current is not None and snapshot_id <= current:
             return
-        sheet = read_downloads().where(F.col("snapshot_id") == offered)
-        with cached(prepare_sites(sheet, period.start)) as active:
-            write_static_tables(active, offices, edition(offered))
-        published.replace(offer, version=offered)
-
-    def read() -> DataFrame:
-        current = published.latest_version()
-        editions = [] if current is None else [edition(current)]
-        reader = spark.read.schema(STATIC_REPORT_SCHEMA)
-        tables = {name: reader.parquet(*[outputs.path(name) for outputs in editions]) for name in SECTIONS}
+        with cached(prepare_sites(sheet, self._period.start)) as active:
+            write_static_tables(active, offices, self._edition(snapshot_id))
+        self._record.replace(literal_table(self._spark, [[snapshot_id]], self._record.schema), version=snapshot_id)
+
+    def read(self) -> DataFrame:
+        """The four published tables as one, with their ``snapshot_id``; no rows before the first edition."""
+        current = self.snapshot_id()
+        if current is None:
+            return literal_table(self._spark, [], f"snapshot_id long, {STATIC_REPORT_SCHEMA}")
+        reader = self._spark.read.schema(STATIC_REPORT_SCHEMA)
+        tables = {section: reader.parquet(self._edition(current).path(section)) for section in SECTIONS}
         return stack_sections(tables).select(F.lit(current).cast("long").alias("snapshot_id"), "*")
 
-    return StreamJob(announcements, job_folder, store_batch, read)
+    def _edition(self, snapshot_id: int) -> PeriodOutputs:
+        return PeriodOutputs(f"{self._folder}/editions/{snapshot_id}", self._period)
+
+
+def refresh_job(
+    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, period: Period, folder: str
+) -> StreamJob:
+    """Keep the report of the highest announced copy published.
+
+    ``read_downloads`` is called for every batch, since a DataFrame would not see files added after it was made.
+    """
+    report = PublishedReport(announcements.sparkSession, folder, period)
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        [highest] = batch.select(F.max("snapshot_id")).first()
+        if highest is not None:
+            report.offer(highest, read_downloads().where(F.col("snapshot_id") == highest), offices)
+
+    return StreamJob(announcements, f"{folder}/refresh/period={period.key}", store_batch, report.read)

@@ -123,11 +123,11 @@ def test_every_later_site_gets_a_finite_prediction(spark, request, query, folder
     assert all(np.isfinite(value) for _, value in rows)
 
 
-def test_later_outcomes_never_shape_the_predictions(spark, awkward_dir, tmp_path):
-    sites = read_roster(spark, awkward_dir)
+def test_a_saved_model_that_never_saw_later_sites_scores_them_the_same(spark, awkward_dir, tmp_path):
+    sites, target = read_roster(spark, awkward_dir), prediction.RECOGNITION
     is_past = F.to_date("planned_end") < F.lit(models.TRAIN_BEFORE)
-    hidden = sites.withColumn("recognition_date", F.when(is_past, F.col("recognition_date")))
+    forecast(sites.where(is_past), target, tmp_path / "blind")
     assert_same_rows(
-        forecast(hidden, prediction.RECOGNITION, tmp_path / "hidden").scores.collect(),
-        forecast(sites, prediction.RECOGNITION, tmp_path / "shown").scores.collect(),
+        prediction.score_sites(sites.where(~is_past), target, str(tmp_path / "blind")).collect(),
+        forecast(sites, target, tmp_path / "informed").scores.collect(),
     )

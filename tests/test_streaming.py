@@ -42,7 +42,7 @@ def run_in_steps(spark, query, table: str, source: str, work: Path):
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_streams_resume_without_losing_or_repeating_input(spark, awkward_dir, tmp_path, name):
     state_store = {key: value for key, value in RECOMMENDED_SETTINGS.items() if "stateStore" in key}
-    with settings(spark, state_store):
+    with settings(spark, {**state_store, "spark.sql.shuffle.partitions": "3"}):
         result = run_in_steps(spark, getattr(streams, name), STREAMED_TABLES[name], awkward_dir, tmp_path)
     assert_matches_sql(result, cross_check_sql()[name], awkward_dir)
 
