@@ -37,7 +37,7 @@ def spelling_variants(sites: DataFrame) -> DataFrame:
 def similar_city_names(sites: DataFrame) -> DataFrame:
     """Likely typos: city names in one state that are a single edit apart, with the rows of each."""
     cities = count_values(sites.where(is_filled("state") & is_filled("city")), "state", "city")
-    return one_edit_pairs(checkpoint(cities), "city", within=["state"]).select(
+    return one_edit_pairs(cities, "city", within=["state"]).select(
         "state",
         F.col("a.city").alias("city_a"),
         F.col("b.city").alias("city_b"),

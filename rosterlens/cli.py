@@ -8,6 +8,7 @@ import logging
 import posixpath
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rosterlens.period import Period, parse_day
@@ -25,14 +26,14 @@ from rosterlens.storage import write_table
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Bad arguments or input end it with a message, before anything is written."""
+    """Run one command. Bad arguments or input end it with a message instead of a stack trace."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.error(str(error))
 
 

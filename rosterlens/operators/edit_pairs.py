@@ -7,27 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.storage import checkpoint
+
 
 def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
-    """Pair the distinct, non-empty texts of each group that differ by one inserted or replaced code point.
+    """Pair the distinct texts of each group that differ by one inserted, deleted or replaced code point.
 
     Returns the group's keys and the two rows as structs ``a`` and ``b``, the lower text first.
 
-    Texts are joined on what is left of them when one character is taken out. A replacement leaves the
-    same rest at the same position, and an insertion leaves the shorter text. Every match is a wanted
-    pair, so the work follows the length of the texts and of the result, not the size of a group.
+    Texts meet on a hash of what is left when one character is taken out. A replacement leaves the same
+    rest at the same position, and an insertion leaves the shorter text. So a text only meets its close
+    neighbours however large its group is, and the shuffle carries a few numbers per character.
     """
     entry = F.struct(text, *rows.drop(text, *within).columns)
-    cuts = rows.withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
-    cuts = cuts.withColumn("_rest", F.overlay(text, F.lit(""), "_position", 1))
-    cut = [*within, "_position", "_rest"]
-
-    replaced = cuts.select(*cut, entry.alias("a")).join(cuts.select(*cut, entry.alias("b")), cut)
-    replaced = replaced.where(F.col("a") < F.col("b")).select(*within, "a", "b")
+    texts = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
 
-    # Any letter of a run such as "ll" leaves the same rest; taking only the last finds the pair once.
+    # Position 0 stands for the whole text.
     position = F.col("_position")
-    ends_run = F.substring(text, position, 1) != F.substring(text, position + 1, 1)
-    shorter = rows.select(*within, F.col(text).alias("_rest"), entry.alias("a"))
-    inserted = shorter.join(cuts.where(ends_run).select(*cut, entry.alias("b")), [*within, "_rest"])
-    return replaced.unionByName(inserted.select(*within, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    rest = F.when(position == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), position, 1))
+    cuts = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
+    cuts = cuts.select(F.xxhash64(*within, rest), "_id", position)
+
+    # The planner does not see that there is a row per character, so it must not choose a broadcast.
+    met = cuts.toDF("rest", "a_id", "a_cut").join(cuts.toDF("rest", "b_id", "b_cut").hint("merge"), "rest")
+    candidates = met.where("(a_cut = b_cut AND a_id < b_id) OR (a_cut = 0 AND b_cut > 0)")
+    return (
+        candidates.select("a_id", "b_id")
+        .distinct()
+        .join(texts.select(*within, F.col("_id").alias("a_id"), entry.alias("a")), "a_id")
+        .join(texts.select(*within, F.col("_id").alias("b_id"), entry.alias("b")), [*within, "b_id"])
+        .where(F.levenshtein(f"a.{text}", f"b.{text}", threshold=1) == 1)
+        .select(*within, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    )

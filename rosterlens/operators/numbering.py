@@ -23,8 +23,10 @@ def number_rows(
     """
     positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     ranged = checkpoint(rows.orderBy(*within, *order).withColumns(positions))
-    if not within and ranged.rdd.getNumPartitions() <= 1:
-        return ranged.withColumn(name, F.col("_position") + 1).drop(*positions)
+    if ranged.rdd.getNumPartitions() <= 1:
+        # Spark found the table small enough for a single partition, so there is nothing to spread.
+        first = F.min("_position").over(Window.partitionBy(*within)) if within else 0
+        return ranged.withColumn(name, F.col("_position") - first + 1).drop(*positions)
 
     stretch = [*within, "_range"]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))

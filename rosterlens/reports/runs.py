@@ -47,10 +47,11 @@ def run_report(sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs, int
     a required column is refused before anything is written.
     """
     active = prepare_sites(sheet, outputs.period.start)
-    jobs = [partial(_write_batch_report, sheet, active, offices, outputs)]
+    batch_report = partial(_write_batch_report, sheet, active, offices, outputs)
     if interactive:
-        jobs.append(partial(_write_dashboard, sheet, offices, outputs))
-    run = run_together(*jobs)[-1]
+        _, run = run_together(batch_report, partial(_write_dashboard, sheet, offices, outputs))
+    else:
+        run = batch_report()
     log.info("%s: loaded %d rows, %d left after filtering", outputs.period.key, run.loaded_rows, run.active_rows)
     return run
 

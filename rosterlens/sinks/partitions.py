@@ -22,10 +22,10 @@ def replace_partition(
 ) -> str:
     """Make the rows, even if there are none, the whole content of one partition. Returns its path."""
     spark, path = rows.sparkSession, f"{table}/{column}={value}"
-    earlier_files = list_names(spark, path)
+    first_file = next(list_names(spark, path), None)
     replace_partitions(rows.withColumn(column, F.lit(value)), table, column, file_format, **options)
-    if list_names(spark, path) == earlier_files:
-        # There were no rows, and dynamic overwrite leaves a partition alone that receives none.
+    if next(list_names(spark, path), None) == first_file:
+        # Every write names its files anew, so there were no rows: dynamic overwrite then leaves the old ones.
         rows.limit(0).write.format(file_format).options(**options).save(path, mode="overwrite")
     return path
 

@@ -73,12 +73,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder on any Hadoop file system; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder on any Hadoop file system; none if the folder does not exist."""
     file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    if file_system.exists(path):
+        yield from (status.getPath().getName() for status in file_system.listStatus(path))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

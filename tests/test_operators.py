@@ -84,6 +84,12 @@ def test_one_edit_pairs_of_all_short_words(spark):
     assert pairs == [pair for pair in combinations(words, 2) if distance(*pair) == 1]
 
 
+def test_one_edit_pairs_compare_long_texts_to_their_end(spark):
+    stem = "ab" * 2500
+    rows = literal_table(spark, [[stem + ending] for ending in ("x", "y", "zzz")], "word string")
+    assert rows_of(one_edit_pairs(rows, "word", []), "a.word", "b.word") == [(stem + "x", stem + "y")]
+
+
 def test_totals_from_any_day(spark):
     random = Random(1)
     days = [date(year, 1, 1) + timedelta(random.randrange(70)) for year in (1970, 2025, 2099) for _ in range(20)]
