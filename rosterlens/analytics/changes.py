@@ -16,10 +16,7 @@ from rosterlens.period import Period
 from rosterlens.reports.measures import categorize_implementation, measure
 from rosterlens.reports.prepare import coerce_numbers, filter_active
 from rosterlens.schema import SHEET_COLUMNS, SITE, TRACKS
-from rosterlens.sources.snapshots import Snapshots
-
-# An aggregation holds one state per copy, so a long history is compared in stretches of this many copies.
-COPIES_PER_PASS = 16
+from rosterlens.sources.snapshots import COPIES_PER_PASS, Snapshots
 
 
 def summary_by_snapshot(snapshots: Snapshots, period: Period) -> DataFrame:

@@ -1,22 +1,23 @@
 """Stored tables that remember what each new copy of the sheet overwrites.
 
-An update reads only the stored table and the copies that it has not merged yet, all in one pass.
+An update reads only the stored table and the copies that it has not merged yet, many to a pass.
 Running it again changes nothing, and a copy that is announced late still lands in its place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import days_between
+from rosterlens.operators.joins import union_all
+from rosterlens.reports.measures import is_recognized
 from rosterlens.reports.timeline import SPAN, cohort_spans
 from rosterlens.schema import COHORT, SITE
 from rosterlens.sinks.versioned import VersionedTable
-from rosterlens.sources.snapshots import Snapshots
+from rosterlens.sources.snapshots import COPIES_PER_PASS, Snapshots
 from rosterlens.sources.tables import literal_table
 
 REGISTER_SCHEMA = """
@@ -32,7 +33,7 @@ SPAN_HISTORY_SCHEMA = """
 _REGISTERED = ("coach", "implementation", "planned_end", "recognition_date", "likelihood")
 
 # Takes the stored rows, all complete copies and the ids not merged yet; gives the new rows.
-_Merge = Callable[[DataFrame, Snapshots, set[int]], DataFrame]
+_Merge = Callable[[DataFrame, Snapshots, Sequence[int]], DataFrame]
 
 
 def update_site_register(snapshots: Snapshots, folder: str) -> DataFrame:
@@ -53,47 +54,47 @@ def update_span_history(snapshots: Snapshots, folder: str) -> DataFrame:
 
 
 def _update(snapshots: Snapshots, path: str, schema: str, merge: _Merge) -> DataFrame:
-    """Write the table, then the list of merged ids. After a crash between the two, the merge is redone."""
+    """Write the table, then the list of merged ids. After a crash between the two, the merge is redone.
+
+    A version's number is the count of copies merged into it.
+    """
     spark = snapshots.downloads.sparkSession
     table = VersionedTable(spark, f"{path}/rows", schema)
     ledger = VersionedTable(spark, f"{path}/merged_snapshots", "ids array<long>")
-    merged = {snapshot_id for row in ledger.read().collect() for snapshot_id in row.ids}
-    if pending := set(snapshots.ids) - merged:
-        ids = sorted(merged | pending)
+    merged = [snapshot_id for row in ledger.read().collect() for snapshot_id in row.ids]
+    while pending := sorted(set(snapshots.ids) - set(merged))[:COPIES_PER_PASS]:
         stored = table.read(before=len(merged) + 1)
-        table.replace(merge(stored, replace(snapshots, ids=tuple(ids)), pending), version=len(ids))
-        ledger.replace(literal_table(spark, [[ids]], ledger.schema), version=len(ids))
+        merged = sorted(merged + pending)
+        rows = merge(stored, Snapshots(tuple(merged), snapshots.downloads), pending)
+        table.replace(rows.select(*stored.columns), version=len(merged))
+        ledger.replace(literal_table(spark, [[merged]], ledger.schema), version=len(merged))
     return table.read()
 
 
-def _merge_register(stored: DataFrame, snapshots: Snapshots, pending: set[int]) -> DataFrame:
-    """Fold the topmost row of each site in each pending copy into what is known about that site."""
-    named = snapshots.only(pending).rows.dropna(subset=SITE)
-    topmost = named.groupBy("snapshot_id", *SITE).agg(F.min_by(F.struct(*_REGISTERED), "row_id").alias("site"))
-    seen_in = F.col("snapshot_id")
-    sightings = topmost.select(
-        *SITE,
-        "site",
-        seen_in.alias("first_snapshot"),
-        seen_in.alias("last_snapshot"),
-        F.when(F.col("site.recognition_date").isNotNull(), seen_in).alias("first_recognized_snapshot"),
-    )
-    known = stored.withColumn("site", F.struct(*_REGISTERED)).select(*sightings.columns)
-    is_current = (F.col("last_snapshot") == snapshots.ids[-1]).alias("is_current")
+def _merge_register(stored: DataFrame, snapshots: Snapshots, pending: Sequence[int]) -> DataFrame:
+    """Aggregate the register together with the pending copies, in each of which a site's topmost row counts."""
+    copy = F.col("snapshot_id")
+    sightings = snapshots.only(pending).rows.dropna(subset=SITE)
+    sightings = sightings.withColumns({"first_snapshot": copy, "last_snapshot": copy})
+
+    newest_then_topmost = F.struct("last_snapshot", -F.col("row_id"))
+    if_recognized = F.when(is_recognized(sightings), copy)
+    recognized_in = [F.min_by(if_recognized, F.when(copy == snapshot_id, F.col("row_id"))) for snapshot_id in pending]
     return (
-        known.unionByName(sightings)
+        union_all([stored, sightings])
         .groupBy(*SITE)
         .agg(
             F.min("first_snapshot").alias("first_snapshot"),
             F.max("last_snapshot").alias("last_snapshot"),
-            F.max_by("site", "last_snapshot").alias("site"),
-            F.min("first_recognized_snapshot").alias("first_recognized_snapshot"),
+            F.max_by(F.struct(*_REGISTERED), newest_then_topmost).alias("latest"),
+            F.least(F.min("first_recognized_snapshot"), *recognized_in).alias("first_recognized_snapshot"),
         )
-        .select(*SITE, "first_snapshot", "last_snapshot", is_current, "site.*", "first_recognized_snapshot")
+        .withColumn("is_current", F.col("last_snapshot") == snapshots.ids[-1])
+        .select("*", "latest.*")
     )
 
 
-def _merge_spans(stored: DataFrame, snapshots: Snapshots, pending: set[int]) -> DataFrame:
+def _merge_spans(stored: DataFrame, snapshots: Snapshots, pending: Sequence[int]) -> DataFrame:
     """Cut the history off at the oldest pending copy, add one interval per later copy, and fuse equal ones."""
     cut = min(pending)
     earlier = stored.where(F.col("from_snapshot") < cut).withColumn("to_snapshot", F.least("to_snapshot", F.lit(cut)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import has_plottable_coordinates, has_usable_coordinates
-from rosterlens.functions.text import is_filled, lower_case
+from rosterlens.functions.text import is_filled, joined_key, lower_case
 from rosterlens.operators.components import add_component_totals, label_components, link_by_key
 from rosterlens.operators.frequencies import count_values, most_frequent
 from rosterlens.operators.joins import join_lookup
@@ -79,7 +79,7 @@ def merge_place_variants(sites: DataFrame) -> DataFrame:
     pair of coordinates are linked, and a group is whatever chains of such links connect.
     """
     spot = [F.when(has_usable_coordinates(), F.col(name)).alias(name) for name in COORDINATES]
-    folded = F.to_json(F.array(*[lower_case(F.trim(name)) for name in PLACE]))
+    folded = joined_key([lower_case(F.trim(name)) for name in PLACE])
     sightings = checkpoint(count_values(sites.where(names_a_place()), *PLACE, *spot).withColumn("folded", folded))
 
     places = sightings.groupBy("folded", *PLACE).agg(F.sum("row_count").alias("site_count"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def labelled_lines(fields: Mapping[str, Column | str]) -> Column:
     return F.format_string("\n".join(f"{label}: %s" for label in fields), *fields.values())
 
 
+def joined_key(texts: Sequence[Column]) -> Column:
+    """One text that stands for several non-null ones. Their lengths keep ("a:b", "c") apart from ("a", "b:c")."""
+    return F.concat_ws(":", *map(F.length, texts), *texts)
+
+
 def lower_case(text: Column) -> Column:
     """Lower-case by Unicode's own rules; plain ``lower`` follows the locale of the executor."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")

@@ -1,11 +1,8 @@
-"""Jobs over the successive copies of the sheet.
-
-The jobs that maintain a stored table first bring it to where it stood before the newest copy, and then
-apply that copy, as a scheduled run would.
-"""
+"""Jobs over the successive copies of the sheet."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +13,23 @@ from rosterlens.plans.inputs import PERIOD
 from rosterlens.reports.runs import archive_completed
 from rosterlens.sinks.periods import read_all_periods
 from rosterlens.sinks.working_table import replace_working_table
-from rosterlens.sources.snapshots import read_snapshots
+from rosterlens.sources.snapshots import Snapshots, read_snapshots
 from rosterlens.storage import new_folder
 
 
-def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_snapshot(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Replace the working site table with the newest complete copy."""
-    snapshots, folder = read_snapshots(spark, data_dir), new_folder(spark, "ingest")
-    replace_working_table(snapshots.before_newest(), folder)
-    return replace_working_table(snapshots, folder)
+    return _apply_newest(replace_working_table, spark, data_dir, folder)
 
 
 def merge_site_register(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Merge the complete copies into the register of every site ever listed."""
-    snapshots, folder = read_snapshots(spark, data_dir), folder or new_folder(spark, "history")
-    history.update_site_register(snapshots.before_newest(), folder)
-    return history.update_site_register(snapshots, folder)
+    return _apply_newest(history.update_site_register, spark, data_dir, folder)
 
 
 def cohort_span_history(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Merge the complete copies into the versioned history of each cohort's span."""
-    snapshots, folder = read_snapshots(spark, data_dir), folder or new_folder(spark, "history")
-    history.update_span_history(snapshots.before_newest(), folder)
-    return history.update_span_history(snapshots, folder)
+    return _apply_newest(history.update_span_history, spark, data_dir, folder)
 
 
 def write_period_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +54,14 @@ def snapshot_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites that joined, left or changed track between copies, per office."""
     return changes.track_transitions(read_snapshots(spark, data_dir))
+
+
+def _apply_newest(
+    update: Callable[[Snapshots, str], DataFrame], spark: SparkSession, data_dir: str, folder: str
+) -> DataFrame:
+    """Update the table in ``folder``. Without one, first set up the table as it stood before the newest copy."""
+    snapshots = read_snapshots(spark, data_dir)
+    if not folder:
+        folder = new_folder(spark, "snapshots")
+        update(snapshots.before_newest(), folder)
+    return update(snapshots, folder)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.sources.tables import read_roster, read_table
 
+# Some aggregations hold one value per copy. They take a long history in stretches of this many copies.
+COPIES_PER_PASS = 16
+
 
 @dataclass(frozen=True)
 class Snapshots:

@@ -1,6 +1,6 @@
 import pytest
 
-from rosterlens.analytics import changes
+from rosterlens.analytics import changes, history
 from rosterlens.analytics.history import update_site_register, update_span_history
 from rosterlens.plans.catalog import load_sql, named_queries
 from rosterlens.sources.snapshots import read_snapshots
@@ -28,7 +28,8 @@ def test_a_merge_that_stopped_halfway_is_redone(spark, awkward_dir, tmp_path, na
     assert_matches_sql(update(snapshots, str(tmp_path)), load_sql(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["summary_by_snapshot", "snapshot_row_changes", "track_transitions"])
-def test_a_long_history_is_compared_in_stretches(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(changes, "COPIES_PER_PASS", 4)
+@pytest.mark.parametrize("name", ["summary_by_snapshot", "snapshot_row_changes", "track_transitions", *UPDATES])
+def test_a_long_history_is_taken_in_stretches(spark, awkward_dir, monkeypatch, name):
+    for module in (changes, history):
+        monkeypatch.setattr(module, "COPIES_PER_PASS", 4)
     assert_matches_sql(named_queries()[name](spark, awkward_dir), load_sql(name), awkward_dir)

@@ -1,5 +1,6 @@
 """Streams must end where the batch jobs do, whatever the batches, and across stops and replays."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from rosterlens.plans import streams
 from rosterlens.plans.catalog import cross_check_sql, load_sql
 from rosterlens.plans.workbooks import scan_workbooks, validate_workbooks
 from rosterlens.session import RECOMMENDED_SETTINGS
+from rosterlens.sources.tables import stream_table
+from rosterlens.streaming.sites import enrolments_job
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.sessions import settings
-from tests.support.tables import SCHEMAS, append_file, at, site
+from tests.support.tables import SCHEMAS, append_file, arrow_table, at, site
 from tests.support.workbook_files import download, roster_bytes
 
 STREAMED_TABLES = {
@@ -47,6 +50,24 @@ def test_streams_resume_without_losing_or_repeating_input(spark, awkward_dir, tm
     assert_matches_sql(result, cross_check_sql()[name], awkward_dir)
 
 
+def test_a_running_job_picks_up_files_however_old_their_date(spark, tmp_path):
+    append_file(tmp_path, "sites", [site()])
+    job = enrolments_job(stream_table(spark, str(tmp_path), "sites"), str(tmp_path / "job"))
+    query = job.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        late = tmp_path / "late.parquet"
+        pq.write_table(arrow_table("sites", [site(), site()]), late)
+        os.utime(late, (0, at("2020-01-01").timestamp()))
+        (tmp_path / "sites.parquet" / late.name).hardlink_to(late)
+        # The first wait can be ended by a trigger that listed the folder just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "site_count") == [(3,)]
+
+
 @pytest.fixture(scope="module")
 def winning_rows(spark, awkward_dir):
     """The rows of each file's latest good download, chosen by hand from a batch scan."""
