@@ -25,61 +25,69 @@ _LOWEST_ID = -(2**63)
 
 
 def nearest_within(spots: DataFrame, targets: DataFrame, radius_m: int, crowd: int = 64) -> DataFrame:
-    """For each distinct spot, the ``target_id`` and ``distance_m`` of the nearest target within the radius.
+    """For each distinct spot, the ``distance_m`` and ``target_id`` of the nearest target within the radius.
 
     Both inputs have ``latitude`` and ``longitude``. Distances are rounded to whole metres before they are
     compared, and ties go to the lowest id. A spot with no target in range has no row. ``crowd`` is the
     number of targets above which a cube is split; it changes the work but not the result.
     """
-    position = to_cartesian(*_SPOT)
     targets = targets.groupBy(*_SPOT).agg(F.min("target_id").alias("target_id"))
-    targets = checkpoint(targets.withColumns(position).drop(*_SPOT))
+    targets = checkpoint(targets.withColumns(to_cartesian(*_SPOT)).drop(*_SPOT))
 
-    reach = radius_m + 1
-    size = 2.0 * reach + 1
-    corners = [_cube(size, offsets) for offsets in product((-reach, reach), repeat=len(_AXES))]
-    searches = spots.select(*_SPOT).distinct().withColumns(position)
-    searches = searches.withColumns({"best": _score(F.lit(reach), F.lit(_LOWEST_ID)), "is_crowded": F.lit(True)})
-    searches = searches.withColumn("cube", F.explode(F.array_distinct(F.array(*corners))))
-
-    levels = []
+    too_far = radius_m + 1
+    size = 2.0 * too_far + 1
+    searches, levels = _first_searches(spots, too_far, size), []
     while not levels or not searches.isEmpty():
         levels.append(checkpoint(_search_level(searches, _contents(targets, size))))
         size /= _SPLIT
         is_crowded = (F.col("targets") > crowd) & F.lit(size > _SMALLEST_CUBE_M)
-        searches = levels[-1].select(*_SPOT, *_AXES, "best", F.inline("open"))
-        searches = searches.select(*_SPOT, *_AXES, "best", "cube", is_crowded.alias("is_crowded"))
+        opened = levels[-1].select(*_SPOT, *_AXES, "best", F.inline("open"))
+        searches = opened.withColumn("is_crowded", is_crowded).drop("bound", "targets")
 
-    found = union_all(levels).where(F.col("best.distance_m") <= radius_m)
+    found = union_all(levels).where(F.col("best.distance_m") < too_far)
     return found.groupBy(*_SPOT).agg(F.min("best").alias("best")).select(*_SPOT, "best.*")
 
 
+def _first_searches(spots: DataFrame, too_far: int, size: float) -> DataFrame:
+    """Each spot with every ``cube`` in its range. Cubes are wider than that range, so its corners find them all."""
+    corners = [_cube(size, offsets) for offsets in product((-too_far, too_far), repeat=len(_AXES))]
+    return (
+        spots.select(*_SPOT)
+        .distinct()
+        .withColumns(to_cartesian(*_SPOT))
+        .withColumns({"best": _score(F.lit(too_far), F.lit(_LOWEST_ID)), "is_crowded": F.lit(True)})
+        .withColumn("cube", F.explode(F.array_distinct(F.array(*corners))))
+    )
+
+
 def _cube(size: float, offsets: tuple[int, ...] = (0, 0, 0)) -> Column:
     numbers = ", ".join(f"floor(({axis} + {offset}) / {size!r}D)" for axis, offset in zip(_AXES, offsets))
     return F.expr(f"array({numbers})")
 
 
 def _score(distance: Column, target_id: Column) -> Column:
+    """A struct that sorts matches from best to worst."""
     return F.struct(F.floor(distance + 0.5).cast("long").alias("distance_m"), target_id.alias("target_id"))
 
 
 def _contents(targets: DataFrame, size: float) -> DataFrame:
     """What opening a cube shows: its occupied smaller cubes if it is crowded, else its single targets.
 
-    Each comes with its lowest target id, that target's position and its bounding box.
+    Each comes with its lowest target id, the position that this target is ``at``, and the ``low`` and
+    ``high`` corner of the box around all its targets.
     """
     placed = targets.withColumns({"cube": _cube(size), "part": _cube(size / _SPLIT)})
-    outline = {}
-    for axis in _AXES:
-        outline |= {f"at_{axis}": F.min_by(axis, "target_id"), f"low_{axis}": F.min(axis), f"high_{axis}": F.max(axis)}
     parts = placed.groupBy("cube", "part").agg(
-        F.min("target_id").alias("target_id"),
+        F.lit(True).alias("is_crowded"),
         F.count("*").alias("targets"),
-        *[aggregate.alias(name) for name, aggregate in outline.items()],
+        F.min("target_id").alias("target_id"),
+        *[F.min_by(axis, "target_id").alias(f"at_{axis}") for axis in _AXES],
+        *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
     )
-    singles = placed.withColumns({"targets": F.lit(1), **{name: F.col(name[-1]) for name in outline}})
-    singles = singles.drop(*_AXES).withColumn("is_crowded", F.lit(False))
-    return parts.withColumn("is_crowded", F.lit(True)).unionByName(singles)
+    own_box = {f"{point}_{axis}": F.col(axis) for point in ("at", "low", "high") for axis in _AXES}
+    singles = placed.withColumns({"is_crowded": F.lit(False), "targets": F.lit(1), **own_box})
+    return parts.unionByName(singles.drop(*_AXES))
 
 
 def _search_level(searches: DataFrame, contents: DataFrame) -> DataFrame:

@@ -11,9 +11,7 @@ from rosterlens.operators.joins import join_null_safe
 from rosterlens.storage import checkpoint, measured
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add a column that counts from 1 in the given order, restarting in each ``within`` group.
 
     This is ``row_number`` without sending a whole group to one task. A range sort spreads every

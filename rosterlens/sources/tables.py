@@ -30,10 +30,10 @@ def read_roster(spark: SparkSession, data_dir: str, name: str = "sites") -> Data
     return conform_schema(spark.read.parquet(table_path(data_dir, name)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
-    """Read a table as a stream of its files, about ``batch_bytes`` at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int = 2000) -> DataFrame:
+    """Read a table as a stream of its files, at most ``batch_files`` at a time."""
     # By default a file stream skips a new file that is dated more than a week before the newest one.
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
     # It also takes a plain path for a directory. As a glob, the path may be a single file too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

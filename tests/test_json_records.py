@@ -1,6 +1,8 @@
 import json
 import math
 
+import pytest
+
 from rosterlens.plans.catalog import load_sql
 from rosterlens.plans.exports import scan_json_records, write_json_records
 from rosterlens.schema import COORDINATES, DATE_COLUMNS, SHEET_HEADERS
@@ -45,9 +47,11 @@ def test_typed_sites_survive_the_round_trip(spark, tmp_path):
     assert rows_of(read_exported_sites(spark, path)) == rows_of(sites)
 
 
-def test_records_of_a_raw_sheet(spark, awkward_dir):
-    written = {row.row_id: row for row in write_json_records(spark, awkward_dir).collect()}
-    with connect(awkward_dir) as connection:
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_records_of_a_raw_sheet(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    written = {row.row_id: row for row in write_json_records(spark, data_dir).collect()}
+    with connect(data_dir) as connection:
         cells = connection.sql(load_sql("raw_cells"))
         sheet = [dict(zip(cells.columns, row)) for row in cells.fetchall()]
     assert len(written) == len(sheet)

@@ -4,7 +4,7 @@ from xml.etree import ElementTree
 
 import pytest
 
-from rosterlens.plans.catalog import load_sql
+from rosterlens.plans.catalog import load_sql, named_queries
 from rosterlens.plans.workbooks import (
     scan_workbooks,
     validate_workbooks,
@@ -87,6 +87,12 @@ def test_broken_files_are_reported_and_set_aside(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejected_workbooks")).count() == 1 + len(broken)
 
 
+@pytest.mark.parametrize("name", [name for name in named_queries() if "workbook" in name])
+def test_without_downloads_there_is_at_most_a_total(spark, empty_dir, name):
+    rows = named_queries()[name](spark, empty_dir).collect()
+    assert [row.office for row in rows] == (["Total"] if name == "stream_workbook_summary" else [])
+
+
 def test_a_folder_of_files(spark, tmp_path):
     files = {"a+b (révisé) 5%.xlsx": roster_bytes(SITES), "empty one.xlsx": b"", "notes.txt": b"x"}
     for name, data in files.items():
