@@ -19,7 +19,7 @@ from rosterlens.reports.tables import dashboard_view
 from rosterlens.schema import SITE_TYPES
 from rosterlens.session import build_session
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.json_records import parse_records, read_exported_sites, record_sites
+from rosterlens.sources.json_records import read_dashboard_sites
 from rosterlens.sources.offices import default_offices
 from rosterlens.sources.workbooks import read_sheet
 from rosterlens.storage import write_table
@@ -51,11 +51,7 @@ def _report(arguments: argparse.Namespace) -> None:
 def _view(arguments: argparse.Namespace) -> None:
     """Write what the dashboard shows for one setting of its filters."""
     outputs = PeriodOutputs(arguments.output_dir, _period(arguments))
-    spark, path = build_session(), arguments.input
-    if path.endswith(".parquet"):
-        sites = record_sites(parse_records(spark.read.parquet(path)))
-    else:
-        sites = read_exported_sites(spark, path)
+    sites = read_dashboard_sites(build_session(), arguments.input)
     view = dashboard_view(sites, _offices(arguments), outputs.period.start, arguments.site_type, arguments.chosen)
     for section, table in view.items():
         outputs.write_table(f"view_{section}", table)
@@ -118,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--interactive", action="store_true", help="also build the dashboard's data")
 
     view = add_command("view", _view, period, filters, outputs)
-    view.add_argument("--input", required=True, help="an interactive report's JSON records, or site_records.parquet")
+    view.add_argument("--input", required=True, help="JSON records: an export, a .parquet table or a .json array")
     view.add_argument("--site-type", choices=SITE_TYPES, default="all")
 
     query = add_command("query", _query, period, filters)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_iso_date
 from rosterlens.functions.numbers import parse_number
-from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_HEADERS
+from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_HEADERS, TABLE_SCHEMAS
 from rosterlens.sources.tables import spread
 
 # Every member is read as text and typed afterwards, so that one bad value never costs its record.
@@ -51,6 +51,18 @@ def record_sites(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record").isNotNull()).select("row_id", *typed)
 
 
+def read_dashboard_sites(spark: SparkSession, path: str) -> DataFrame:
+    """A typed site table from a ``.parquet`` table of records, a ``.json`` array of them, or an export."""
+    if path.endswith(".parquet"):
+        return record_sites(parse_records(spark.read.schema(TABLE_SCHEMAS["site_records"]).parquet(path)))
+    if path.endswith(".json"):
+        # An array cannot be split, so this suits the file of a single workbook, as a browser would load it.
+        texts = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+        records = spark.read.text(path, wholetext=True).select(F.posexplode(texts).alias("row_id", "record_json"))
+        return record_sites(parse_records(records))
+    return read_exported_sites(spark, path)
+
+
 def read_exported_sites(spark: SparkSession, path: str) -> DataFrame:
     """Read the files of :func:`rosterlens.sinks.json_records.write_json_records` as a typed site table."""
     return record_sites(spark.read.schema(f"row_id long, record {RECORD_SCHEMA}").json(path, mode="FAILFAST"))

@@ -8,7 +8,7 @@ from rosterlens.plans.exports import scan_json_records, write_json_records
 from rosterlens.schema import COORDINATES, DATE_COLUMNS, SHEET_HEADERS
 from rosterlens.sinks import json_records
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.json_records import read_exported_sites
+from rosterlens.sources.json_records import read_dashboard_sites, read_exported_sites
 from tests.support.compare import connect, rows_of
 from tests.support.small_roster import PERIOD, SITES
 from tests.support.tables import append_file, frame
@@ -47,6 +47,15 @@ def test_typed_sites_survive_the_round_trip(spark, tmp_path):
     assert rows_of(read_exported_sites(spark, path)) == rows_of(sites)
 
 
+def test_records_load_alike_from_an_array_file_and_a_table(spark, tmp_path):
+    records = [{"Office": "BTO", "Latitude": 39.75}, None, {"Office": "ITO", "Latitude": "TBD"}]
+    (tmp_path / "records.json").write_text(json.dumps(records, indent=2))
+    append_file(tmp_path, "site_records", [{"record_json": json.dumps(record)} for record in records])
+    for name in ("records.json", "site_records.parquet"):
+        sites = read_dashboard_sites(spark, str(tmp_path / name))
+        assert rows_of(sites, "office", "latitude") == [("BTO", 39.75), ("ITO", None)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_records_of_a_raw_sheet(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
