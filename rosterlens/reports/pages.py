@@ -35,9 +35,11 @@ def write_report_pages(report: Mapping[str, DataFrame], offices: DataFrame, outp
 
     ``report`` is the result of :func:`rosterlens.reports.runs.run_workbook_reports`.
     """
+    # The cost lies in the number of files, so the tasks must not be merged for holding few bytes.
+    tasks = int(offices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         _fill_template(report["workbooks"], _slots(report, offices, outputs.period))
-        .repartition("workbook_id")
+        .repartition(tasks, "workbook_id")
         .sortWithinPartitions("workbook_id", "line_no", "position")
         .select("workbook_id", "html")
         .write.partitionBy("workbook_id")
