@@ -26,6 +26,7 @@ from rosterlens.functions.dates import days_between, midnight
 from rosterlens.functions.text import lower_case
 from rosterlens.operators.frequencies import count_values
 from rosterlens.operators.joins import join_null_safe
+from rosterlens.schema import COHORT
 from rosterlens.sources.tables import literal_table
 from rosterlens.storage import checkpoint, write_table
 
@@ -79,11 +80,17 @@ class Quality(NamedTuple):
 
 @dataclass(frozen=True)
 class Forecast:
-    """``row_id`` and prediction of the later sites, and the model's quality on the check rows."""
+    """The later sites, each with its prediction, and the model's quality on the check rows."""
 
-    scores: DataFrame
+    target: Target
+    sites: DataFrame
     quality: Quality
 
+    @property
+    def scores(self) -> DataFrame:
+        """Just ``row_id`` and the prediction."""
+        return self.sites.select("row_id", self.target.output)
+
 
 def forecast(sites: DataFrame, target: Target, train_before: date, check_before: date, folder: str) -> Forecast:
     """Fit on sites planned to end before ``train_before``, and score all later ones with the saved model.
@@ -103,8 +110,22 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
     quality = _quality(join_null_safe(later.dropna(subset="label"), scores, target.inputs), training, target)
     log.info("quality of %s on the check rows: %s", target.output, quality)
     literal_table(sites.sparkSession, [quality], _QUALITY_SCHEMA).write.json(f"{folder}/quality")
-    scored_sites = join_null_safe(sites.where(~is_past), scores, target.inputs)
-    return Forecast(scored_sites.select("row_id", target.output), quality)
+    return Forecast(target, join_null_safe(sites.where(~is_past), scores, target.inputs), quality)
+
+
+def projected_cohort_ends(overruns: Forecast) -> DataFrame:
+    """Each later cohort's planned end, the day its last site is predicted to finish, and any actual end."""
+    finish = F.date_add(F.to_date("planned_end"), F.round(overruns.target.output).cast("int"))
+    return (
+        overruns.sites.dropna(subset=COHORT)
+        .groupBy(*COHORT)
+        .agg(
+            F.count("*").alias("site_count"),
+            F.max("planned_end").alias("planned_end"),
+            F.max(finish).alias("projected_end"),
+            F.max("actual_end").alias("actual_end"),
+        )
+    )
 
 
 def score_sites(sites: DataFrame, target: Target, folder: str) -> DataFrame:

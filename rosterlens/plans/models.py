@@ -16,19 +16,24 @@ CHECK_BEFORE = date(2025, 7, 1)
 
 def predict_recognition(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The probability that each later site earns recognition."""
-    return _predict(spark, data_dir, prediction.RECOGNITION, folder)
+    return _forecast(spark, data_dir, prediction.RECOGNITION, folder).scores
 
 
 def predict_dropout(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The risk that each later site drops out, from what is known at enrolment."""
-    return _predict(spark, data_dir, prediction.DROPOUT, folder)
+    return _forecast(spark, data_dir, prediction.DROPOUT, folder).scores
 
 
 def predict_overrun(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """The days by which each later site will pass its planned end."""
-    return _predict(spark, data_dir, prediction.OVERRUN, folder)
+    return _forecast(spark, data_dir, prediction.OVERRUN, folder).scores
 
 
-def _predict(spark: SparkSession, data_dir: str, target: prediction.Target, folder: str) -> DataFrame:
+def projected_cohort_ends(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+    """A realistic end date for each later cohort's timeline bar, from its sites' predicted overruns."""
+    return prediction.projected_cohort_ends(_forecast(spark, data_dir, prediction.OVERRUN, folder))
+
+
+def _forecast(spark: SparkSession, data_dir: str, target: prediction.Target, folder: str) -> prediction.Forecast:
     sites, folder = read_roster(spark, data_dir), folder or new_folder(spark, "model")
-    return prediction.forecast(sites, target, TRAIN_BEFORE, CHECK_BEFORE, folder).scores
+    return prediction.forecast(sites, target, TRAIN_BEFORE, CHECK_BEFORE, folder)

@@ -2,4 +2,6 @@
 
 Each table comes in two dialects. The *static* one is the printed batch report: it leaves out rows
 with a missing key. The *interactive* one feeds the dashboard: it shows missing keys as a group.
+
+Where a function takes ``sheet``, those columns identify a workbook, and each one gets a table of its own.
 """

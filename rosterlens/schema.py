@@ -58,11 +58,14 @@ SITE_TYPES = {"all": None, "yes": "Yes", "no": "No"}
 # What the batch report shows for a missing city or state.
 UNKNOWN_PLACE = {"city": "Unknown City", "state": "Unknown State"}
 
+# The types of a sheet with typed cells.
 COLUMN_TYPES = {
     **dict.fromkeys(SHEET_COLUMNS, "string"),
     **dict.fromkeys(DATE_COLUMNS, "timestamp_ntz"),
     **dict.fromkeys(NUMBER_COLUMNS, "double"),
 }
+
+# The tables of a data folder that are read, or streamed, under a declared schema.
 TABLE_SCHEMAS = {
     "sites": "row_id long, " + ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items()),
     "site_records": "row_id long, record_json string",

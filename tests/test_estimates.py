@@ -113,6 +113,14 @@ def test_overrun_beats_the_median(spark, sample_dir, tmp_path):
     assert ratio <= 0.9 and quality.error_ratio == pytest.approx(ratio)
 
 
+def test_projected_cohort_ends_beat_the_planned_ones(spark, sample_dir):
+    cohorts = models.projected_cohort_ends(spark, sample_dir).collect()
+    checked = [row for row in cohorts if row.actual_end and row.planned_end.date() < models.CHECK_BEFORE]
+    projected_miss = sum(abs(row.actual_end.date() - row.projected_end).days for row in checked)
+    planned_miss = sum(abs(row.actual_end.date() - row.planned_end.date()).days for row in checked)
+    assert len(checked) > 100 and projected_miss <= 0.8 * planned_miss
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", [models.predict_recognition, models.predict_dropout, models.predict_overrun])
 def test_every_later_site_gets_a_finite_prediction(spark, request, query, folder):
