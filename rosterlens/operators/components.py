@@ -90,11 +90,11 @@ def _propose_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[end_nodes], 2)
-        names = by_rank[_lowest_connected(a, b, len(nodes))]
+        names = by_rank[lowest_connected(a, b, len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_rank), "name": nodes.take(names), "rank": ranks[names]})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number in each one's component."""
     parent = np.arange(count)
     while (apart := parent[a] != parent[b]).any():

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from rosterlens.session import settings
 from tests.support.awkward import write_awkward_tables, write_empty_tables
-from tests.support.sessions import AS_ON_A_CLUSTER, settings, start_session
+from tests.support.sessions import AS_ON_A_CLUSTER, start_session
 from tests.support.tables import OFFICES, frame
 
 pytest.register_assert_rewrite("tests.support.compare")

@@ -10,12 +10,12 @@ from rosterlens.operators.joins import join_lookup
 from rosterlens.operators.numbering import number_rows
 from rosterlens.plans import programme, reports
 from rosterlens.reports.prepare import filter_active
+from rosterlens.session import settings
 from rosterlens.sinks.working_table import replace_working_table
 from rosterlens.sources.json_records import parse_records, record_sites
 from rosterlens.sources.snapshots import read_snapshots
 from rosterlens.sources.tables import read_table
 from rosterlens.storage import shared_folder
-from tests.support.sessions import settings
 from tests.support.small_roster import PERIOD
 
 

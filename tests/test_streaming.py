@@ -10,10 +10,10 @@ from rosterlens.plans import streams
 from rosterlens.plans.catalog import cross_check_sql, load_sql
 from rosterlens.plans.workbooks import scan_workbooks, validate_workbooks
 from rosterlens.session import RECOMMENDED_SETTINGS
+from rosterlens.session import settings
 from rosterlens.sources.tables import stream_table
 from rosterlens.streaming.sites import enrolments_job
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.support.sessions import settings
 from tests.support.tables import SCHEMAS, append_file, arrow_table, at, site
 from tests.support.workbook_files import download, roster_bytes
 
