@@ -125,7 +125,8 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, store: Store) -> DataFra
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select("item_id", _words(lower_ascii(F.col("text"))).alias("words")).where(F.size("words") > 0)
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
-    return items.withColumn("first", first).select("item_id", F.slice("words", "first", window).alias("words")).distinct()
+    words = F.slice("words", "first", window).alias("words")
+    return items.withColumn("first", first).select("item_id", words).distinct()
 
 
 def _words(text: Column) -> Column:

@@ -72,7 +72,8 @@ def fit_language_model(
     shares = F.create_map(*map(F.lit, chain(*((lang, 1.25 * rows_per_language / n) for lang, n in sizes.items()))))
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52))
     samples = drawn.where(F.col("draw") < shares[F.col("lang")]).groupBy("lang")
-    fitted = samples.applyInArrow(fit, "lang string, min_cosine double, centroid array<float>").toArrow().sort_by("lang")
+    schema = "lang string, min_cosine double, centroid array<float>"
+    fitted = samples.applyInArrow(fit, schema).toArrow().sort_by("lang")
     centroids = flatten(fitted["centroid"].combine_chunks())[0].reshape(len(fitted), -1).T.copy()
     return LanguageModel(idf, centroids, fitted["lang"].to_pylist(), fitted["min_cosine"].to_numpy())
 

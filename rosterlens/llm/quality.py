@@ -31,6 +31,10 @@ _MAX_NGRAM = 3
 _MAX_EPOCHS = 40
 _TOLERANCE = 0.05
 
+_FITTED = """
+    fold long, weights array<float>, squares array<float>, bias double, margins array<double>, good array<boolean>
+"""
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -45,7 +49,12 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 10_000, cost: float = 1.0, folds: int = 4
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_rows: int = 10_000,
+    cost: float = 1.0,
+    folds: int = 4,
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and the label column) marks with 1 for good or 0 for bad.
 
@@ -68,8 +77,7 @@ def fit_quality_model(
     # The last number is no row's fold, so that task learns from all rows.
     fold = F.explode(F.sequence(F.lit(0), F.lit(folds)))
     examples = _tokens(texts.join(F.broadcast(sample), "doc_id")).withColumn("fold", fold)
-    schema = "fold long, weights array<float>, squares array<float>, bias double, margins array<double>, good array<boolean>"
-    fitted = clustered(examples, "fold").groupBy("fold").applyInArrow(fit, schema).toArrow().sort_by("fold")
+    fitted = clustered(examples, "fold").groupBy("fold").applyInArrow(fit, _FITTED).toArrow().sort_by("fold")
 
     margins, good = (fitted[name].combine_chunks().flatten().to_numpy(False) for name in ("margins", "good"))
     slope, intercept = _calibrate(margins, good)

@@ -67,7 +67,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 13-word windows of benchmark items, and which items these are."""
-    measured = measure_contamination(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    measured = measure_contamination(read_corpus_table(spark, data_dir), benchmark)
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
     return measured.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")

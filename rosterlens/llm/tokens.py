@@ -87,7 +87,7 @@ class _Vocabulary:
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of words, each encoded on its own."""
         special = {**self.special, _BETWEEN_WORDS: self.size}
-        encoding = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
+        encoding = tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=special)
         joined = _BETWEEN_WORDS.join([word if len(word) <= _LONG_WORD else "" for word in words] + [""])
         marked = encoding.encode_to_numpy(joined, allowed_special="all")
         ids, lengths = marked[marked != self.size], np.diff(np.flatnonzero(marked == self.size), prepend=-1) - 1

@@ -106,13 +106,13 @@ def _tiles(points: DataFrame, lattice: LatticeHash, tile_rows: int, store: Store
     per_table = lattice.probes + 1
     visits = slots.selectExpr("point", "cell", f"slot DIV {per_table} AS table", f"slot % {per_table} = 0 AS own")
     sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("own").alias("residents"))
-    grids = sizes.where("visitors > 1 AND residents > 0").select(
-        "cell", F.ceil(F.col("visitors") / tile_rows).alias("height"), F.ceil(F.col("residents") / tile_rows).alias("width")
-    )
+    height, width = (F.ceil(F.col(count) / tile_rows) for count in ("visitors", "residents"))
+    grids = sizes.where("visitors > 1 AND residents > 0").select("cell", height.alias("height"), width.alias("width"))
 
     def place(row: Column, column: Column) -> Column:
         tile = F.xxhash64("cell", "table", row, column).alias("tile")
-        return F.struct(tile, (row == own_row).alias("visits"), (F.col("own") & (column == own_column)).alias("resides"))
+        resides = F.col("own") & (column == own_column)
+        return F.struct(tile, (row == own_row).alias("visits"), resides.alias("resides"))
 
     own_row, own_column = (F.pmod(F.xxhash64("point"), side) for side in ("height", "width"))
     along_row = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda column: place(own_row, column))
@@ -142,7 +142,8 @@ def _compare_tiles(
             for earlier in range(table[start]):
                 if not close.any():
                     break
-                close &= ~(_visits(cells[a, earlier], cells[b, earlier]) | _visits(cells[b, earlier], cells[a, earlier]).T)
+                of_a, of_b = cells[a, earlier], cells[b, earlier]
+                close &= ~(_visits(of_a, of_b) | _visits(of_b, of_a).T)
             if close.any():
                 links[a] += close @ copies[b]
                 links[b] += copies[a] @ close

@@ -24,12 +24,13 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 def test_scripts_rejection_and_texts_without_letters(spark):
     rows = [(seed, prose(seed, 80, letters), lang) for seed, (lang, letters) in enumerate(ALPHABETS * 40)]
     rows += [(-1, None, "three"), (-2, "123", "three"), (-3, "ghi jkl", None)]
-    model = fit_language_model(literal_table(spark, rows, "doc_id long, text string, lang string"), rows_per_language=30)
+    labelled = literal_table(spark, rows, "doc_id long, text string, lang string")
+    model = fit_language_model(labelled, rows_per_language=30)
     assert set(model.languages) == {"one", "two"} and model.languages.count("one") > 1
 
     texts = [*[prose(999, 150, letters) for _, letters in ALPHABETS], "ghi jkl mno wx", *ODD_TEXTS]
     found = by_id(identify_languages(documents(spark, dict(enumerate(texts))), model), "nearest", "language", "score")
-    assert [found[number][:2] for number in range(4)] == [("one", "one"), ("one", "one"), ("two", "two"), ("two", "und")]
+    assert [found[n][:2] for n in range(4)] == [("one", "one"), ("one", "one"), ("two", "two"), ("two", "und")]
     for number, text in enumerate(texts):
         assert (found[number] == ("und", "und", 0)) == (not any(map(str.isalpha, text or "")))
 

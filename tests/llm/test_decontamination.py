@@ -75,7 +75,8 @@ def test_phrase_and_proximity_matches(spark, slop):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    measured = measure_contamination(documents(spark, {1: "a b"}), literal_table(spark, [], "item_id long, text string"))
+    benchmark = literal_table(spark, [], "item_id long, text string")
+    measured = measure_contamination(documents(spark, {1: "a b"}), benchmark)
     assert rows_of(measured) == [(1, 2, 0, [], False)]
 
 

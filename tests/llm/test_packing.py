@@ -75,7 +75,8 @@ def test_sequences_give_the_documents_back(spark, encode):
     rebuilt = defaultdict(list)
     for piece in pieces:
         assert piece.start == len(rebuilt[piece.doc_id]) and (piece.piece == 0 or piece.length == 32)
-        rebuilt[piece.doc_id] += np.frombuffer(sequences[piece.sequence_id], "<u4")[piece.offset :][: piece.length].tolist()
+        sequence = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        rebuilt[piece.doc_id] += sequence[piece.offset :][: piece.length].tolist()
     assert rebuilt == {doc_id: [*encode(text), 0] for doc_id, text in texts.items()}
 
 

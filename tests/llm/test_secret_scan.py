@@ -39,7 +39,9 @@ def test_trigram_queries(pattern, alternatives):
     assert trigram_query(pattern) == {frozenset(alternative.split()) for alternative in alternatives}
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", "abc|d", "(abc)?", "[^a]bc", r"\p{L}abc", "[a[b]c]de", "(?!abc)."])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{32,}", "abc|d", "(abc)?", "[^a]bc", r"\p{L}abc", "[a[b]c]de", "(?!abc)."]
+)
 def test_patterns_without_known_mandatory_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 
@@ -65,7 +67,8 @@ def test_a_query_never_rules_out_a_match(pattern, data):
 
 
 def test_spans_equal_a_plain_search(spark, as_on_a_cluster):
-    parts = ["Token", "API_key", "apikey", "ſecret", "passwd", "=", ": ", '"', " ", "😀", "\n", "AKIA", "A1" * 6, "ab" * 8]
+    parts = ["Token", "API_key", "apikey", "ſecret", "passwd", "=", ": ", '"', " ", "😀", "\n"]
+    parts += ["AKIA", "A1" * 6, "ab" * 8]
     draw = random.Random(2)
     mixed = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
     special = ["token=secret: abcdefghij", f"token={ACCESS_KEY}", "secret=" + "0f" * 16, "é token=12345678 " * 5000]

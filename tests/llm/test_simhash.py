@@ -53,5 +53,6 @@ def test_the_trie_join_loses_no_link(spark, max_distance, trie_rows):
 
 def test_groups_of_the_sample(spark, sample_dir, as_on_a_cluster):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_texts(sample_dir).items()}
-    expected = {doc_id: (f"{fingerprints[doc_id]:016x}", first) for doc_id, first in plain_groups(fingerprints, 4).items()}
+    groups = plain_groups(fingerprints, 4)
+    expected = {doc_id: (f"{value:016x}", groups[doc_id]) for doc_id, value in fingerprints.items()}
     assert by_id(near_duplicate_documents(spark, sample_dir), "fingerprint", "component_id") == expected
