@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rosterlens.functions.geo import has_usable_coordinates
 from rosterlens.reports.measures import measure
 from rosterlens.schema import COORDINATES
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sources.tables import literal_table
-from rosterlens.storage import checkpoint, write_table
+from rosterlens.storage import checkpoint
 
 Position = tuple[float, float]
 
@@ -31,7 +32,7 @@ def plan_hubs(active: DataFrame, folder: str, count: int = 12) -> DataFrame:
     """
     placed = active.where(has_usable_coordinates())
     hubs = _place_hubs(checkpoint(measure(placed, COORDINATES, ["site_count"])), count)
-    site_hubs = write_table(_assign(placed, hubs).select("row_id", "hub_no", "cost"), f"{folder}/site_hubs")
+    site_hubs = replace_table(_assign(placed, hubs).select("row_id", "hub_no", "cost"), f"{folder}/site_hubs")
     served = site_hubs.groupBy("hub_no").agg(F.count("*").alias("site_count"), F.sum("cost").alias("cost"))
     numbered = [(number, *hub) for number, hub in enumerate(hubs, start=1)]
     positions = literal_table(active.sparkSession, numbered, "hub_no int, latitude double, longitude double")

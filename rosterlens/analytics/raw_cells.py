@@ -19,6 +19,7 @@ from rosterlens.operators.frequencies import count_values, most_frequent
 from rosterlens.reports.measures import has_track, is_recognized
 from rosterlens.reports.prepare import clean_sheet, filter_active, is_active
 from rosterlens.schema import COORDINATES, DATE_COLUMNS
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.storage import measured
 
 
@@ -100,7 +101,7 @@ def row_fates(sheet: DataFrame, start: date) -> DataFrame:
 def audit_dropped_rows(sheet: DataFrame, start: date, folder: str) -> DataFrame:
     """Write the dropped rows of :func:`row_fates` to ``<folder>/dropped_rows`` and count all by reason."""
     fates = row_fates(sheet, start)
-    fates.where(F.col("reason") != "kept").write.parquet(f"{folder}/dropped_rows")
+    replace_table(fates.where(F.col("reason") != "kept"), f"{folder}/dropped_rows")
     return fates.groupBy("section", "reason").agg(
         F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id")
     )

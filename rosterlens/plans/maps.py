@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.analytics import hubs, maps
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD, read_active
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sources.tables import read_roster
-from rosterlens.storage import new_folder, write_table
+from rosterlens.storage import new_folder
 
 
 def geography_rollup(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
@@ -19,7 +20,7 @@ def geography_rollup(spark: SparkSession, data_dir: str, *, period: Period = PER
 def map_tiles(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Write the site counts per web map tile and office, partitioned by zoom level."""
     tiles = maps.map_tiles(read_active(spark, data_dir, period))
-    return write_table(tiles, f"{folder or new_folder(spark, 'map')}/tiles", partition_by="zoom")
+    return replace_table(tiles, f"{folder or new_folder(spark, 'map')}/tiles", partition_by="zoom")
 
 
 def marker_clusters(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:

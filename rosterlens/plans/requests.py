@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.analytics import requests
 from rosterlens.reports.measures import SUMMARY_MEASURES
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sources.tables import read_roster, read_table
-from rosterlens.storage import new_folder, write_table
+from rosterlens.storage import new_folder
 
 
 def resolve_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def resolve_report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_measure_table(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Write the office measures for every start day and site type, so that any summary is a lookup."""
     totals = requests.filter_totals(read_roster(spark, data_dir), ["office"], ["site_count", *SUMMARY_MEASURES])
-    return write_table(totals, f"{folder or new_folder(spark, 'lookup')}/filter_measures")
+    return replace_table(totals, f"{folder or new_folder(spark, 'lookup')}/filter_measures")
 
 
 def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

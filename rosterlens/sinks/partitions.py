@@ -22,10 +22,10 @@ def replace_partition(
 ) -> str:
     """Make the rows, even if there are none, the whole content of one partition. Returns its path."""
     spark, path = rows.sparkSession, f"{table}/{column}={value}"
-    first_file = next(list_names(spark, path), None)
+    earlier_files = set(list_names(spark, path))
     replace_partitions(rows.withColumn(column, F.lit(value)), table, column, file_format, **options)
-    if next(list_names(spark, path), None) == first_file:
-        # Every write names its files anew, so there were no rows: dynamic overwrite then leaves the old ones.
+    # Dynamic overwrite leaves a partition alone if it gets no rows. The listing only tells when to ask the rows.
+    if set(list_names(spark, path)) == earlier_files and rows.isEmpty():
         rows.limit(0).write.format(file_format).options(**options).save(path, mode="overwrite")
     return path
 
@@ -33,3 +33,21 @@ def replace_partition(
 def replace_and_read(rows: DataFrame, table: str, column: str, value: str | int) -> DataFrame:
     """Replace one partition of a Parquet table and return what it now stores."""
     return rows.sparkSession.read.schema(rows.schema).parquet(replace_partition(rows, table, column, value))
+
+
+def replace_table(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    """Store a job's output in ``<table>/copy=current``, in place of an earlier run's, and return the stored rows.
+
+    Nothing else in the folder is touched. With ``partition_by`` the earlier copy goes first, so that none of its
+    partitions can stay behind; otherwise only once the new one is complete.
+    """
+    if partition_by is None:
+        return replace_and_read(rows, table, "copy", "current")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(current_copy(table), mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(current_copy(table)).select(*rows.columns)
+
+
+def current_copy(table: str) -> str:
+    """The directory in which :func:`replace_table` keeps the rows."""
+    return f"{table}/copy=current"

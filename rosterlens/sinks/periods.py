@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.period import Period
 from rosterlens.sinks.partitions import replace_and_read, replace_partition
@@ -30,6 +32,24 @@ class PeriodOutputs:
         table = f"{self.folder}/{output}"
         return replace_partition(rows, table, "period", self.period.key, file_format, **options)
 
+    def write_file_per_workbook(
+        self, output: str, rows: DataFrame, order: Sequence[Column | str], fields: Sequence[Column | str], **options
+    ) -> str:
+        """Write each workbook's rows, in order, to one CSV file under ``workbook_id=<id>``. Returns the directory."""
+        # The cost lies in the number of files, so the tasks must not be merged for holding few bytes.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = rows.repartition(tasks, "workbook_id").sortWithinPartitions("workbook_id", *order)
+        writer = ordered.select("workbook_id", *fields).write.partitionBy("workbook_id").mode("overwrite")
+        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0, **options).csv(self.path(output))
+        return self.path(output)
+
+
+def read_file_per_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """The ``workbook_id`` and whole text, as ``value``, of each file that was written for a workbook."""
+    workbook_id = F.regexp_extract("_metadata.file_path", r"workbook_id=(-?\d+)/[^/]+$", 1).cast("long")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(workbook_id.alias("workbook_id"), "value")
+
 
 def read_all_periods(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """A Parquet output over every stored period, with the key in ``period``."""

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.numbers import nan_to_null
 from rosterlens.schema import NUMBER_COLUMNS, SHEET_COLUMNS, conform_schema
-from rosterlens.sinks.partitions import replace_and_read
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sources.snapshots import Snapshots
+from rosterlens.sources.tables import WORKING_TABLE
 
 
 def replace_working_table(snapshots: Snapshots, folder: str) -> DataFrame:
     """Replace ``<folder>/working_sites`` whole with the newest complete copy, and return the stored table.
 
-    The columns are checked first, and the old copy goes only once the new one is fully written. Files
-    are sorted by ``planned_end_day``, which lets a report skip the sites that ended before its period.
+    The columns are checked first, and the old copy goes only once the new one is fully written.
     """
-    copy = (
-        conform_schema(snapshots.newest().rows)
-        .select("snapshot_id", "row_id", *SHEET_COLUMNS)
-        .withColumns({name: nan_to_null(name) for name in NUMBER_COLUMNS})
-        .withColumn("planned_end_day", F.to_date("planned_end"))
-        .sortWithinPartitions("planned_end_day")
-    )
-    return replace_and_read(copy, f"{folder}/working_sites", "copy", "current")
+    copy = conform_schema(snapshots.newest().rows).select("snapshot_id", "row_id", *SHEET_COLUMNS)
+    return store_working_table(copy.withColumns({name: nan_to_null(name) for name in NUMBER_COLUMNS}), folder)
+
+
+def store_working_table(sites: DataFrame, folder: str) -> DataFrame:
+    """Make typed sites the working table of a folder, which the named queries then accept as their data folder.
+
+    Each file holds a range of ``planned_end_day``, so a report skips the sites that ended before its period. The
+    row id spreads a day that many sites share over several files.
+    """
+    order = ["planned_end_day", "row_id"]
+    by_day = sites.withColumn("planned_end_day", F.to_date("planned_end")).repartitionByRange(*order)
+    return replace_table(by_day.sortWithinPartitions(*order), f"{folder}/{WORKING_TABLE}")

@@ -10,6 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rosterlens.schema import TABLE_SCHEMAS, conform_schema
+from rosterlens.sinks.partitions import current_copy
+from rosterlens.storage import exists
+
+WORKING_TABLE = "working_sites"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,8 +30,12 @@ def read_roster(spark: SparkSession, data_dir: str, name: str = "sites") -> Data
     """Read a table with one row per site, refusing it if a required column is missing.
 
     Sheets are edited by hand, so the schema comes from the files: a declared one would fill gaps with null.
+    In a folder without ``sites``, the working table takes its place.
     """
-    return conform_schema(spark.read.parquet(table_path(data_dir, name)))
+    path, working = table_path(data_dir, name), current_copy(f"{data_dir}/{WORKING_TABLE}")
+    if name == "sites" and exists(spark, working) and not exists(spark, path):
+        path = working
+    return conform_schema(spark.read.parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_files: int = 2000) -> DataFrame:

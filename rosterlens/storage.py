@@ -49,10 +49,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as a new Parquet table and return the stored table. The path must not exist yet."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -80,6 +80,18 @@ def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, even of the empty ones that it won't read.
+
+    The listing is dealt out to tasks straight from the JVM, so it enters neither Python nor the plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)).rdd()
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)
