@@ -9,6 +9,7 @@ and copes with ones that it has not seen.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -27,8 +28,9 @@ from rosterlens.functions.text import lower_case
 from rosterlens.operators.frequencies import count_values
 from rosterlens.operators.joins import join_null_safe
 from rosterlens.schema import COHORT
+from rosterlens.sinks.partitions import replace_and_read, replace_partition
 from rosterlens.sources.tables import literal_table
-from rosterlens.storage import checkpoint, write_table
+from rosterlens.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +38,10 @@ _HASH_SLOTS = 2**12
 _ENROLMENT_INPUTS = ("office", "team_size", "planned_months")
 _QUALITY_SCHEMA = "check_rows long, error_ratio double, auc double"
 
+# A head count or planned length outside these ranges is a typo or a placeholder, and enters a model as unknown.
+_PLAUSIBLE_PEOPLE = (1, 50)
+_PLAUSIBLE_DAYS = (1, 3 * 365)
+
 
 @dataclass(frozen=True)
 class Target:
@@ -104,34 +110,37 @@ def forecast(sites: DataFrame, target: Target, train_before: date, check_before:
     cases = checkpoint(count_values(sites, is_past.alias("is_past"), *target.inputs, label.alias("label")))
     training, later = cases.where("is_past AND label IS NOT NULL"), cases.where("NOT is_past")
 
-    _fit(training, target).save(f"{folder}/model")
-    scores = write_table(_score(later.select(*target.inputs).distinct(), target, folder), f"{folder}/scores")
+    _fit(training, target).write().overwrite().save(_model_path(folder, target))
+    scores = _score(later.select(*target.inputs).distinct(), target, folder)
+    scores = replace_and_read(scores, f"{folder}/scores", "target", target.output)
 
     quality = _quality(join_null_safe(later.dropna(subset="label"), scores, target.inputs), training, target)
     log.info("quality of %s on the check rows: %s", target.output, quality)
-    literal_table(sites.sparkSession, [quality], _QUALITY_SCHEMA).write.json(f"{folder}/quality")
+    figures = literal_table(sites.sparkSession, [quality], _QUALITY_SCHEMA)
+    replace_partition(figures, f"{folder}/quality", "target", target.output, "json")
     return Forecast(target, join_null_safe(sites.where(~is_past), scores, target.inputs), quality)
 
 
-def projected_cohort_ends(overruns: Forecast) -> DataFrame:
-    """Each later cohort's planned end, the day its last site is predicted to finish, and any actual end."""
-    finish = F.date_add(F.to_date("planned_end"), F.round(overruns.target.output).cast("int"))
-    return (
-        overruns.sites.dropna(subset=COHORT)
-        .groupBy(*COHORT)
-        .agg(
-            F.count("*").alias("site_count"),
-            F.max("planned_end").alias("planned_end"),
-            F.max(finish).alias("projected_end"),
-            F.max("actual_end").alias("actual_end"),
-        )
+def projected_cohort_ends(sites: DataFrame, first_end: date, folder: str) -> DataFrame:
+    """The cohorts planned to end on or after ``first_end``, with the day their last site is predicted to finish.
+
+    A cohort's figures cover all its sites, also those planned to end earlier. ``folder`` holds an overrun model.
+    """
+    scored = score_sites(sites.dropna(subset=COHORT), OVERRUN, folder, keep=[*COHORT, "planned_end", "actual_end"])
+    finish = F.date_add(F.to_date("planned_end"), F.round(OVERRUN.output).cast("int"))
+    cohorts = scored.groupBy(*COHORT).agg(
+        F.count("*").alias("site_count"),
+        F.max("planned_end").alias("planned_end"),
+        F.max(finish).alias("projected_end"),
+        F.max("actual_end").alias("actual_end"),
     )
+    return cohorts.where(F.col("planned_end") >= midnight(first_end))
 
 
-def score_sites(sites: DataFrame, target: Target, folder: str) -> DataFrame:
-    """``row_id`` and prediction of newly enrolled sites, from the model that :func:`forecast` saved."""
-    cases = _add_coarse_inputs(sites).select("row_id", *target.inputs)
-    return _score(cases, target, folder).select("row_id", target.output)
+def score_sites(sites: DataFrame, target: Target, folder: str, keep: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The columns in ``keep`` and the prediction for any sites, from the model that :func:`forecast` saved."""
+    cases = _add_coarse_inputs(sites).select(*dict.fromkeys([*keep, *target.inputs]))
+    return _score(cases, target, folder).select(*keep, target.output)
 
 
 def _add_coarse_inputs(sites: DataFrame) -> DataFrame:
@@ -139,8 +148,8 @@ def _add_coarse_inputs(sites: DataFrame) -> DataFrame:
     people, days = F.col("participants"), days_between("start_date", "planned_end")
     return sites.withColumns(
         {
-            "team_size": F.when(people.between(1, 50), people.cast("int")),
-            "planned_months": F.when(days.between(1, 3 * 365), F.ceil(days / 30)),
+            "team_size": F.when(people.between(*_PLAUSIBLE_PEOPLE), people.cast("int")),
+            "planned_months": F.when(days.between(*_PLAUSIBLE_DAYS), F.ceil(days / 30)),
         }
     )
 
@@ -165,11 +174,16 @@ def _fit(training: DataFrame, target: Target) -> Model:
     return learner.fit(_add_features(training.unionByName(blanks, allowMissingColumns=True), target))
 
 
+def _model_path(folder: str, target: Target) -> str:
+    return f"{folder}/model/target={target.output}"
+
+
 def _score(cases: DataFrame, target: Target, folder: str) -> DataFrame:
+    path = _model_path(folder, target)
     if target.is_binary:
-        model, answer = LogisticRegressionModel.load(f"{folder}/model"), vector_to_array(F.col("probability"))[1]
+        model, answer = LogisticRegressionModel.load(path), vector_to_array(F.col("probability"))[1]
     else:
-        model, answer = LinearRegressionModel.load(f"{folder}/model"), F.col("prediction")
+        model, answer = LinearRegressionModel.load(path), F.col("prediction")
     return model.transform(_add_features(cases, target)).select(*cases.columns, answer.alias(target.output))
 
 

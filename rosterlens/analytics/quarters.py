@@ -21,8 +21,8 @@ from rosterlens.sinks.partitions import replace_partitions
 from rosterlens.sinks.periods import read_all_periods
 from rosterlens.sources.tables import literal_table
 
-# A set of quarters is kept in the bits of a long.
-_MAX_QUARTERS = 62
+# Sets of quarters are kept in the bits of a long, one for each block of this many quarters.
+_BLOCK_QUARTERS = 62
 
 
 def quarter_summaries(sites: DataFrame, programme: Period) -> DataFrame:
@@ -48,33 +48,43 @@ def backfill_summaries(sites: DataFrame, programme: Period, folder: str) -> Data
 def running_by_quarter(sites: DataFrame, programme: Period) -> DataFrame:
     """Sites and cohorts really running in each quarter, beside the report's count, which includes later starts.
 
-    The quarters in which a site runs are the bits of one number. A cohort's are then the OR of its
+    The quarters in which a site runs are the bits of one number per block. A cohort's are then the OR of its
     sites', so cohorts are counted without being repeated for each quarter.
     """
-    if len(programme.quarters()) > _MAX_QUARTERS:
-        raise ValueError(f"at most {_MAX_QUARTERS} quarters can be counted in one run")
 
-    def bit(moment: str) -> Column:
-        position = clamp(quarters_between(midnight(programme.start), moment), 0, _MAX_QUARTERS)
+    def number(moment: str) -> Column:
+        return quarters_between(midnight(programme.start), moment)
+
+    def block(moment: str) -> Column:
+        return F.floor(number(moment) / _BLOCK_QUARTERS).cast("int")
+
+    def bit(moment: str, later: int = 0) -> Column:
+        position = clamp(number(moment) + later - _BLOCK_QUARTERS * F.col("block"), 0, _BLOCK_QUARTERS)
         return F.call_function("shiftleft", F.lit(1).cast("long"), position)
 
-    first_to_last = F.greatest(2 * bit("last_quarter") - bit("start_date"), F.lit(0))
+    first_to_last = F.greatest(bit("last_quarter", later=1) - bit("start_date"), F.lit(0))
     runs_in = F.when(F.col("start_date") <= F.col("planned_end"), first_to_last)
-    reported = _reported(sites, programme).dropna(subset="office").withColumn("runs_in", runs_in)
+    reported = (
+        _reported(sites, programme)
+        .dropna(subset="office")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), block("last_quarter"))))
+        .withColumn("runs_in", runs_in)
+    )
     cohorts = (
         reported.dropna(subset=COHORT)
-        .groupBy(*COHORT)
+        .groupBy(*COHORT, "block")
         .agg(F.max("last_quarter").alias("last_quarter"), F.bit_or("runs_in").alias("runs_in"))
     )
 
     def while_running(name: str) -> Column:
         return F.sum(F.when(F.col("runs_in").bitwiseAND(bit("quarter_start")) != 0, F.col(name)))
 
-    pattern = ["office", "last_quarter", "runs_in"]
+    pattern = ["office", "last_quarter", "block", "runs_in"]
     return (
         measure(reported, pattern, ["site_count", "total_participants"])
         .unionByName(count_values(cohorts, *pattern), allowMissingColumns=True)
         .withColumn("quarter_start", _each_reporting_quarter(programme))
+        .where(block("quarter_start") == F.col("block"))
         .groupBy("quarter_start", "office")
         .agg(
             F.sum("site_count").alias("reported_sites"),

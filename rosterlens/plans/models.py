@@ -31,7 +31,9 @@ def predict_overrun(spark: SparkSession, data_dir: str, *, folder: str = "") ->
 
 def projected_cohort_ends(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """A realistic end date for each later cohort's timeline bar, from its sites' predicted overruns."""
-    return prediction.projected_cohort_ends(_forecast(spark, data_dir, prediction.OVERRUN, folder))
+    folder = folder or new_folder(spark, "model")
+    _forecast(spark, data_dir, prediction.OVERRUN, folder)
+    return prediction.projected_cohort_ends(read_roster(spark, data_dir), TRAIN_BEFORE, folder)
 
 
 def _forecast(spark: SparkSession, data_dir: str, target: prediction.Target, folder: str) -> prediction.Forecast:

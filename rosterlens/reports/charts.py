@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.html import escape
-from rosterlens.functions.numbers import clamp
-from rosterlens.period import Period
 
-# The map's size in the page template, the room left around its markers, and the largest marker drawn.
+# The map's size in the page template, the room left around its markers, and the radius that fits into that room.
 _WIDTH, _HEIGHT, _MARGIN, _MAX_RADIUS = 960, 480, 40, 36
 
-# The timeline shows at most this many years around the period, so that placeholder dates don't squash it.
-_YEARS_AROUND = 6
+# So many years can be named along the timeline. A longer axis names every second, third, ... one.
+_YEAR_LABELS = 12
 
 
 def fragments(rows: DataFrame, position: Column, html: Column) -> DataFrame:
@@ -36,12 +34,16 @@ def legend(colored: DataFrame) -> DataFrame:
 
 
 def map_markers(locations: DataFrame) -> DataFrame:
-    """A circle per location, large ones underneath, with its description as a tooltip."""
+    """A circle per location, large ones underneath, with its description as a tooltip.
+
+    If a page's largest circle doesn't fit, all of its circles shrink by the same factor.
+    """
+    zoom = F.least(_MAX_RADIUS / F.max("radius").over(Window.partitionBy("workbook_id")), F.lit(1.0))
     circle = F.format_string(
-        '<circle cx="%.1f" cy="%.1f" r="%d" fill="%s"><title>%s</title></circle>',
+        '<circle cx="%.1f" cy="%.1f" r="%.5g" fill="%s"><title>%s</title></circle>',
         _map_x(F.col("longitude")),
         _map_y(F.col("latitude")),
-        F.least("radius", F.lit(_MAX_RADIUS)),
+        F.col("radius") * zoom,
         escape("color"),
         escape("description"),
     )
@@ -66,20 +68,21 @@ def map_graticule(locations: DataFrame) -> DataFrame:
     return fragments(lines, degrees, html).where(F.col("html") != "")
 
 
-def timeline_years(timeline: DataFrame, period: Period) -> DataFrame:
-    """The timeline's axis: one equally wide cell per year."""
-    axes = _with_axis(timeline, period).select("workbook_id", "first_year", "last_year").distinct()
-    years = axes.withColumn("year", F.explode(F.sequence("first_year", "last_year")))
-    return fragments(years, F.col("year"), F.format_string("<b>%d</b>", "year"))
+def timeline_years(timeline: DataFrame) -> DataFrame:
+    """The timeline's axis from its first year to its last, in cells as wide as the years that they span."""
+    axes = _with_axis(timeline).select("workbook_id", "first_year", "last_year").distinct()
+    step = F.ceil((F.col("last_year") - F.col("first_year") + 1) / _YEAR_LABELS)
+    years = axes.withColumn("year", F.explode(F.sequence("first_year", "last_year", step)))
+    spanned = F.least(step, F.col("last_year") - F.col("year") + 1)
+    return fragments(years, F.col("year"), F.format_string('<b style="flex:%d">%d</b>', spanned, "year"))
 
 
-def timeline_bars(timeline: DataFrame, period: Period) -> DataFrame:
+def timeline_bars(timeline: DataFrame) -> DataFrame:
     """A labelled bar per cohort in its ``color``. One without a start shows as a tick at its end."""
     years = F.col("last_year") - F.col("first_year") + 1
 
     def percent(moment: Column) -> Column:
-        share = (F.year(moment) - F.col("first_year") + F.dayofyear(moment) / 366) / years
-        return 100 * clamp(share, 0, 1)
+        return 100 * (F.year(moment) - F.col("first_year") + F.dayofyear(moment) / 366) / years
 
     left, right = percent(F.least("start_date", "planned_end")), percent(F.col("planned_end"))
     bar = F.format_string(
@@ -91,17 +94,16 @@ def timeline_bars(timeline: DataFrame, period: Period) -> DataFrame:
         right - left,
         escape("color"),
     )
-    return fragments(_with_axis(timeline, period), F.col("display_order"), bar)
+    return fragments(_with_axis(timeline), F.col("display_order"), bar)
 
 
 def _framed(locations: DataFrame) -> DataFrame:
-    """Pull coordinates onto the globe, and add the centre and pixels per degree that fit the workbook's."""
+    """Add the centre and the pixels per degree that fit all of a workbook's coordinates, impossible ones too."""
     workbook = Window.partitionBy("workbook_id")
     frame, scales = {}, []
-    for name, limit, pixels in (("latitude", 90, _HEIGHT), ("longitude", 180, _WIDTH)):
-        frame[name] = clamp(F.col(name), -limit, limit)
-        low, high = F.min(frame[name]).over(workbook), F.max(frame[name]).over(workbook)
-        frame[f"mid_{name}"] = (low + high) / 2
+    for name, pixels in (("latitude", _HEIGHT), ("longitude", _WIDTH)):
+        low, high = F.min(name).over(workbook), F.max(name).over(workbook)
+        frame[f"mid_{name}"] = low / 2 + high / 2
         scales.append((pixels - 2 * _MARGIN) / F.greatest(high - low, F.lit(2)))
     return locations.withColumns({**frame, "scale": F.least(*scales)})
 
@@ -114,8 +116,7 @@ def _map_y(latitude: Column) -> Column:
     return _HEIGHT / 2 - (latitude - F.col("mid_latitude")) * F.col("scale")
 
 
-def _with_axis(timeline: DataFrame, period: Period) -> DataFrame:
+def _with_axis(timeline: DataFrame) -> DataFrame:
     workbook = Window.partitionBy("workbook_id")
     ends = {"first_year": F.min(F.least("start_date", "planned_end")), "last_year": F.max("planned_end")}
-    shown = period.start.year - _YEARS_AROUND, period.start.year + _YEARS_AROUND
-    return timeline.withColumns({name: clamp(F.year(end.over(workbook)), *shown) for name, end in ends.items()})
+    return timeline.withColumns({name: F.year(end.over(workbook)) for name, end in ends.items()})

@@ -20,7 +20,7 @@ from rosterlens.reports import charts
 from rosterlens.reports.offices import lookup_office_style
 from rosterlens.schema import LOCATION
 from rosterlens.sinks.csv_files import COMPLETED_HEADERS, SUMMARY_HEADERS
-from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.sinks.periods import PeriodOutputs, read_file_per_workbook
 from rosterlens.sources.tables import literal_table
 
 _LOCATION_HEADERS = {**{name: name.capitalize() for name in LOCATION}, "site_count": "Sites"}
@@ -35,17 +35,8 @@ def write_report_pages(report: Mapping[str, DataFrame], offices: DataFrame, outp
 
     ``report`` is the result of :func:`rosterlens.reports.runs.run_workbook_reports`.
     """
-    # The cost lies in the number of files, so the tasks must not be merged for holding few bytes.
-    tasks = int(offices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        _fill_template(report["workbooks"], _slots(report, offices, outputs.period))
-        .repartition(tasks, "workbook_id")
-        .sortWithinPartitions("workbook_id", "line_no", "position")
-        .select("workbook_id", "html")
-        .write.partitionBy("workbook_id")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0, **_VERBATIM_HTM)
-        .csv(outputs.path("pages"), mode="overwrite")
-    )
+    lines = _fill_template(report["workbooks"], _slots(report, offices, outputs.period))
+    outputs.write_file_per_workbook("pages", lines, ["line_no", "position"], ["html"], **_VERBATIM_HTM)
 
 
 def write_single_page(
@@ -59,9 +50,8 @@ def write_single_page(
 
 def read_report_pages(spark: SparkSession, outputs: PeriodOutputs) -> DataFrame:
     """A period's written pages: ``workbook_id``, ``period`` and the whole ``html``."""
-    pages = spark.read.text(outputs.path("pages"), wholetext=True, recursiveFileLookup=True)
-    workbook_id = F.regexp_extract("_metadata.file_path", r"workbook_id=(-?\d+)/[^/]+$", 1).cast("long")
-    return pages.select(workbook_id, F.lit(outputs.period.key), "value").toDF("workbook_id", "period", "html")
+    pages = read_file_per_workbook(spark, outputs.path("pages"))
+    return pages.select("workbook_id", F.lit(outputs.period.key).alias("period"), F.col("value").alias("html"))
 
 
 def _slots(report: Mapping[str, DataFrame], offices: DataFrame, period: Period) -> dict[str, DataFrame]:
@@ -77,8 +67,8 @@ def _slots(report: Mapping[str, DataFrame], offices: DataFrame, period: Period)
         "graticule": charts.map_graticule(locations),
         "markers": charts.map_markers(locations),
         "locations": _table(workbooks, locations, _LOCATION_HEADERS, charts.position_by(*LOCATION)),
-        "years": charts.timeline_years(timeline, period),
-        "bars": charts.timeline_bars(timeline, period),
+        "years": charts.timeline_years(timeline),
+        "bars": charts.timeline_bars(timeline),
         "summary": _table(workbooks, report["summary"], SUMMARY_HEADERS, F.col("display_order")),
         "completed": _table(workbooks, completed, COMPLETED_HEADERS, F.col("display_order")),
     }
