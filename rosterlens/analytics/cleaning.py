@@ -1,23 +1,29 @@
-"""A raw sheet with its mechanical faults repaired, on which the batch report and the dashboard agree."""
+"""A raw sheet with its mechanical faults repaired.
+
+Both reports then count the same sites and recognitions for every office that the batch report lists. Their totals
+can still differ, since only the dashboard counts sites without an office, and offices without a known track.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.analytics.spellings import LABEL_COLUMNS, spelling_variants
 from rosterlens.functions.dates import parse_any_date
+from rosterlens.functions.text import lower_case, squeeze_spaces
 from rosterlens.reports.prepare import coerce_numbers, parse_dates
-from rosterlens.schema import DATE_COLUMNS, SHEET_COLUMNS
+from rosterlens.schema import DATE_COLUMNS, SHEET_COLUMNS, TRACKS
 from rosterlens.storage import measured
 
 
-def clean_sites(sheet: DataFrame) -> DataFrame:
+def clean_sites(sheet: DataFrame, offices: DataFrame) -> DataFrame:
     """A typed site table with both forms of date read, one spelling per value, and pasted copies dropped.
 
     Of rows that are equal after the other repairs, the topmost stays.
     """
-    typed = coerce_numbers(parse_dates(unify_spellings(sheet), DATE_COLUMNS, parse_any_date))
+    respelled = _restore_known_words(unify_spellings(sheet), offices)
+    typed = coerce_numbers(parse_dates(respelled, DATE_COLUMNS, parse_any_date))
     return typed.groupBy(*SHEET_COLUMNS).agg(F.min("row_id").alias("row_id")).select("row_id", *SHEET_COLUMNS)
 
 
@@ -29,3 +35,18 @@ def unify_spellings(sheet: DataFrame) -> DataFrame:
         own = corrections.where(F.col("column_name") == name).select(F.col("spelling").alias(name), "preferred")
         sheet = sheet.join(own, name, "left").withColumn(name, F.coalesce("preferred", name)).drop("preferred")
     return sheet
+
+
+def _restore_known_words(sheet: DataFrame, offices: DataFrame) -> DataFrame:
+    """Reports match answers and offices exactly, so these get their proper spelling even if it is the rarer one."""
+
+    def folded(name: str) -> Column:
+        return squeeze_spaces(lower_case(F.col(name)))
+
+    answers = {
+        name: F.coalesce(*[F.when(folded(name) == word.lower(), word) for word in TRACKS], name)
+        for name in ("implementation", "completed")
+    }
+    proper = offices.groupBy(folded("office").alias("folded_office")).agg(F.min("office").alias("proper_office"))
+    matched = sheet.join(proper, folded("office") == F.col("folded_office"), "left")
+    return matched.withColumns({**answers, "office": F.coalesce("proper_office", "office")}).drop(*proper.columns)

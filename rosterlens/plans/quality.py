@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.analytics import cleaning, places, quality, raw_cells, spellings
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD, read_active
-from rosterlens.sources.tables import read_roster, table_path
-from rosterlens.storage import new_folder, write_table
+from rosterlens.sinks.working_table import store_working_table
+from rosterlens.sources.offices import read_offices
+from rosterlens.sources.tables import read_roster
+from rosterlens.storage import new_folder
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +81,6 @@ def merge_place_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_site_table(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
-    """Repair the raw sheet's dates, spellings and pasted copies, and write it as a ``sites`` table."""
-    cleaned = cleaning.clean_sites(read_roster(spark, data_dir, "sites_raw"))
-    return write_table(cleaned, table_path(folder or new_folder(spark, "cleaned"), "sites"))
+    """Repair the raw sheet's dates, spellings and pasted copies, and store it as the working table."""
+    cleaned = cleaning.clean_sites(read_roster(spark, data_dir, "sites_raw"), read_offices(spark, data_dir))
+    return store_working_table(cleaned, folder or new_folder(spark, "cleaned")).drop("planned_end_day")
