@@ -14,7 +14,7 @@ from rosterlens.reports.measures import is_recognized, measure, sums
 from rosterlens.reports.prepare import fill_places, filter_active, filter_offices, filter_site_type
 from rosterlens.schema import COHORT, COORDINATES
 from rosterlens.sources.tables import literal_table
-from rosterlens.storage import checkpoint
+from rosterlens.storage import checkpoint, measured
 
 # Web Mercator maps end just beyond this latitude.
 _MERCATOR_LIMIT = 85
@@ -99,5 +99,6 @@ def nearest_recognized_peer(sites: DataFrame, period: Period, radius_m: int = 50
     placed = sites.where(has_usable_coordinates())
     peers = placed.where(is_recognized(sites)).select(F.col("row_id").alias("target_id"), *COORDINATES)
     seekers = filter_site_type(filter_active(placed, period.start), "yes").where(~is_recognized(sites))
+    seekers = measured(seekers.select("row_id", *COORDINATES))
     matched = join_lookup(seekers, nearest_within(seekers, peers, radius_m), COORDINATES, "left")
     return matched.select("row_id", F.col("target_id").alias("peer_row_id"), "distance_m")

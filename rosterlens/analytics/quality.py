@@ -14,7 +14,8 @@ from rosterlens.reports.measures import has_track
 from rosterlens.reports.prepare import coerce_numbers, is_active
 from rosterlens.schema import SHEET_COLUMNS, SITE
 from rosterlens.session import run_together
-from rosterlens.storage import write_table
+from rosterlens.sinks.partitions import replace_table
+from rosterlens.storage import measured
 
 
 def broken_rules() -> dict[str, Column]:
@@ -39,16 +40,21 @@ def quarantine_bad_rows(sites: DataFrame, folder: str) -> DataFrame:
     is_sound = F.coalesce(*reasons).isNull()
     bad = sites.where(~is_sound).withColumn("reasons", F.array_compact(F.array(*reasons)))
     quarantine, _ = run_together(
-        lambda: write_table(bad, f"{folder}/quarantine"),
-        lambda: write_table(sites.where(is_sound), f"{folder}/sound_rows"),
+        lambda: replace_table(bad, f"{folder}/quarantine"),
+        lambda: replace_table(sites.where(is_sound), f"{folder}/sound_rows"),
     )
     return quarantine
 
 
 def repeated_rows(sites: DataFrame, period: Period) -> DataFrame:
-    """Each set of rows that are equal in all but ``row_id``, and the participants that its extra copies add."""
+    """Each set of rows that are equal in all but ``row_id``, and the participants that its extra copies add.
+
+    Few rows are copies, so hashes are counted first, and only the rows whose hash repeats are shuffled whole.
+    """
+    hashed = coerce_numbers(sites).withColumn("row_hash", F.xxhash64(*SHEET_COLUMNS))
+    repeated = count_values(hashed, "row_hash").where(F.col("row_count") > 1).select("row_hash")
     copies = (
-        coerce_numbers(sites)
+        hashed.join(measured(repeated), "row_hash", "left_semi")
         .groupBy(*SHEET_COLUMNS)
         .agg(F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id"), F.count("*").alias("copies"))
     )

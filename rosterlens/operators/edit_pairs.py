@@ -17,22 +17,25 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
 
     Texts meet on a hash of what is left when one character is taken out. A replacement leaves the same
     rest at the same position, and an insertion leaves the shorter text. So a text only meets its close
-    neighbours however large its group is, and the shuffle carries a few numbers per character.
+    neighbours, however large its group or long its runs of one character, and the shuffle carries a few numbers
+    per character.
     """
     entry = F.struct(text, *rows.drop(text, *within).columns)
     texts = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
 
-    # Position 0 stands for the whole text.
-    position = F.col("_position")
-    rest = F.when(position == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), position, 1))
-    cuts = texts.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(text))))
-    cuts = cuts.select(F.xxhash64(*within, rest), "_id", position)
+    position = F.explode(F.sequence(F.lit(1), F.length(text))).alias("position")
+    cuts = texts.where(F.col(text) != "").select("_id", F.xxhash64(F.lit(0), *within), text, position)
+    cuts = cuts.toDF("id", "group", "text", "position")
+    cuts = cuts.select(F.xxhash64("group", F.overlay("text", F.lit(""), "position", 1)).alias("rest"), "position", "id")
+    wholes = texts.select(F.xxhash64(F.xxhash64(F.lit(0), *within), text), "_id").toDF("rest", "a_id")
 
     # The planner does not see that there is a row per character, so it must not choose a broadcast.
-    met = cuts.toDF("rest", "a_id", "a_cut").join(cuts.toDF("rest", "b_id", "b_cut").hint("merge"), "rest")
-    candidates = met.where("(a_cut = b_cut AND a_id < b_id) OR (a_cut = 0 AND b_cut > 0)")
+    a, b = cuts.withColumnRenamed("id", "a_id"), cuts.withColumnRenamed("id", "b_id")
+    replaced = a.join(b.hint("merge"), ["rest", "position"]).where("a_id < b_id")
+    inserted = wholes.join(b.select("rest", "b_id").distinct().hint("merge"), "rest")
     return (
-        candidates.select("a_id", "b_id")
+        replaced.select("a_id", "b_id")
+        .unionByName(inserted.select("a_id", "b_id"))
         .distinct()
         .join(texts.select(*within, F.col("_id").alias("a_id"), entry.alias("a")), "a_id")
         .join(texts.select(*within, F.col("_id").alias("b_id"), entry.alias("b")), [*within, "b_id"])

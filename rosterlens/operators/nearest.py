@@ -3,7 +3,8 @@
 The search descends through ever finer grids of cubes. In each cube one target is measured, which
 gives a distance to beat, and the box around all its targets gives the best that any could do. Only
 cubes that might still win are opened: into smaller cubes if crowded, else into their few targets.
-So a spot meets a bounded number of candidates per open cube, however many targets lie near it.
+So a spot meets a bounded number of candidates per open cube, however many targets lie near it,
+and each level reads only the targets in cubes that are still open.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import surface_distance, to_cartesian
 from rosterlens.operators.joins import union_all
-from rosterlens.storage import checkpoint
+from rosterlens.storage import checkpoint, measured
 
 _SPOT = ("latitude", "longitude")
 _AXES = ("x", "y", "z")
@@ -38,6 +39,9 @@ def nearest_within(spots: DataFrame, targets: DataFrame, radius_m: int, crowd: i
     size = 2.0 * too_far + 1
     searches, levels = _first_searches(spots, too_far, size), []
     while not levels or not searches.isEmpty():
+        if levels:
+            open_cubes = measured(searches.select("cube").distinct())
+            targets = checkpoint(targets.join(open_cubes, _cube(size) == F.col("cube"), "left_semi"))
         levels.append(checkpoint(_search_level(searches, _contents(targets, size))))
         size /= _SPLIT
         is_crowded = (F.col("targets") > crowd) & F.lit(size > _SMALLEST_CUBE_M)

@@ -90,6 +90,12 @@ def test_one_edit_pairs_compare_long_texts_to_their_end(spark):
     assert rows_of(one_edit_pairs(rows, "word", []), "a.word", "b.word") == [(stem + "x", stem + "y")]
 
 
+def test_one_edit_pairs_with_long_runs_of_one_character(spark):
+    padded = ["Reno" + " " * length for length in (5000, 5001, 5003)]
+    rows = literal_table(spark, zip(padded), "word string")
+    assert rows_of(one_edit_pairs(rows, "word", []), "a.word", "b.word") == [tuple(padded[:2])]
+
+
 def test_totals_from_any_day(spark):
     random = Random(1)
     days = [date(year, 1, 1) + timedelta(random.randrange(70)) for year in (1970, 2025, 2099) for _ in range(20)]
