@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD, read_active
@@ -13,13 +12,14 @@ from rosterlens.reports import locations
 from rosterlens.reports.completed import static_outcomes, static_tallies
 from rosterlens.reports.prepare import filter_site_type
 from rosterlens.reports.summary import static_summary
-from rosterlens.schema import DATE_COLUMNS, SHEET_HEADERS
+from rosterlens.schema import DATE_COLUMNS
 from rosterlens.sinks import csv_files, json_records
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import parse_records, read_exported_texts, record_sites, rejected_records
 from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_roster, read_table
-from rosterlens.storage import checkpoint, new_folder, write_table
+from rosterlens.storage import checkpoint, measured, new_folder
 
 
 def write_summary_csv(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
@@ -40,20 +40,13 @@ def write_json_records(spark: SparkSession, data_dir: str, *, period: Period = P
     """Export the raw sheet as JSON and return each written record with its dates and its number of nulls."""
     outputs = PeriodOutputs(folder or new_folder(spark, "json"), period)
     path = json_records.write_json_records(read_roster(spark, data_dir, "sites_raw"), outputs)
-    written = read_exported_texts(spark, path).withColumn("members", F.from_json("record_json", "map<string,string>"))
-    members = F.col("members")
-    return written.select(
-        "row_id",
-        "record_json",
-        *[members[SHEET_HEADERS[name]].alias(name) for name in DATE_COLUMNS],
-        F.size(F.filter(F.map_values(members), F.isnull)).alias("null_members"),
-    )
+    return read_exported_texts(spark, path, DATE_COLUMNS)
 
 
 def scan_json_records(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Read the JSON records as a typed site table, setting damaged ones aside."""
-    parsed = checkpoint(parse_records(read_table(spark, data_dir, "site_records")))
-    write_table(rejected_records(parsed), f"{folder or new_folder(spark, 'json')}/rejected_records")
+    parsed = measured(parse_records(read_table(spark, data_dir, "site_records")))
+    replace_table(rejected_records(parsed), f"{folder or new_folder(spark, 'json')}/rejected_records")
     return record_sites(parsed)
 
 
@@ -69,4 +62,4 @@ def export_points(
     """Write the point table of the dashboard's map export for one setting of its filters."""
     shown = filter_site_type(read_active(spark, data_dir, period), site_type)
     points = locations.export_points(shown, read_offices(spark, data_dir), chosen)
-    return write_table(points, f"{folder or new_folder(spark, 'export')}/points")
+    return replace_table(points, f"{folder or new_folder(spark, 'export')}/points")

@@ -42,7 +42,7 @@ def filtered_report(
     chosen: Collection[str] | None = ("BTO", "ITO", "Joint"),
 ) -> DataFrame:
     """Answer one setting of the dashboard's filters from the exported JSON records."""
-    sites = record_sites(parse_records(read_table(spark, data_dir, "site_records")))
+    sites = record_sites(parse_records(read_table(spark, data_dir, "site_records"), prepare.REPORT_COLUMNS))
     view = tables.dashboard_view(sites, read_offices(spark, data_dir), period.start, site_type, chosen)
     return tables.stack_sections(view)
 

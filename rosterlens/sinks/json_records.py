@@ -12,14 +12,17 @@ from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.tables import spread
 
 
-def write_json_records(sheet: DataFrame, outputs: PeriodOutputs) -> str:
+def write_json_records(sheet: DataFrame, outputs: PeriodOutputs, extra_columns: bool = False) -> str:
     """Write one line ``{"row_id": ..., "record": {...}}`` per row and return the directory.
 
     The record is keyed by the sheet headers and spells out its nulls. Only real dates survive in the
-    date columns: hand-typed ones and remarks such as ``Pending`` become null.
+    date columns: hand-typed ones and remarks such as ``Pending`` become null. With ``extra_columns``, any
+    further columns of the sheet follow under their own names.
     """
     sheet = conform_schema(sheet)
-    record = F.struct(*[_member(sheet, name).alias(header) for name, header in SHEET_HEADERS.items()])
+    extra = sheet.drop("row_id", *SHEET_HEADERS).columns if extra_columns else []
+    known = [_member(sheet, name).alias(header) for name, header in SHEET_HEADERS.items()]
+    record = F.struct(*known, *[F.col(f"`{name.replace('`', '``')}`") for name in extra])
     lines = spread(sheet).select("row_id", record.alias("record"))
     return outputs.write_files("records", lines, "json", ignoreNullFields=False)
 

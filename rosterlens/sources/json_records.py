@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_iso_date
 from rosterlens.functions.numbers import parse_number
-from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_HEADERS, TABLE_SCHEMAS
+from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_COLUMNS, SHEET_HEADERS, TABLE_SCHEMAS
 from rosterlens.sources.tables import spread
 
-# Every member is read as text and typed afterwards, so that one bad value never costs its record.
-_MEMBERS = ", ".join(f"`{header}`: string" for header in SHEET_HEADERS.values())
-RECORD_SCHEMA = f"struct<{_MEMBERS}>"
+# From the end of the last match, over strings and punctuation, to the next number that stands as a value.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -21,20 +26,31 @@ _STRICT_JSON = {
 }
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, columns: Collection[str] = SHEET_COLUMNS) -> DataFrame:
     """Parse ``record_json`` into ``record``, which is null unless the text is exactly one JSON object.
 
-    Only a rejected record keeps its ``record_json``.
+    ``record`` has the members for the given columns, as text. Only a rejected record keeps its ``record_json``.
     """
-    # from_json ignores whatever follows a complete value. Inside an envelope, that breaks the parse instead.
-    envelope = F.concat(F.lit('{"items":['), "record_json", F.lit(',{"_envelope_end":true}]}'))
-    schema = f"items array<struct<{_MEMBERS}, _envelope_end: boolean>>, damaged string"
+    # Drawn anew for every query, so that no record can hold it.
+    mark = f"m{uuid.uuid4().hex}"
+    # from_json would pass a number through a double. Dressed as a marked string, it keeps its text.
+    dressed = F.regexp_replace("record_json", _UP_TO_NUMBER, f'$1"{mark}$2"')
+    # from_json also ignores whatever follows a complete value. Inside an envelope, that breaks the parse instead.
+    envelope = F.concat(F.lit(f'{{"{mark}":['), dressed, F.lit(f',{{"{mark}":true}}]}}'))
+    headers = [header for name, header in SHEET_HEADERS.items() if name in columns]
+    schema = f"{mark} array<struct<{_members(headers)}, {mark}: boolean>>, damaged string"
     # As the input of a generator the parse runs once per row; as a projection, once more in every filter.
     parsed = spread(records).select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    parsed = parsed.withColumnRenamed(mark, "items")
+
+    def member(header: str) -> Column:
+        text = F.get("items", 0)[header]
+        undressed = F.regexp_replace(text, f'^{mark}|"{mark}([^"]*)"', "$1")
+        return F.when(text.contains(mark), undressed).otherwise(text).alias(header)
 
-    is_whole = F.col("damaged").isNull() & (F.size("items") == 2) & F.get("items", 1)["_envelope_end"]
-    record = F.when(is_whole, F.get("items", 0))
-    rejected_text = F.when(record.isNull(), F.col("record_json"))
+    is_whole = F.col("damaged").isNull() & (F.size("items") == 2) & F.get("items", 1)[mark]
+    is_object = (is_whole & F.get("items", 0).isNotNull()).eqNullSafe(True)
+    record, rejected_text = F.when(is_object, F.struct(*map(member, headers))), F.when(~is_object, F.col("record_json"))
     return parsed.select("row_id", record.alias("record"), rejected_text.alias("record_json"))
 
 
@@ -46,7 +62,8 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 def record_sites(parsed: DataFrame) -> DataFrame:
     """The accepted records as a typed site table. An unreadable date or number is null."""
     parsers = {**dict.fromkeys(DATE_COLUMNS, parse_iso_date), **dict.fromkeys(NUMBER_COLUMNS, parse_number)}
-    members = {name: F.col(f"record.`{header}`") for name, header in SHEET_HEADERS.items()}
+    headers = parsed.schema["record"].dataType.names
+    members = {name: F.col(f"record.`{header}`") for name, header in SHEET_HEADERS.items() if header in headers}
     typed = [(parsers[name](text) if name in parsers else text).alias(name) for name, text in members.items()]
     return parsed.where(F.col("record").isNotNull()).select("row_id", *typed)
 
@@ -65,10 +82,22 @@ def read_dashboard_sites(spark: SparkSession, path: str) -> DataFrame:
 
 def read_exported_sites(spark: SparkSession, path: str) -> DataFrame:
     """Read the files of :func:`rosterlens.sinks.json_records.write_json_records` as a typed site table."""
-    return record_sites(spark.read.schema(f"row_id long, record {RECORD_SCHEMA}").json(path, mode="FAILFAST"))
+    schema = f"row_id long, record struct<{_members(SHEET_HEADERS.values())}>"
+    return record_sites(spark.read.schema(schema).json(path, mode="FAILFAST"))
 
 
-def read_exported_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Read the same files as ``row_id`` and ``record_json``, each record's text as it was written."""
+def read_exported_texts(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """Read the same files as ``row_id``, the ``record_json`` as written, some members' text and ``null_members``."""
     lines = spark.read.schema("row_id long, record string").json(path, mode="FAILFAST")
-    return lines.withColumnRenamed("record", "record_json")
+    members = F.col("members")
+    return lines.withColumn("members", F.from_json("record", "map<string,string>")).select(
+        "row_id",
+        F.col("record").alias("record_json"),
+        *[members[SHEET_HEADERS[name]].alias(name) for name in columns],
+        F.size(F.filter(F.map_values(members), F.isnull)).alias("null_members"),
+    )
+
+
+def _members(headers: Iterable[str]) -> str:
+    """Every member is read as text and typed afterwards, so that one bad value never costs its record."""
+    return ", ".join(f"`{header}`: string" for header in headers)

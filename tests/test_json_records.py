@@ -26,6 +26,10 @@ DAMAGED = [
     '{"Office": "BTO"}{"Office": "ITO"}',
     '{"Office": "BTO"}, "Coach": "Ana"',
     '{"Office": "BTO",}',
+    '{"Office":"BTO"},{"_envelope_end":true}]}',
+    '{"Office": 075}',
+    '{75: "BTO"}',
+    "75",
     "{'Office': 'BTO'}",
     '{"Participants": NaN}',
     '{"Office": "BTO\n, "Coach": "Ana"}',
@@ -38,7 +42,26 @@ def test_only_a_single_valid_object_is_accepted(spark, tmp_path):
     append_file(tmp_path, "site_records", [{"record_json": text} for text in [*whole, *DAMAGED]])
     sites = scan_json_records(spark, str(tmp_path), folder=str(tmp_path))
     assert rows_of(sites, "row_id", "office") == [(1, None), (2, "ITO"), (3, "75")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejected_records"))) == list(enumerate(DAMAGED, start=4))
+    rejected = spark.read.parquet(str(tmp_path / "rejected_records"))
+    assert rows_of(rejected, "row_id", "record_json") == list(enumerate(DAMAGED, start=4))
+
+
+def test_other_values_in_a_text_column_keep_their_text(spark, tmp_path):
+    values = ["12345678.5", "0.0001", "75.50", "-0", "1e999", "0.12345678901234567890123"]
+    values += ["true", '[1.50,{"a":1E2},"3"]']
+    strings = ['1, 2] \\" 3}', "x" * 100_000 + '\\" 4,' * 20_000]
+    texts = [*values, *map(json.dumps, strings)]
+    records = [f'{{"_envelope_end": "x", "Latitude": 1e1, "Office": {text} , "Participants": 1e999}}' for text in texts]
+    append_file(tmp_path, "site_records", [{"record_json": record} for record in records])
+    sites = rows_of(scan_json_records(spark, str(tmp_path)), "row_id", "office", "latitude", "participants")
+    assert sites == [(row_id, text, 10, None) for row_id, text in enumerate([*values, *strings], start=1)]
+
+
+def test_extra_columns_are_exported_on_request(spark, tmp_path):
+    sheet = frame(spark, SITES[:1]).selectExpr("*", "7 AS `Coach.1`")
+    path = json_records.write_json_records(sheet, PeriodOutputs(str(tmp_path), PERIOD), extra_columns=True)
+    record = json.loads(spark.read.text(path).first().value)["record"]
+    assert list(record) == [*SHEET_HEADERS.values(), "Coach.1"] and record["Coach.1"] == 7
 
 
 def test_typed_sites_survive_the_round_trip(spark, tmp_path):
