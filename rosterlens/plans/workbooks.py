@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterlens.analytics.downloads import download_changes
+from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD
 from rosterlens.reports.pages import read_report_pages, write_report_pages
 from rosterlens.reports.runs import run_workbook_reports
 from rosterlens.reports.tables import stack_sections
+from rosterlens.sinks import csv_files
+from rosterlens.sinks.partitions import replace_table
 from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.sinks.workbook_records import read_workbook_members, write_workbook_records
 from rosterlens.sources.offices import read_offices
 from rosterlens.sources.workbooks import (
     check_workbooks,
@@ -19,18 +24,18 @@ from rosterlens.sources.workbooks import (
     rejected_workbooks,
     sheet_rows,
 )
-from rosterlens.storage import checkpoint, new_folder, write_table
+from rosterlens.storage import measured, new_folder
 
 
 def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each download can be read and has the required headers, and how many rows it holds."""
-    return check_workbooks(decode_workbooks(read_downloads(spark, data_dir))).drop("downloaded_at")
+    return check_workbooks(decode_workbooks(read_downloads(spark, data_dir), columns=())).drop("downloaded_at")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Read all good downloads into one raw site table, setting the others aside with the reason."""
-    decoded = checkpoint(decode_workbooks(read_downloads(spark, data_dir)))
-    write_table(rejected_workbooks(decoded), f"{folder or new_folder(spark, 'workbooks')}/rejected_workbooks")
+    decoded = measured(decode_workbooks(read_downloads(spark, data_dir)))
+    replace_table(rejected_workbooks(decoded), f"{folder or new_folder(spark, 'workbooks')}/rejected_workbooks")
     return sheet_rows(decoded)
 
 
@@ -43,7 +48,25 @@ def workbook_reports(spark: SparkSession, data_dir: str, *, period: Period = PER
     """Run the batch report for every good download and return its summary and completed cohorts."""
     outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
     report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
-    return stack_sections({name: report[name] for name in ("summary", "completed")}, keys=["workbook_id"])
+    sections = csv_files.write_workbook_csvs(report, outputs)
+    return stack_sections({name: report[name] for name in sections}, keys=["workbook_id"])
+
+
+def write_workbook_csvs(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+    """Write every good download's own summary and completed cohorts as CSV, and return the written records."""
+    outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
+    report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
+    records = union_all(
+        csv_files.read_workbook_csv_records(spark, path).withColumn("output", F.lit(section))
+        for section, path in csv_files.write_workbook_csvs(report, outputs).items()
+    )
+    return records.select("workbook_id", F.lit(period.key).alias("period"), "output", "record_no", "record")
+
+
+def export_workbook_records(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+    """Export every readable download as JSON records with all its columns, and return the written members."""
+    path = write_workbook_records(read_downloads(spark, data_dir), folder or new_folder(spark, "workbooks"))
+    return read_workbook_members(spark, path)
 
 
 def workbook_report_pages(

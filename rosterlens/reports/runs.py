@@ -15,9 +15,9 @@ from rosterlens.period import Period
 from rosterlens.reports.completed import static_completed, static_outcomes, static_tallies
 from rosterlens.reports.locations import static_locations
 from rosterlens.reports.offices import office_choices
-from rosterlens.reports.prepare import filter_active, parse_dates, prepare_sites
+from rosterlens.reports.prepare import REPORT_COLUMNS, filter_active, parse_dates, prepare_sites
 from rosterlens.reports.summary import static_summary
-from rosterlens.reports.tables import dashboard_view, load_counts
+from rosterlens.reports.tables import counts_by, dashboard_view, total_counts
 from rosterlens.reports.timeline import static_timeline
 from rosterlens.schema import SCHEDULE_COLUMNS, conform_schema
 from rosterlens.session import run_together
@@ -26,7 +26,7 @@ from rosterlens.sinks.json_records import write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import read_exported_sites
 from rosterlens.sources.workbooks import dated_sheets, decode_workbooks, good_workbooks, rejected_workbooks
-from rosterlens.storage import cached, checkpoint
+from rosterlens.storage import cached, checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -40,18 +40,22 @@ class ReportRun:
     tables: dict[str, DataFrame]
 
 
-def run_report(sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs, interactive: bool = False) -> ReportRun:
+def run_report(
+    sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs, interactive: bool = False, extra_columns: bool = False
+) -> ReportRun:
     """Write the batch report of a sheet: its four tables, and the summary and completed cohorts as CSV.
 
-    With ``interactive``, also build the dashboard, and return its figures instead. A sheet that lacks
-    a required column is refused before anything is written.
+    With ``interactive``, also build the dashboard, and return its figures instead; ``extra_columns``
+    passes unknown columns on to its records. A sheet that lacks a required column is refused before
+    anything is written.
     """
     active = prepare_sites(sheet, outputs.period.start)
-    batch_report = partial(_write_batch_report, sheet, active, offices, outputs)
+    batch_report = partial(write_batch_report, active, offices, outputs)
     if interactive:
-        _, run = run_together(batch_report, partial(_write_dashboard, sheet, offices, outputs))
+        _, run = run_together(batch_report, partial(_write_dashboard, sheet, offices, outputs, extra_columns))
     else:
-        run = batch_report()
+        loaded_rows, (active_rows, tables) = run_together(sheet.count, batch_report)
+        run = ReportRun(loaded_rows, active_rows, tables)
     log.info("%s: loaded %d rows, %d left after filtering", outputs.period.key, run.loaded_rows, run.active_rows)
     return run
 
@@ -61,11 +65,11 @@ def run_workbook_reports(downloads: DataFrame, offices: DataFrame, outputs: Peri
 
     Returns them with ``workbooks``, the list of those reported. The others go to ``rejected_workbooks``.
     """
-    decoded = checkpoint(decode_workbooks(downloads))
+    decoded = measured(decode_workbooks(downloads, REPORT_COLUMNS))
     workbooks, _, active = run_together(
         partial(outputs.write_table, "workbooks", good_workbooks(decoded)),
         partial(outputs.write_table, "rejected_workbooks", rejected_workbooks(decoded)),
-        lambda: checkpoint(prepare_sites(dated_sheets(decoded), outputs.period.start, keep=["workbook_id"])),
+        lambda: measured(prepare_sites(dated_sheets(decoded), outputs.period.start, keep=["workbook_id"])),
     )
     return {"workbooks": workbooks, **write_static_tables(active, offices, outputs, workbooks.select("workbook_id"))}
 
@@ -105,31 +109,36 @@ def write_static_tables(
     return dict(zip(builders, stored))
 
 
-def _write_batch_report(sheet: DataFrame, active: DataFrame, offices: DataFrame, outputs: PeriodOutputs) -> ReportRun:
+def write_batch_report(
+    active: DataFrame, offices: DataFrame, outputs: PeriodOutputs
+) -> tuple[int, dict[str, DataFrame]]:
+    """Store the four tables and the two CSV files. Returns the number of active sites and the tables."""
     with cached(active):
         active_rows = active.count()
         tables = write_static_tables(active, offices, outputs)
-    loaded_rows, *_ = run_together(
-        sheet.count,
+    run_together(
         partial(write_summary_csv, tables["summary"], outputs),
         partial(write_completed_csv, tables["completed"], outputs),
     )
-    return ReportRun(loaded_rows, active_rows, tables)
+    return active_rows, tables
 
 
-def _write_dashboard(sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs) -> ReportRun:
+def _write_dashboard(sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs, extra_columns: bool) -> ReportRun:
     """Export the sheet, then derive the opening view from the export, as the browser would see it.
 
-    The office list and the check figures need only a few columns, so they skip the detour through JSON.
+    The office list and the check figures need only a few columns, so they share one pass that skips the JSON.
     """
     start = outputs.period.start
     as_exported = parse_dates(conform_schema(sheet), SCHEDULE_COLUMNS, parse_iso_date)
-    records, counts, _ = run_together(
-        partial(write_json_records, sheet, outputs),
-        partial(outputs.write_table, "dashboard_counts", load_counts(as_exported, start)),
-        partial(outputs.write_table, "office_choices", office_choices(as_exported, offices)),
+    records, by_office = run_together(
+        partial(write_json_records, sheet, outputs, extra_columns),
+        partial(checkpoint, counts_by(as_exported, ["office"], start)),
+    )
+    view, counts, _ = run_together(
+        partial(dashboard_view, read_exported_sites(sheet.sparkSession, records), offices, start),
+        partial(outputs.write_table, "dashboard_counts", total_counts(by_office, start)),
+        partial(outputs.write_table, "office_choices", office_choices(by_office, offices)),
     )
-    view = dashboard_view(read_exported_sites(sheet.sparkSession, records), offices, start)
     figures = counts.first()
     view["count"] = view["count"].withColumn("start_date", F.lit(figures.earliest_start).cast("timestamp_ntz"))
     return ReportRun(figures.loaded_rows, figures.active_rows, view)

@@ -19,6 +19,9 @@ from rosterlens.reports.measures import SUMMARY_MEASURES, TRACK_MEASURES, measur
 
 TOTAL = "Total"
 
+# The columns of a site that the summary and its period filter read.
+SUMMARY_COLUMNS = ("office", "planned_end", "implementation", "participants", "recognition_date")
+
 INTERACTIVE_SCHEMA = """
     display_order long, office string, is_total boolean, implementation_sites long, training_sites long,
     dropout_sites long, total_participants double, recognized_sites long, pct_recognized string

@@ -59,16 +59,28 @@ def dashboard_view(
 
 def load_counts(sites: DataFrame, start: date) -> DataFrame:
     """One row of check figures: rows loaded, rows left by each filter, and the earliest start of all."""
+    return total_counts(counts_by(sites, [], start), start)
+
+
+def counts_by(sites: DataFrame, keys: Sequence[str], start: date) -> DataFrame:
+    """The check figures of each group, which :func:`total_counts` adds up."""
     active, track = is_active(start), F.col("implementation")
-    return sites.agg(
+    return sites.groupBy(*keys).agg(
         F.count("*").alias("loaded_rows"),
         F.count_if(active).alias("active_rows"),
         F.count_if(active & (track == "Yes")).alias("implementation_rows"),
         F.count_if(active & (track == "No")).alias("training_rows"),
-        format_iso_day(F.coalesce(F.min("start_date"), midnight(start))).alias("earliest_start"),
+        F.min("start_date").alias("start_date"),
     )
 
 
+def total_counts(groups: DataFrame, start: date) -> DataFrame:
+    """The check figures of all groups together. Without any start, the period's is the earliest."""
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in groups.columns if name.endswith("_rows")]
+    earliest = format_iso_day(F.coalesce(F.min("start_date"), midnight(start)))
+    return groups.agg(*totals, earliest.alias("earliest_start"))
+
+
 def stack_sections(tables: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Lay named tables out as one, with the name in ``section`` and null where a table lacks a column."""
     stacked = union_all(table.withColumn("section", F.lit(name)) for name, table in tables.items())

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import format_iso_day, format_seconds
 from rosterlens.operators.numbering import number_rows
 from rosterlens.schema import COMPLETED_COHORT
-from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.session import run_together
+from rosterlens.sinks.periods import PeriodOutputs, read_file_per_workbook
 
 # The columns of the two published tables and the headers that readers see.
 SUMMARY_HEADERS = {
@@ -62,12 +63,44 @@ def write_completed_csv(completed: DataFrame, outputs: PeriodOutputs) -> str:
     The table is read more than once, so it should be a stored or checkpointed one.
     """
     end = F.col("actual_end")
-    whole_days = completed.where(end != F.to_date(end).cast("timestamp_ntz")).isEmpty()
+    whole_days = completed.where(_has_time_of_day(end)).isEmpty()
     shown_end = format_iso_day(end) if whole_days else format_seconds(end)
     ordered = completed.orderBy(*COMPLETED_COHORT).withColumn("actual_end", shown_end)
     return _write(ordered, COMPLETED_HEADERS, outputs, "completed_csv")
 
 
+def write_workbook_csvs(report: Mapping[str, DataFrame], outputs: PeriodOutputs) -> dict[str, str]:
+    """Write both files for each workbook of a workbook report, and return the two directories by section."""
+    end, workbook = F.col("actual_end"), Window.partitionBy("workbook_id")
+    with_times = F.bool_or(_has_time_of_day(end)).over(workbook)
+    shown = {
+        "actual_end": F.when(with_times, format_seconds(end)).otherwise(format_iso_day(end)),
+        "display_order": F.row_number().over(workbook.orderBy(*COMPLETED_COHORT)),
+    }
+
+    def write(section: str, rows: DataFrame, headers: Mapping[str, str]) -> str:
+        # As a row of its own, the header also makes a file for a workbook that has no other rows.
+        titles = [F.lit(header).alias(name) for name, header in headers.items()]
+        first = report["workbooks"].select("workbook_id", F.lit(0).alias("display_order"), *titles)
+        body = rows.select("workbook_id", "display_order", *[F.col(name).cast("string") for name in headers])
+        return outputs.write_file_per_workbook(
+            f"workbook_{section}_csv", first.unionByName(body), ["display_order"], list(headers), **_MINIMAL_QUOTING
+        )
+
+    summary, completed = run_together(
+        lambda: write("summary", report["summary"], SUMMARY_HEADERS),
+        lambda: write("completed", report["completed"].withColumns(shown), COMPLETED_HEADERS),
+    )
+    return {"summary": summary, "completed": completed}
+
+
+def read_workbook_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The exact text of each record of each workbook's file, numbered from 0 for its header."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("record_no", "record")
+    numbered = read_file_per_workbook(spark, path).select("workbook_id", records)
+    return numbered.withColumn("record_no", F.col("record_no").cast("long"))
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The exact text of each written record, numbered across the files; the header, once, is number 0.
 
@@ -83,6 +116,10 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     return body.select("record_no", "record").unionByName(header)
 
 
+def _has_time_of_day(moment: Column) -> Column:
+    return moment != F.to_date(moment).cast("timestamp_ntz")
+
+
 def _write(ordered: DataFrame, headers: Mapping[str, str], outputs: PeriodOutputs, output: str) -> str:
     shown = ordered.select(*headers).toDF(*headers.values())
     return outputs.write_files(

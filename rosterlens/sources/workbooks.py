@@ -7,11 +7,13 @@ are plain DataFrame steps over its result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rosterlens.functions.dates import parse_iso_date, parse_us_date
 from rosterlens.schema import (
@@ -25,8 +27,8 @@ from rosterlens.schema import (
 )
 from rosterlens.session import ship_with_tasks
 from rosterlens.sources import xlsx
-from rosterlens.sources.tables import literal_table, read_table, spread, table_path
-from rosterlens.storage import checkpoint, exists
+from rosterlens.sources.tables import read_table, spread, table_path
+from rosterlens.storage import checkpoint, exists, listed_files
 
 ship_with_tasks(xlsx.__name__)
 
@@ -68,8 +70,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     scanned = files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
     # The scan passes over files of zero bytes, but a failed download has to be reported.
-    listed = literal_table(spark, [[uri] for uri in files.inputFiles()], "uri string")
-    listed = listed.withColumn("uri", F.regexp_replace("uri", "^file:///", "file:/"))
+    listed = listed_files(files).withColumn("uri", F.regexp_replace("uri", "^file:///", "file:/"))
     skipped = listed.join(scanned.select("uri"), "uri", "left_anti")
     escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
     return scanned.unionByName(skipped, allowMissingColumns=True).select(
@@ -80,15 +81,29 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def decode_workbooks(downloads: DataFrame) -> DataFrame:
+def decode_workbooks(downloads: DataFrame, columns: Collection[str] = SHEET_COLUMNS) -> DataFrame:
     """One row per row of each download's first sheet, starting with the header row.
 
-    ``cells`` holds the texts under the known headers, and ``kinds`` one letter per cell.
+    ``cells`` holds the texts under the known headers, ``kinds`` one letter per cell and ``column_kinds`` one per
+    column. Below the header only the given columns are filled. With none, the whole sheet is still read, but only
+    its header row is returned.
     """
-    decode = partial(xlsx.decode_batches, headers=_headers(SHEET_COLUMNS), required=_headers(REQUIRED_COLUMNS))
-    carried = downloads.select(*DOWNLOAD).schema.toDDL()
-    schema = f"{carried}, sheet_row long, last_row long, kinds string, cells array<string>"
-    return spread(downloads.select(*DOWNLOAD, "file_bytes")).mapInArrow(decode, schema)
+    decode = partial(
+        xlsx.known_columns,
+        headers=_headers(SHEET_COLUMNS),
+        required=_headers(REQUIRED_COLUMNS),
+        wanted={header for name, header in SHEET_HEADERS.items() if name in columns},
+        missing_markers=set(MISSING_MARKERS),
+    )
+    return _decode(downloads, decode, "last_row long, column_kinds string")
+
+
+def decode_all_columns(downloads: DataFrame) -> DataFrame:
+    """Like :func:`decode_workbooks`, but with every column that a sheet has, and their distinct ``names``.
+
+    Missing markers are null.
+    """
+    return _decode(downloads, xlsx.all_columns, "names array<string>").withColumn("cells", _without_markers())
 
 
 def check_workbooks(decoded: DataFrame) -> DataFrame:
@@ -131,13 +146,11 @@ def dated_sheets(decoded: DataFrame) -> DataFrame:
     """Each good download as a sheet with ``row_id`` and typed schedule dates, as the batch report reads it.
 
     A column of nothing but date cells is used as it is. Once it holds anything else it counts as text,
-    and only its hand-typed dates are read. The window holds one sheet, which the file format bounds.
+    and only its hand-typed dates are read.
     """
-    whole_sheet = Window.partitionBy("workbook_id")
 
     def dates(name: str) -> Column:
-        is_mixed = F.bool_or(_is_stray_cell(name)).over(whole_sheet)
-        return F.when(is_mixed, parse_us_date(F.col(name))).otherwise(parse_iso_date(F.col(name)))
+        return F.when(_is_mixed(name), parse_us_date(F.col(name))).otherwise(parse_iso_date(F.col(name)))
 
     rows = _data_rows(decoded).withColumnRenamed("sheet_row", "row_id")
     return rows.withColumns({name: dates(name) for name in SCHEDULE_COLUMNS})
@@ -154,28 +167,38 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
             raise MissingColumnsError(f"{path} lacks required columns: {', '.join(rejected.missing_required)}")
         raise ValueError(f"{path} is not a readable workbook")
     rows = _data_rows(decoded)
-    is_mixed = rows.select(*[F.bool_or(_is_stray_cell(name)).alias(name) for name in DATE_COLUMNS]).first()
+    is_mixed = rows.select(*[F.bool_or(_is_mixed(name)).alias(name) for name in DATE_COLUMNS]).first()
     typed = rows.withColumns({name: parse_iso_date(F.col(name)) for name in DATE_COLUMNS if not is_mixed[name]})
     return typed.select(F.col("sheet_row").alias("row_id"), *SHEET_COLUMNS)
 
 
+def _decode(downloads: DataFrame, decode: Callable, sheet_fields: str) -> DataFrame:
+    fields = StructType.fromDDL(f"sheet_row long, {sheet_fields}, kinds string, cells array<string>")
+    schema = StructType([*downloads.select(*DOWNLOAD).schema, *fields])
+    decode_batches = partial(xlsx.decode_batches, decode=decode, fields=to_arrow_schema(fields))
+    return spread(downloads.select(*DOWNLOAD, "file_bytes")).mapInArrow(decode_batches, schema)
+
+
 def _data_rows(decoded: DataFrame) -> DataFrame:
     """The rows below the header, with ``cells`` spread over named columns: all text but ``participants``."""
-    cells = F.transform("cells", lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
     values = F.col("_values")
     named = {name: values[position] for position, name in enumerate(SHEET_COLUMNS)}
     named["participants"] = F.when(_kind("participants") == xlsx.NUMBER, named["participants"].try_cast("double"))
     below_header = decoded.where(F.col("sheet_row") > 1)
-    return below_header.withColumn("_values", cells).withColumns(named).drop("_values", "cells")
+    return below_header.withColumn("_values", _without_markers()).withColumns(named).drop("_values", "cells")
+
+
+def _without_markers() -> Column:
+    return F.transform("cells", lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
 
 
-def _is_stray_cell(name: str) -> Column:
-    """Whether a named cell of a date column holds something other than a real date."""
-    return F.col(name).isNotNull() & (_kind(name) != xlsx.DATE)
+def _is_mixed(name: str) -> Column:
+    """Whether a date column holds, anywhere in its sheet, something other than a real date."""
+    return _kind(name, "column_kinds") != xlsx.DATE
 
 
-def _kind(name: str) -> Column:
-    return F.substring("kinds", SHEET_COLUMNS.index(name) + 1, 1)
+def _kind(name: str, kinds: str = "kinds") -> Column:
+    return F.substring(kinds, SHEET_COLUMNS.index(name) + 1, 1)
 
 
 def _headers(names: Sequence[str]) -> list[str]:

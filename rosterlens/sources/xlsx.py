@@ -8,16 +8,17 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
-from itertools import islice
+from itertools import count, islice
 from xml.etree import ElementTree
+from xml.parsers.expat import errors as xml_errors
 from zipfile import ZipFile
 
 import pyarrow as pa
 
 # The kinds of cell, one letter each.
-EMPTY, TEXT, NUMBER, DATE = "-", "t", "n", "d"
+EMPTY, TEXT, NUMBER, DATE, BOOLEAN = "-", "t", "n", "d", "b"
 
 # From the Office Open XML standard: the rows of a sheet, and the built-in number formats that show a date.
 _MAX_ROWS = 1_048_576
@@ -28,12 +29,17 @@ _CHUNK_BYTES = 2**16
 _BATCH_ROWS = 4096
 
 Cell = tuple[str, str | None]
+Sheet = dict[int, dict[int, Cell]]
 
 
 class _Workbook:
-    """The first tab of a workbook, with the strings and styles that its cells refer to."""
+    """The first tab of a workbook, with the strings and styles that its cells refer to.
 
-    def __init__(self, data: bytes):
+    Its dates are rounded to the nearest tick.
+    """
+
+    def __init__(self, data: bytes, ticks_per_second: int):
+        self._ticks_per_day, self._tick = 86_400 * ticks_per_second, timedelta(seconds=1) / ticks_per_second
         self._zip = ZipFile(io.BytesIO(data))
         book_path = self._links("")["officeDocument"]
         book, links = self._xml(book_path), self._links(book_path)
@@ -44,7 +50,7 @@ class _Workbook:
         self._strings = [self._text(item) for item in self._xml(links.get("sharedStrings"))]
         self._date_styles = _date_styles(self._xml(links.get("styles")))
 
-    def rows(self) -> dict[int, dict[int, Cell]]:
+    def rows(self) -> Sheet:
         """The cells that store a value, by row and column number."""
         rows, number, column_numbers = {}, 0, _ColumnNumbers()
         for row in self._row_elements():
@@ -86,9 +92,10 @@ class _Workbook:
             case "n":
                 return self._date(float(stored)) if cell.get("s", "0") in self._date_styles else (NUMBER, stored)
             case "d":
-                return DATE, (datetime.fromisoformat(stored) + timedelta(seconds=0.5)).isoformat()[:19]
+                moment = datetime.fromisoformat(stored).replace(tzinfo=None) + self._tick / 2
+                return DATE, (moment - (moment - datetime.min) % self._tick).isoformat()
             case "b":
-                return TEXT, "TRUE" if stored == "1" else "FALSE"
+                return BOOLEAN, "TRUE" if stored == "1" else "FALSE"
             case _:
                 return EMPTY, None
 
@@ -96,7 +103,7 @@ class _Workbook:
         # The 1900 system counts a 29 February 1900, its day 60, that never was.
         epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 31 if 0 < serial < 60 else 30)
         try:
-            return DATE, (epoch + timedelta(seconds=round(serial * 86_400))).isoformat()
+            return DATE, (epoch + round(serial * self._ticks_per_day) * self._tick).isoformat()
         except OverflowError:
             return EMPTY, None
 
@@ -137,41 +144,90 @@ class _ColumnNumbers(dict):
         return self[letters]
 
 
-def _sheet_rows(data: bytes | None, headers: Sequence[str], required: Sequence[str]) -> Iterator[tuple]:
+def _read_sheet(data: bytes | None, ticks_per_second: int = 1) -> Sheet | None:
+    """The first tab's cells, or None for a damaged file. Lack of memory is no fault of the file, and is raised."""
     try:
-        rows = _Workbook(data).rows()
-    except Exception:
+        return _Workbook(data, ticks_per_second).rows()
+    except Exception as error:
         # Damage surfaces as almost any error of the zip, inflate and XML layers; none may stop the scan.
+        if isinstance(error, MemoryError) or str(error).startswith(xml_errors.XML_ERROR_NO_MEMORY):
+            raise
+        return None
+
+
+def _cells(row: Mapping[int, Cell], columns: Sequence[int | None]) -> tuple[str, list[str | None]]:
+    cells = [row.get(column, (EMPTY, None)) for column in columns]
+    return "".join([kind for kind, _ in cells]), [text for _, text in cells]
+
+
+def known_columns(
+    data: bytes | None,
+    headers: Sequence[str],
+    required: Collection[str],
+    wanted: Collection[str],
+    missing_markers: Collection[str],
+) -> Iterator[tuple]:
+    """For each sheet row: its number, the last row's, the columns' kinds, and its cells' kinds and texts.
+
+    Columns follow ``headers``, and below row 1 only the ``wanted`` ones are filled. A column's kind is DATE if it
+    holds nothing else. Every file gives its row 1: without cells if it is unreadable, and alone if it lacks a
+    required header or no column is wanted.
+    """
+    if (rows := _read_sheet(data)) is None:
+        yield 1, None, None, None, None
+        return
+    last_row, header_row = max(rows, default=1), rows.pop(1, {})
+    leftmost = {text: column for column, (_, text) in sorted(header_row.items(), reverse=True)}
+    yield 1, last_row, None, *_cells(header_row, [leftmost.get(header) for header in headers])
+    if not wanted or any(header not in leftmost for header in required):
+        return
+
+    def is_mixed(column: int | None) -> bool:
+        cells = (row[column] for row in rows.values() if column in row)
+        return any(kind not in (DATE, EMPTY) and text not in missing_markers for kind, text in cells)
+
+    columns = [leftmost.get(header) if header in wanted else None for header in headers]
+    column_kinds = "".join([TEXT if is_mixed(column) else DATE for column in columns])
+    for number in range(2, last_row + 1):
+        yield number, last_row, column_kinds, *_cells(rows.get(number, {}), columns)
+
+
+def all_columns(data: bytes | None) -> Iterator[tuple]:
+    """For each sheet row: its number, a distinct name for every column, and its cells' kinds and texts.
+
+    Dates keep their milliseconds. An unreadable file gives just row 1, without names.
+    """
+    if (rows := _read_sheet(data, ticks_per_second=1000)) is None:
         yield 1, None, None, None
         return
-    leftmost = {text: column for column, (_, text) in sorted(rows.get(1, {}).items(), reverse=True)}
-    columns = [leftmost.get(header) for header in headers]
-    last_row = max(rows, default=1)
-    has_required = all(header in leftmost for header in required)
-    for number in range(1, last_row + 1) if has_required else [1]:
-        row = rows.get(number, {})
-        kinds, texts = zip(*[row.get(column, (EMPTY, None)) for column in columns])
-        yield number, last_row, "".join(kinds), texts
+    columns = range(1, max(map(max, rows.values()), default=0) + 1)
+    names = _column_names(_cells(rows.get(1, {}), columns)[1])
+    for number in range(1, max(rows, default=1) + 1):
+        yield number, names, *_cells(rows.get(number, {}), columns)
+
+
+def _column_names(headers: Sequence[str | None]) -> list[str]:
+    """An empty header is named by its place. A repeat gets the lowest suffix that gives no other column's name."""
+    names = [header or f"Unnamed: {place}" for place, header in enumerate(headers)]
+    taken, seen = set(names), set()
+    for place in sorted(range(len(names)), key=lambda place: not headers[place]):
+        if (name := names[place]) in seen:
+            names[place] = next(f"{name}.{suffix}" for suffix in count(1) if f"{name}.{suffix}" not in taken)
+            taken.add(names[place])
+        seen.add(name)
+    return names
 
 
 def decode_batches(
-    batches: Iterator[pa.RecordBatch], headers: Sequence[str], required: Sequence[str]
+    batches: Iterator[pa.RecordBatch], decode: Callable[[bytes | None], Iterator[tuple]], fields: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Replace ``file_bytes`` by one row per sheet row, with its cells in the order of ``headers``.
-
-    Every file gives its row 1: without cells if it is unreadable, and alone if it lacks a required header.
-    """
-    types = {"sheet_row": pa.int64(), "last_row": pa.int64(), "kinds": pa.string(), "cells": pa.list_(pa.string())}
+    """Replace each download's ``file_bytes`` by the rows that ``decode`` makes of them, which have these fields."""
     for batch in batches:
         downloads = batch.drop_columns("file_bytes")
-        rows = (
-            (index, *row)
-            for index, data in enumerate(batch["file_bytes"])
-            for row in _sheet_rows(data.as_py(), headers, required)
-        )
+        rows = ((index, *row) for index, data in enumerate(batch["file_bytes"]) for row in decode(data.as_py()))
         while chunk := list(islice(rows, _BATCH_ROWS)):
             indices, *columns = zip(*chunk)
             decoded = downloads.take(pa.array(indices))
-            for (name, data_type), values in zip(types.items(), columns):
-                decoded = decoded.append_column(name, pa.array(values, data_type))
+            for field, values in zip(fields, columns):
+                decoded = decoded.append_column(field, pa.array(values, field.type))
             yield decoded

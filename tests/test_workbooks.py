@@ -1,19 +1,24 @@
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from random import Random
+from unittest.mock import Mock
 from xml.etree import ElementTree
 
 import pytest
 
 from rosterlens.plans.catalog import load_sql, named_queries
 from rosterlens.plans.workbooks import (
+    export_workbook_records,
     scan_workbooks,
     validate_workbooks,
     workbook_download_changes,
     workbook_report_pages,
     workbook_reports,
+    write_workbook_csvs,
 )
 from rosterlens.schema import REQUIRED_COLUMNS, SHEET_COLUMNS, SHEET_HEADERS
-from rosterlens.sources.workbooks import MISSING_MARKERS, decode_workbooks, sheet_rows
+from rosterlens.sources import xlsx
+from rosterlens.sources.workbooks import MISSING_MARKERS, dated_sheets, decode_workbooks, sheet_rows
 from tests.support.compare import assert_same_rows, connect, in_order, rows_of
 from tests.support.small_roster import PERIOD, SITES
 from tests.support.tables import append_file, at, frame, site
@@ -169,3 +174,77 @@ def test_pages(spark, tmp_path):
     for circle in [*pages[0].iter("circle"), *pages[1].iter("circle")]:
         x, y, radius = (float(circle.get(attribute)) for attribute in ("cx", "cy", "r"))
         assert radius <= x <= 960 - radius and radius <= y <= 480 - radius
+
+
+def test_a_page_draws_every_size_date_and_place_as_it_is(spark, tmp_path):
+    sheet = [site(latitude=90, planned_end=at("2032-01-01"))] * 31
+    sheet += [site(latitude=-90, cohort_name="Beta", planned_end=at("2040-01-01"))] * 400 + [site(latitude=-105)]
+    append_file(tmp_path, "workbooks", [download(1, roster_bytes(sheet))])
+    page = ElementTree.fromstring(workbook_report_pages(spark, str(tmp_path)).first().html)
+
+    large, medium, small = ([float(circle.get(name)) for name in ("r", "cy")] for circle in page.iter("circle"))
+    assert (large[0], medium[0]) == pytest.approx((36, 36 * 36 / 405), rel=0.001)
+    assert (small[1] - large[1]) / (large[1] - medium[1]) == pytest.approx(15 / 180, rel=0.01)
+    widths = [float(re.search(r"width:([\d.]+)", bar.get("style"))[1]) for bar in page.findall(".//div[@class='bar']")]
+    assert widths == pytest.approx([100 * 7 / 16, 100 * 15 / 16], abs=0.01)
+    assert [year.text for year in page.findall(".//div[@class='years']/b")] == list(map(str, range(2025, 2041, 2)))
+
+
+def test_running_out_of_memory_does_not_make_a_file_unreadable(monkeypatch):
+    monkeypatch.setattr(xlsx, "ZipFile", Mock(side_effect=MemoryError))
+    with pytest.raises(MemoryError):
+        list(xlsx.all_columns(roster_bytes(SITES)))
+
+
+def test_checking_passes_on_one_row_a_file_and_typing_dates_needs_no_window(spark, capsys):
+    downloads = frame(spark, [download(1, roster_bytes(SITES))], "workbooks")
+    assert rows_of(decode_workbooks(downloads, columns=()), "sheet_row", "last_row") == [(1, 12)]
+    dated_sheets(decode_workbooks(downloads)).explain()
+    assert not re.search("Window|hashpartitioning", capsys.readouterr().out)
+
+
+def test_each_workbook_gets_csv_files_of_its_own(spark, tmp_path):
+    timed = [site(cohort_name=' a,"b"\n\\', actual_end=at("2025-08-01")), site(actual_end=at("2025-07-01T09:30"))]
+    files = [roster_bytes(SITES), roster_bytes(timed), roster_bytes([]), b""]
+    append_file(tmp_path, "workbooks", [download(*entry) for entry in enumerate(files, start=1)])
+    records, written = write_workbook_csvs(spark, str(tmp_path), folder=str(tmp_path)), defaultdict(list)
+    for workbook_id, _, output, number, record in rows_of(records):
+        assert number == len(written[workbook_id, output])
+        written[workbook_id, output].append(record)
+
+    assert len(written) == len(list(tmp_path.glob(f"*_csv/period={PERIOD.key}/workbook_id=*/*.csv"))) == 6
+    assert written[1, "summary"][-1] == "Total,3,4,1,22,4,133%"
+    assert written[1, "completed"][1:] == ['BTO,Alpha,Ana,2025-08-15,2,"2 High, 1 Low"', "SCEP,Delta,Di,2025-09-20,1,"]
+    assert written[2, "completed"][1:] == [
+        'BTO," a,""b""\n\\",Ana,2025-08-01 00:00:00,0,',
+        "BTO,Alpha,Ana,2025-07-01 09:30:00,0,",
+    ]
+    assert written[3, "summary"][1:] == ["Total,0,0,0,0,0,nan%"]
+    header = "Office,Cohort Name,Coach,Actual End Date,Completed Program,Ready Recognition Status"
+    assert written[3, "completed"] == [header]
+
+
+def test_an_export_passes_on_every_column(spark, tmp_path):
+    moment, yes = at("2025-07-01T10:00:00.250"), RawCell('t="b"', "<v>1</v>")
+    rows = [
+        ["Coach", "Start", None, "Coach", "Coach.1", "Start"],
+        ["7", moment, yes, 0.1, "N/A", moment],
+        [],
+        [RawCell('t="e"', "<v>#REF!</v>"), "1/5/2024", None, None, None, None, 3],
+    ]
+    files = [workbook_bytes(rows), workbook_bytes(rows[:1]), workbook_bytes([]), b""]
+    append_file(tmp_path, "workbooks", [download(*entry) for entry in enumerate(files, start=1)])
+    members = rows_of(export_workbook_records(spark, str(tmp_path), folder=str(tmp_path)))
+
+    names = ["Coach", "Start", "Unnamed: 2", "Coach.2", "Coach.1", "Start.1", "Unnamed: 6"]
+    assert [row[:4] for row in members] == [(1, row, *column) for row in (2, 3, 4) for column in enumerate(names, 1)]
+    assert [row[3:] for row in members if row[4:] != (None, None)] == [
+        ("Coach", "7", None),
+        ("Start", "2025-07-01T10:00:00.250000", None),
+        ("Unnamed: 2", "true", None),
+        ("Coach.2", None, 0.1),
+        ("Start.1", None, 1_751_364_000_250),
+        ("Unnamed: 6", None, 3),
+    ]
+    set_aside = spark.read.parquet(f"{tmp_path}/unreadable_workbooks")
+    assert rows_of(set_aside, "workbook_id", "status") == [(4, "unreadable")]
