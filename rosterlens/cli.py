@@ -7,12 +7,14 @@ import inspect
 import logging
 import posixpath
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from rosterlens.period import Period, parse_day
 from rosterlens.plans.catalog import named_queries
+from rosterlens.plans.inputs import PROGRAMME
 from rosterlens.reports.pages import write_single_page
 from rosterlens.reports.runs import run_report
 from rosterlens.reports.tables import dashboard_view
@@ -43,7 +45,7 @@ def _report(arguments: argparse.Namespace) -> None:
     spark, is_workbook = build_session(), arguments.input.endswith(".xlsx")
     sheet = read_sheet(spark, arguments.input) if is_workbook else spark.read.parquet(arguments.input)
     offices = _offices(arguments)
-    run = run_report(sheet, offices, outputs, arguments.interactive)
+    run = run_report(sheet, offices, outputs, arguments.interactive, arguments.extra_columns)
     if is_workbook:
         write_single_page(run.tables, posixpath.basename(arguments.input), offices, outputs)
 
@@ -58,14 +60,19 @@ def _view(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    """Run a named query on a data folder, and show or store its result."""
+    """Run a named query on a data folder, and show or store its result. Its dates follow the calendar."""
     query = named_queries()[arguments.name]
-    given = {name: getattr(arguments, name) for name in ("site_type", "chosen", "today", "folder")}
+    parameters = inspect.signature(query).parameters
+    given = {name: getattr(arguments, name) for name in ("site_type", "chosen", "folder")}
     options = {name: value for name, value in given.items() if value is not None}
-    if arguments.start is not None or arguments.end is not None:
+    if "today" in parameters or (arguments.today and "period" not in parameters):
+        options["today"] = arguments.today or date.today()
+    if "period" in parameters or arguments.start is not None or arguments.end is not None:
         options["period"] = _period(arguments)
-    if unused := options.keys() - inspect.signature(query).parameters.keys():
+    if unused := options.keys() - parameters.keys():
         raise ValueError(f"{arguments.name} takes no {', '.join(sorted(unused))}")
+    if "period" in options and parameters["period"].default == PROGRAMME and arguments.start is None:
+        options["period"] = Period(PROGRAMME.start, options["period"].end)
     result = query(build_session(), arguments.data, **options)
     if arguments.result:
         write_table(result, arguments.result)
@@ -112,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add_command("report", _report, period, outputs)
     report.add_argument("--input", required=True, help="an .xlsx file, or a Parquet table with a row_id")
     report.add_argument("--interactive", action="store_true", help="also build the dashboard's data")
+    report.add_argument("--extra-columns", action="store_true", help="export a Parquet table's unknown columns too")
 
     view = add_command("view", _view, period, filters, outputs)
     view.add_argument("--input", required=True, help="JSON records: an export, a .parquet table or a .json array")

@@ -1,6 +1,6 @@
 """Whole runs, through the library and the command line."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -11,7 +11,7 @@ from rosterlens.schema import SHEET_COLUMNS
 from rosterlens.sinks.periods import PeriodOutputs, read_all_periods
 from tests.support.compare import rows_of
 from tests.support.small_roster import PERIOD, SITES
-from tests.support.tables import append_file, frame
+from tests.support.tables import append_file, at, frame, site
 from tests.support.workbook_files import roster_bytes
 
 
@@ -86,3 +86,17 @@ def test_named_queries_take_their_own_options_only(spark, command, tmp_path, cap
 def test_every_named_query_is_listed_with_its_purpose(command, capsys):
     command("list")
     assert all(len(line.split()) > 3 for line in capsys.readouterr().out.splitlines())
+
+
+def test_named_queries_follow_the_calendar(spark, command, tmp_path):
+    def run(name, *options):
+        result = tmp_path / f"{name}{len(options)}"
+        command("query", name, "--data", tmp_path, "--result", result, *options)
+        return spark.read.parquet(str(result))
+
+    closed = Period.latest_closed_quarter(date.today())
+    ends = [at(str(closed.start)) + timedelta(days=days) for days in (-1, 0)]
+    append_file(tmp_path, "sites", [site(planned_end=end) for end in [*ends, at("2021-01-01"), at("2020-12-31")]])
+    assert rows_of(run("load_counts"), "active_rows") == [(1,)]
+    assert rows_of(run("load_counts", "--today", "2021-04-02"), "active_rows") == [(3,)]
+    assert rows_of(run("running_by_quarter", "--today", "2021-04-02"), "reported_sites") == [(3,), (4,), (4,)]
