@@ -33,6 +33,11 @@ class Period:
         """The name that outputs are stored under, such as ``20250701_to_20250930``."""
         return f"{self.start.isoformat()}_to_{self.end.isoformat()}".replace("-", "")
 
+    @classmethod
+    def from_key(cls, key: str) -> Period:
+        """The period that outputs with this key belong to."""
+        return cls(*map(date.fromisoformat, key.split("_to_")))
+
     @classmethod
     def quarter_of(cls, day: date) -> Period:
         """The calendar quarter that holds the day."""

@@ -15,7 +15,7 @@ from rosterlens.streaming import records, refresh, requests, sites, workbooks
 
 
 def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
-    """Publish the four report tables of the newest announced copy of the sheet."""
+    """Publish the four report tables, the CSV files and the JSON records of the newest announced copy of the sheet."""
     return refresh.refresh_job(
         stream_table(spark, data_dir, "snapshots"),
         partial(read_roster, spark, data_dir, "snapshot_sites"),
@@ -25,12 +25,19 @@ def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period =
     ).catch_up()
 
 
+def publish_quarterly_files(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+    """Publish both CSV files and the JSON records of each announced copy, for the quarter then last closed."""
+    announcements = stream_table(spark, data_dir, "snapshots")
+    copies = partial(read_roster, spark, data_dir, "snapshot_sites")
+    return refresh.quarterly_files_job(announcements, copies, folder or new_folder(spark, "stream")).catch_up()
+
+
 def stream_site_locations(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
 ) -> DataFrame:
     """Keep the map markers current while sites are appended."""
     appended, offices = stream_table(spark, data_dir, "sites"), read_offices(spark, data_dir)
-    return sites.locations_job(appended, offices, period.start, folder or new_folder(spark, "stream")).catch_up()
+    return sites.locations_job(appended, offices, period.start, _period_folder(spark, folder, period)).catch_up()
 
 
 def stream_cohort_timeline(
@@ -38,7 +45,7 @@ def stream_cohort_timeline(
 ) -> DataFrame:
     """Keep each cohort's span current while sites are appended."""
     appended = stream_table(spark, data_dir, "sites")
-    return sites.timeline_job(appended, period.start, folder or new_folder(spark, "stream")).catch_up()
+    return sites.timeline_job(appended, period.start, _period_folder(spark, folder, period)).catch_up()
 
 
 def stream_completed_cohorts(
@@ -46,7 +53,7 @@ def stream_completed_cohorts(
 ) -> DataFrame:
     """Keep each finished cohort's outcome current while sites are appended."""
     appended = stream_table(spark, data_dir, "sites")
-    return sites.completed_job(appended, period.start, folder or new_folder(spark, "stream")).catch_up()
+    return sites.completed_job(appended, period.start, _period_folder(spark, folder, period)).catch_up()
 
 
 def stream_quarterly_enrolments(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
@@ -60,7 +67,7 @@ def stream_office_summary(
 ) -> DataFrame:
     """Keep the dashboard's office summary current while JSON records arrive."""
     arriving = stream_table(spark, data_dir, "site_records")
-    return records.record_summary_job(arriving, period.start, folder or new_folder(spark, "stream")).catch_up()
+    return records.record_summary_job(arriving, period.start, _period_folder(spark, folder, period)).catch_up()
 
 
 def replace_workbook_rows(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
@@ -74,10 +81,15 @@ def stream_workbook_summary(
 ) -> DataFrame:
     """Keep one office summary over all rosters current while workbooks arrive."""
     downloads = stream_table(spark, data_dir, "workbooks")
-    return workbooks.workbook_summary_job(downloads, period.start, folder or new_folder(spark, "stream")).catch_up()
+    return workbooks.workbook_summary_job(downloads, period.start, _period_folder(spark, folder, period)).catch_up()
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Answer each dashboard request once, as it arrives, with its headline totals."""
     arriving, roster = stream_table(spark, data_dir, "report_requests"), read_roster(spark, data_dir)
     return requests.answers_job(arriving, roster, folder or new_folder(spark, "stream")).catch_up()
+
+
+def _period_folder(spark: SparkSession, folder: str, period: Period) -> str:
+    """A job's state holds only the sites active in its period, so each period has state of its own."""
+    return f"{folder or new_folder(spark, 'stream')}/period={period.key}"

@@ -45,9 +45,20 @@ class VersionedTable:
         parts = self._live_parts()
         return parts[-1].version if parts else None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        return self._resolve([self._scan(part) for part in self._live_parts(before)] or [self._scan()])
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a version.
+
+        ``only`` holds values of some key columns. Each version is narrowed to them before versions are merged, so
+        a few keys are looked up without shuffling the table.
+        """
+        layers = [self._scan(part) for part in self._live_parts(before)] or [self._scan()]
+        if only is not None:
+            layers = [join_null_safe(layer, only, only.columns, "left_semi") for layer in layers]
+        return self._resolve(layers)
+
+    def read_or(self, default: DataFrame) -> DataFrame:
+        """The current rows, or the default before the first version."""
+        return default if self.latest_version() is None else self.read()
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the rows the whole table."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from rosterlens.reports.measures import SUMMARY_MEASURES, sums
 from rosterlens.reports.prepare import filter_active
-from rosterlens.reports.summary import INTERACTIVE_SCHEMA, office_measures, present_interactive
+from rosterlens.reports.summary import INTERACTIVE_SCHEMA, SUMMARY_COLUMNS, office_measures, present_interactive
 from rosterlens.sinks.partitions import replace_partition
 from rosterlens.sinks.versioned import VersionedTable
 from rosterlens.sources.json_records import parse_records, record_sites, rejected_records
+from rosterlens.sources.tables import literal_table
 from rosterlens.storage import cached
 from rosterlens.streaming.jobs import StreamJob
 
@@ -25,11 +26,12 @@ def record_summary_job(records: DataFrame, start: date, folder: str) -> StreamJo
     summary = VersionedTable(records.sparkSession, f"{folder}/table", INTERACTIVE_SCHEMA)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_records(batch)) as parsed:
+        with cached(parse_records(batch, SUMMARY_COLUMNS)) as parsed:
             replace_partition(rejected_records(parsed), f"{folder}/rejected_records", "batch", batch_id)
             added = office_measures(filter_active(record_sites(parsed), start))
             so_far = summary.read(before=batch_id).where(~F.col("is_total")).select(*added.columns)
             measures = added.unionByName(so_far).groupBy("office").agg(*sums(SUMMARY_MEASURES))
             summary.replace(present_interactive(measures), batch_id)
 
-    return StreamJob(records, folder, store_batch, summary.read)
+    only_total = present_interactive(literal_table(records.sparkSession, [], INTERACTIVE_SCHEMA))
+    return StreamJob(records, folder, store_batch, lambda: summary.read_or(only_total))

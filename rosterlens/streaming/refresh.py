@@ -1,72 +1,115 @@
-"""Rebuilding the batch report whenever a newer complete copy of the sheet is announced."""
+"""Republishing reports whenever a newer complete copy of the sheet is announced.
+
+The jobs take ``read_downloads`` and call it for every batch, since a DataFrame would not see files added after it
+was made.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.functions.dates import quarter_start
+from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
+from rosterlens.reports.completed import static_outcomes, static_tallies
 from rosterlens.reports.prepare import prepare_sites
-from rosterlens.reports.runs import write_static_tables
+from rosterlens.reports.runs import write_batch_report
+from rosterlens.reports.summary import static_summary
 from rosterlens.reports.tables import SECTIONS, STATIC_REPORT_SCHEMA, stack_sections
+from rosterlens.session import run_together
+from rosterlens.sinks.csv_files import read_csv_records, write_completed_csv, write_summary_csv
+from rosterlens.sinks.editions import Editions, published_editions
+from rosterlens.sinks.json_records import write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sinks.versioned import VersionedTable
+from rosterlens.sources.json_records import read_exported_texts
 from rosterlens.sources.tables import literal_table
 from rosterlens.storage import cached
 from rosterlens.streaming.jobs import StreamJob
 
+_FILE_RECORDS = """
+    period string, snapshot_id long, output string, record_no long, record string, record_json string,
+    office string, planned_end string, last_contact_date string, null_members int
+"""
 
-class PublishedReport:
-    """A period's four report tables, always from a single copy of the sheet.
-
-    Each copy's tables are written to an edition of their own, which is recorded as published only when it
-    is complete. So readers switch to all four at once, and see nothing of the edition before.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period):
-        self._spark, self._folder, self._period = spark, folder, period
-        self._record = VersionedTable(spark, f"{folder}/published/period={period.key}", "snapshot_id long")
+def refresh_job(
+    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, period: Period, folder: str
+) -> StreamJob:
+    """Keep one period's four tables, two CSV files and JSON records published, from the highest announced copy."""
+    spark = announcements.sparkSession
+    editions = Editions(spark, folder, period)
 
-    def snapshot_id(self) -> int | None:
-        """The copy that is published, if any."""
-        return self._record.latest_version()
+    def write(sheet: DataFrame, outputs: PeriodOutputs) -> None:
+        report = partial(write_batch_report, prepare_sites(sheet, period.start), offices, outputs)
+        run_together(report, partial(write_json_records, sheet, outputs))
 
-    def offer(self, snapshot_id: int, sheet: DataFrame, offices: DataFrame) -> None:
-        """Build and publish the report of a copy, unless that copy or a newer one is published already."""
-        current = self.snapshot_id()
-        if current is not None and snapshot_id <= current:
-            return
-        with cached(prepare_sites(sheet, self._period.start)) as active:
-            write_static_tables(active, offices, self._edition(snapshot_id))
-        self._record.replace(literal_table(self._spark, [[snapshot_id]], self._record.schema), version=snapshot_id)
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        [highest] = batch.select(F.max("snapshot_id")).first()
+        if highest is not None:
+            editions.publish(highest, partial(write, read_downloads().where(F.col("snapshot_id") == highest)))
 
-    def read(self) -> DataFrame:
-        """The four published tables as one, with their ``snapshot_id``; no rows before the first edition."""
-        current = self.snapshot_id()
-        if current is None:
-            return literal_table(self._spark, [], f"snapshot_id long, {STATIC_REPORT_SCHEMA}")
-        reader = self._spark.read.schema(STATIC_REPORT_SCHEMA)
-        tables = {section: reader.parquet(self._edition(current).path(section)) for section in SECTIONS}
-        return stack_sections(tables).select(F.lit(current).cast("long").alias("snapshot_id"), "*")
+    read = partial(read_published_report, spark, editions)
+    return StreamJob(announcements, f"{folder}/refresh/period={period.key}", store_batch, read)
 
-    def _edition(self, snapshot_id: int) -> PeriodOutputs:
-        return PeriodOutputs(f"{self._folder}/editions/{snapshot_id}", self._period)
 
+def read_published_report(spark: SparkSession, editions: Editions) -> DataFrame:
+    """The four published tables as one, with their ``snapshot_id``; no rows before the first edition."""
+    if (current := editions.snapshot_id()) is None:
+        return literal_table(spark, [], f"snapshot_id long, {STATIC_REPORT_SCHEMA}")
+    reader = spark.read.schema(STATIC_REPORT_SCHEMA)
+    tables = {section: reader.parquet(editions.outputs(current).path(section)) for section in SECTIONS}
+    return stack_sections(tables).select(F.lit(current).cast("long").alias("snapshot_id"), "*")
 
-def refresh_job(
-    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, period: Period, folder: str
-) -> StreamJob:
-    """Keep the report of the highest announced copy published.
 
-    ``read_downloads`` is called for every batch, since a DataFrame would not see files added after it was made.
-    """
-    report = PublishedReport(announcements.sparkSession, folder, period)
+def quarterly_files_job(announcements: DataFrame, read_downloads: Callable[[], DataFrame], folder: str) -> StreamJob:
+    """Publish each announced copy's files for the quarter that was last closed at its announcement."""
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        [highest] = batch.select(F.max("snapshot_id")).first()
-        if highest is not None:
-            report.offer(highest, read_downloads().where(F.col("snapshot_id") == highest), offices)
+        # One row per calendar quarter.
+        for day, highest in batch.groupBy(quarter_start("announced_at")).agg(F.max("snapshot_id")).collect():
+            publish_quarter(read_downloads().where(F.col("snapshot_id") == highest), highest, folder, day, again=False)
+
+    read = partial(read_quarterly_files, announcements.sparkSession, folder)
+    return StreamJob(announcements, f"{folder}/quarterly", store_batch, read)
+
+
+def publish_quarter(
+    sheet: DataFrame, snapshot_id: int, folder: str, today: date | None = None, again: bool = True
+) -> None:
+    """Publish a copy's two CSV files and JSON records for the last quarter closed on a day, by default today.
+
+    Nothing changes if that quarter shows a newer copy. Other quarters stay as they are.
+    """
 
-    return StreamJob(announcements, f"{folder}/refresh/period={period.key}", store_batch, report.read)
+    def write(outputs: PeriodOutputs) -> None:
+        active = prepare_sites(sheet, outputs.period.start)
+        with cached(static_outcomes(static_tallies(active))) as completed:
+            run_together(
+                partial(write_summary_csv, static_summary(active), outputs),
+                partial(write_completed_csv, completed, outputs),
+                partial(write_json_records, sheet, outputs),
+            )
+
+    period = Period.latest_closed_quarter(today or date.today())
+    Editions(sheet.sparkSession, f"{folder}/quarterly", period).publish(snapshot_id, write, again)
+
+
+def read_quarterly_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every quarter's published files, with the copy that it comes from."""
+
+    def read(snapshot_id: int, outputs: PeriodOutputs, output: str) -> DataFrame:
+        if output == "records":
+            records = read_exported_texts(spark, outputs.path(output), ["office", "planned_end", "last_contact_date"])
+        else:
+            records = read_csv_records(spark, outputs.path(f"{output}_csv"))
+        labels = {"period": F.lit(outputs.period.key), "snapshot_id": F.lit(snapshot_id), "output": F.lit(output)}
+        return records.withColumnRenamed("row_id", "record_no").withColumns(labels)
+
+    editions = published_editions(spark, f"{folder}/quarterly")
+    files = [partial(read, *edition, output) for edition in editions for output in ("summary", "completed", "records")]
+    return union_all([literal_table(spark, [], _FILE_RECORDS), *run_together(*files)])

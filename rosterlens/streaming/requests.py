@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.analytics.requests import filter_totals, resolve_requests
 from rosterlens.operators.from_day import index_totals, look_up
+from rosterlens.sinks.versioned import VersionedTable
 from rosterlens.storage import measured
-from rosterlens.streaming.jobs import StreamJob, upsert_job
+from rosterlens.streaming.jobs import StreamJob
 
 _HEADLINES = ("site_count", "implementation_sites", "recognized_sites", "total_participants")
 
@@ -16,12 +17,23 @@ _HEADLINES = ("site_count", "implementation_sites", "recognized_sites", "total_p
 def answers_job(requests: DataFrame, sites: DataFrame, folder: str) -> StreamJob:
     """Store the headline totals for each request's filters, once however late or often it is delivered.
 
-    The sites are read when the job is created, into totals per site type and day that all batches share.
+    The sites are read when the job is created, into totals per site type and day that all batches share. The
+    stream keeps no state: the stored answers tell which requests have been seen.
     """
     index = measured(index_totals(filter_totals(sites, [], _HEADLINES), ["site_type"]))
-    asked = resolve_requests(requests).select("request_id", "is_valid", "period_start", "site_type")
-    no_match = F.when(F.col("is_valid"), 0)
-    answers = look_up(asked, index, ["site_type"], "period_start").withColumns(
-        {name: F.coalesce(name, no_match) for name in _HEADLINES}
-    )
-    return upsert_job(answers.withColumnRenamed("site_count", "record_count"), ["request_id"], folder)
+
+    def answer(batch: DataFrame) -> DataFrame:
+        asked = resolve_requests(batch).select("request_id", "is_valid", "period_start", "site_type")
+        no_match = F.when(F.col("is_valid"), 0)
+        answers = look_up(asked, index, ["site_type"], "period_start").withColumns(
+            {name: F.coalesce(name, no_match) for name in _HEADLINES}
+        )
+        return answers.withColumnRenamed("site_count", "record_count")
+
+    table = VersionedTable(requests.sparkSession, f"{folder}/table", answer(requests).schema, ["request_id"])
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        answered = table.read(before=batch_id, only=batch.select("request_id"))
+        table.upsert(answer(batch.join(answered, "request_id", "left_anti")), batch_id)
+
+    return StreamJob(requests, folder, store_batch, table.read)

@@ -48,7 +48,7 @@ def completed_job(sites: DataFrame, start: date, folder: str) -> StreamJob:
     cohorts = VersionedTable(spark, f"{folder}/table", static_outcomes(changes).schema, COMPLETED_COHORT)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = tallies.upsert(batch, batch_id)
-        cohorts.upsert(static_outcomes(tallies.read().join(touched, list(COMPLETED_COHORT), "left_semi")), batch_id)
+        touched = tallies.upsert(batch, batch_id).select(*COMPLETED_COHORT)
+        cohorts.upsert(static_outcomes(tallies.read(only=touched)), batch_id)
 
     return StreamJob(changes, folder, store_batch, cohorts.read)

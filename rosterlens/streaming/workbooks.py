@@ -6,18 +6,21 @@ late older download changes nothing, and neither does a broken newer one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import parse_any_date
-from rosterlens.reports.measures import SUMMARY_MEASURES, sums
+from rosterlens.operators.joins import union_all
+from rosterlens.reports.measures import SUMMARY_MEASURES
 from rosterlens.reports.prepare import filter_active, parse_dates
-from rosterlens.reports.summary import STATIC_SCHEMA, office_measures, present_static
-from rosterlens.sinks.partitions import replace_partition
+from rosterlens.reports.summary import STATIC_SCHEMA, SUMMARY_COLUMNS, office_measures, present_static
+from rosterlens.schema import SHEET_COLUMNS
+from rosterlens.sinks.partitions import replace_and_read, replace_partition
 from rosterlens.sinks.versioned import VersionedTable
+from rosterlens.sources.tables import literal_table
 from rosterlens.sources.workbooks import (
     DOWNLOAD,
     decode_workbooks,
@@ -31,54 +34,74 @@ from rosterlens.streaming.jobs import StreamJob
 
 def workbook_rows_job(downloads: DataFrame, folder: str) -> StreamJob:
     """Maintain one raw site table over all files."""
-    rows = _PerFileTable(downloads, folder, sheet_rows)
+    rows = _PerFileTable(downloads, folder, sheet_rows, SHEET_COLUMNS)
     return StreamJob(downloads, folder, rows.store_batch, rows.read)
 
 
 def workbook_summary_job(downloads: DataFrame, start: date, folder: str) -> StreamJob:
-    """Maintain one office summary over all files. Only each file's measures are kept, not its sites."""
+    """Maintain one office summary over all files. Only each file's measures are kept, not its sites.
+
+    A batch adds the measures of its new downloads to the totals, and withdraws those of the ones they replace.
+    Participants are totalled as decimals, which unlike doubles leave no residue when withdrawn.
+    """
 
     def file_measures(decoded: DataFrame) -> DataFrame:
         sites = parse_dates(sheet_rows(decoded), ["planned_end"], parse_any_date)
-        return office_measures(filter_active(sites, start), by=["workbook_id", "file_name"])
+        measured = office_measures(filter_active(sites, start), by=["workbook_id", "file_name"])
+        fits = F.abs("total_participants") < 2.0**63
+        exact = F.when(fits, F.col("total_participants")).otherwise(0).cast("decimal(38,16)")
+        return measured.withColumns({"total_participants": exact, "overflows": (~fits).cast("long")})
 
-    measures = _PerFileTable(downloads, folder, file_measures)
-    summary = VersionedTable(downloads.sparkSession, f"{folder}/summary", STATIC_SCHEMA)
+    spark, figures = downloads.sparkSession, [*SUMMARY_MEASURES, "overflows"]
+    measures = _PerFileTable(downloads, folder, file_measures, SUMMARY_COLUMNS)
+    totals = VersionedTable(spark, f"{folder}/totals", measures.read().select("office", *figures).schema)
+    summary = VersionedTable(spark, f"{folder}/summary", STATIC_SCHEMA)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        measures.store_batch(batch, batch_id)
-        summary.replace(present_static(measures.read().groupBy("office").agg(*sums(SUMMARY_MEASURES))), batch_id)
+        added, replaced = measures.store_batch(batch, batch_id)
+        withdrawn = replaced.withColumns({name: -F.col(name) for name in figures})
+        changed = union_all([totals.read(before=batch_id), added, withdrawn])
+        totals.replace(changed.groupBy("office").agg(*[F.sum(name).alias(name) for name in figures]), batch_id)
+        participants = F.when(F.col("overflows") == 0, F.col("total_participants")).otherwise(float("inf"))
+        summary.replace(present_static(totals.read().withColumn("total_participants", participants)), batch_id)
 
-    return StreamJob(downloads, folder, store_batch, summary.read)
+    only_total = present_static(literal_table(spark, [], STATIC_SCHEMA))
+    return StreamJob(downloads, folder, store_batch, lambda: summary.read_or(only_total))
 
 
 class _PerFileTable:
-    """Stored rows that ``derive`` makes from the download of each file that currently counts."""
+    """Stored rows that ``derive`` makes from some columns of the download of each file that currently counts."""
 
-    def __init__(self, downloads: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, downloads: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame], columns: Collection[str]
+    ):
         spark = downloads.sparkSession
-        self._derive = derive
-        self._rejected = f"{folder}/rejected_workbooks"
+        self._derive, self._columns = derive, columns
+        self._accepted, self._rejected = f"{folder}/accepted_workbooks", f"{folder}/rejected_workbooks"
         self._current = VersionedTable(spark, f"{folder}/downloads", downloads.select(*DOWNLOAD).schema, ["file_name"])
         self._rows = VersionedTable(spark, f"{folder}/table", derive(decode_workbooks(downloads)).schema, ["file_name"])
 
     def read(self) -> DataFrame:
         return self._rows.read().dropna(subset="workbook_id")
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_workbooks(batch)) as decoded:
+    def store_batch(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch, and return the rows that it added and those that they replaced."""
+        with cached(decode_workbooks(batch, self._columns)) as decoded:
             replace_partition(rejected_workbooks(decoded), self._rejected, "batch", batch_id)
             winners = self._current.upsert(self._winners(decoded, batch_id), batch_id)
-            rows = self._derive(decoded).join(winners, "workbook_id", "left_semi")
+            rows, files = self._derive(decoded).join(winners, "workbook_id", "left_semi"), winners.select("file_name")
             # A row with just the file's name displaces its earlier rows even if the new sheet is empty.
-            self._rows.upsert(rows.unionByName(winners.select("file_name"), allowMissingColumns=True), batch_id)
+            added = self._rows.upsert(rows.unionByName(files, allowMissingColumns=True), batch_id)
+        replaced = self._rows.read(before=batch_id, only=files)
+        return added.dropna(subset="workbook_id"), replaced.dropna(subset="workbook_id")
 
     def _winners(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         """The batch's downloads that beat both its others of the same file and the one that counted so far."""
-        arrived = good_workbooks(decoded).withColumn("is_stored", F.lit(False))
-        stored = self._current.read(before=batch_id).withColumn("is_stored", F.lit(True))
+        arrived = replace_and_read(good_workbooks(decoded), self._accepted, "batch", batch_id)
+        stored = self._current.read(before=batch_id, only=arrived.select("file_name"))
         return (
-            arrived.unionByName(stored)
+            arrived.withColumn("is_stored", F.lit(False))
+            .unionByName(stored.withColumn("is_stored", F.lit(True)))
             .groupBy("file_name")
             .agg(F.max(F.struct("downloaded_at", "workbook_id", "is_stored")).alias("latest"))
             .where(~F.col("latest.is_stored"))

@@ -11,11 +11,13 @@ from rosterlens.operators.numbering import number_rows
 from rosterlens.plans import programme, reports
 from rosterlens.reports.prepare import filter_active
 from rosterlens.session import settings
-from rosterlens.sinks.working_table import replace_working_table
+from rosterlens.sinks.versioned import VersionedTable
+from rosterlens.sinks.working_table import replace_working_table, store_working_table
 from rosterlens.sources.json_records import parse_records, record_sites
 from rosterlens.sources.snapshots import read_snapshots
-from rosterlens.sources.tables import read_table
+from rosterlens.sources.tables import read_roster, read_table
 from rosterlens.storage import shared_folder
+from tests.support.compare import rows_of
 from tests.support.small_roster import PERIOD
 
 
@@ -44,6 +46,24 @@ def test_the_period_filter_reaches_the_working_table_scan(spark, sample_dir, tmp
     assert "GreaterThanOrEqual(planned_end_day,2025-07-01)" in plan_of(filter_active(working, PERIOD.start))
 
 
+def test_reports_need_few_files_of_the_working_table(spark, sample_dir, tmp_path, as_on_a_cluster, plan_of):
+    working = store_working_table(read_roster(spark, sample_dir), str(tmp_path))
+    needed = filter_active(working, PERIOD.start).select(F.input_file_name()).distinct().count()
+    assert needed <= len(working.inputFiles()) / 2 + 1
+    summary = reports.office_summary_static(spark, str(tmp_path))
+    assert "GreaterThanOrEqual(planned_end_day,2025-07-01)" in plan_of(summary)
+    assert rows_of(summary) == rows_of(reports.office_summary_static(spark, sample_dir))
+
+
+def test_looking_up_one_key_does_not_shuffle_a_stored_table(spark, tmp_path, plan_of):
+    table = VersionedTable(spark, str(tmp_path), "id long, value long", ["id"])
+    table.replace(spark.range(100_000).withColumn("value", F.col("id")), 0)
+    changed = table.upsert(spark.range(1).withColumn("value", F.col("id") - 1), 1)
+    found = table.read(only=changed.select("id"))
+    assert rows_of(found) == [(0, -1)]
+    assert len(re.findall("BroadcastHashJoin .*LeftSemi", plan_of(found))) == 3
+
+
 def test_json_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
     sites = record_sites(parse_records(read_table(spark, sample_dir, "site_records")))
     assert plan_of(filter_active(sites, PERIOD.start)).count("from_json(") == 1

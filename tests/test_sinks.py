@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.analytics.quality import quarantine_bad_rows
 from rosterlens.analytics.raw_cells import audit_dropped_rows
+from rosterlens.plans.catalog import named_queries
 from rosterlens.schema import MissingColumnsError
 from rosterlens.sinks import csv_files
 from rosterlens.sinks.periods import PeriodOutputs
@@ -60,7 +61,7 @@ def test_the_working_table_survives_bad_and_unfinished_downloads(spark, tmp_path
 def test_sound_and_quarantined_rows_together_are_the_input(spark, sample_dir, tmp_path):
     sites = read_roster(spark, sample_dir)
     quarantine = quarantine_bad_rows(sites, str(tmp_path))
-    both = spark.read.parquet(str(tmp_path / "sound_rows")).unionByName(quarantine.drop("reasons"))
+    both = spark.read.parquet(str(tmp_path / "sound_rows/copy=current")).unionByName(quarantine.drop("reasons"))
     assert both.count() == sites.count() and sites.exceptAll(both).isEmpty()
 
 
@@ -70,6 +71,25 @@ def test_the_audit_stores_the_rows_that_it_counts_as_dropped(spark, awkward_dir,
     assert rows_of(stored.agg(F.count("*"), F.min("row_id"))) == rows_of(counts.where("reason != 'kept'"))
 
 
+def test_a_partition_with_rows_is_kept_even_if_its_listing_looks_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rosterlens.sinks.partitions.list_names", lambda *_: iter(["_MARKER"]))
+    assert PeriodOutputs(str(tmp_path), PERIOD).write_table("numbers", spark.range(3)).count() == 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    """export_points scan_json_records scan_workbooks map_tiles filter_measure_table quarantine_bad_rows
+    dropped_row_audit clean_site_table training_hubs predict_dropout write_workbook_csvs export_workbook_records
+    """.split(),
+)
+def test_a_rerun_into_one_folder_replaces_only_the_jobs_outputs(spark, awkward_dir, empty_dir, tmp_path, name):
+    query = named_queries()[name]
+    (tmp_path / "notes.txt").write_text("mine")
+    assert not query(spark, awkward_dir, folder=str(tmp_path)).isEmpty()
+    assert query(spark, empty_dir, folder=str(tmp_path)).isEmpty()
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

@@ -1,20 +1,23 @@
 """Streams must end where the batch jobs do, whatever the batches, and across stops and replays."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from rosterlens.plans import streams
+from rosterlens.period import Period
+from rosterlens.plans import reports, streams
 from rosterlens.plans.catalog import cross_check_sql, load_sql
 from rosterlens.plans.workbooks import scan_workbooks, validate_workbooks
-from rosterlens.session import RECOMMENDED_SETTINGS
-from rosterlens.session import settings
+from rosterlens.session import RECOMMENDED_SETTINGS, settings
 from rosterlens.sources.tables import stream_table
+from rosterlens.streaming.refresh import publish_quarter, read_quarterly_files
 from rosterlens.streaming.sites import enrolments_job
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
-from tests.support.tables import SCHEMAS, append_file, arrow_table, at, site
+from tests.support.small_roster import PERIOD, SITES
+from tests.support.tables import SCHEMAS, append_file, arrow_table, at, frame, site
 from tests.support.workbook_files import download, roster_bytes
 
 STREAMED_TABLES = {
@@ -121,3 +124,57 @@ def test_only_a_newer_announced_copy_is_published(spark, tmp_path):
     assert announce(4, "ITO") == {(4, "ITO"), (4, "Total")}
     assert announce(3, "BTO") == {(4, "ITO"), (4, "Total")}
     assert announce(5) == {(5, "Total")}
+    assert {path.name for path in tmp_path.glob("job/editions/4/*")} >= {"summary_csv", "completed_csv", "records"}
+
+
+@pytest.mark.parametrize(
+    "name, table", [("stream_office_summary", "site_records"), ("stream_workbook_summary", "workbooks")]
+)
+def test_a_summary_has_its_total_before_the_first_file(spark, tmp_path, name, table):
+    (tmp_path / f"{table}.parquet").mkdir()
+    summary = getattr(streams, name)(spark, str(tmp_path))
+    assert rows_of(summary, "office", "is_total", "total_participants") == [("Total", True, 0)]
+
+
+def test_another_period_in_the_same_folder_equals_its_batch_query(spark, tmp_path):
+    append_file(tmp_path, "sites", SITES)
+    for period in (PERIOD, Period.quarter_of(date(2026, 1, 1))):
+        streamed = streams.stream_cohort_timeline(spark, str(tmp_path), period=period, folder=str(tmp_path / "job"))
+        batch = reports.cohort_timeline_static(spark, str(tmp_path), period=period)
+        shared = streamed.drop("site_count").columns
+        assert rows_of(streamed, *shared) == rows_of(batch, *shared)
+
+
+def test_a_replaced_download_leaves_nothing_in_the_summary(spark, tmp_path):
+    def arrive(*downloads):
+        append_file(tmp_path, "workbooks", downloads)
+        summary = streams.stream_workbook_summary(spark, str(tmp_path), folder=str(tmp_path / "job"))
+        return rows_of(summary, "office", "total_participants")
+
+    outliers = roster_bytes([site(participants=1e18), site(office="ITO", participants=1e300)])
+    other = download(1, roster_bytes([site(participants=3)]), "other.xlsx")
+    assert ("ITO", None) in arrive(other, download(2, outliers))
+    assert arrive(download(3, roster_bytes([site(participants=0.5)]), day=2)) == [("BTO", 3), ("Total", 3)]
+
+
+def test_each_quarter_shows_the_highest_copy_announced_for_it(spark, tmp_path):
+    def announce(*announcements):
+        append_file(tmp_path, "snapshots", [{"snapshot_id": n, "announced_at": at(day)} for n, day in announcements])
+        return streams.publish_quarterly_files(spark, str(tmp_path), folder=folder)
+
+    def totals(files):
+        return rows_of(files.where("record LIKE 'Total,%'"), "period", "snapshot_id", "record")
+
+    folder, spring = str(tmp_path / "job"), "20250401_to_20250630"
+    append_file(tmp_path, "snapshot_sites", [{**row, "snapshot_id": 2} for row in SITES] + [site(snapshot_id=1)])
+    files = announce((2, "2025-09-30T23:59"), (2, "2025-10-01"))
+    shown = [(spring, 2, "Total,4,4,1,122,5,125%"), (PERIOD.key, 2, "Total,3,4,1,22,4,133%")]
+    assert totals(files) == shown
+    last = files.where("output = 'records' AND record_no = 11")
+    assert rows_of(last, "office", "planned_end", "null_members", "record") == [("BTO", None, 7, None)] * 2
+    assert totals(announce((1, "2025-11-01"), (2, "2025-12-01"))) == shown
+
+    # Copy 3 is an empty sheet.
+    assert announce((3, "2025-12-31")).where(f"period = '{PERIOD.key}'").count() == 3
+    publish_quarter(frame(spark, [site()]), 3, folder, date(2025, 10, 5))
+    assert totals(read_quarterly_files(spark, folder)) == [shown[0], (PERIOD.key, 3, "Total,1,0,0,1,0,0%")]
