@@ -31,6 +31,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder for tables that lazy results are read from, removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder for intermediate tables, removed again when the block ends."""
@@ -60,7 +69,7 @@ def measured(rows: DataFrame) -> DataFrame:
 
     A join then broadcasts them if they are small, without first shuffling its other side to find out.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "measured"))
+    return write_table(rows, f"{session_folder(rows.sparkSession, 'measured')}/rows")
 
 
 @contextmanager
