@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.session import settings
-from rosterlens.storage import new_folder, scratch_folder
+from rosterlens.storage import scratch_folder, session_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -33,8 +33,8 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a result that has to outlast the scratch tables that it is computed from."""
-    return _store(rows, new_folder(rows.sparkSession, purpose))
+    """Store a result that has to outlast the scratch tables that it is computed from, until the application ends."""
+    return _store(rows, f"{session_folder(rows.sparkSession, purpose)}/rows")
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
