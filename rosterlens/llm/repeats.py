@@ -180,7 +180,9 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         is_window[ranges(offsets[:-1], np.diff(offsets) - window + 1)] = True
         is_first = np.zeros(len(text), bool)
         is_first[np.minimum.reduceat(np.where(is_window[suffixes], suffixes, len(data)), groups)] = True
-        start, end = _true_runs(is_first & is_window)
+        # A gap after each segment keeps a run from continuing into the next.
+        start, end = _true_runs(np.insert(is_first & is_window, offsets[1:], False))
+        offsets = offsets + np.arange(len(offsets))
         row = np.searchsorted(offsets, start, side="right") - 1
         shift = shard["start"].to_numpy()[row] - offsets[row]
         yield pa.record_batch({"doc_id": shard["doc_id"].take(row), "start": start + shift, "end": end + shift})
