@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlens.functions.text import lower_case
 from rosterlens.llm.corpus import one_row_per_id, texts_of
 from rosterlens.llm.staging import keep
 from rosterlens.llm.trigram_queries import ANY_TEXT, Query, trigram_query
@@ -85,7 +86,7 @@ def trigram_postings(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:
 
     A list is cut into blocks of 64 ids, with one bit of ``docs`` for each, so a common trigram is no hot key.
     """
-    folded = texts.select("doc_id", F.lower("text").alias("text"))
+    folded = texts.select("doc_id", lower_case(F.col("text")).alias("text"))
     present = F.filter(F.lit(sorted(trigrams)), lambda trigram: F.contains("text", trigram))
     bitmap = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit())).alias("docs")
     postings = folded.select("doc_id", F.explode(present).alias("trigram"))
