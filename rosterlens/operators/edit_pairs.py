@@ -23,16 +23,17 @@ def one_edit_pairs(rows: DataFrame, text: str, within: Sequence[str]) -> DataFra
     entry = F.struct(text, *rows.drop(text, *within).columns)
     texts = checkpoint(rows.withColumn("_id", F.monotonically_increasing_id()))
 
-    position = F.explode(F.sequence(F.lit(1), F.length(text))).alias("position")
-    cuts = texts.where(F.col(text) != "").select("_id", F.xxhash64(F.lit(0), *within), text, position)
-    cuts = cuts.toDF("id", "group", "text", "position")
-    cuts = cuts.select(F.xxhash64("group", F.overlay("text", F.lit(""), "position", 1)).alias("rest"), "position", "id")
-    wholes = texts.select(F.xxhash64(F.xxhash64(F.lit(0), *within), text), "_id").toDF("rest", "a_id")
+    position = F.col("_position")
+    rest = F.xxhash64(*within, F.overlay(text, F.lit(""), position, 1))
+    # Taking out any character of a run leaves the same rest, so the run's last one stands for all as an insertion.
+    ends_run = F.substring(text, position, 1) != F.substring(text, position + 1, 1)
+    cuts = texts.where(F.col(text) != "").withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
+    wholes = texts.select(F.xxhash64(*within, text), "_id").toDF("rest", "a_id")
 
     # The planner does not see that there is a row per character, so it must not choose a broadcast.
-    a, b = cuts.withColumnRenamed("id", "a_id"), cuts.withColumnRenamed("id", "b_id")
+    a, b = (cuts.select(rest, position, "_id").toDF("rest", "position", name) for name in ("a_id", "b_id"))
     replaced = a.join(b.hint("merge"), ["rest", "position"]).where("a_id < b_id")
-    inserted = wholes.join(b.select("rest", "b_id").distinct().hint("merge"), "rest")
+    inserted = wholes.join(cuts.where(ends_run).select(rest, "_id").toDF("rest", "b_id").hint("merge"), "rest")
     return (
         replaced.select("a_id", "b_id")
         .unionByName(inserted.select("a_id", "b_id"))
