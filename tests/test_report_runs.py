@@ -35,6 +35,18 @@ def test_a_rerun_replaces_only_its_own_period(spark, offices, tmp_path):
     assert len(emptied.read_text().splitlines()) == 1
 
 
+def test_the_dashboard_build_passes_over_the_sheet_three_times(spark, offices, tmp_path):
+    sheet, rows_read = frame(spark, SITES), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    run_report(sheet.mapInArrow(count, sheet.schema), offices, PeriodOutputs(str(tmp_path), PERIOD), interactive=True)
+    assert rows_read.value == 3 * len(SITES)
+
+
 def test_report_and_view_from_a_workbook(spark, command, tmp_path):
     workbook, out = tmp_path / "roster.xlsx", tmp_path / "out"
     workbook.write_bytes(roster_bytes(SITES))
