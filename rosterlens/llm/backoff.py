@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.text import lower_case
 from rosterlens.llm.arrays import blocks_of, extend_hashes, flatten, lists, ranges, run_offsets, tally
 from rosterlens.llm.corpus import texts_of
 from rosterlens.llm.staging import keep, scratch_tables, shuffle_partitions
@@ -55,10 +56,10 @@ def score_documents(
         joined = []
         for turn in range(passes):
             explode = partial(_explode, order=order, first=turn * per_pass, count=per_pass, total=passes * per_pass)
-            with scratch_tables(spark, "ngram-counts") as store_counts:
-                # An n-gram that occurs once is in no other document, so it would count zero anyway.
-                table = store_counts(_count_table(explode(counted), min_count=2 if own_corpus else 1))
-                joined.append(store(_join_counts(explode(scored), table)))
+            exploded = explode(scored)
+            # An n-gram that occurs once is in no other document, so it would count zero anyway.
+            table = _count_table(exploded, min_count=2) if own_corpus else _count_table(explode(counted), min_count=1)
+            joined.append(store(_join_counts(exploded, table)))
 
         def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _sum_scores(block, counts, order, backoff, n_counted, own_corpus)
@@ -70,24 +71,25 @@ def score_documents(
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
-    """One row per block of whole documents, with the hashes of their words. Its first id names the block."""
+    """One row per block of whole documents, with the compressed hashes of their words. Its first id names it."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "words", _BLOCK_WORDS):
             words, offsets = flatten(block["words"])
-            arrays = {"doc_ids": block["doc_id"], "lengths": np.diff(offsets), "words": words}
-            packed = {name: lists(values, np.array([0, len(values)])) for name, values in arrays.items()}
-            yield pa.record_batch({"block": block["doc_id"][:1], "n_words": [len(words)], **packed})
+            whole = np.array([0, len(block)])
+            members = {"doc_ids": lists(block["doc_id"], whole), "lengths": lists(np.diff(offsets), whole)}
+            packed = pa.compress(pa.py_buffer(words), "zstd", asbytes=True)
+            yield pa.record_batch({"block": block["doc_id"][:1], "n_words": [len(words)], **members, "words": [packed]})
 
-    hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
-    schema = "block long, n_words long, doc_ids array<long>, lengths array<long>, words array<long>"
+    hashes = F.transform(F.regexp_extract_all(lower_case(F.col("text")), F.lit(WORD), 0), lambda word: F.xxhash64(word))
+    schema = "block long, n_words long, doc_ids array<long>, lengths array<long>, words binary"
     return texts_of(docs).select("doc_id", hashes.alias("words")).mapInArrow(gather, schema)
 
 
-def _ngrams(words: pa.ListScalar, lengths: pa.ListScalar, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(words: pa.BinaryScalar, lengths: pa.ListScalar, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to the order: the words of a block at which an n-gram ends, and those n-grams' hashes."""
-    hashes = unigrams = words.values.to_numpy().view(np.uint64)
     position = ranges(0, lengths.values.to_numpy())
+    hashes = unigrams = np.frombuffer(pa.decompress(words.as_buffer(), 8 * len(position), "zstd"), np.uint64)
     for context in range(order):
         if context:
             hashes = extend_hashes(np.roll(hashes, 1), unigrams)
@@ -96,26 +98,27 @@ def _ngrams(words: pa.ListScalar, lengths: pa.ListScalar, order: int) -> Iterato
 
 
 def _explode(blocks: DataFrame, order: int, first: int, count: int, total: int) -> DataFrame:
-    """Each block's distinct n-grams in ``count`` of the ``total`` buckets, which are equal ranges of hashes."""
+    """Each block's distinct n-grams in ``count`` of the ``total`` buckets, which are equal ranges of hashes.
+
+    The rows are partitioned by bucket here, so that counting and joining them share one shuffle.
+    """
+    width = (1 << 64) // total + 1
+    lowest, highest = np.uint64(first * width), np.uint64(min((first + count) * width, 1 << 64) - 1)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words, lengths in zip(*batch.columns):
-                hashes = np.concatenate([hashes for _, hashes in _ngrams(words, lengths, order)])
-                # Buckets below the first wrap around to huge numbers.
-                ngrams, counts = tally(hashes[_bucket(hashes, total) - np.uint64(first) < count])
-                bucket = _bucket(ngrams, total).view(np.int64)
+                by_order = (hashes for _, hashes in _ngrams(words, lengths, order))
+                in_turn = [hashes.compress((hashes >= lowest) & (hashes <= highest)) for hashes in by_order]
+                ngrams, counts = tally(np.concatenate(in_turn))
+                bucket = (ngrams // np.uint64(width)).view(np.int64)
                 offsets = run_offsets(bucket)
                 keys = {"block": pa.repeat(block, len(offsets) - 1), "bucket": bucket[offsets[:-1]]}
                 arrays = {"ngrams": lists(ngrams.view(np.int64), offsets), "counts": lists(counts, offsets)}
                 yield pa.record_batch(keys | arrays)
 
     schema = "block long, bucket long, ngrams array<long>, counts array<long>"
-    return blocks.select("block", "words", "lengths").mapInArrow(explode, schema)
-
-
-def _bucket(hashes: np.ndarray, total: int) -> np.ndarray:
-    return (hashes >> 32) * np.uint64(total) >> 32
+    return blocks.select("block", "words", "lengths").mapInArrow(explode, schema).repartition("bucket")
 
 
 def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
@@ -132,7 +135,7 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
         return pa.table({"bucket": rows["bucket"][:1], **arrays})
 
     schema = "bucket long, ngrams array<long>, counts array<long>"
-    return exploded.drop("block").groupBy("bucket").applyInArrow(add_up, schema)
+    return exploded.groupBy("bucket").applyInArrow(add_up, schema)
 
 
 def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
         counts = listed["counts"].combine_chunks().flatten().take(places).fill_null(0)
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "counts": lists(counts, offsets)})
 
-    both = exploded.drop("counts").groupBy("bucket").cogroup(table.groupBy("bucket"))
+    both = exploded.groupBy("bucket").cogroup(table.groupBy("bucket"))
     return both.applyInArrow(look_up, "block long, bucket long, counts array<long>")
 
 
@@ -152,7 +155,7 @@ def _sum_scores(
     block: pa.Table, joined: pa.Table, order: int, backoff: float, n_counted: int, own_corpus: bool
 ) -> pa.Table:
     lengths = block["lengths"][0].values.to_numpy()
-    owner = np.repeat(np.arange(len(lengths)), lengths)
+    owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     ends, hashes = zip(*_ngrams(block["words"][0], block["lengths"][0], order))
     # Buckets are ranges, so in bucket order the joined counts follow the block's sorted distinct n-grams.
     distinct = tally(np.concatenate(hashes))[0]
@@ -161,14 +164,17 @@ def _sum_scores(
     contexts = n_counted - lengths[owner] * own_corpus
     scores = 1 / (contexts + 1)
     for at, ngrams in zip(ends, hashes):
-        by_ngram = np.argsort(ngrams, kind="stable")
-        at, ngrams = at[by_ngram], ngrams[by_ngram]
-        counts = np.zeros(len(owner), np.int64)
-        counts[at] = totals[np.searchsorted(distinct, ngrams)]
-        if own_corpus:
-            in_document = np.diff(run_offsets(ngrams, owner[at]))
-            counts[at] -= np.repeat(in_document, in_document)
         scores[at] *= backoff
+        by_ngram = np.argsort(ngrams)
+        # Sorted by n-gram and then position, each document's occurrences of an n-gram are neighbours.
+        occurrences = np.sort(np.searchsorted(distinct, ngrams[by_ngram]) << 32 | at[by_ngram])
+        ngram, at = occurrences >> 32, occurrences & 0xFFFFFFFF
+        seen = totals[ngram]
+        if own_corpus:
+            in_document = np.diff(run_offsets(ngram, owner[at]))
+            seen -= np.repeat(in_document, in_document)
+        counts = np.zeros(len(owner), np.int64)
+        counts[at] = seen
         np.divide(counts, contexts, out=scores, where=counts > 0)
         contexts = np.roll(counts, 1)
 

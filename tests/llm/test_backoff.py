@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 import regex
 
+from rosterlens.llm import backoff
 from rosterlens.llm.backoff import WORD, score_documents
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
 
@@ -45,3 +46,11 @@ def test_scores_against_another_corpus_by_hand(spark):
     assert scores[1] == pytest.approx((math.log10(2 / 6 * 2 / 2 * 1 / 2), 6 ** (1 / 3)))
     assert scores[2][0] == pytest.approx(math.log10(1 / 6 * (0.4 * 2 / 6) * (0.4 * 1 / 2) * (0.4**3 / 7)))
     assert scores[3] == (0, None)
+
+
+def test_counting_and_joining_share_one_shuffle(spark, capsys):
+    exploded = backoff._explode(backoff._word_blocks(documents(spark, {1: "a b a b"})), 2, 0, 4, 4)
+    joined = backoff._join_counts(exploded, backoff._count_table(exploded, min_count=2))
+    assert sorted(count for row in joined.collect() for count in row.counts) == [0, 2, 2, 2]
+    joined.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
