@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.arrays import GOLDEN, each_row, extend_hashes, tally
 from rosterlens.llm.corpus import one_row_per_id, texts_of
-from rosterlens.llm.staging import clustered, keep
+from rosterlens.llm.staging import keep
 
 # A token is a word, a run of symbols or a line break.
 TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+|\n"
@@ -71,13 +71,13 @@ def fit_quality_model(
         nothing = np.zeros(1 << FEATURE_BITS, np.float32)
         return QualityModel(nothing, nothing, float(np.log((n_good + 1) / (n_rows - n_good + 1))))
 
-    def fit(rows: pa.Table) -> pa.Table:
-        return _fit_without_fold(rows, folds, cost)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _fit_without_fold(pa.Table.from_batches(batches), folds, cost).to_batches()
 
     # The last number is no row's fold, so that task learns from all rows.
     fold = F.explode(F.sequence(F.lit(0), F.lit(folds)))
     examples = _tokens(texts.join(F.broadcast(sample), "doc_id")).withColumn("fold", fold)
-    fitted = clustered(examples, "fold").groupBy("fold").applyInArrow(fit, _FITTED).toArrow().sort_by("fold")
+    fitted = examples.repartitionById(folds + 1, "fold").mapInArrow(fit, _FITTED).toArrow().sort_by("fold")
 
     margins, good = (fitted[name].combine_chunks().flatten().to_numpy(False) for name in ("margins", "good"))
     slope, intercept = _calibrate(margins, good)
