@@ -41,6 +41,7 @@ from rosterlens.operators.joins import union_all
 
 _BLOCK_BYTES = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 15
+_SEGMENTS_AT_ONCE = 1 << 11
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 
@@ -147,13 +148,16 @@ def _distinct_texts(pieces: DataFrame, candidates: DataFrame, window: int) -> Da
     """The ``text`` and ``anchor`` of each distinct candidate segment, and the place where it first occurs."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, "text", _BLOCK_BYTES // window):
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
             data, offsets = flatten(block["text"])
             (anchor, runs), (start, _), (end, _) = (flatten(block[name]) for name in ("anchor", "start", "end"))
             row, lengths = np.repeat(np.arange(len(block)), np.diff(runs)), end - start + window - 1
-            text = data[ranges(offsets[row] + start - block["piece"].to_numpy()[row], lengths)]
-            columns = [anchor, binaries(text, offsets_of(lengths)), block["doc_id"].take(row), start]
-            yield pa.record_batch(columns, ["anchor", "text", "doc_id", "start"])
+            doc_id, first_byte = block["doc_id"].to_numpy()[row], offsets[row] + start - block["piece"].to_numpy()[row]
+            for first in range(0, len(row), _SEGMENTS_AT_ONCE):
+                some = slice(first, first + _SEGMENTS_AT_ONCE)
+                text = binaries(data[ranges(first_byte[some], lengths[some])], offsets_of(lengths[some]))
+                columns = [anchor[some], text, doc_id[some], start[some]]
+                yield pa.record_batch(columns, ["anchor", "text", "doc_id", "start"])
 
     runs = [F.collect_list(name).alias(name) for name in ("anchor", "start", "end")]
     return (
@@ -193,13 +197,14 @@ def _merge_marks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
     for batch in filter(len, batches):
         starts, ends = [], []
         for start, end, sign in zip(*map(each_row, batch.columns[1:])):
-            first, last = _true_runs(np.cumsum(np.bincount(np.append(start, end), np.append(sign, -sign))) > 0)
-            last = last + window - 1
+            edges, edge = np.unique(np.append(start, end), return_inverse=True)
+            rises, falls = _true_runs(np.cumsum(np.bincount(edge, np.append(sign, -sign))) > 0)
+            first, last = edges[rises], edges[falls] + window - 1
             apart = first[1:] > last[:-1]
             starts.append(np.append(first[:1], first[1:][apart]))
             ends.append(np.append(last[:-1][apart], last[-1:]))
         offsets = offsets_of([len(spans) for spans in starts])
-        columns = [lists(np.concatenate(edges), offsets) for edges in (starts, ends)]
+        columns = [lists(np.concatenate(side), offsets) for side in (starts, ends)]
         yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "starts", "ends"])
 
 

@@ -7,12 +7,14 @@ the next one, and *leftmost smaller* if, besides, the one before it is not small
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
-from rosterlens.llm.arrays import offsets_of, ranges
+from rosterlens.llm.arrays import offsets_of, ranges, run_offsets
 
-# From this many suffixes per symbol on, moving whole buckets with NumPy beats a loop over single suffixes.
-_LARGE_BUCKET = 200
+# A loop moves fewer suffixes than this faster than a dozen NumPy calls do.
+_SHORT_WAVE = 100
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -21,18 +23,21 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int64)
     run_ends = np.flatnonzero(text[:-1] != text[1:])
     smaller = np.append(np.repeat(text[run_ends] < text[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
-    is_leftmost = np.append(False, smaller[1:] & ~smaller[:-1])
-    leftmost = np.flatnonzero(is_leftmost)
+    leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
     # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    rough = _induce(text, smaller, leftmost)
-    order = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
+    induce = _inducer(text, smaller)
+    rough = induce(np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF)
+    numbers = np.full(len(text), -1, np.int32)
+    numbers[leftmost] = np.arange(len(leftmost))
+    numbers = numbers[rough]
+    order = numbers[numbers >= 0]
     names = _name_substrings(text, leftmost[order], np.diff(leftmost, append=len(text) - 1)[order] + 1)
     if names[-1] + 1 < len(names):
         reduced = np.empty_like(names)
         reduced[order] = names
         order = suffix_array(reduced)
-    return _induce(text, smaller, leftmost[order])
+    return induce(leftmost[order])
 
 
 def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -41,17 +46,19 @@ def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     Where both suffixes follow the same symbol, it is one less than at the position before. Only the others are
     compared.
     """
-    positions = np.arange(len(text))
     previous = np.empty_like(suffixes)
     previous[suffixes] = np.roll(suffixes, 1)
-    ends, shared = positions.copy(), 0
-    here = np.flatnonzero(np.roll(text, 1) != text[previous - 1])
-    there = previous[here]
+    before = np.roll(text, 1)
+    here = np.flatnonzero(before != before[previous])
+    # Eight bytes are compared at a time. The zero bits at the low end of their difference are the equal symbols.
+    eights = np.ndarray(len(text), "<u8", np.append(text, np.zeros(8, text.dtype)), strides=text.itemsize)
+    ends, there, offset = np.arange(len(text)), previous[here], 0
     while len(here):
-        same = text[shared:][here] == text[shared:][there]
-        ends[here[~same]] += shared
-        here, there, shared = here[same], there[same], shared + 1
-    return np.maximum.accumulate(ends) - positions
+        difference = eights[offset:][here] ^ eights[offset:][there]
+        ends[here] = here + offset + np.bitwise_count((difference - 1) & ~difference) // (8 * text.itemsize)
+        same = np.flatnonzero(difference == 0)
+        here, there, offset = here[same], there[same], offset + 8 // text.itemsize
+    return np.maximum.accumulate(ends) - np.arange(len(text))
 
 
 def _name_substrings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -63,42 +70,58 @@ def _name_substrings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return offsets_of(is_new)
 
 
-def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put the seeds at their buckets' ends, then induce the larger suffixes upwards and the smaller ones downwards."""
-    sizes = np.bincount(text)
-    seed_counts = np.bincount(text[seeds], minlength=len(sizes))
-    suffixes = np.zeros(len(text), np.int64)
-    suffixes[ranges(np.cumsum(sizes) - seed_counts, seed_counts)] = seeds[np.argsort(text[seeds], kind="stable")]
-
-    # Suffix 0 induces nothing, so it can stand for an empty slot. Downwards is upwards in a mirror.
-    scan = _scan_buckets if len(text) >= _LARGE_BUCKET * len(sizes) and len(sizes) <= 1024 else _scan_suffixes
-    symbols = text[:-1].astype(np.int32)
-    suffixes = scan(suffixes, np.append(-1, np.where(smaller[:-1], -1, symbols)), offsets_of(sizes))
-    mirrored = np.append(-1, np.where(smaller[:-1], len(sizes) - 1 - symbols, -1))
-    return scan(suffixes[::-1], mirrored, offsets_of(sizes[::-1]))[::-1]
-
-
-def _scan_suffixes(suffixes: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Read the slots in order, and append each suffix's predecessor to its bucket in ``targets``, if it has one."""
-    suffixes = np.ascontiguousarray(suffixes)
-    slots, target_of, heads = memoryview(suffixes), memoryview(targets), buckets.tolist()
-    for suffix in slots:
-        if (bucket := target_of[suffix]) >= 0:
-            slots[heads[bucket]] = suffix - 1
-            heads[bucket] += 1
-    return suffixes
-
-
-def _scan_buckets(suffixes: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """The same scan, reading at once all slots of a bucket that can no longer change."""
-    heads, targets, read = buckets[:-1].copy(), targets.astype(np.int16), 0
-    for bucket, end in enumerate(buckets[1:].tolist()):
-        while read < end:
-            settled = heads[bucket] if heads[bucket] > read else end
-            wave, read = suffixes[read:settled], settled
-            into = targets[wave]
-            wave, into = wave[into >= 0], into[into >= 0]
-            counts = np.bincount(into, minlength=len(heads))
-            suffixes[ranges(heads, counts)] = wave[np.argsort(into, kind="stable")] - 1
-            heads += counts
-    return suffixes
+def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that induces the order of all suffixes from seeds that are sorted at least by their first symbol.
+
+    A bucket holds the suffixes that start with one symbol, the larger ones first. With the seeds at their buckets'
+    ends, an upward scan places the larger suffixes. A downward scan, which is an upward one in a mirror, then places
+    the smaller ones.
+    """
+    symbols, kinds = text.astype(np.int32), smaller.view(np.int8)
+    part_sizes = np.bincount(2 * symbols + kinds, minlength=2 * int(text.max()) + 2)
+    buckets = offsets_of(part_sizes)[::2]
+    holds_smaller = np.repeat(np.arange(len(part_sizes)) % 2 == 1, part_sizes)
+    # Suffix 0 has no predecessor, so it can stand in a slot that is to induce nothing.
+    upwards, downwards = np.full((2, len(text)), -1, np.int32)
+    upwards[1:] = symbols[:-1] | -kinds[:-1]
+    downwards[1:] = (len(buckets) - 2 - symbols[:-1]) | (kinds[:-1] - 1)
+
+    def induce(seeds: np.ndarray) -> np.ndarray:
+        seed_counts = np.bincount(symbols[seeds], minlength=len(buckets) - 1)
+        suffixes = np.zeros(len(text), np.int64)
+        suffixes[ranges(buckets[1:] - seed_counts, seed_counts)] = seeds
+        _scan(suffixes, ~holds_smaller, upwards, buckets.copy())
+        _scan(suffixes[:0:-1], holds_smaller[:0:-1], downwards, len(text) - buckets[::-1])
+        return suffixes
+
+    return induce
+
+
+def _scan(suffixes: np.ndarray, to_fill: np.ndarray, targets: np.ndarray, heads: np.ndarray) -> None:
+    """Read the slots in order, and append each suffix's predecessor to its bucket in ``targets``, unless that is -1.
+
+    The slots before the next unfilled one can no longer change, so they are read together, as a wave.
+    """
+    unfilled = bytearray(np.append(to_fill, True))
+    flags, read = np.frombuffer(unfilled, np.uint8), 0
+    slots, target_of, head_of = map(memoryview, (suffixes, targets, heads))
+    while read < len(suffixes):
+        start, read = read, unfilled.index(1, read + 1)
+        if read - start < _SHORT_WAVE:
+            for suffix in slots[start:read]:
+                if (bucket := target_of[suffix]) >= 0:
+                    slot = head_of[bucket]
+                    slots[slot], unfilled[slot], head_of[bucket] = suffix - 1, 0, slot + 1
+            continue
+        wave = suffixes[start:read]
+        into = targets.take(wave)
+        movers = (into >= 0).nonzero()[0]
+        # Sorting the bucket and the place in the wave as one number is stable, and faster than an argsort.
+        order = into.take(movers).astype(np.int64) << 32 | movers
+        order.sort()
+        into = order >> 32
+        runs = run_offsets(into)
+        reached, counts = into[runs[:-1]], runs[1:] - runs[:-1]
+        places = (heads[reached] - runs[:-1]).repeat(counts) + np.arange(len(into))
+        suffixes[places], flags[places] = wave[order & 0xFFFFFFFF] - 1, 0
+        heads[reached] += counts
