@@ -5,9 +5,9 @@ shards are cut by content, in a way that brings all copies of a window together.
 hash among its substrings of a fixed width, and neighbouring windows with the same anchor form a *segment*.
 
 1. A segment whose anchor occurs nowhere else holds no repeat. The windows of all others are candidates.
-2. Each distinct candidate segment is sent, once, to the shard of its anchor, however many copies it has.
-3. The shard's suffix array and common prefixes name the first occurrence of each window.
-4. The other candidates are the repeats.
+2. Equal candidate segments are merged into the first of them, so that no group of copies fills a shard.
+3. Each merged segment is sent to the shard of its anchor, unless it would have nothing to be compared with there.
+4. The shard's suffix array and common prefixes name the windows that occur earlier.
 
 Hashes only route the text; bytes decide. An anchor with too many distinct segments, as in a line that many
 documents quote, is routed again by hashes of whole windows, which spreads it evenly.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.llm.arrays import (
@@ -50,8 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) ->
 
     A byte of the UTF-8 text is removed if it lies in a window that also starts earlier: in a document with a smaller
     id, or earlier in the same one. Spans are maximal, with ``start`` and exclusive ``end``, and can cut a character.
-    A null, empty or short text has none. ``crowd`` is the number of distinct segments from which an anchor is routed
-    again; it changes no result.
+    A null, empty or short text has none. An anchor that occurs over ``crowd`` times in distinct segments is routed
+    again, which changes no result.
     """
     pieces = texts_of(docs).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession, "repeats") as store:
@@ -72,27 +72,32 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) ->
 def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> Iterator[DataFrame]:
     """Runs of window starts with a ``sign``. The signs add up to 1 for a repeat, and else to 0."""
 
-    def marked(runs: DataFrame, sign: int, end: Column = F.col("end")) -> DataFrame:
-        return runs.select("doc_id", "start", end.alias("end"), F.lit(sign).alias("sign"))
+    def marked(runs: DataFrame, sign: int) -> DataFrame:
+        return runs.select("doc_id", "start", "end", F.lit(sign).alias("sign"))
 
     for width in sorted({max(window // 3 - 1, 1), window}):
         with scratch_tables(pieces.sparkSession, "anchors") as store_briefly:
             segments = store_briefly(_segments(pieces, window, width))
-            shared = segments.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-            candidates = store(segments.drop("times").join(store_briefly(shared), "anchor", "semi"))
+            candidates = store(segments.join(store_briefly(_shared_anchors(segments)), "anchor", "semi"))
+        distinct = store(_distinct_texts(pieces, candidates, window))
         yield marked(candidates, +1)
+        yield marked(distinct, -1)
 
-        distinct = store(_distinct_texts(pieces, candidates, window))
-        is_crowded = (F.col("count") > crowd) & F.lit(width < window)
-        crowded = store(distinct.groupBy("anchor").count().where(is_crowded).select("anchor"))
-        shards = clustered(distinct.join(crowded, "anchor", "anti"), "anchor")
-        firsts = shards.mapInArrow(lambda batches: _first_windows(batches, window), "doc_id long, start long, end long")
-        yield marked(store(firsts), -1)
+        shared = store(_shared_anchors(distinct))
+        is_crowded = (F.col("times") > crowd) & F.lit(width < window)
+        texts = distinct.select("anchor", *pieces.columns)
+        shards = clustered(texts.join(shared.where(~is_crowded), "anchor", "semi"), "anchor")
+        later = shards.mapInArrow(lambda batches: _later_windows(batches, window), "doc_id long, start long, end long")
+        yield marked(store(later), +1)
 
-        if crowded.isEmpty():
+        if (crowded := shared.where(is_crowded)).isEmpty():
             return
-        pieces = store(distinct.join(crowded, "anchor", "semi").drop("anchor").repartition("doc_id", "start"))
-        yield marked(pieces, -1, F.col("start") + F.length("text") - window + 1)
+        pieces = store(texts.join(crowded, "anchor", "semi").drop("anchor").repartition("doc_id", "start"))
+
+
+def _shared_anchors(segments: DataFrame) -> DataFrame:
+    """The anchors that occur several ``times``. Equal windows have the same anchor, at the same offset."""
+    return segments.groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") > 1)
 
 
 def _segments(pieces: DataFrame, window: int, width: int) -> DataFrame:
@@ -145,33 +150,35 @@ def _doublings(width: int) -> Iterator[tuple[int, int]]:
 
 
 def _distinct_texts(pieces: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    """The ``text`` and ``anchor`` of each distinct candidate segment, and the place where it first occurs."""
+    """The first occurrence of each distinct candidate segment, with its ``text``."""
+    fields = ("anchor", "start", "end", "times")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             data, offsets = flatten(block["text"])
-            (anchor, runs), (start, _), (end, _) = (flatten(block[name]) for name in ("anchor", "start", "end"))
+            (anchor, runs), (start, _), (end, _), (times, _) = (flatten(block[name]) for name in fields)
             row, lengths = np.repeat(np.arange(len(block)), np.diff(runs)), end - start + window - 1
             doc_id, first_byte = block["doc_id"].to_numpy()[row], offsets[row] + start - block["piece"].to_numpy()[row]
             for first in range(0, len(row), _SEGMENTS_AT_ONCE):
                 some = slice(first, first + _SEGMENTS_AT_ONCE)
                 text = binaries(data[ranges(first_byte[some], lengths[some])], offsets_of(lengths[some]))
-                columns = [anchor[some], text, doc_id[some], start[some]]
-                yield pa.record_batch(columns, ["anchor", "text", "doc_id", "start"])
+                columns = [anchor[some], text, times[some], doc_id[some], start[some]]
+                yield pa.record_batch(columns, ["anchor", "text", "times", "doc_id", "start"])
 
-    runs = [F.collect_list(name).alias(name) for name in ("anchor", "start", "end")]
+    runs = [F.collect_list(name).alias(name) for name in fields]
     return (
         pieces.withColumnRenamed("start", "piece")
         .join(candidates.groupBy("doc_id", "piece").agg(*runs), ["doc_id", "piece"])
-        .mapInArrow(cut, "anchor long, text binary, doc_id long, start long")
-        .groupBy("anchor", "text")
+        .mapInArrow(cut, "anchor long, text binary, times long, doc_id long, start long")
+        .groupBy("anchor", "text", "times")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("anchor", "first.*", "text")
+        .select("anchor", "times", "first.*", "text")
+        .withColumn("end", F.col("start") + F.length("text") - window + 1)
     )
 
 
-def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that occur nowhere earlier in their shard, and so nowhere earlier at all."""
+def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The runs of windows that also occur earlier in their shard."""
     for shard in whole_groups(batches, "anchor"):
         # In this order, a window that is earlier in the shard's text is earlier in the corpus.
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -185,7 +192,7 @@ def _first_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         is_first = np.zeros(len(text), bool)
         is_first[np.minimum.reduceat(np.where(is_window[suffixes], suffixes, len(data)), groups)] = True
         # A gap after each segment keeps a run from continuing into the next.
-        start, end = _true_runs(np.insert(is_first & is_window, offsets[1:], False))
+        start, end = _true_runs(np.insert(is_window & ~is_first, offsets[1:], False))
         offsets = offsets + np.arange(len(offsets))
         row = np.searchsorted(offsets, start, side="right") - 1
         shift = shard["start"].to_numpy()[row] - offsets[row]

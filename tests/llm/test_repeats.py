@@ -63,6 +63,14 @@ def test_removal_equals_a_plain_search(spark, as_on_a_cluster, window, crowd):
     assert found == dict(plain_removal(texts, window))
 
 
+def test_merged_copies_keep_their_inner_and_partial_repeats(spark, as_on_a_cluster):
+    lone, quoted = prose(4, 200), prose(5, 200)
+    periodic = [(prose(period, 40)[:period] * 120)[: 100 + period] for period in (1, 7, 30, 68)]
+    texts = numbered(*[lone, quoted, *periodic] * 3, f"<{quoted[300:401]}>")
+    found = by_id(remove_repeats(documents(spark, texts)), "n_bytes", "spans", "kept")
+    assert found == dict(plain_removal(texts, 100))
+
+
 def test_report_on_the_sample(spark, sample_dir):
     expected = {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
