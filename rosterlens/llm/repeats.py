@@ -35,13 +35,14 @@ from rosterlens.llm.arrays import (
     whole_groups,
 )
 from rosterlens.llm.corpus import texts_of
-from rosterlens.llm.staging import Store, clustered, keep, scratch_tables
+from rosterlens.llm.staging import Store, broadcast_if_small, clustered, keep, scratch_tables
 from rosterlens.llm.suffix_arrays import permuted_lcp, suffix_array
 from rosterlens.operators.joins import union_all
 
 _BLOCK_BYTES = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 15
 _SEGMENTS_AT_ONCE = 1 << 11
+_MARKS_AT_ONCE = 1 << 16
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
 
@@ -78,7 +79,9 @@ def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> I
     for width in sorted({max(window // 3 - 1, 1), window}):
         with scratch_tables(pieces.sparkSession, "anchors") as store_briefly:
             segments = store_briefly(_segments(pieces, window, width))
-            candidates = store(segments.join(store_briefly(_shared_anchors(segments)), "anchor", "semi"))
+            # Distinct hashes fill all partitions alike, so they can be looked up without sorting the segments.
+            recurring = store_briefly(_shared_anchors(segments).select("anchor")).hint("shuffle_hash")
+            candidates = store(segments.join(recurring, "anchor", "semi"))
         distinct = store(_distinct_texts(pieces, candidates, window))
         yield marked(candidates, +1)
         yield marked(distinct, -1)
@@ -92,7 +95,8 @@ def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> I
 
         if (crowded := shared.where(is_crowded)).isEmpty():
             return
-        pieces = store(texts.join(crowded, "anchor", "semi").drop("anchor").repartition("doc_id", "start"))
+        again = texts.join(broadcast_if_small(crowded, 16), "anchor", "semi").drop("anchor")
+        pieces = store(again.repartition("doc_id", "start"))
 
 
 def _shared_anchors(segments: DataFrame) -> DataFrame:
@@ -201,18 +205,20 @@ def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 def _merge_marks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """For each document, the maximal spans of bytes that its repeated windows cover."""
-    for batch in filter(len, batches):
-        starts, ends = [], []
-        for start, end, sign in zip(*map(each_row, batch.columns[1:])):
-            edges, edge = np.unique(np.append(start, end), return_inverse=True)
-            rises, falls = _true_runs(np.cumsum(np.bincount(edge, np.append(sign, -sign))) > 0)
-            first, last = edges[rises], edges[falls] + window - 1
-            apart = first[1:] > last[:-1]
-            starts.append(np.append(first[:1], first[1:][apart]))
-            ends.append(np.append(last[:-1][apart], last[-1:]))
-        offsets = offsets_of([len(spans) for spans in starts])
-        columns = [lists(np.concatenate(side), offsets) for side in (starts, ends)]
-        yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "starts", "ends"])
+    for block in blocks_of(batches, "start", _MARKS_AT_ONCE):
+        (start, runs), (end, _), (sign, _) = map(flatten, block.columns[1:])
+        # With the row above a position's 32 bits and the step's direction below them, one sort serves all documents.
+        row = np.repeat(np.arange(len(block)) << 32, np.diff(runs))
+        steps = np.sort(np.append((row | start) << 1 | (sign > 0), (row | end) << 1 | (sign < 0)))
+        settled = run_offsets(steps >> 1)[1:] - 1
+        edges = steps[settled] >> 1
+        rises, falls = _true_runs(np.cumsum(2 * (steps & 1) - 1)[settled] > 0)
+        first, last = edges[rises], edges[falls] + window - 1
+        apart = first[1:] > last[:-1]
+        starts, ends = np.append(first[:1], first[1:][apart]), np.append(last[:-1][apart], last[-1:])
+        offsets = np.searchsorted(starts >> 32, np.arange(len(block) + 1))
+        columns = [lists(side & 0xFFFFFFFF, offsets) for side in (starts, ends)]
+        yield pa.record_batch([block["doc_id"], *columns], ["doc_id", "starts", "ends"])
 
 
 def _true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
