@@ -55,6 +55,18 @@ def test_reports_need_few_files_of_the_working_table(spark, sample_dir, tmp_path
     assert rows_of(summary) == rows_of(reports.office_summary_static(spark, sample_dir))
 
 
+def test_a_report_scans_fewer_rows_of_the_working_table(spark, sample_dir, tmp_path, as_on_a_cluster):
+    def rows_scanned(data_dir: str) -> int:
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            summary = reports.office_summary_static(spark, data_dir)
+            summary.collect()
+        scan = summary._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    store_working_table(read_roster(spark, sample_dir), str(tmp_path))
+    assert 0 < rows_scanned(str(tmp_path)) < 0.7 * rows_scanned(sample_dir)
+
+
 def test_looking_up_one_key_does_not_shuffle_a_stored_table(spark, tmp_path, plan_of):
     table = VersionedTable(spark, str(tmp_path), "id long, value long", ["id"])
     table.replace(spark.range(100_000).withColumn("value", F.col("id")), 0)
