@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from rosterlens.llm.lattice import LatticeHash, minimal_vectors, nearest_points
+from rosterlens.llm.queries import near_duplicate_embeddings, read_corpus_table
 from rosterlens.llm.vector_dedup import group_similar_vectors
 from rosterlens.sources.tables import literal_table
 from tests.llm.corpora import by_id
@@ -48,6 +49,21 @@ def test_links_equal_brute_force(spark, as_on_a_cluster, tile_rows):
     assert by_id(groups, "component_id") == smallest_reachable(list(range(len(vectors))), linked)
 
 
+def test_recall_of_near_copies_planted_in_the_sample(spark, sample_dir, tmp_path):
+    rows = read_corpus_table(spark, sample_dir, "embeddings").select("embedding", "label").collect()
+    vectors, labels = map(np.array, zip(*rows * 3))
+    # With this much noise, the copies of a vector lie on both sides of the threshold.
+    vectors = unit(vectors) + 0.14 * unit(np.random.default_rng(2).normal(size=vectors.shape))
+    planted = literal_table(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+
+    expected = ((unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    n_links = by_id(near_duplicate_embeddings(spark, str(tmp_path)), "n_links")
+    found = np.array([n_links[vec_id] for vec_id in range(len(vectors))])
+    assert (found <= expected).all()
+    assert found.sum() >= 0.99 * expected.sum() > 0
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [*[(vector, 1) for vector in unusable * 2], ([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0, 0.0], 1)]
