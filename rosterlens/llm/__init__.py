@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training: filtering, deduplication, scoring and packing.
 
-Every operator reads ``doc_id`` and ``text`` and ignores other columns, whatever their names. All treat odd
+Operators on documents read ``doc_id`` and ``text`` and ignore other columns, whatever their names. All treat odd
 rows alike (see ``corpus.one_row_per_id``): a null text is an empty text, a row without an id is left out,
 and rows that share an id count once. An empty table gives an empty result. Texts are never shortened.
+Operators on conversations and embeddings state their own rules.
 """
 
 from rosterlens.session import ship_with_tasks

@@ -6,7 +6,7 @@ Rows of uneven length are held as one flat array and ``offsets``: row ``i`` is `
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -95,3 +95,15 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         pending.append(batch.slice(last_group))
     if pending:
         yield pa.concat_batches(pending)
+
+
+def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of the batches, for work that can't be done on whole columns."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterator[tuple], size: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Rows without nulls as batches, in which whole numbers are longs."""
+    while chunk := list(islice(rows, size)):
+        yield pa.record_batch({str(number): column for number, column in enumerate(zip(*chunk))})

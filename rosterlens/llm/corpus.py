@@ -23,8 +23,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
 
 def texts_of(docs: DataFrame, *more: str) -> DataFrame:
     """One row per document: ``doc_id``, a ``text`` that is never null, and any further named columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text, *more))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty("text"), *more))
+
+
+def text_or_empty(name: str) -> Column:
+    """A column as text, under its own name, with the empty text for null."""
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
 def is_held_out(key: str = "doc_id", folds: int = 5) -> Column:
