@@ -1,17 +1,28 @@
-"""Intermediate results that outlive a lost executor, and file listings.
+"""Intermediate results that outlive a lost executor, and the few file operations that Spark's writers lack.
 
-Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Intermediate results go under the shared folder that the cluster names in ``spark.checkpoint.dir``. Nothing here can
+remove a folder that the running application didn't make itself.
 """
 
 from __future__ import annotations
 
+import posixpath
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# The file system and path of every folder that this application made and may remove.
+_own_folders: dict[str, tuple] = {}
+
+# A local file system checks a rename's target and renames in two steps.
+_renaming = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -40,16 +51,30 @@ def session_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder for intermediate tables, removed again when the block ends."""
-    folder = new_folder(spark, purpose)
-    file_system, path = _locate(spark, folder)
+def own_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Make a new folder, by default in the shared one, that :func:`remove_own_folder` can remove again."""
+    folder = f"{parent or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _own_folders[posixpath.basename(folder)] = _locate(spark, folder)
     file_system.mkdirs(path)
+    return folder
+
+
+def remove_own_folder(folder: str) -> bool:
+    """Remove a folder if :func:`own_folder` made it in this application. Any other stays, and gives False."""
+    if made := _own_folders.pop(posixpath.basename(folder), None):
+        file_system, path = made
+        file_system.delete(path, True)
+    return made is not None
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder for intermediate files, removed again when the block ends."""
+    folder = own_folder(spark, purpose, parent)
     try:
         yield folder
     finally:
-        file_system.delete(path, True)
+        remove_own_folder(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,18 +83,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options) -> DataFrame:
     """Store the rows as a new Parquet table and return the stored table. The path must not exist yet."""
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.options(**options).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, **options) -> DataFrame:
     """Write the rows to the shared folder, so that the planner knows their real size.
 
     A join then broadcasts them if they are small, without first shuffling its other side to find out.
     """
-    return write_table(rows, f"{session_folder(rows.sparkSession, 'measured')}/rows")
+    return write_table(rows, f"{session_folder(rows.sparkSession, 'measured')}/rows", **options)
 
 
 @contextmanager
@@ -107,6 +132,74 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def create_file(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file that appears whole or not at all. If the name is taken, nothing changes and it gives False."""
+    with scratch_folder(spark, "_draft", posixpath.dirname(location)) as drafts:
+        file_system, draft = _locate(spark, f"{drafts}/file")
+        stream = file_system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        try:
+            _rename(spark, draft, location, "NONE")
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            return False
+    return True
+
+
+def read_file(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_one_file(lines: DataFrame, location: str) -> None:
+    """Write sorted lines as a single file, which takes the place of an earlier one only once it is complete.
+
+    Where the file system can chain files without copying them, as HDFS can, every task writes its own stretch.
+    Elsewhere a file has one writer, so one task streams the sorted ranges into it.
+    """
+    spark = lines.sparkSession
+    with scratch_folder(spark, "_draft", posixpath.dirname(location)) as drafts:
+        file_system, folder = _locate(spark, f"{drafts}/parts")
+        can_chain = file_system.hasPathCapability(folder, "fs.capability.paths.concat")
+        writer = (lines if can_chain else lines.coalesce(1)).write.option("maxRecordsPerFile", 0)
+        writer.text(f"{drafts}/parts", compression="none")
+
+        written = [status.getPath() for status in file_system.listStatus(folder) if status.getLen()]
+        parts = {int(name[1]): path for path in written if (name := re.match(r"part-(\d+)", path.getName()))}
+        _, whole = _locate(spark, f"{drafts}/parts/whole")
+        file_system.create(whole).close()
+        if len(parts) == 1:
+            [whole] = parts.values()
+        elif parts:
+            file_system.concat(whole, _java_array(spark, "Path", [parts[number] for number in sorted(parts)]))
+        _rename(spark, whole, location, "OVERWRITE")
+
+
+def _rename(spark: SparkSession, path, location: str, mode: str) -> None:
+    file_system, target = _locate(spark, location)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    modes = _java_array(spark, "Options$Rename", [getattr(hadoop, "Options$Rename").valueOf(mode)])
+    with _renaming:
+        context.rename(file_system.makeQualified(path), file_system.makeQualified(target), modes)
+
+
+def _java_array(spark: SparkSession, hadoop_class: str, items: list):
+    array = spark.sparkContext._gateway.new_array(getattr(spark._jvm.org.apache.hadoop.fs, hadoop_class), len(items))
+    for position, item in enumerate(items):
+        array[position] = item
+    return array
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
