@@ -9,7 +9,8 @@ from rosterlens.functions.dates import format_iso_timestamp, parse_iso_date
 from rosterlens.functions.numbers import nan_to_null, parse_number
 from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_HEADERS, conform_schema, is_text
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.tables import spread
+from rosterlens.sources.tables import literal_table, spread
+from rosterlens.storage import write_one_file
 
 
 def write_json_records(sheet: DataFrame, outputs: PeriodOutputs, extra_columns: bool = False) -> str:
@@ -20,11 +21,32 @@ def write_json_records(sheet: DataFrame, outputs: PeriodOutputs, extra_columns:
     further columns of the sheet follow under their own names.
     """
     sheet = conform_schema(sheet)
+    lines = spread(sheet).select("row_id", _record(sheet, extra_columns).alias("record"))
+    return outputs.write_files("records", lines, "json", ignoreNullFields=False)
+
+
+def write_json_array(sheet: DataFrame, outputs: PeriodOutputs, extra_columns: bool = False) -> str:
+    """Write the same records, bare and in sheet order, as the one array that a dashboard page loads.
+
+    Returns the file, which a rerun replaces once the new one is complete.
+    """
+    sheet, location = conform_schema(sheet), f"{outputs.path('records_array')}/records.json"
+    lowest = [row_id for [row_id] in sheet.select("row_id").orderBy("row_id").take(2)]
+    if len(set(lowest) - {None}) < len(lowest):
+        raise ValueError("row_id must be unique and never null, since it gives the order of the array")
+
+    comma = F.when(F.col("row_id").isin(lowest[:1]), "").otherwise(",")
+    line = F.concat(comma, F.to_json(_record(sheet, extra_columns), {"ignoreNullFields": "false"})).alias("line")
+    elements = spread(sheet).select(F.lit(1).alias("section"), F.col("row_id").cast("long"), line)
+    brackets = literal_table(sheet.sparkSession, [(0, 0, "["), (2, 0, "]")], "section int, row_id long, line string")
+    write_one_file(elements.union(brackets).orderBy("section", "row_id").select("line"), location)
+    return location
+
+
+def _record(sheet: DataFrame, extra_columns: bool) -> Column:
     extra = sheet.drop("row_id", *SHEET_HEADERS).columns if extra_columns else []
     known = [_member(sheet, name).alias(header) for name, header in SHEET_HEADERS.items()]
-    record = F.struct(*known, *[F.col(f"`{name.replace('`', '``')}`") for name in extra])
-    lines = spread(sheet).select("row_id", record.alias("record"))
-    return outputs.write_files("records", lines, "json", ignoreNullFields=False)
+    return F.struct(*known, *[F.col(f"`{name.replace('`', '``')}`") for name in extra])
 
 
 def _member(sheet: DataFrame, name: str) -> Column:

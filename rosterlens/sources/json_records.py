@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterlens.functions.dates import parse_iso_date
 from rosterlens.functions.numbers import parse_number
 from rosterlens.schema import DATE_COLUMNS, NUMBER_COLUMNS, SHEET_COLUMNS, SHEET_HEADERS, TABLE_SCHEMAS
+from rosterlens.sources.json_arrays import read_array_elements
 from rosterlens.sources.tables import spread
 
 # From the end of the last match, over strings and punctuation, to the next number that stands as a value.
@@ -30,6 +31,7 @@ def parse_records(records: DataFrame, columns: Collection[str] = SHEET_COLUMNS)
     """Parse ``record_json`` into ``record``, which is null unless the text is exactly one JSON object.
 
     ``record`` has the members for the given columns, as text. Only a rejected record keeps its ``record_json``.
+    Spark's parser also rejects a record that nests its values about a thousand deep.
     """
     # Drawn anew for every query, so that no record can hold it.
     mark = f"m{uuid.uuid4().hex}"
@@ -73,13 +75,15 @@ def read_dashboard_sites(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         return record_sites(parse_records(spark.read.schema(TABLE_SCHEMAS["site_records"]).parquet(path)))
     if path.endswith(".json"):
-        # An array cannot be split, so this suits the file of a single workbook, as a browser would load it.
-        texts = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
-        records = spark.read.text(path, wholetext=True).select(F.posexplode(texts).alias("row_id", "record_json"))
-        return record_sites(parse_records(records))
+        return record_sites(parse_records(read_array_records(spark, path)))
     return read_exported_sites(spark, path)
 
 
+def read_array_records(spark: SparkSession, path: str) -> DataFrame:
+    """The elements of a file that holds one array, as ``record_json``. Their ``row_id`` counts from 1."""
+    return read_array_elements(spark, path).toDF("row_id", "record_json")
+
+
 def read_exported_sites(spark: SparkSession, path: str) -> DataFrame:
     """Read the files of :func:`rosterlens.sinks.json_records.write_json_records` as a typed site table."""
     schema = f"row_id long, record struct<{_members(SHEET_HEADERS.values())}>"
