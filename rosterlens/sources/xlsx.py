@@ -1,5 +1,8 @@
 """The one step of a workbook scan that Spark has no function for: getting cells out of .xlsx bytes.
 
+A sheet is streamed twice. The first pass finds out whether it is whole and what its columns hold; only then does the
+second hand over rows. So a damaged file gives none, and memory holds the file and its shared strings, but no sheet.
+
 This module runs in executor tasks and is shipped to them by value, so it imports nothing from the package.
 """
 
@@ -8,8 +11,10 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+from array import array
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import lru_cache, partial
 from itertools import count, islice
 from xml.etree import ElementTree
 from xml.parsers.expat import errors as xml_errors
@@ -27,9 +32,16 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _CHUNK_BYTES = 2**16
 _BATCH_ROWS = 4096
+_DECODED_STRINGS = 2**14
+
+# The rows of a sheet with no more XML than this are kept from the first pass, which saves the second.
+_SMALL_SHEET_BYTES = 2**21
+
+# A sheet that stores its rows out of order is passed over once for every so many row numbers.
+_SORTED_ROWS = 2**15
 
 Cell = tuple[str, str | None]
-Sheet = dict[int, dict[int, Cell]]
+Row = dict[int, Cell]
 
 
 class _Workbook:
@@ -47,13 +59,18 @@ class _Workbook:
         self._sheet_path = links[next(link for name, link in first_tab.items() if name.endswith("}id"))]
         self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("v", "is", "r", "t")}
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.findall("{*}workbookPr"))
-        self._strings = [self._text(item) for item in self._xml(links.get("sharedStrings"))]
+        self._shared_string = self._shared_strings(links.get("sharedStrings"))
         self._date_styles = _date_styles(self._xml(links.get("styles")))
 
-    def rows(self) -> Sheet:
-        """The cells that store a value, by row and column number."""
-        rows, number, column_numbers = {}, 0, _ColumnNumbers()
-        for row in self._row_elements():
+    @property
+    def sheet_bytes(self) -> int:
+        """The size of the sheet's XML."""
+        return self._zip.getinfo(self._sheet_path).file_size
+
+    def rows(self) -> Iterator[tuple[int, Row]]:
+        """The number of each row that stores a value, and those cells by column number, in the order of the file."""
+        number, column_numbers = 0, _ColumnNumbers()
+        for row in self._children(self._sheet_path, "*/{*}sheetData"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             if not 1 <= number <= _MAX_ROWS:
                 raise ValueError(f"row {number} lies outside the sheet")
@@ -62,21 +79,20 @@ class _Workbook:
                 if value := self._cell(cell):
                     cells[column] = value
             if cells:
-                rows[number] = cells
-        return rows
+                yield number, cells
 
-    def _row_elements(self) -> Iterator[ElementTree.Element]:
-        """Parse the sheet in chunks and hand over the finished rows, so that its tree is never held whole."""
+    def _children(self, part: str, parent: str) -> Iterator[ElementTree.Element]:
+        """Parse a part in chunks and hand over an element's finished children, so that its tree is never whole."""
         builder = ElementTree.TreeBuilder()
         document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        with self._zip.open(self._sheet_path) as sheet:
-            while chunk := sheet.read(_CHUNK_BYTES):
+        with self._zip.open(part) as content:
+            while chunk := content.read(_CHUNK_BYTES):
                 parser.feed(chunk)
-                for rows in document.findall("*/{*}sheetData"):
-                    yield from rows[:-1]
-                    del rows[:-1]
+                for children in document.findall(parent):
+                    yield from children[:-1]
+                    del children[:-1]
         parser.close()
-        yield from document.find("*/{*}sheetData")
+        yield from document.find(parent)
 
     def _cell(self, cell: ElementTree.Element) -> Cell | None:
         stored = cell.findtext(self._tags["v"])
@@ -88,7 +104,7 @@ class _Workbook:
             case _ if not stored:
                 return None
             case "s":
-                return TEXT, self._strings[int(stored)]
+                return TEXT, self._shared_string(int(stored))
             case "n":
                 return self._date(float(stored)) if cell.get("s", "0") in self._date_styles else (NUMBER, stored)
             case "d":
@@ -107,6 +123,14 @@ class _Workbook:
         except OverflowError:
             return EMPTY, None
 
+    def _shared_strings(self, part: str | None) -> Callable[[int], str]:
+        """The lookup of the strings that cells refer to by number. They are held as one run of bytes."""
+        encoded, offsets = bytearray(), array("q", [0])
+        for item in self._children(part, "*") if part in self._zip.namelist() else ():
+            encoded += self._text(item).encode()
+            offsets.append(len(encoded))
+        return lru_cache(_DECODED_STRINGS)(lambda number: encoded[offsets[number] : offsets[number + 1]].decode())
+
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text, or formatted runs joined."""
         runs = [item, *item.findall(self._tags["r"])]
@@ -144,10 +168,48 @@ class _ColumnNumbers(dict):
         return self[letters]
 
 
-def _read_sheet(data: bytes | None, ticks_per_second: int = 1) -> Sheet | None:
-    """The first tab's cells, or None for a damaged file. Lack of memory is no fault of the file, and is raised."""
+class _Sheet:
+    """A sheet that a first pass has found whole.
+
+    That pass gives its ``header`` row, its ``last_row`` and ``last_column``, and the ``mixed`` columns: those that
+    below the header hold something other than dates and missing markers.
+    """
+
+    def __init__(self, workbook: _Workbook, missing_markers: Collection[str]):
+        is_small = workbook.sheet_bytes <= _SMALL_SHEET_BYTES
+        self._pass = partial(iter, list(workbook.rows())) if is_small else workbook.rows
+        self.header, self.last_row, self.last_column, self.mixed = {}, 1, 0, set()
+        self._is_sorted, previous = True, 0
+        for number, cells in self._pass():
+            self._is_sorted, previous = self._is_sorted and number > previous, number
+            self.last_row, self.last_column = max(self.last_row, number), max(self.last_column, *cells)
+            if number == 1:
+                self.header = cells
+                continue
+            for column in cells.keys() - self.mixed:
+                kind, text = cells[column]
+                if kind not in (DATE, EMPTY) and text not in missing_markers:
+                    self.mixed.add(column)
+
+    def rows(self) -> Iterator[tuple[int, Row]]:
+        """Every row below the header up to the last, in order, blank ones included."""
+        following = 2
+        for number, cells in self._pass() if self._is_sorted else self._sorted_rows():
+            if number > 1:
+                yield from ((blank, {}) for blank in range(following, number))
+                yield number, cells
+                following = number + 1
+
+    def _sorted_rows(self) -> Iterator[tuple[int, Row]]:
+        for stretch in range(self.last_row // _SORTED_ROWS + 1):
+            rows = {number: cells for number, cells in self._pass() if number // _SORTED_ROWS == stretch}
+            yield from sorted(rows.items())
+
+
+def _read_sheet(data: bytes | None, missing_markers: Collection[str] = (), ticks_per_second: int = 1) -> _Sheet | None:
+    """The first tab, or None for a damaged file. Lack of memory is no fault of the file, and is raised."""
     try:
-        return _Workbook(data, ticks_per_second).rows()
+        return _Sheet(_Workbook(data, ticks_per_second), missing_markers)
     except Exception as error:
         # Damage surfaces as almost any error of the zip, inflate and XML layers; none may stop the scan.
         if isinstance(error, MemoryError) or str(error).startswith(xml_errors.XML_ERROR_NO_MEMORY):
@@ -173,23 +235,18 @@ def known_columns(
     holds nothing else. Every file gives its row 1: without cells if it is unreadable, and alone if it lacks a
     required header or no column is wanted.
     """
-    if (rows := _read_sheet(data)) is None:
+    if (sheet := _read_sheet(data, missing_markers)) is None:
         yield 1, None, None, None, None
         return
-    last_row, header_row = max(rows, default=1), rows.pop(1, {})
-    leftmost = {text: column for column, (_, text) in sorted(header_row.items(), reverse=True)}
-    yield 1, last_row, None, *_cells(header_row, [leftmost.get(header) for header in headers])
+    leftmost = {text: column for column, (_, text) in sorted(sheet.header.items(), reverse=True)}
+    yield 1, sheet.last_row, None, *_cells(sheet.header, [leftmost.get(header) for header in headers])
     if not wanted or any(header not in leftmost for header in required):
         return
 
-    def is_mixed(column: int | None) -> bool:
-        cells = (row[column] for row in rows.values() if column in row)
-        return any(kind not in (DATE, EMPTY) and text not in missing_markers for kind, text in cells)
-
     columns = [leftmost.get(header) if header in wanted else None for header in headers]
-    column_kinds = "".join([TEXT if is_mixed(column) else DATE for column in columns])
-    for number in range(2, last_row + 1):
-        yield number, last_row, column_kinds, *_cells(rows.get(number, {}), columns)
+    column_kinds = "".join([TEXT if column in sheet.mixed else DATE for column in columns])
+    for number, row in sheet.rows():
+        yield number, sheet.last_row, column_kinds, *_cells(row, columns)
 
 
 def all_columns(data: bytes | None) -> Iterator[tuple]:
@@ -197,13 +254,14 @@ def all_columns(data: bytes | None) -> Iterator[tuple]:
 
     Dates keep their milliseconds. An unreadable file gives just row 1, without names.
     """
-    if (rows := _read_sheet(data, ticks_per_second=1000)) is None:
+    if (sheet := _read_sheet(data, ticks_per_second=1000)) is None:
         yield 1, None, None, None
         return
-    columns = range(1, max(map(max, rows.values()), default=0) + 1)
-    names = _column_names(_cells(rows.get(1, {}), columns)[1])
-    for number in range(1, max(rows, default=1) + 1):
-        yield number, names, *_cells(rows.get(number, {}), columns)
+    columns = range(1, sheet.last_column + 1)
+    kinds, headers = _cells(sheet.header, columns)
+    yield 1, (names := _column_names(headers)), kinds, headers
+    for number, row in sheet.rows():
+        yield number, names, *_cells(row, columns)
 
 
 def _column_names(headers: Sequence[str | None]) -> list[str]:
