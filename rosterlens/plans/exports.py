@@ -16,7 +16,13 @@ from rosterlens.schema import DATE_COLUMNS
 from rosterlens.sinks import csv_files, json_records
 from rosterlens.sinks.partitions import replace_table
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.json_records import parse_records, read_exported_texts, record_sites, rejected_records
+from rosterlens.sources.json_records import (
+    parse_records,
+    read_array_records,
+    read_exported_texts,
+    record_sites,
+    rejected_records,
+)
 from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_roster, read_table
 from rosterlens.storage import checkpoint, measured, new_folder
@@ -45,9 +51,22 @@ def write_json_records(spark: SparkSession, data_dir: str, *, period: Period = P
 
 def scan_json_records(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
     """Read the JSON records as a typed site table, setting damaged ones aside."""
-    parsed = measured(parse_records(read_table(spark, data_dir, "site_records")))
-    replace_table(rejected_records(parsed), f"{folder or new_folder(spark, 'json')}/rejected_records")
-    return record_sites(parsed)
+    rejects = f"{folder or new_folder(spark, 'json')}/rejected_records"
+    return _accepted_sites(read_table(spark, data_dir, "site_records"), rejects)
+
+
+def json_array_round_trip(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
+    """Export the raw sheet as one JSON array in sheet order, and read that file back as a typed table.
+
+    Given a ``.json`` file in place of a data folder, it just reads that. Elements that are no records are set aside.
+    """
+    outputs, file = PeriodOutputs(folder or new_folder(spark, "json"), period), data_dir
+    if not data_dir.endswith(".json"):
+        file = json_records.write_json_array(read_roster(spark, data_dir, "sites_raw"), outputs)
+    sites = _accepted_sites(read_array_records(spark, file), f"{outputs.folder}/rejected_elements")
+    return sites.withColumnRenamed("row_id", "record_no")
 
 
 def export_points(
@@ -63,3 +82,22 @@ def export_points(
     shown = filter_site_type(read_active(spark, data_dir, period), site_type)
     points = locations.export_points(shown, read_offices(spark, data_dir), chosen)
     return replace_table(points, f"{folder or new_folder(spark, 'export')}/points")
+
+
+def project_map_points(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = PERIOD,
+    site_type: str = "all",
+    chosen: Collection[str] | None = None,
+) -> DataFrame:
+    """The map export's points with their panel and position on the equal-area map of the United States."""
+    shown = filter_site_type(read_active(spark, data_dir, period), site_type)
+    return locations.place_on_map(locations.export_points(shown, read_offices(spark, data_dir), chosen))
+
+
+def _accepted_sites(records: DataFrame, rejects_table: str) -> DataFrame:
+    parsed = measured(parse_records(records))
+    replace_table(rejected_records(parsed), rejects_table)
+    return record_sites(parsed)

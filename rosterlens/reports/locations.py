@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.geo import has_coordinates, has_plottable_coordinates
 from rosterlens.functions.numbers import plain_decimal
+from rosterlens.functions.projections import UNITED_STATES, Panel, map_position
 from rosterlens.functions.text import labelled_lines
 from rosterlens.operators.numbering import pack_pages
 from rosterlens.reports.measures import measure
@@ -46,6 +47,12 @@ def export_points(active: DataFrame, offices: DataFrame, chosen: Collection[str]
     return points.select(*_POINT, "site_count", "size", "color", "label")
 
 
+def place_on_map(points: DataFrame, panels: Sequence[Panel] = UNITED_STATES) -> DataFrame:
+    """Add each point's ``panel``, ``x`` and ``y`` on a composite map. All three are null if it falls off the map."""
+    placed = points.withColumn("_position", map_position(F.col("latitude"), F.col("longitude"), panels))
+    return placed.withColumns({name: F.col("_position")[name] for name in ("panel", "x", "y")}).drop("_position")
+
+
 def point_series(
     active: DataFrame, offices: DataFrame, chosen: Collection[str] | None = None, page_size: int = 200
 ) -> DataFrame:
