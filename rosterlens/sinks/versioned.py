@@ -7,13 +7,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlens.operators.joins import join_null_safe, union_all
 from rosterlens.storage import exists, list_names
 
+# Parquet skips the pages whose range of values a filter rules out, so this is about what a lookup reads per file.
+_PAGE_ROWS = 1000
+
+# A lookup of more keys than this scans the table instead of naming them in a filter.
+_MAX_NAMED_KEYS = 256
+
 
 class _Part(NamedTuple):
     version: int
@@ -32,6 +38,9 @@ class VersionedTable:
     writing the latest version again, as a restarted stream does, doubles nothing. An upsert costs as
     much as its changes; after ``max_changes`` of them a full version keeps reads short. Directories
     older than the latest full version are no longer read and can be left to a retention policy.
+
+    Files are sorted by a hash bucket of the ``lookup_keys``, by default all keys, so that looking up a few of them
+    reads only the pages that hold their buckets.
     """
 
     spark: SparkSession
@@ -39,6 +48,7 @@ class VersionedTable:
     schema: StructType | str
     keys: Sequence[str] = ()
     max_changes: int = 16
+    lookup_keys: Sequence[str] = ()
 
     def latest_version(self) -> int | None:
         """The highest committed version, if any."""
@@ -49,12 +59,15 @@ class VersionedTable:
         """The current rows, or the rows as they stood before a version.
 
         ``only`` holds values of some key columns. Each version is narrowed to them before versions are merged, so
-        a few keys are looked up without shuffling the table.
+        a few keys are looked up without shuffling the table. It is read more than once, so it should be stored.
         """
-        layers = [self._scan(part) for part in self._live_parts(before)] or [self._scan()]
-        if only is not None:
-            layers = [join_null_safe(layer, only, only.columns, "left_semi") for layer in layers]
-        return self._resolve(layers)
+        if not (parts := self._live_parts(before)):
+            return self._scan()
+        if only is None:
+            return self._resolve([self._scan(part) for part in parts])
+        in_buckets = self._in_buckets_of(only)
+        layers = [self._scan(part, condition=in_buckets) for part in parts]
+        return self._resolve([join_null_safe(layer, only, only.columns, "left_semi") for layer in layers])
 
     def read_or(self, default: DataFrame) -> DataFrame:
         """The current rows, or the default before the first version."""
@@ -73,7 +86,22 @@ class VersionedTable:
         return self._scan(changes)
 
     def _compact(self, before: int) -> None:
-        self._save(self.read(before), _Part(self._live_parts(before)[-1].version, "full"))
+        # With a range of buckets to each file, a lookup skips all files but one.
+        rows = self.read(before).repartitionByRange(self._bucket(), *self.keys)
+        self._save(rows, _Part(self._live_parts(before)[-1].version, "full"))
+
+    def _bucket(self) -> Column:
+        types = self._fields()
+        return F.hash(*[F.col(key).cast(types[key].dataType) for key in self.lookup_keys or self.keys])
+
+    def _in_buckets_of(self, only: DataFrame) -> str:
+        """A filter for the buckets of some keys. Parquet would treat an IN list as the whole range that it spans."""
+        if not self.keys or not set(self.lookup_keys or self.keys) <= set(only.columns):
+            return "true"
+        buckets = only.select(self._bucket()).distinct().take(_MAX_NAMED_KEYS + 1)
+        if len(buckets) > _MAX_NAMED_KEYS:
+            return "true"
+        return " OR ".join(["_bucket IS NULL", *(f"_bucket = {bucket}" for [bucket] in buckets)])
 
     def _resolve(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's rows from the last layer that has it. Few changed keys are joined by broadcast."""
@@ -99,8 +127,12 @@ class VersionedTable:
     def _is_committed(self, part: _Part) -> bool:
         return exists(self.spark, f"{self.path}/{part.name}/_SUCCESS")
 
-    def _scan(self, *parts: _Part) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{part.name}" for part in parts])
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    def _scan(self, *parts: _Part, condition: str = "true") -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self._fields()]).add("_bucket", "integer"))
+        return reader.parquet(*[f"{self.path}/{part.name}" for part in parts]).where(condition).drop("_bucket")
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         latest = self.latest_version()
@@ -109,5 +141,7 @@ class VersionedTable:
         self._save(rows, part)
 
     def _save(self, rows: DataFrame, part: _Part) -> None:
+        if self.keys:
+            rows = rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{part.name}", mode="overwrite")
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(f"{self.path}/{part.name}", mode="overwrite")

@@ -44,7 +44,8 @@ def completed_job(sites: DataFrame, start: date, folder: str) -> StreamJob:
     """
     spark = sites.sparkSession
     changes = static_tallies(filter_active(sites, start))
-    tallies = VersionedTable(spark, f"{folder}/tallies", changes.schema, [*COMPLETED_COHORT, "likelihood"])
+    rated = [*COMPLETED_COHORT, "likelihood"]
+    tallies = VersionedTable(spark, f"{folder}/tallies", changes.schema, rated, lookup_keys=COMPLETED_COHORT)
     cohorts = VersionedTable(spark, f"{folder}/table", static_outcomes(changes).schema, COMPLETED_COHORT)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:

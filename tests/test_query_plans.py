@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators.joins import join_lookup
 from rosterlens.operators.numbering import number_rows
-from rosterlens.plans import programme, reports
+from rosterlens.plans import programme, reports, streams
 from rosterlens.reports.prepare import filter_active
 from rosterlens.session import settings
 from rosterlens.sinks.versioned import VersionedTable
@@ -19,6 +19,7 @@ from rosterlens.sources.tables import read_roster, read_table
 from rosterlens.storage import shared_folder
 from tests.support.compare import rows_of
 from tests.support.small_roster import PERIOD
+from tests.support.tables import append_file, at, frame, site
 
 
 @pytest.fixture
@@ -31,6 +32,16 @@ def plan_of(spark, capsys):
     return plan_of
 
 
+def rows_scanned(result) -> int:
+    """The rows that the leaves of a plan hand on. Pages that Parquet skips don't count."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "Scan" in scan.nodeName())
+
+
 def test_the_summary_scans_five_columns_once(spark, sample_dir, plan_of):
     [scanned] = re.findall(r"ReadSchema: struct<(.*)>", plan_of(reports.office_summary_static(spark, sample_dir)))
     columns = [field.partition(":")[0] for field in scanned.split(",")]
@@ -56,15 +67,9 @@ def test_reports_need_few_files_of_the_working_table(spark, sample_dir, tmp_path
 
 
 def test_a_report_scans_fewer_rows_of_the_working_table(spark, sample_dir, tmp_path, as_on_a_cluster):
-    def rows_scanned(data_dir: str) -> int:
-        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-            summary = reports.office_summary_static(spark, data_dir)
-            summary.collect()
-        scan = summary._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
     store_working_table(read_roster(spark, sample_dir), str(tmp_path))
-    assert 0 < rows_scanned(str(tmp_path)) < 0.7 * rows_scanned(sample_dir)
+    working, plain = (reports.office_summary_static(spark, data_dir) for data_dir in (str(tmp_path), sample_dir))
+    assert 0 < rows_scanned(working) < 0.7 * rows_scanned(plain)
 
 
 def test_looking_up_one_key_does_not_shuffle_a_stored_table(spark, tmp_path, plan_of):
@@ -76,6 +81,39 @@ def test_looking_up_one_key_does_not_shuffle_a_stored_table(spark, tmp_path, pla
     assert len(re.findall("BroadcastHashJoin .*LeftSemi", plan_of(found))) == 3
 
 
+def test_a_batch_with_one_cohort_scans_a_small_share_of_the_stored_tallies(spark, tmp_path, monkeypatch):
+    def catch_up():
+        return streams.stream_completed_cohorts(spark, str(tmp_path), folder=str(tmp_path))
+
+    def read(table, before=None, only=None):
+        rows = plain_read(table, before, only)
+        lookups.extend([] if only is None else [rows_scanned(rows)])
+        return rows
+
+    finished = site(cohort_name="7", actual_end=at("2025-08-01"), likelihood="High")
+    names = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<string>"))
+    cohorts = frame(spark, [finished, finished | {"likelihood": "Low"}]).withColumn("cohort_name", names)
+    cohorts.write.parquet(f"{tmp_path}/sites.parquet")
+    catch_up()
+
+    plain_read, lookups = VersionedTable.read, []
+    monkeypatch.setattr(VersionedTable, "read", read)
+    append_file(tmp_path, "sites", [finished | {"likelihood": "Low"}])
+    assert rows_of(catch_up().where("cohort_name = '7'"), "recognition_status") == [("2 Low, 1 High",)]
+    assert 0 < sum(lookups) < 0.05 * 200_000
+
+
+@pytest.mark.parametrize("n_keys, most_pages", [(0, 0), (1, 1), (40, 40), (1000, 300)])
+def test_a_lookup_in_a_compacted_table_reads_a_page_a_key(spark, tmp_path, as_on_a_cluster, n_keys, most_pages):
+    rows = spark.range(300_000).selectExpr("nullif(id, 0) AS id", "-id AS value")
+    table = VersionedTable(spark, str(tmp_path), rows.schema, ["id"], max_changes=0)
+    table.upsert(rows, 0)
+    table.upsert(rows.limit(0), 1)
+    found = table.read(only=spark.range(n_keys).selectExpr("int(nullif(id, 0)) AS id"))
+    assert rows_of(found, "value") == [(value,) for value in range(1 - n_keys, 1)]
+    assert rows_scanned(found) <= 1000 * most_pages
+
+
 def test_json_is_parsed_once_however_it_is_filtered(spark, sample_dir, plan_of):
     sites = record_sites(parse_records(read_table(spark, sample_dir, "site_records")))
     assert plan_of(filter_active(sites, PERIOD.start)).count("from_json(") == 1
