@@ -1,4 +1,4 @@
-"""The command line: run a report, answer a dashboard view, or run any named query."""
+"""The command line: run a report, answer a dashboard view, run any named query, or find what they published."""
 
 from __future__ import annotations
 
@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from rosterlens.period import Period, parse_day
 from rosterlens.plans.catalog import named_queries
 from rosterlens.plans.inputs import PROGRAMME
-from rosterlens.reports.pages import write_single_page
 from rosterlens.reports.runs import run_report
 from rosterlens.reports.tables import dashboard_view
 from rosterlens.schema import SITE_TYPES
 from rosterlens.session import build_session
-from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.json_records import read_dashboard_sites
+from rosterlens.sinks.editions import Editions, all_periods
 from rosterlens.sources.offices import default_offices
+from rosterlens.sources.typed_records import read_typed_records
 from rosterlens.sources.workbooks import read_sheet
-from rosterlens.storage import write_table
+from rosterlens.storage import list_names, write_table
+
+log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -40,30 +41,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    """Write the batch report of one sheet; for a workbook, also its HTML page."""
-    outputs = PeriodOutputs(arguments.output_dir, _period(arguments))
-    spark, is_workbook = build_session(), arguments.input.endswith(".xlsx")
-    sheet = read_sheet(spark, arguments.input) if is_workbook else spark.read.parquet(arguments.input)
-    offices = _offices(arguments)
-    run = run_report(sheet, offices, outputs, arguments.interactive, arguments.extra_columns)
-    if is_workbook:
-        write_single_page(run.tables, posixpath.basename(arguments.input), offices, outputs)
+    """Publish the batch report of one sheet; for a workbook, also its HTML page."""
+    period, is_workbook = _period(arguments), arguments.input.endswith(".xlsx")
+    spark = build_session()
+    run_report(
+        read_sheet(spark, arguments.input) if is_workbook else spark.read.parquet(arguments.input),
+        _offices(arguments),
+        Editions(spark, arguments.output_dir, period),
+        interactive=arguments.interactive,
+        as_array=arguments.array,
+        extra_columns=arguments.extra_columns,
+        page_title=posixpath.basename(arguments.input) if is_workbook else None,
+    )
 
 
 def _view(arguments: argparse.Namespace) -> None:
-    """Write what the dashboard shows for one setting of its filters."""
-    outputs = PeriodOutputs(arguments.output_dir, _period(arguments))
-    sites = read_dashboard_sites(build_session(), arguments.input)
-    view = dashboard_view(sites, _offices(arguments), outputs.period.start, arguments.site_type, arguments.chosen)
-    for section, table in view.items():
-        outputs.write_table(f"view_{section}", table)
+    """Publish what the dashboard shows for one setting of its filters. Unchanged records are parsed only once."""
+    period, spark = _period(arguments), build_session()
+    sites = read_typed_records(spark, arguments.input, arguments.output_dir)
+    view = dashboard_view(sites, _offices(arguments), period.start, arguments.site_type, arguments.chosen)
+    with Editions(spark, arguments.output_dir, period, "view").publishing() as outputs:
+        for section, table in view.items():
+            outputs.write_table(section, table)
+    log.info("published %s", outputs.folder)
 
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show or store its result. Its dates follow the calendar."""
     query = named_queries()[arguments.name]
     parameters = inspect.signature(query).parameters
-    given = {name: getattr(arguments, name) for name in ("site_type", "chosen", "folder")}
+    given = {name: getattr(arguments, name) for name in ("site_type", "chosen", "folder", "keep")}
     options = {name: value for name, value in given.items() if value is not None}
     if "today" in parameters or (arguments.today and "period" not in parameters):
         options["today"] = arguments.today or date.today()
@@ -80,6 +87,25 @@ def _query(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _locate(arguments: argparse.Namespace) -> None:
+    """Print the directory of a published output."""
+    editions = Editions(build_session(), arguments.output_dir, _period(arguments), arguments.job)
+    if (edition := editions.published()) is None:
+        raise ValueError(f"{arguments.job} has published nothing for {editions.period.key}")
+    if arguments.output not in (names := sorted(list_names(editions.spark, edition.outputs.folder))):
+        raise ValueError(f"the published outputs are {', '.join(names)}")
+    print(edition.outputs.path(arguments.output))
+
+
+def _expired(arguments: argparse.Namespace) -> None:
+    """Print the directories of the editions that newer ones have made needless. Nothing is removed."""
+    spark = build_session()
+    for job in sorted(list_names(spark, f"{arguments.output_dir}/published")):
+        for editions in all_periods(spark, arguments.output_dir, job, arguments.keep):
+            for edition in editions.expired():
+                print(edition.outputs.folder)
+
+
 def _list(_arguments: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -106,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
 
     outputs = argparse.ArgumentParser(add_help=False)
     outputs.add_argument("--output-dir", required=True, help="folder that holds the outputs of all periods")
-    outputs.add_argument("--colors", help="Parquet table of office and color, in place of the built-in one")
+
+    colors = argparse.ArgumentParser(add_help=False)
+    colors.add_argument("--colors", help="Parquet table of office and color, in place of the built-in one")
 
     parser = argparse.ArgumentParser(prog="rosterlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -116,12 +144,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    report = add_command("report", _report, period, outputs)
+    report = add_command("report", _report, period, outputs, colors)
     report.add_argument("--input", required=True, help="an .xlsx file, or a Parquet table with a row_id")
     report.add_argument("--interactive", action="store_true", help="also build the dashboard's data")
+    report.add_argument("--array", action="store_true", help="also write the records as one JSON array")
     report.add_argument("--extra-columns", action="store_true", help="export a Parquet table's unknown columns too")
 
-    view = add_command("view", _view, period, filters, outputs)
+    view = add_command("view", _view, period, filters, outputs, colors)
     view.add_argument("--input", required=True, help="JSON records: an export, a .parquet table or a .json array")
     view.add_argument("--site-type", choices=SITE_TYPES, default="all")
 
@@ -130,7 +159,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     query.add_argument("--site-type", choices=SITE_TYPES)
     query.add_argument("--folder", help="where the job keeps its outputs and state")
+    query.add_argument("--keep", type=int, help="how many of the editions that this run publishes to retain")
     query.add_argument("--result", help="new Parquet path for the result (default: show its first rows)")
 
+    locate = add_command("locate", _locate, period, outputs)
+    locate.add_argument("output", metavar="OUTPUT", help="such as summary_csv or records")
+    locate.add_argument("--job", default="report", help="such as report, view, refresh or quarterly")
+
+    expired = add_command("expired", _expired, outputs)
+    expired.add_argument("--keep", type=int, default=1, help="editions to retain per job and period (default: 1)")
+
     add_command("list", _list)
     return parser

@@ -11,25 +11,26 @@ from pyspark.sql import functions as F
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD, read_active
 from rosterlens.reports import completed, locations, offices, prepare, runs, summary, tables, timeline
-from rosterlens.sinks.periods import PeriodOutputs
+from rosterlens.sinks.editions import Editions
 from rosterlens.sources.json_records import parse_records, record_sites
 from rosterlens.sources.offices import read_offices
-from rosterlens.sources.tables import read_roster, read_table
+from rosterlens.sources.tables import read_roster, read_table, table_path
+from rosterlens.sources.typed_records import read_typed_records
 from rosterlens.storage import new_folder
 
 
 def static_report(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
-    """Run the batch report on the raw sheet and return its four stored tables as one."""
-    outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
-    run = runs.run_report(read_roster(spark, data_dir, "sites_raw"), read_offices(spark, data_dir), outputs)
+    """Run the batch report on the raw sheet and return its four published tables as one."""
+    editions = Editions(spark, folder or new_folder(spark, "report"), period)
+    run = runs.run_report(read_roster(spark, data_dir, "sites_raw"), read_offices(spark, data_dir), editions)
     return tables.stack_sections(run.tables).select(F.lit(period.key).alias("period"), "*")
 
 
 def interactive_report(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Build the dashboard from the raw sheet and return the tables and count of its opening view as one."""
-    outputs = PeriodOutputs(folder or new_folder(spark, "report"), period)
+    editions = Editions(spark, folder or new_folder(spark, "report"), period)
     sheet = read_roster(spark, data_dir, "sites_raw")
-    run = runs.run_report(sheet, read_offices(spark, data_dir), outputs, interactive=True)
+    run = runs.run_report(sheet, read_offices(spark, data_dir), editions, interactive=True)
     return tables.stack_sections(run.tables)
 
 
@@ -40,9 +41,16 @@ def filtered_report(
     period: Period = Period.quarter_of(date(2025, 1, 1)),
     site_type: str = "yes",
     chosen: Collection[str] | None = ("BTO", "ITO", "Joint"),
+    folder: str = "",
 ) -> DataFrame:
-    """Answer one setting of the dashboard's filters from the exported JSON records."""
-    sites = record_sites(parse_records(read_table(spark, data_dir, "site_records"), prepare.REPORT_COLUMNS))
+    """Answer one setting of the dashboard's filters from the exported JSON records.
+
+    A ``folder`` keeps the records as a typed table, so that further settings parse nothing until they change.
+    """
+    if folder:
+        sites = read_typed_records(spark, table_path(data_dir, "site_records"), folder)
+    else:
+        sites = record_sites(parse_records(read_table(spark, data_dir, "site_records"), prepare.REPORT_COLUMNS))
     view = tables.dashboard_view(sites, read_offices(spark, data_dir), period.start, site_type, chosen)
     return tables.stack_sections(view)
 

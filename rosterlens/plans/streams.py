@@ -8,28 +8,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.period import Period
 from rosterlens.plans.inputs import PERIOD
+from rosterlens.sinks.editions import Editions
 from rosterlens.sources.offices import read_offices
 from rosterlens.sources.tables import read_roster, stream_table
 from rosterlens.storage import new_folder
 from rosterlens.streaming import records, refresh, requests, sites, workbooks
+from rosterlens.streaming.refresh_log import RefreshLog
+from rosterlens.streaming.roster_reports import roster_reports_job
 
 
-def refresh_on_snapshot(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+def refresh_on_snapshot(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "", keep: int | None = None
+) -> DataFrame:
     """Publish the four report tables, the CSV files and the JSON records of the newest announced copy of the sheet."""
     return refresh.refresh_job(
         stream_table(spark, data_dir, "snapshots"),
         partial(read_roster, spark, data_dir, "snapshot_sites"),
         read_offices(spark, data_dir),
-        period,
-        folder or new_folder(spark, "stream"),
+        Editions(spark, folder or new_folder(spark, "stream"), period, refresh.REFRESH, keep),
     ).catch_up()
 
 
-def publish_quarterly_files(spark: SparkSession, data_dir: str, *, folder: str = "") -> DataFrame:
+def snapshot_refresh_log(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
+) -> DataFrame:
+    """What became of each announced copy of the sheet: its outcome, its row counts and any error.
+
+    It reads the log that ``refresh_on_snapshot`` keeps in ``folder``. Without one, it first runs that job.
+    """
+    if not folder:
+        folder = new_folder(spark, "stream")
+        refresh_on_snapshot(spark, data_dir, period=period, folder=folder)
+    return RefreshLog(Editions(spark, folder, period, refresh.REFRESH)).read()
+
+
+def publish_quarterly_files(
+    spark: SparkSession, data_dir: str, *, folder: str = "", keep: int | None = None
+) -> DataFrame:
     """Publish both CSV files and the JSON records of each announced copy, for the quarter then last closed."""
     announcements = stream_table(spark, data_dir, "snapshots")
     copies = partial(read_roster, spark, data_dir, "snapshot_sites")
-    return refresh.quarterly_files_job(announcements, copies, folder or new_folder(spark, "stream")).catch_up()
+    return refresh.quarterly_files_job(announcements, copies, folder or new_folder(spark, "stream"), keep).catch_up()
+
+
+def refresh_outcome_log(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
+    """Rebuild each roster's report as its downloads arrive, all or nothing, and return what became of each."""
+    downloads, offices = stream_table(spark, data_dir, "workbooks"), read_offices(spark, data_dir)
+    return roster_reports_job(downloads, offices, period, _period_folder(spark, folder, period)).catch_up()
 
 
 def stream_site_locations(

@@ -13,8 +13,8 @@ from rosterlens.reports.pages import read_report_pages, write_report_pages
 from rosterlens.reports.runs import run_workbook_reports
 from rosterlens.reports.tables import stack_sections
 from rosterlens.sinks import csv_files
+from rosterlens.sinks.editions import Editions
 from rosterlens.sinks.partitions import replace_table
-from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sinks.workbook_records import read_workbook_members, write_workbook_records
 from rosterlens.sources.offices import read_offices
 from rosterlens.sources.workbooks import (
@@ -46,19 +46,21 @@ def workbook_download_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_reports(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Run the batch report for every good download and return its summary and completed cohorts."""
-    outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
-    report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
-    sections = csv_files.write_workbook_csvs(report, outputs)
+    with Editions(spark, folder or new_folder(spark, "workbooks"), period, "workbook_reports").publishing() as outputs:
+        report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
+        sections = csv_files.write_workbook_csvs(report, outputs)
     return stack_sections({name: report[name] for name in sections}, keys=["workbook_id"])
 
 
 def write_workbook_csvs(spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = "") -> DataFrame:
     """Write every good download's own summary and completed cohorts as CSV, and return the written records."""
-    outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
-    report = run_workbook_reports(read_downloads(spark, data_dir), read_offices(spark, data_dir), outputs)
+    downloads, offices = read_downloads(spark, data_dir), read_offices(spark, data_dir)
+    with Editions(spark, folder or new_folder(spark, "workbooks"), period, "workbook_csvs").publishing() as outputs:
+        report = run_workbook_reports(downloads, offices, outputs, sections=["summary", "completed"])
+        paths = csv_files.write_workbook_csvs(report, outputs)
     records = union_all(
         csv_files.read_workbook_csv_records(spark, path).withColumn("output", F.lit(section))
-        for section, path in csv_files.write_workbook_csvs(report, outputs).items()
+        for section, path in paths.items()
     )
     return records.select("workbook_id", F.lit(period.key).alias("period"), "output", "record_no", "record")
 
@@ -73,8 +75,8 @@ def workbook_report_pages(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, folder: str = ""
 ) -> DataFrame:
     """Write an HTML report for every good download and return the written pages."""
-    outputs = PeriodOutputs(folder or new_folder(spark, "workbooks"), period)
     offices = read_offices(spark, data_dir)
-    report = run_workbook_reports(read_downloads(spark, data_dir), offices, outputs)
-    write_report_pages(report, offices, outputs)
+    with Editions(spark, folder or new_folder(spark, "workbooks"), period, "workbook_pages").publishing() as outputs:
+        report = run_workbook_reports(read_downloads(spark, data_dir), offices, outputs)
+        write_report_pages(report, offices, outputs)
     return report["workbooks"].drop("downloaded_at").join(read_report_pages(spark, outputs), "workbook_id")

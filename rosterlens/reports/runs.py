@@ -1,9 +1,9 @@
-"""Report runs: from a raw sheet, or many workbooks, to outputs stored under a period's key."""
+"""Report runs: from a raw sheet, or many workbooks, to outputs published under a period's key."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,14 +15,16 @@ from rosterlens.period import Period
 from rosterlens.reports.completed import static_completed, static_outcomes, static_tallies
 from rosterlens.reports.locations import static_locations
 from rosterlens.reports.offices import office_choices
+from rosterlens.reports.pages import write_single_page
 from rosterlens.reports.prepare import REPORT_COLUMNS, filter_active, parse_dates, prepare_sites
 from rosterlens.reports.summary import static_summary
-from rosterlens.reports.tables import counts_by, dashboard_view, total_counts
+from rosterlens.reports.tables import SECTIONS, counts_by, dashboard_view, total_counts
 from rosterlens.reports.timeline import static_timeline
 from rosterlens.schema import SCHEDULE_COLUMNS, conform_schema
 from rosterlens.session import run_together
 from rosterlens.sinks.csv_files import write_completed_csv, write_summary_csv
-from rosterlens.sinks.json_records import write_json_records
+from rosterlens.sinks.editions import Editions
+from rosterlens.sinks.json_records import write_json_array, write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import read_exported_sites
 from rosterlens.sources.workbooks import dated_sheets, decode_workbooks, good_workbooks, rejected_workbooks
@@ -41,27 +43,43 @@ class ReportRun:
 
 
 def run_report(
-    sheet: DataFrame, offices: DataFrame, outputs: PeriodOutputs, interactive: bool = False, extra_columns: bool = False
+    sheet: DataFrame,
+    offices: DataFrame,
+    editions: Editions,
+    *,
+    interactive: bool = False,
+    as_array: bool = False,
+    extra_columns: bool = False,
+    page_title: str | None = None,
 ) -> ReportRun:
-    """Write the batch report of a sheet: its four tables, and the summary and completed cohorts as CSV.
+    """Publish the batch report of a sheet: its four tables, and the summary and completed cohorts as CSV.
 
-    With ``interactive``, also build the dashboard, and return its figures instead; ``extra_columns``
-    passes unknown columns on to its records. A sheet that lacks a required column is refused before
-    anything is written.
+    With ``interactive``, also build the dashboard, and return its figures instead. With ``as_array``, also write
+    the records as one JSON array; ``extra_columns`` passes unknown columns on to the records. With ``page_title``,
+    also write the HTML page. All outputs are one edition, so a failure leaves the earlier report whole, and a
+    sheet that lacks a required column is refused before anything is written.
     """
-    active = prepare_sites(sheet, outputs.period.start)
-    batch_report = partial(write_batch_report, active, offices, outputs)
-    if interactive:
-        _, run = run_together(batch_report, partial(_write_dashboard, sheet, offices, outputs, extra_columns))
-    else:
-        loaded_rows, (active_rows, tables) = run_together(sheet.count, batch_report)
-        run = ReportRun(loaded_rows, active_rows, tables)
+    active = prepare_sites(sheet, editions.period.start)
+    with editions.publishing() as outputs:
+        batch_report = partial(write_batch_report, active, offices, outputs)
+        array = [partial(write_json_array, sheet, outputs, extra_columns)] if as_array else []
+        if interactive:
+            dashboard = partial(_write_dashboard, sheet, offices, outputs, extra_columns)
+            run, (_, tables), *_ = run_together(dashboard, batch_report, *array)
+        else:
+            loaded_rows, (active_rows, tables), *_ = run_together(sheet.count, batch_report, *array)
+            run = ReportRun(loaded_rows, active_rows, tables)
+        if page_title is not None:
+            write_single_page(tables, page_title, offices, outputs)
     log.info("%s: loaded %d rows, %d left after filtering", outputs.period.key, run.loaded_rows, run.active_rows)
+    log.info("published %s", outputs.folder)
     return run
 
 
-def run_workbook_reports(downloads: DataFrame, offices: DataFrame, outputs: PeriodOutputs) -> dict[str, DataFrame]:
-    """Write the batch report of every good workbook, as four tables keyed by ``workbook_id``.
+def run_workbook_reports(
+    downloads: DataFrame, offices: DataFrame, outputs: PeriodOutputs, sections: Sequence[str] = SECTIONS
+) -> dict[str, DataFrame]:
+    """Write the batch report of every good workbook, as a table per section, keyed by ``workbook_id``.
 
     Returns them with ``workbooks``, the list of those reported. The others go to ``rejected_workbooks``.
     """
@@ -71,7 +89,8 @@ def run_workbook_reports(downloads: DataFrame, offices: DataFrame, outputs: Peri
         partial(outputs.write_table, "rejected_workbooks", rejected_workbooks(decoded)),
         lambda: measured(prepare_sites(dated_sheets(decoded), outputs.period.start, keep=["workbook_id"])),
     )
-    return {"workbooks": workbooks, **write_static_tables(active, offices, outputs, workbooks.select("workbook_id"))}
+    tables = write_static_tables(active, offices, outputs, workbooks.select("workbook_id"), sections)
+    return {"workbooks": workbooks, **tables}
 
 
 def archive_completed(copies: Mapping[Period, DataFrame], folder: str) -> None:
@@ -88,9 +107,13 @@ def archive_completed(copies: Mapping[Period, DataFrame], folder: str) -> None:
 
 
 def write_static_tables(
-    active: DataFrame, offices: DataFrame, outputs: PeriodOutputs, sheets: DataFrame | None = None
+    active: DataFrame,
+    offices: DataFrame,
+    outputs: PeriodOutputs,
+    sheets: DataFrame | None = None,
+    sections: Sequence[str] = SECTIONS,
 ) -> dict[str, DataFrame]:
-    """Build and store the batch report's four tables side by side, and return them by section.
+    """Build and store the batch report's four tables, or some of them, side by side, and return them by section.
 
     With ``sheets``, one row of key columns per workbook, each workbook gets a report of its own.
     """
@@ -105,8 +128,8 @@ def write_static_tables(
     def write(section: str, build: Callable[[], DataFrame]) -> DataFrame:
         return outputs.write_table(f"workbook_{section}" if sheet else section, build())
 
-    stored = run_together(*[partial(write, *entry) for entry in builders.items()])
-    return dict(zip(builders, stored))
+    stored = run_together(*[partial(write, section, builders[section]) for section in sections])
+    return dict(zip(sections, stored))
 
 
 def write_batch_report(

@@ -1,47 +1,132 @@
-"""Publishing all of a period's outputs at once, always from a single copy of the sheet."""
+"""Publishing all outputs of a run at once.
+
+A run writes into a new folder under ``<folder>/editions``, which nobody reads yet. One small record, the next
+``<number>.json`` in ``<folder>/published/<job>/period=<key>``, then makes that edition the published one. So readers
+switch to all outputs together, reruns included, and a run that fails at any point leaves the earlier report whole.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sinks.versioned import VersionedTable
-from rosterlens.sources.tables import literal_table
-from rosterlens.storage import list_names
+from rosterlens.storage import create_file, exists, list_names, own_folder, read_file, remove_own_folder
+
+
+class Edition(NamedTuple):
+    """One run's outputs, and the copy of the sheet that they come from if the run named one."""
 
+    number: int
+    snapshot_id: int | None
+    published_at: str
+    outputs: PeriodOutputs
 
+
+@dataclass(frozen=True)
 class Editions:
-    """Each copy's outputs are written to an edition of their own, which is recorded as published only when it is
-    complete. So readers switch to all outputs at once, and see nothing of the edition before.
+    """The editions of one job for one period. Other jobs and periods in the folder are not affected.
+
+    With ``keep``, publishing removes the editions before the last so many, of which the published one is always
+    one. It removes only editions that this application wrote itself. Those of earlier runs may still have readers
+    that it can't know of, so it leaves them, and :meth:`expired` lists them for whoever manages the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period):
-        self._spark, self._folder, self._period = spark, folder, period
-        self._record = VersionedTable(spark, f"{folder}/published/period={period.key}", "snapshot_id long")
-
-    def snapshot_id(self) -> int | None:
-        """The copy that is published, if any."""
-        return self._record.latest_version()
-
-    def outputs(self, snapshot_id: int) -> PeriodOutputs:
-        """Where a copy's edition is kept."""
-        return PeriodOutputs(f"{self._folder}/editions/{snapshot_id}", self._period)
-
-    def publish(self, snapshot_id: int, write: Callable[[PeriodOutputs], object], again: bool = False) -> None:
-        """Write and publish a copy's edition if it is newer than the published one or, with ``again``, the same."""
-        current = self.snapshot_id()
-        if current is None or snapshot_id > current:
-            write(self.outputs(snapshot_id))
-            self._record.replace(literal_table(self._spark, [[snapshot_id]], self._record.schema), snapshot_id)
-        elif again and snapshot_id == current:
-            write(self.outputs(snapshot_id))
-
-
-def published_editions(spark: SparkSession, folder: str) -> list[tuple[int, PeriodOutputs]]:
-    """The published copy and its outputs, for every period that has one."""
-    keys = [name.removeprefix("period=") for name in list_names(spark, f"{folder}/published")]
-    periods = [Editions(spark, folder, Period.from_key(key)) for key in sorted(keys)]
-    return [(copy, editions.outputs(copy)) for editions in periods if (copy := editions.snapshot_id()) is not None]
+    spark: SparkSession
+    folder: str
+    period: Period
+    job: str = "report"
+    keep: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.keep is not None and self.keep < 1:
+            raise ValueError("at least the published edition has to be kept")
+
+    def published(self) -> Edition | None:
+        """The edition that readers should use, if there is one yet."""
+        return next(self.history(), None)
+
+    def history(self) -> Iterator[Edition]:
+        """Every edition that was ever published, newest first, even if its files are gone."""
+        names = (re.fullmatch(r"(\d+)\.json", name) for name in list_names(self.spark, self._records))
+        for number in sorted((int(name[1]) for name in names if name), reverse=True):
+            record = json.loads(read_file(self.spark, f"{self._records}/{number}.json"))
+            outputs = PeriodOutputs(f"{self.folder}/editions/{record['edition']}", self.period)
+            yield Edition(number, record["snapshot_id"], record["published_at"], outputs)
+
+    def expired(self) -> list[Edition]:
+        """The editions before the last ``keep`` whose files are still there."""
+        return [edition for edition in self._before_kept() if exists(self.spark, edition.outputs.folder)]
+
+    def is_behind(self, snapshot_id: int) -> bool:
+        """Whether the published edition, if any, comes from an older copy of the sheet than this one."""
+        current = self.published()
+        return current is None or current.snapshot_id is None or current.snapshot_id < snapshot_id
+
+    @contextmanager
+    def publishing(self, snapshot_id: int | None = None) -> Iterator[PeriodOutputs]:
+        """Where a new edition's outputs go. They are published when the block ends.
+
+        They are discarded instead if the block fails, or if by then a newer copy than ``snapshot_id`` is published.
+        """
+        draft = own_folder(self.spark, self.job, f"{self.folder}/editions")
+        try:
+            yield PeriodOutputs(draft, self.period)
+        except BaseException:
+            remove_own_folder(draft)
+            raise
+        if not self._commit(draft, snapshot_id):
+            remove_own_folder(draft)
+        for edition in self._before_kept():
+            if not remove_own_folder(edition.outputs.folder):
+                break
+
+    @property
+    def _records(self) -> str:
+        return f"{self.folder}/published/{self.job}/period={self.period.key}"
+
+    def _before_kept(self) -> Iterator[Edition]:
+        return iter(()) if self.keep is None else islice(self.history(), self.keep, None)
+
+    def _commit(self, draft: str, snapshot_id: int | None) -> bool:
+        """Take the next number, and look again if another run took it first."""
+        while True:
+            number, shown, *_ = self.published() or (0, None)
+            if None not in (shown, snapshot_id) and shown > snapshot_id:
+                return False
+            now = datetime.now(UTC).isoformat(timespec="seconds")
+            record = {"edition": posixpath.basename(draft), "snapshot_id": snapshot_id, "published_at": now}
+            if create_file(self.spark, f"{self._records}/{number + 1}.json", json.dumps(record)):
+                return True
+
+
+def all_periods(spark: SparkSession, folder: str, job: str = "report", keep: int | None = None) -> list[Editions]:
+    """The editions of a job for every period that it has published, oldest period first."""
+    keys = sorted(name.removeprefix("period=") for name in list_names(spark, f"{folder}/published/{job}"))
+    periods = [Editions(spark, folder, Period.from_key(key), job, keep) for key in keys]
+    return [editions for editions in periods if editions.published()]
+
+
+def read_published(spark: SparkSession, folder: str, output: str, job: str = "report") -> DataFrame:
+    """A job's Parquet output as it is published for every period, with the key in ``period``."""
+    published = [editions.published().outputs for editions in all_periods(spark, folder, job)]
+    tables = [
+        spark.read.parquet(outputs.path(output)).select(F.lit(outputs.period.key).alias("period"), "*")
+        for outputs in published
+        if exists(spark, outputs.path(output))
+    ]
+    if not tables:
+        raise ValueError(f"{job} has published no {output} in {folder}")
+    return union_all(tables)

@@ -35,12 +35,15 @@ class PeriodOutputs:
     def write_file_per_workbook(
         self, output: str, rows: DataFrame, order: Sequence[Column | str], fields: Sequence[Column | str], **options
     ) -> str:
-        """Write each workbook's rows, in order, to one CSV file under ``workbook_id=<id>``. Returns the directory."""
+        """Write each workbook's rows, in order, to one CSV file under ``workbook_id=<id>``. Returns the directory.
+
+        So many files can't be swapped in one step, so the output must be new, as that of an edition is.
+        """
         # The cost lies in the number of files, so the tasks must not be merged for holding few bytes.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ordered = rows.repartition(tasks, "workbook_id").sortWithinPartitions("workbook_id", *order)
-        writer = ordered.select("workbook_id", *fields).write.partitionBy("workbook_id").mode("overwrite")
-        writer.options(partitionOverwriteMode="static", maxRecordsPerFile=0, **options).csv(self.path(output))
+        writer = ordered.select("workbook_id", *fields).write.partitionBy("workbook_id")
+        writer.options(maxRecordsPerFile=0, **options).csv(self.path(output), mode="errorifexists")
         return self.path(output)
 
 

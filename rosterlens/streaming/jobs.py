@@ -7,35 +7,66 @@ Rows are entered months after their cohort, so no job uses a watermark or drops
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlens.sinks.versioned import VersionedTable
+from rosterlens.streaming.journal import OBSERVATION, JournalWriter
+
+# Spark drops events when its listeners fall far behind, so the wait for the last one must end.
+_JOURNAL_WAIT_SECONDS = 60
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and how to read the table that this maintains."""
+    """A stream, what to do with each of its batches, and how to read the table that this maintains.
+
+    With ``observed``, whole-number aggregates of a batch's input, the job also keeps a journal of its runs.
+    """
 
     stream: DataFrame
     folder: str
     store_batch: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
+    observed: Mapping[str, Column] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``, or by default until the waiting input is used up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.store_batch)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return self._start(self._journal_writer(), every)
 
     def catch_up(self) -> DataFrame:
         """Process all waiting input and return the table as it then stands."""
-        self.start().awaitTermination()
+        query = self._start(journal := self._journal_writer())
+        try:
+            query.awaitTermination()
+        finally:
+            if journal and not query.isActive:
+                journal.finished.wait(_JOURNAL_WAIT_SECONDS)
         return self.read()
 
+    def _journal_writer(self) -> JournalWriter | None:
+        return JournalWriter(self.stream.sparkSession, self.folder) if self.observed else None
+
+    def _start(self, journal: JournalWriter | None, every: str | None = None) -> StreamingQuery:
+        def start(stream: DataFrame, name: str | None = None) -> StreamingQuery:
+            trigger = {"processingTime": every} if every else {"availableNow": True}
+            writer = stream.writeStream.outputMode("update").foreachBatch(self.store_batch).trigger(**trigger)
+            return writer.start(queryName=name, checkpointLocation=f"{self.folder}/checkpoint")
+
+        if journal is None:
+            return start(self.stream)
+        streams = self.stream.sparkSession.streams
+        streams.addListener(journal)
+        try:
+            metrics = [aggregate.alias(name) for name, aggregate in self.observed.items()]
+            return start(self.stream.observe(OBSERVATION, *metrics), journal.query_name)
+        except Exception:
+            streams.removeListener(journal)
+            raise
+
 
 def upsert_job(changes: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """A job that inserts each new row of the stream into a stored table, and updates each changed one."""

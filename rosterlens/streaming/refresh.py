@@ -1,7 +1,8 @@
 """Republishing reports whenever a newer complete copy of the sheet is announced.
 
 The jobs take ``read_downloads`` and call it for every batch, since a DataFrame would not see files added after it
-was made.
+was made. They log every announced copy (see ``refresh_log``) and journal their runs (see ``journal``). For ``keep``,
+the number of editions to retain, see ``sinks.editions.Editions``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions.dates import quarter_start
@@ -23,13 +24,17 @@ from rosterlens.reports.summary import static_summary
 from rosterlens.reports.tables import SECTIONS, STATIC_REPORT_SCHEMA, stack_sections
 from rosterlens.session import run_together
 from rosterlens.sinks.csv_files import read_csv_records, write_completed_csv, write_summary_csv
-from rosterlens.sinks.editions import Editions, published_editions
+from rosterlens.sinks.editions import Editions, all_periods
 from rosterlens.sinks.json_records import write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import read_exported_texts
 from rosterlens.sources.tables import literal_table
 from rosterlens.storage import cached
 from rosterlens.streaming.jobs import StreamJob
+from rosterlens.streaming.refresh_log import RefreshLog, collect_offers
+
+# The names that the two jobs publish their editions under.
+REFRESH, QUARTERLY = "refresh", "quarterly"
 
 _FILE_RECORDS = """
     period string, snapshot_id long, output string, record_no long, record string, record_json string,
@@ -38,65 +43,61 @@ _FILE_RECORDS = """
 
 
 def refresh_job(
-    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, period: Period, folder: str
+    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, editions: Editions
 ) -> StreamJob:
     """Keep one period's four tables, two CSV files and JSON records published, from the highest announced copy."""
-    spark = announcements.sparkSession
-    editions = Editions(spark, folder, period)
 
     def write(sheet: DataFrame, outputs: PeriodOutputs) -> None:
-        report = partial(write_batch_report, prepare_sites(sheet, period.start), offices, outputs)
+        report = partial(write_batch_report, prepare_sites(sheet, outputs.period.start), offices, outputs)
         run_together(report, partial(write_json_records, sheet, outputs))
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        [highest] = batch.select(F.max("snapshot_id")).first()
-        if highest is not None:
-            editions.publish(highest, partial(write, read_downloads().where(F.col("snapshot_id") == highest)))
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        if offers := collect_offers(batch):
+            RefreshLog(editions).refresh(offers, read_downloads, write, batch_id)
 
-    read = partial(read_published_report, spark, editions)
-    return StreamJob(announcements, f"{folder}/refresh/period={period.key}", store_batch, read)
+    folder = f"{editions.folder}/{editions.job}/period={editions.period.key}"
+    return StreamJob(announcements, folder, store_batch, partial(read_published_report, editions), _observed())
 
 
-def read_published_report(spark: SparkSession, editions: Editions) -> DataFrame:
+def read_published_report(editions: Editions) -> DataFrame:
     """The four published tables as one, with their ``snapshot_id``; no rows before the first edition."""
-    if (current := editions.snapshot_id()) is None:
-        return literal_table(spark, [], f"snapshot_id long, {STATIC_REPORT_SCHEMA}")
-    reader = spark.read.schema(STATIC_REPORT_SCHEMA)
-    tables = {section: reader.parquet(editions.outputs(current).path(section)) for section in SECTIONS}
-    return stack_sections(tables).select(F.lit(current).cast("long").alias("snapshot_id"), "*")
+    if (edition := editions.published()) is None:
+        return literal_table(editions.spark, [], f"snapshot_id long, {STATIC_REPORT_SCHEMA}")
+    reader = editions.spark.read.schema(STATIC_REPORT_SCHEMA)
+    tables = {section: reader.parquet(edition.outputs.path(section)) for section in SECTIONS}
+    return stack_sections(tables).select(F.lit(edition.snapshot_id).cast("long").alias("snapshot_id"), "*")
 
 
-def quarterly_files_job(announcements: DataFrame, read_downloads: Callable[[], DataFrame], folder: str) -> StreamJob:
+def quarterly_files_job(
+    announcements: DataFrame, read_downloads: Callable[[], DataFrame], folder: str, keep: int | None = None
+) -> StreamJob:
     """Publish each announced copy's files for the quarter that was last closed at its announcement."""
+    spark = announcements.sparkSession
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        offers = collect_offers(batch.withColumn("day", quarter_start("announced_at")), "day")
+
+        def refresh(day: date) -> None:
+            log = RefreshLog(Editions(spark, folder, Period.latest_closed_quarter(day), QUARTERLY, keep))
+            of_quarter = [offer[1:] for offer in offers if offer.day == day]
+            log.refresh(of_quarter, read_downloads, _write_quarterly_files, batch_id)
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        # One row per calendar quarter.
-        for day, highest in batch.groupBy(quarter_start("announced_at")).agg(F.max("snapshot_id")).collect():
-            publish_quarter(read_downloads().where(F.col("snapshot_id") == highest), highest, folder, day, again=False)
+        run_together(*[partial(refresh, day) for day in {offer.day for offer in offers}])
 
-    read = partial(read_quarterly_files, announcements.sparkSession, folder)
-    return StreamJob(announcements, f"{folder}/quarterly", store_batch, read)
+    read = partial(read_quarterly_files, spark, folder)
+    return StreamJob(announcements, f"{folder}/{QUARTERLY}", store_batch, read, _observed())
 
 
 def publish_quarter(
-    sheet: DataFrame, snapshot_id: int, folder: str, today: date | None = None, again: bool = True
+    sheet: DataFrame, snapshot_id: int, folder: str, today: date | None = None, keep: int | None = None
 ) -> None:
     """Publish a copy's two CSV files and JSON records for the last quarter closed on a day, by default today.
 
     Nothing changes if that quarter shows a newer copy. Other quarters stay as they are.
     """
-
-    def write(outputs: PeriodOutputs) -> None:
-        active = prepare_sites(sheet, outputs.period.start)
-        with cached(static_outcomes(static_tallies(active))) as completed:
-            run_together(
-                partial(write_summary_csv, static_summary(active), outputs),
-                partial(write_completed_csv, completed, outputs),
-                partial(write_json_records, sheet, outputs),
-            )
-
     period = Period.latest_closed_quarter(today or date.today())
-    Editions(sheet.sparkSession, f"{folder}/quarterly", period).publish(snapshot_id, write, again)
+    with Editions(sheet.sparkSession, folder, period, QUARTERLY, keep).publishing(snapshot_id) as outputs:
+        _write_quarterly_files(sheet, outputs)
 
 
 def read_quarterly_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +111,24 @@ def read_quarterly_files(spark: SparkSession, folder: str) -> DataFrame:
         labels = {"period": F.lit(outputs.period.key), "snapshot_id": F.lit(snapshot_id), "output": F.lit(output)}
         return records.withColumnRenamed("row_id", "record_no").withColumns(labels)
 
-    editions = published_editions(spark, f"{folder}/quarterly")
-    files = [partial(read, *edition, output) for edition in editions for output in ("summary", "completed", "records")]
+    published = [editions.published() for editions in all_periods(spark, folder, QUARTERLY)]
+    files = [
+        partial(read, edition.snapshot_id, edition.outputs, output)
+        for edition in published
+        for output in ("summary", "completed", "records")
+    ]
     return union_all([literal_table(spark, [], _FILE_RECORDS), *run_together(*files)])
+
+
+def _write_quarterly_files(sheet: DataFrame, outputs: PeriodOutputs) -> None:
+    active = prepare_sites(sheet, outputs.period.start)
+    with cached(static_outcomes(static_tallies(active))) as completed:
+        run_together(
+            partial(write_summary_csv, static_summary(active), outputs),
+            partial(write_completed_csv, completed, outputs),
+            partial(write_json_records, sheet, outputs),
+        )
+
+
+def _observed() -> dict[str, Column]:
+    return {"announcements": F.count("*"), "highest_snapshot_id": F.max("snapshot_id")}

@@ -69,6 +69,18 @@ def workbook_summary_job(downloads: DataFrame, start: date, folder: str) -> Stre
     return StreamJob(downloads, folder, store_batch, lambda: summary.read_or(only_total))
 
 
+def newest_downloads(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived downloads that beat both the others of the same file and the stored one that counted so far."""
+    return (
+        arrived.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy("file_name")
+        .agg(F.max(F.struct("downloaded_at", "workbook_id", "is_stored")).alias("latest"))
+        .where(~F.col("latest.is_stored"))
+        .select("latest.workbook_id", "file_name", "latest.downloaded_at")
+    )
+
+
 class _PerFileTable:
     """Stored rows that ``derive`` makes from some columns of the download of each file that currently counts."""
 
@@ -96,14 +108,5 @@ class _PerFileTable:
         return added.dropna(subset="workbook_id"), replaced.dropna(subset="workbook_id")
 
     def _winners(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's downloads that beat both its others of the same file and the one that counted so far."""
         arrived = replace_and_read(good_workbooks(decoded), self._accepted, "batch", batch_id)
-        stored = self._current.read(before=batch_id, only=arrived.select("file_name"))
-        return (
-            arrived.withColumn("is_stored", F.lit(False))
-            .unionByName(stored.withColumn("is_stored", F.lit(True)))
-            .groupBy("file_name")
-            .agg(F.max(F.struct("downloaded_at", "workbook_id", "is_stored")).alias("latest"))
-            .where(~F.col("latest.is_stored"))
-            .select("latest.workbook_id", "file_name", "latest.downloaded_at")
-        )
+        return newest_downloads(arrived, self._current.read(before=batch_id, only=arrived.select("file_name")))

@@ -1,6 +1,8 @@
 """Whole runs, through the library and the command line."""
 
+import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +10,7 @@ from rosterlens.cli import main
 from rosterlens.period import Period
 from rosterlens.reports.runs import run_report
 from rosterlens.schema import SHEET_COLUMNS
-from rosterlens.sinks.periods import PeriodOutputs, read_all_periods
+from rosterlens.sinks.editions import Editions, read_published
 from tests.support.compare import rows_of
 from tests.support.small_roster import PERIOD, SITES
 from tests.support.tables import append_file, at, frame, site
@@ -21,17 +23,21 @@ def command(spark, monkeypatch):
     return lambda *arguments: main(list(map(str, arguments)))
 
 
+def published(spark, folder: Path) -> Path:
+    return Path(Editions(spark, str(folder), PERIOD).published().outputs.folder)
+
+
 def test_a_rerun_replaces_only_its_own_period(spark, offices, tmp_path):
     spring = Period.quarter_of(date(2025, 4, 1))
-    run = run_report(frame(spark, SITES), offices, PeriodOutputs(str(tmp_path), PERIOD))
+    run = run_report(frame(spark, SITES), offices, Editions(spark, str(tmp_path), PERIOD))
     assert (run.loaded_rows, run.active_rows) == (11, 9)
-    run_report(frame(spark, SITES), offices, PeriodOutputs(str(tmp_path), spring))
-    run_report(frame(spark, SITES[8:]), offices, PeriodOutputs(str(tmp_path), PERIOD))
+    run_report(frame(spark, SITES), offices, Editions(spark, str(tmp_path), spring))
+    run_report(frame(spark, SITES[8:]), offices, Editions(spark, str(tmp_path), PERIOD))
 
-    totals = read_all_periods(spark, str(tmp_path), "summary").where("is_total")
+    totals = read_published(spark, str(tmp_path), "summary").where("is_total")
     assert rows_of(totals, "period", "total_participants") == [(spring.key, 122), (PERIOD.key, 7)]
-    assert set(rows_of(read_all_periods(spark, str(tmp_path), "completed"), "period")) == {(spring.key,)}
-    [emptied] = tmp_path.glob(f"completed_csv/period={PERIOD.key}/*.csv")
+    assert set(rows_of(read_published(spark, str(tmp_path), "completed"), "period")) == {(spring.key,)}
+    [emptied] = published(spark, tmp_path).glob(f"completed_csv/period={PERIOD.key}/*.csv")
     assert len(emptied.read_text().splitlines()) == 1
 
 
@@ -43,30 +49,34 @@ def test_the_dashboard_build_passes_over_the_sheet_three_times(spark, offices, t
             rows_read.add(len(batch))
             yield batch
 
-    run_report(sheet.mapInArrow(count, sheet.schema), offices, PeriodOutputs(str(tmp_path), PERIOD), interactive=True)
+    editions = Editions(spark, str(tmp_path), PERIOD)
+    run_report(sheet.mapInArrow(count, sheet.schema), offices, editions, interactive=True)
     assert rows_read.value == 3 * len(SITES)
 
 
-def test_report_and_view_from_a_workbook(spark, command, tmp_path):
+def test_report_and_view_from_a_workbook(spark, command, tmp_path, capsys):
     workbook, out = tmp_path / "roster.xlsx", tmp_path / "out"
     workbook.write_bytes(roster_bytes(SITES))
-    command("report", "--input", workbook, "--output-dir", out, "--today", "2025-12-31", "--interactive")
+    command("report", "--input", workbook, "--output-dir", out, "--today", "2025-12-31", "--interactive", "--array")
 
-    [completed] = out.glob(f"completed_csv/period={PERIOD.key}/*.csv")
+    [array] = published(spark, out).glob("records_array/*/*.json")
+    assert [record["Office"] for record in json.loads(array.read_text())] == [row["office"] for row in SITES]
+    [completed] = published(spark, out).glob(f"completed_csv/period={PERIOD.key}/*.csv")
     assert completed.read_text().splitlines() == [
         "Office,Cohort Name,Coach,Actual End Date,Completed Program,Ready Recognition Status",
         'BTO,Alpha,Ana,2025-08-15,2,"2 High, 1 Low"',
         "SCEP,Delta,Di,2025-09-20,1,",
     ]
-    [page] = out.glob("pages/*/*/*.htm")
+    [page] = published(spark, out).glob("pages/*/*/*.htm")
     assert "roster.xlsx: cohorts active between July 01, 2025 and September 30, 2025" in page.read_text()
-    assert ("FEMP", "#185E25") in rows_of(read_all_periods(spark, str(out), "office_choices"), "office", "color")
+    assert ("FEMP", "#185E25") in rows_of(read_published(spark, str(out), "office_choices"), "office", "color")
 
-    records = out / "records" / f"period={PERIOD.key}"
+    command("locate", "records", "--output-dir", out, "--today", "2025-12-31")
+    records = capsys.readouterr().out.strip()
     filters = ["--start", "2025-6-30", "--end", "2025-6-30", "--site-type", "yes", "--offices", "OTHER"]
     command("view", "--input", records, "--output-dir", out, *filters)
-    assert rows_of(read_all_periods(spark, str(out), "view_count")) == [("20250630_to_20250630", 4)]
-    assert rows_of(read_all_periods(spark, str(out), "view_locations"), "city") == [("Salem",)]
+    assert rows_of(read_published(spark, str(out), "count", "view")) == [("20250630_to_20250630", 4)]
+    assert rows_of(read_published(spark, str(out), "locations", "view"), "city") == [("Salem",)]
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,6 @@
 
 import os
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,12 +11,14 @@ from rosterlens.plans import reports, streams
 from rosterlens.plans.catalog import cross_check_sql, load_sql
 from rosterlens.plans.workbooks import scan_workbooks, validate_workbooks
 from rosterlens.session import RECOMMENDED_SETTINGS, settings
+from rosterlens.sinks.editions import Editions
 from rosterlens.sources.tables import stream_table
-from rosterlens.streaming.refresh import publish_quarter, read_quarterly_files
+from rosterlens.streaming.refresh import REFRESH, publish_quarter, read_quarterly_files
 from rosterlens.streaming.sites import enrolments_job
 from tests.support.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.support.small_roster import PERIOD, SITES
-from tests.support.tables import SCHEMAS, append_file, arrow_table, at, frame, site
+from tests.support.streams import run_in_steps
+from tests.support.tables import append_file, arrow_table, at, frame, site
 from tests.support.workbook_files import download, roster_bytes
 
 STREAMED_TABLES = {
@@ -31,20 +32,6 @@ STREAMED_TABLES = {
 }
 
 
-def run_in_steps(spark, query, table: str, source: str, work: Path):
-    """Deliver the table file by file, restarting each time, and lose the commit of the second batch."""
-    for other in SCHEMAS.keys() - {table}:
-        (work / f"{other}.parquet").symlink_to(Path(source) / f"{other}.parquet")
-    for step, file in enumerate(sorted(Path(source).glob(f"{table}.parquet/*"))):
-        append_file(work, table, pq.read_table(file))
-        result = query(spark, str(work), folder=str(work / "job"))
-        if step == 1:
-            [commits] = work.glob("job/**/checkpoint/commits")
-            (commits / "1").unlink()
-            (commits / ".1.crc").unlink()
-    return result
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_streams_resume_without_losing_or_repeating_input(spark, awkward_dir, tmp_path, name):
     state_store = {key: value for key, value in RECOMMENDED_SETTINGS.items() if "stateStore" in key}
@@ -124,7 +111,9 @@ def test_only_a_newer_announced_copy_is_published(spark, tmp_path):
     assert announce(4, "ITO") == {(4, "ITO"), (4, "Total")}
     assert announce(3, "BTO") == {(4, "ITO"), (4, "Total")}
     assert announce(5) == {(5, "Total")}
-    assert {path.name for path in tmp_path.glob("job/editions/4/*")} >= {"summary_csv", "completed_csv", "records"}
+    editions = list(Editions(spark, str(tmp_path / "job"), PERIOD, REFRESH).history())
+    assert [edition.snapshot_id for edition in editions] == [5, 4, 2]
+    assert set(os.listdir(editions[1].outputs.folder)) >= {"summary_csv", "completed_csv", "records"}
 
 
 @pytest.mark.parametrize(

@@ -156,7 +156,7 @@ def test_pages(spark, tmp_path):
     sheets = [SITES, [site(cohort_name=name, latitude=999, planned_end=at("2099-12-31"))], []]
     append_file(tmp_path, "workbooks", [download(n, roster_bytes(sheet)) for n, sheet in enumerate(sheets, start=1)])
     written = in_order(workbook_report_pages(spark, str(tmp_path), folder=str(tmp_path)), "workbook_id", "html")
-    files = sorted(tmp_path.glob(f"pages/period={PERIOD.key}/workbook_id=*/*.htm"))
+    files = sorted(tmp_path.glob(f"editions/*/pages/period={PERIOD.key}/workbook_id=*/*.htm"))
     assert [(file.read_text(encoding="utf-8"),) for file in files] == written
 
     pages = [ElementTree.parse(file) for file in files]
@@ -212,7 +212,7 @@ def test_each_workbook_gets_csv_files_of_its_own(spark, tmp_path):
         assert number == len(written[workbook_id, output])
         written[workbook_id, output].append(record)
 
-    assert len(written) == len(list(tmp_path.glob(f"*_csv/period={PERIOD.key}/workbook_id=*/*.csv"))) == 6
+    assert len(written) == len(list(tmp_path.glob(f"editions/*/*_csv/period={PERIOD.key}/workbook_id=*/*.csv"))) == 6
     assert written[1, "summary"][-1] == "Total,3,4,1,22,4,133%"
     assert written[1, "completed"][1:] == ['BTO,Alpha,Ana,2025-08-15,2,"2 High, 1 Low"', "SCEP,Delta,Di,2025-09-20,1,"]
     assert written[2, "completed"][1:] == [
