@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlens.schema import TABLE_SCHEMAS
 from rosterlens.sinks.partitions import current_copy
 from rosterlens.sinks.working_table import store_working_table
 from rosterlens.sources.json_records import read_dashboard_sites
 from rosterlens.sources.tables import WORKING_TABLE
-from rosterlens.storage import cached, create_file, exists
+from rosterlens.storage import cached, create_file, exists, fingerprint
 
 _SCHEMA = f"{TABLE_SCHEMAS['sites']}, planned_end_day date"
 
@@ -25,17 +24,10 @@ def read_typed_records(spark: SparkSession, source: str, folder: str) -> DataFra
     table = current_copy(f"{home}/{WORKING_TABLE}")
     # The stamp lies among the copy's files and is replaced with them. It is taken first and written last, so a copy
     # that is unfinished, or whose source changed meanwhile, never passes for a current one.
-    stamp = f"{table}/_source_{source_fingerprint(spark, source)}"
+    stamp = f"{table}/_source_{fingerprint(spark, source, _SCHEMA)}"
     if not exists(spark, stamp):
         # Cached, since clustering the copy takes a sample of the rows first.
         with cached(read_dashboard_sites(spark, source)) as sites:
             store_working_table(sites, home)
         create_file(spark, stamp, source)
     return spark.read.schema(_SCHEMA).parquet(table)
-
-
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A hash of the names, sizes and times of change of the files under a path. None of them is opened."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    [combined] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(_SCHEMA)))).first()
-    return f"{(combined or 0) % 2**64:016x}"

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The file system and path of every folder that this application made and may remove.
 _own_folders: dict[str, tuple] = {}
@@ -126,6 +127,13 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
+def fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
+    """A hash of the names, sizes and times of change of the files under a path. None of them is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    [combined] = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime", F.lit(salt)))).first()
+    return f"{(combined or 0) % 2**64:016x}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
     file_system, path = _locate(spark, location)
