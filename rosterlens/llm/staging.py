@@ -6,8 +6,11 @@ are then of no more use and are released, so a job needs the disk of its largest
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +23,16 @@ Store = Callable[[DataFrame], DataFrame]
 
 BROADCAST_BYTES = 32 << 20
 
+# A Bloom filter has this many words of 64 bits at most, which as a broadcast table stay within that size.
+_FILTER_WORDS = 1 << 19
+
 # Some rows hold arrays of megabytes. Small row groups, checked from the first row on, bound a reader's memory.
 _PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Releasing shuffle files is a setting of the whole session, so the last write to finish switches it back.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_switching, _running_writes, _switched = threading.Lock(), Counter(), defaultdict(ExitStack)
+
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
@@ -43,6 +53,21 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """The rows whose key may be among the wanted ones or, with ``anti``, the others. None is shuffled.
+
+    Put before a join, this keeps rows without a partner out of its shuffle. It is a Bloom filter of fixed size: about
+    one in thirty of them passes at four million keys, and more beyond that, but no row with a partner is lost.
+    """
+    hashed = F.xxhash64(key)
+    word, one = F.pmod(hashed, F.lit(_FILTER_WORDS)), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == words["filter_word"]) & (words["filter_bits"].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, how)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,6 +79,22 @@ def clustered(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.options(**_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _switching:
+        if not _running_writes[spark]:
+            _switched[spark].enter_context(settings(spark, _RELEASE_SHUFFLES))
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _switching:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                _switched.pop(spark).close()

@@ -41,3 +41,10 @@ def by_id(result: DataFrame, *columns: str) -> dict:
     found = {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the local session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
