@@ -3,25 +3,30 @@
 A text is a unit vector of TF-IDF weights of hashed byte n-grams. Each language has several centroids, found by
 spherical k-means, so that its scripts, topics and registers needn't share one. A text gets the language of the
 centroid with the greatest cosine, and is rejected if it is farther from it than that language's texts are.
+
+The centroids are a stored table. They go to the texts in groups of bounded size, so there can be any number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.arrays import GOLDEN, flatten, tally
+from rosterlens.llm.arrays import GOLDEN, tally
 from rosterlens.llm.corpus import texts_of
+from rosterlens.llm.staging import broadcast_if_small, keep
+from rosterlens.operators.joins import union_all
+from rosterlens.operators.numbering import number_rows
 
 UNDETERMINED = "und"
 
-MAX_MODEL_BYTES = 256 << 20
+# The most bytes of centroids that one pass over the texts compares them with.
+GROUP_BYTES = 64 << 20
 
 _K_MEANS_STEPS = 8
 
@@ -33,12 +38,10 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``centroids`` has a row per feature and a column per centroid, whose language and least cosine are listed."""
+    """Each centroid has a ``number`` from 1, its ``lang``, ``min_cosine``, ``features`` and their ``weights``."""
 
     idf: np.ndarray
-    centroids: np.ndarray
-    languages: list[str]
-    min_cosines: np.ndarray
+    centroids: DataFrame
 
 
 def fit_language_model(
@@ -54,28 +57,22 @@ def fit_language_model(
     ``rows_per_language`` texts, of which the farthest ``reject_share`` would be rejected.
     """
     rows = texts_of(labelled, "lang").where(F.col("lang").isNotNull() & _has_letter())
-    max_languages = MAX_MODEL_BYTES // (centroids_per_language * 4 << feature_bits)
-    sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(max_languages + 1))
-    if len(sizes) > max_languages:
-        raise ValueError(f"over {max_languages} languages: use fewer feature bits or centroids")
-    idf = _inverse_frequencies(rows, sum(sizes.values()), 1 << feature_bits)
-    if not sizes:
-        return LanguageModel(idf, np.zeros((len(idf), 1), np.float32), [UNDETERMINED], np.ones(1))
+    sizes = keep(rows.groupBy("lang").count(), "language-sizes")
+    idf = _inverse_frequencies(rows, sizes.agg(F.sum("count")).first()[0] or 0, 1 << feature_bits)
 
     def fit(sample: pa.Table) -> pa.Table:
         texts = sample.sort_by([("draw", "ascending"), ("doc_id", "ascending")])["text"][:rows_per_language]
         centroids, cosines = _cluster([_vector(text.as_py(), idf) for text in texts], len(idf), centroids_per_language)
         shared = {"lang": sample["lang"][0].as_py(), "min_cosine": float(np.quantile(cosines, reject_share))}
-        return pa.Table.from_pylist([{**shared, "centroid": centroid} for centroid in centroids.T])
+        sparse = [{"features": np.flatnonzero(weights), "weights": weights[weights != 0]} for weights in centroids.T]
+        return pa.Table.from_pylist([shared | centroid for centroid in sparse])
 
     # Thinning each language first, with room to spare, keeps a dominant one from being sent to a single task.
-    shares = F.create_map(*map(F.lit, chain(*((lang, 1.25 * rows_per_language / n) for lang, n in sizes.items()))))
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52))
-    samples = drawn.where(F.col("draw") < shares[F.col("lang")]).groupBy("lang")
-    schema = "lang string, min_cosine double, centroid array<float>"
-    fitted = samples.applyInArrow(fit, schema).toArrow().sort_by("lang")
-    centroids = flatten(fitted["centroid"].combine_chunks())[0].reshape(len(fitted), -1).T.copy()
-    return LanguageModel(idf, centroids, fitted["lang"].to_pylist(), fitted["min_cosine"].to_numpy())
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    drawn = rows.withColumn("draw", draw).join(broadcast_if_small(sizes, F.octet_length("lang") + 48), "lang")
+    samples = drawn.where(F.col("draw") < 1.25 * rows_per_language / F.col("count")).groupBy("lang")
+    fitted = samples.applyInArrow(fit, "lang string, min_cosine double, features array<long>, weights array<float>")
+    return LanguageModel(idf, keep(number_rows(keep(fitted, "centroids"), ["lang"], "number"), "centroids"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,18 +80,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``language`` is the nearest one, or ``und`` if that is too far away. Ties go to the first language in the
     alphabet. Both are ``und``, with score 0, if the text is null or has no letter, or the model learned nothing.
+    Every n-gram of a text counts, however long it is.
     """
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cosines = np.array([_cosines(_vector(text.as_py(), model.idf), model.centroids) for text in batch["text"]])
-            best, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
-            found = [pa.array(model.languages).take(best), score, score >= model.min_cosines[best] - 1e-6]
-            names = ["doc_id", "has_letter", "nearest", "score", "accepted"]
-            yield pa.record_batch([batch["doc_id"], batch["has_letter"], *found], names)
-
-    schema = "doc_id long, has_letter boolean, nearest string, score double, accepted boolean"
-    classified = texts_of(docs).withColumn("has_letter", _has_letter()).mapInArrow(classify, schema)
+    texts = texts_of(docs).withColumn("has_letter", _has_letter())
+    n_centroids, size = model.centroids.count(), max(GROUP_BYTES // model.idf.nbytes, 1)
+    by_group = (
+        _nearest(texts, model.idf, model.centroids.where(F.col("number").between(first + 1, first + size)))
+        for first in range(0, n_centroids or 1, size)
+    )
+    if n_centroids <= size:
+        [classified] = by_group
+    else:
+        found = union_all([keep(nearest, "nearest-languages") for nearest in by_group])
+        best = F.min_by(F.struct("*"), F.struct(-F.col("score"), "nearest")).alias("best")
+        classified = found.groupBy("doc_id").agg(best).select("best.*")
     readable, nearest = F.col("has_letter"), F.col("nearest")
     return classified.select(
         "doc_id",
@@ -104,6 +103,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _nearest(texts: DataFrame, idf: np.ndarray, group: DataFrame) -> DataFrame:
+    """Each text's nearest among a group of centroids."""
+    listed = group.toArrow().sort_by("number")
+    centroids = np.zeros((len(idf), max(len(listed), 1)), np.float32)
+    for column, (features, weights) in enumerate(zip(listed["features"], listed["weights"])):
+        centroids[features.values.to_numpy(), column] = weights.values.to_numpy()
+    languages, min_cosines = listed["lang"].to_pylist() or [UNDETERMINED], listed["min_cosine"].to_pylist() or [1]
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cosines = np.array([_cosines(_vector(text.as_py(), idf), centroids) for text in batch["text"]])
+            best, score = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
+            found = [pa.array(languages).take(best), score, score >= np.take(min_cosines, best) - 1e-6]
+            names = ["doc_id", "has_letter", "nearest", "score", "accepted"]
+            yield pa.record_batch([batch["doc_id"], batch["has_letter"], *found], names)
+
+    return texts.mapInArrow(classify, "doc_id long, has_letter boolean, nearest string, score double, accepted boolean")
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
