@@ -38,11 +38,15 @@ _FITTED = """
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-odds that a text is good are ``bias + sum(weights) / sqrt(sum(squares))`` over its features."""
+    """The log-odds that a text is good are ``bias + sum(weights) / sqrt(sum(squares))`` over its features.
+
+    A blank text has no feature to be judged by, and gets ``blank_score``.
+    """
 
     weights: np.ndarray
     squares: np.ndarray
     bias: float
+    blank_score: float = 0.0
 
     def margin(self, features: np.ndarray) -> float:
         return self.bias + self.weights[features].sum() / (np.sqrt(self.squares[features].sum()) or 1.0)
@@ -68,8 +72,8 @@ def fit_quality_model(
     sample = keep(known.orderBy(F.xxhash64("doc_id")).limit(max_rows), "quality-sample")
     n_good, n_rows = sample.agg(F.count_if("good"), F.count("*")).first()
     if min(n_good, n_rows - n_good) < 2:
-        nothing = np.zeros(1 << FEATURE_BITS, np.float32)
-        return QualityModel(nothing, nothing, float(np.log((n_good + 1) / (n_rows - n_good + 1))))
+        nothing, share = np.zeros(1 << FEATURE_BITS, np.float32), (n_good + 1) / (n_rows + 2)
+        return QualityModel(nothing, nothing, float(np.log(share / (1 - share))), blank_score=share)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _fit_without_fold(pa.Table.from_batches(batches), folds, cost).to_batches()
@@ -86,14 +90,19 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score``, the probability of being good. A null or empty text is scored by the bias alone."""
+    """``doc_id`` and ``score``, the probability of being good, from every n-gram of a text however long.
+
+    A text that is null, empty or all white space scores 0, unless the model had too few labels to learn anything.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             margins = [model.margin(_features(tokens)) for tokens in each_row(batch["tokens"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(np.array(margins, np.float64))})
+            scores = np.where(batch["is_blank"], model.blank_score, _sigmoid(np.array(margins, np.float64)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    return _tokens(texts_of(docs)).mapInArrow(score, "doc_id long, score double")
+    texts = texts_of(docs).withColumn("is_blank", ~F.col("text").rlike(r"(?U)\S"))
+    return _tokens(texts).mapInArrow(score, "doc_id long, score double")
 
 
 def _tokens(texts: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
+import math
+import re
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rosterlens.llm import language, quality
+from rosterlens.llm.corpus import is_held_out
 from rosterlens.llm.language import fit_language_model, identify_languages
 from rosterlens.llm.quality import fit_quality_model, score_quality
 from rosterlens.llm.queries import document_languages, quality_scores, read_corpus_table
@@ -26,7 +33,8 @@ def test_scripts_rejection_and_texts_without_letters(spark):
     rows += [(-1, None, "three"), (-2, "123", "three"), (-3, "ghi jkl", None)]
     labelled = literal_table(spark, rows, "doc_id long, text string, lang string")
     model = fit_language_model(labelled, rows_per_language=30)
-    assert set(model.languages) == {"one", "two"} and model.languages.count("one") > 1
+    languages = [row.lang for row in model.centroids.select("lang").collect()]
+    assert set(languages) == {"one", "two"} and languages.count("one") > 1
 
     texts = [*[prose(999, 150, letters) for _, letters in ALPHABETS], "ghi jkl mno wx", *ODD_TEXTS]
     found = by_id(identify_languages(documents(spark, dict(enumerate(texts))), model), "nearest", "language", "score")
@@ -52,7 +60,7 @@ def test_the_quality_model_learns_word_order(spark):
     assert all((score > 0.5) == (seed % 3 > 0) for seed, score in scores.items())
 
     odd = by_id(score_quality(documents(spark, dict(enumerate(ODD_TEXTS))), model), "score")
-    assert odd[0] == odd[1] and all(0 <= score <= 1 for score in odd.values())
+    assert odd[0] == odd[1] == odd[2] == odd[3] == 0 and all(0 <= score <= 1 for score in odd.values())
 
 
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 1), (2, 1), (2, 1)], 0.75), ([(1, 0), (2, 1)], 0.5)])
@@ -60,3 +68,79 @@ def test_too_few_labels_give_the_share_of_good_ones(spark, labels, expected):
     docs = documents(spark, {1: "a", 2: None})
     model = fit_quality_model(docs, literal_table(spark, labels, "doc_id long, quality int"))
     assert by_id(score_quality(docs, model), "score") == pytest.approx({1: expected, 2: expected})
+
+
+def labelled_texts(spark, rows):
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return literal_table(spark, numbered, "doc_id long, lang string, text string")
+
+
+def test_cosines_equal_those_of_plain_tf_idf(spark):
+    def ngrams(text):
+        padded = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+        return Counter(padded[at : at + size] for size in (2, 3, 4) for at in range(len(padded) - size + 1))
+
+    def unit(weights):
+        length = math.hypot(*weights.values())
+        return Counter({ngram: weight / length for ngram, weight in weights.items()})
+
+    def vector(text):
+        idf = {ngram: 1 + math.log((1 + len(rows)) / (1 + frequencies[ngram])) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(count)) * idf[ngram] for ngram, count in ngrams(text).items()})
+
+    rows = [(lang, prose(seed, 30, lang)) for seed, lang in enumerate(["abc", "bcd"] * 6)]
+    frequencies = Counter(ngram for _, text in rows for ngram in ngrams(text))
+    centroids = {lang: unit(sum((vector(text) for own, text in rows if own == lang), Counter())) for lang, _ in rows}
+    # Only the end of the long text is in the second language.
+    texts = {1: "Abc, CAB! 12 cd", 2: prose(99, 40, "abcd"), 3: "aa " * 300_000 + prose(98, 300, "bcd")}
+
+    model = fit_language_model(labelled_texts(spark, rows), centroids_per_language=1, feature_bits=22)
+    found = by_id(identify_languages(documents(spark, texts), model), "score", "nearest")
+    for doc_id, weights in zip(texts, map(vector, texts.values())):
+        cosines = [(sum(centroids[lang][ngram] * weights[ngram] for ngram in weights), lang) for lang in centroids]
+        assert found[doc_id] == pytest.approx(max(cosines), abs=1e-4)
+    assert found[3][1] == "bcd"
+
+
+def test_three_hundred_languages(spark):
+    alphabets = {f"l{n:03}": "".join(map(chr, range(0x4E00 + 6 * n, 0x4E06 + 6 * n))) for n in range(300)}
+    rows = [(lang, prose(seed, 40, letters)) for lang, letters in alphabets.items() for seed in (1, 2)]
+    texts = {number: prose(3, 40, letters) for number, letters in enumerate(alphabets.values())}
+    found = identify_languages(documents(spark, texts), fit_language_model(labelled_texts(spark, rows)))
+    assert by_id(found, "nearest") == dict(enumerate(alphabets))
+
+
+@pytest.mark.parametrize("group_bytes", [1, language.GROUP_BYTES])
+def test_a_tie_goes_to_the_first_language(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(language, "GROUP_BYTES", group_bytes)
+    model = fit_language_model(labelled_texts(spark, [("c", "same"), ("b", "same"), ("a", "other")]))
+    assert by_id(identify_languages(documents(spark, {1: "same", 2: "zzz"}), model), "nearest") == {1: "b", 2: "a"}
+
+
+def test_the_machine_has_plain_ratios_and_the_least_hinge_loss(monkeypatch):
+    monkeypatch.setattr(quality, "_TOLERANCE", 1e-4)
+    monkeypatch.setattr(quality, "_MAX_EPOCHS", 2000)
+    random, good = np.random.default_rng(0), np.arange(60) % 3 > 0
+    present = random.random((60, 12)) < np.where(good[:, None], np.linspace(0.3, 0.7, 12), np.linspace(0.7, 0.3, 12))
+    model = quality._fit_machine(list(map(np.flatnonzero, present)), good, cost=1.0)
+
+    totals = [present[rows].sum() + 1 for rows in (good, ~good)]
+    in_good, in_bad = (present[rows].sum(axis=0) / n + 1 / min(totals) for rows, n in zip((good, ~good), totals))
+    ratios = np.log(in_good / in_bad)
+    assert model.squares[:12] == pytest.approx(ratios**2, abs=1e-5) and not model.squares[12:].any()
+
+    scaled = present * ratios / np.linalg.norm(present * ratios, axis=1, keepdims=True)
+    signed, costs = np.column_stack([scaled, np.ones(60)]) * (2 * good[:, None] - 1), np.where(good, 0.75, 1.5)
+    plain = np.zeros(13)
+    for step in range(1, 50_000):
+        plain -= (plain - (costs * (signed @ plain < 1)) @ signed) / step
+    assert np.append(model.weights[:12] / ratios, model.bias) == pytest.approx(plain, abs=0.01)
+
+
+def test_changing_held_out_labels_changes_no_result(spark, sample_dir, tmp_path):
+    changes = {"documents": ("lang", F.lit("other")), "labels": ("quality", 1 - F.col("quality"))}
+    for table, (name, other) in changes.items():
+        rows, changed = read_corpus_table(spark, sample_dir, table), F.when(is_held_out(), other).otherwise(F.col(name))
+        rows.withColumn(name, changed).write.parquet(f"{tmp_path}/{table}.parquet")
+    for query in (document_languages, quality_scores):
+        assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, sample_dir).collect())
