@@ -1,22 +1,26 @@
 """Flat token files: the raw ids of many documents, each followed by a separator id, with no index.
 
 Counting cuts the files into blocks that are searched independently. A document that ends in one block may have
-begun many blocks earlier, so a prefix scan over one summary row per block supplies its start and its number.
+begun many blocks earlier, so prefix scans over one summary row per block supply its start and its number.
 """
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterlens.llm.arrays import lists
-from rosterlens.llm.staging import clustered, keep
+from rosterlens.llm.staging import keep
+from rosterlens.sources.file_blocks import BLOCK_ORDER, join_fragments, read_fragments
+from rosterlens.storage import exists
+
+_BLOCK = ["file", *BLOCK_ORDER]
+_ID_BYTES = 8
 
 
 def write_token_files(
@@ -31,82 +35,113 @@ def write_token_files(
     raw.write.format("text").options(encoding="ISO-8859-1", lineSep=terminator).save(path, partitionBy=partition_by)
 
 
+def write_token_corpus(rows: DataFrame, path: str, separator: int, dtype: str = "<u2") -> None:
+    """Write flat files under ``kind=tokens``, and under ``kind=doc_ids`` a namesake of each that lists its documents.
+
+    The lists hold nothing but ids. One task writes both files, so they agree however the rows are partitioned.
+    """
+    contents = {"tokens": F.col("ids"), "doc_ids": F.unhex(F.lpad(F.hex("doc_id"), 2 * _ID_BYTES, "0"))}
+    both = F.array(*[F.struct(F.lit(kind).alias("kind"), ids.alias("ids")) for kind, ids in contents.items()])
+    paired = rows.withColumn("place", F.monotonically_increasing_id()).select("place", F.inline(both))
+    write_token_files(paired.sortWithinPartitions("kind", "place"), path, separator, dtype, partition_by=["kind"])
+
+
+def count_corpus_tokens(spark: SparkSession, path: str, separator: int, dtype: str = "<u2") -> DataFrame:
+    """The rows of ``count_tokens`` for the files of ``write_token_corpus``, each with its ``doc_id`` in front."""
+    # An empty corpus has neither folder.
+    tokens, doc_ids = (f"{path}/kind={kind}" for kind in ("tokens", "doc_ids"))
+    tokens, doc_ids = (tokens, doc_ids) if exists(spark, tokens) else (path, path)
+
+    def id_at(first: Column) -> Column:
+        return F.conv(F.hex(F.substr("content", first, F.lit(_ID_BYTES))), 16, -10).cast("long")
+
+    firsts = F.sequence(F.lit(1), F.length("content"), F.lit(_ID_BYTES + np.dtype(dtype).itemsize))
+    ids = F.posexplode(F.transform(firsts, id_at)).alias("number", "doc_id")
+    listed = spark.read.format("binaryFile").load(doc_ids).select(F.substring_index("path", "/", -1).alias("name"), ids)
+    counts = count_tokens(spark, tokens, separator, dtype)
+    named = counts.withColumn("name", F.substring_index("file", "/", -1))
+    return named.join(listed, ["name", "number"], "left").select("doc_id", *counts.columns)
+
+
 def count_tokens(
-    spark: SparkSession,
-    path: str,
-    separator: int,
-    dtype: str = "<u2",
-    block_tokens: int = 4 << 20,
-    whole_file_bytes: int = 8 << 20,
+    spark: SparkSession, path: str, separator: int, dtype: str = "<u2", block_tokens: int = 4 << 20
 ) -> DataFrame:
     """One row per document of the files under a path: ``file``, ``number``, ``start``, ``n_tokens``, ``terminated``.
 
     ``number`` and ``start`` count a file's documents and tokens from 0. ``n_tokens`` leaves out the separator, so
     two separators in a row enclose a document of 0. Tokens after a file's last separator are a document that isn't
-    ``terminated``. An empty file has no documents, and one that ends inside an id is an error.
-
-    Spark reads files of up to ``whole_file_bytes`` itself. It can't split a binary file, so the blocks of larger
-    ones are fetched by range, which needs a file system that PyArrow knows.
+    ``terminated``. An empty file has no documents, and one that ends inside an id, or is compressed, is an error.
+    Spark itself reads the files, by byte range, so any size works on any of its file systems.
     """
-    blocks = _search_blocks(spark, path, separator, np.dtype(dtype), block_tokens, whole_file_bytes)
-    blocks = keep(blocks, "token-blocks")
+    width = np.dtype(dtype).itemsize
+    found = keep(_search_blocks(spark, path, np.array(separator, dtype), block_tokens * width), "token-blocks")
+    blocks = keep(_align(found, width), "token-ends")
 
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = blocks.select(
-        "file",
-        "block",
-        F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("first_number"),
-        F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
+        *_BLOCK,
+        F.coalesce(F.sum("n_ends").over(_earlier_blocks()), F.lit(0)).alias("first_number"),
+        F.coalesce(F.max("last_end").over(_earlier_blocks()), F.lit(-1)).alias("end_before"),
     )
-    start = F.coalesce(F.get("ends", F.col("place") - 1), "end_before") + 1
-    ended = blocks.join(carried, ["file", "block"]).select("*", F.posexplode("ends").alias("place", "end"))
-    return ended.select(
-        "file",
+    start = F.col("span.previous") + 1
+    spans = F.arrays_zip(F.col("ends").alias("end"), F.array_prepend("ends", F.col("end_before")).alias("previous"))
+    ended = blocks.join(carried, _BLOCK).select("*", F.posexplode(spans).alias("place", "span"))
+    return ended.where(F.col("place") < F.col("n_ends")).select(
+        F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("file"),
         (F.col("first_number") + F.col("place")).alias("number"),
         start.alias("start"),
-        (F.col("end") - start).alias("n_tokens"),
-        (F.col("end") < F.col("file_tokens")).alias("terminated"),
+        (F.col("span.end") - start).alias("n_tokens"),
+        (F.col("span.end") < F.col("file_tokens")).alias("terminated"),
     )
 
 
-def _search_blocks(
-    spark: SparkSession, path: str, separator: int, dtype: np.dtype, block_tokens: int, whole_file_bytes: int
-) -> DataFrame:
-    """One row per block in which documents end, with the positions of those ``ends`` in the file."""
-    block_bytes = block_tokens * dtype.itemsize
+def _search_blocks(spark: SparkSession, path: str, separator: np.ndarray, block_bytes: int) -> DataFrame:
+    """One row per block, with the byte ``offsets`` in it at which the separator stands, in any alignment."""
+    pattern, width = separator.tobytes(), separator.itemsize
+    # Blocks begin at this byte. Best is the separator's first, which every document has; its others would cut it.
+    line_break = next(byte for byte in (pattern[0], *range(1, 256)) if byte not in (pattern[1:] or pattern))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, size, block, data in _read_blocks(batches, block_bytes):
-            if size % dtype.itemsize:
+        for *place, data in join_fragments(batches, block_bytes):
+            file, file_size, range_start, number = place
+            if file_size % width:
                 raise ValueError(f"{file} ends inside a token id")
-            tokens, file_tokens = np.frombuffer(data, dtype), size // dtype.itemsize
-            ends = np.flatnonzero(tokens == separator) + block * block_tokens
-            if block * block_tokens + len(tokens) == file_tokens and tokens[-1] != separator:
-                ends = np.append(ends, file_tokens)
-            if len(ends):
-                place = {"file": [file], "file_tokens": [file_tokens], "block": [block]}
-                found = {"n_ends": [len(ends)], "last_end": ends[-1:], "ends": lists(ends, np.array([0, len(ends)]))}
-                yield pa.record_batch(place | found)
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0")
-    is_small = F.col("length") <= whole_file_bytes
-    small = files.where(is_small).select("path", "length", F.lit(0).cast("long").alias("block"), "content")
-    block = F.explode(F.sequence(F.lit(0), F.expr(f"(length - 1) DIV {block_bytes}"))).alias("block")
-    large = clustered(files.where(~is_small).select("path", "length", block), "path", "block")
-    schema = "file string, file_tokens long, block long, n_ends long, last_end long, ends array<long>"
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(search, schema)
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[str, int, int, bytes]]:
-    """The file, its size, the block's number and its bytes, for whole files and for blocks still to be fetched."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            file, size, block, content = (value.as_py() for value in row)
-            if content is not None:
-                for number, start in enumerate(range(0, size, block_bytes)):
-                    yield file, size, number, content[start : start + block_bytes]
-                continue
-            file_system, location = FileSystem.from_uri(quote(file, safe="/:@=").replace("s3a://", "s3://", 1))
-            with file_system.open_input_file(location) as stream:
-                start = block * block_bytes
-                yield file, size, block, stream.read_at(min(block_bytes, size - start), start)
+            # The reader drops ids that spell a byte order mark. If there were none, offsets below 0 are ignored later.
+            lead = BOM_UTF8 if range_start == number == 0 else b""
+            padded, offsets = memoryview(lead + data), []
+            for shift in range(width):
+                ids = np.frombuffer(padded[shift:], separator.dtype, len(padded[shift:]) // width)
+                offsets.append(np.flatnonzero(ids == separator) * width + shift - len(lead))
+            offsets = np.sort(np.concatenate(offsets))
+            columns = [*([value] for value in place), [len(data)], lists(offsets, np.array([0, len(offsets)]))]
+            yield pa.record_batch(columns, ["file", "file_size", *BLOCK_ORDER, "size", "offsets"])
+
+    schema = "file string, file_size long, range_start long, number long, size long, offsets array<long>"
+    return read_fragments(spark, path, bytes([line_break])).mapInArrow(search, schema)
+
+
+def _align(found: DataFrame, width: int) -> DataFrame:
+    """Each block's ``ends``: the places in the file, in tokens, of its separators and of an unterminated end."""
+    whole_file = Window.partitionBy("file")
+    lost = F.col("file_size") - F.sum("size").over(whole_file)
+    unreadable = F.raise_error(F.concat("file", F.lit(" is compressed, or changed while it was read")))
+    lead = F.when(lost.isin(0, 1), 0).when((lost - len(BOM_UTF8)).isin(0, 1), len(BOM_UTF8)).otherwise(unreadable)
+    places = found.select(
+        *_BLOCK,
+        (lead + F.coalesce(F.sum("size").over(_earlier_blocks()), F.lit(0))).alias("first_byte"),
+        F.lead("size").over(whole_file.orderBy(*BLOCK_ORDER)).isNull().alias("is_last"),
+    )
+    in_file = F.transform("offsets", lambda offset: F.col("first_byte") + offset)
+    aligned = F.filter(in_file, lambda byte: (byte >= 0) & (byte % width == 0))
+    blocks = found.join(places, _BLOCK).select(
+        *_BLOCK,
+        "is_last",
+        F.expr(f"file_size DIV {width}").alias("file_tokens"),
+        F.transform(aligned, lambda byte: F.call_function("div", byte, F.lit(width))).alias("ends"),
+    )
+    is_open = F.col("is_last") & ~F.array_contains("ends", F.col("file_tokens") - 1)
+    closed = blocks.withColumn("ends", F.array_compact(F.array_append("ends", F.when(is_open, F.col("file_tokens")))))
+    return closed.withColumns({"n_ends": F.size("ends"), "last_end": F.array_max("ends")}).drop("is_last")
+
+
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("file").orderBy(*BLOCK_ORDER).rowsBetween(Window.unboundedPreceding, -1)

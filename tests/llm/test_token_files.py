@@ -1,12 +1,16 @@
+import gzip
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from rosterlens.llm.token_files import count_tokens, write_token_files
+from rosterlens.llm.token_files import count_corpus_tokens, count_tokens, write_token_corpus, write_token_files
 from rosterlens.llm.tokens import tokenize
-from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
+from rosterlens.session import settings
+from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, numbered, prose
 from tests.support.compare import rows_of
+from tests.support.file_systems import mount, ranges_of
 
 FILES = {
     "empty": [],
@@ -14,13 +18,15 @@ FILES = {
     "unterminated 100%": [1] * 30,
     "long": [1] * 50 + [9] + [2] * 6 + [9, 3],
     "straddling": [9 << 8, 0, 9],
+    "a+b ends like a separator begins": [9, 9 << 8],
+    "begins like a byte order mark": [0xBBEF, 0xBF, 9, 0, 1 << 8],
     "random": np.random.default_rng(0).integers(0, 10, 500).tolist(),
 }
 
 
-def plain_documents(name, tokens):
+def plain_documents(name, tokens, separator):
     start = 0
-    ends = [at for at, token in enumerate(tokens) if token == 9]
+    ends = [at for at, token in enumerate(tokens) if token == separator]
     for number, end in enumerate(ends):
         yield name, number, start, end - start, True
         start = end + 1
@@ -28,20 +34,49 @@ def plain_documents(name, tokens):
         yield name, len(ends), start, len(tokens) - start, False
 
 
-@pytest.mark.parametrize("dtype, block_tokens, whole_file_bytes", [("<u2", 1, 0), ("<u4", 7, 200), ("<u2", 1000, 9999)])
-def test_blocks_are_stitched(spark, tmp_path, dtype, block_tokens, whole_file_bytes):
+@pytest.mark.parametrize(
+    "dtype, separator, block_tokens, range_bytes",
+    [("<u2", 9, 1, 13), ("<u4", 9, 7, 200), ("<u2", 9, 1000, 9999), ("<u2", 0, 5, 31), ("<u2", 0xBF, 5, 9999)],
+)
+def test_blocks_are_stitched(spark, tmp_path, dtype, separator, block_tokens, range_bytes):
     for name, tokens in FILES.items():
         np.array(tokens, dtype).tofile(tmp_path / name)
-    counts = count_tokens(spark, str(tmp_path), 9, dtype, block_tokens, whole_file_bytes)
-    expected = sorted(row for name, tokens in FILES.items() for row in plain_documents(name, tokens))
+    with settings(spark, ranges_of(range_bytes)):
+        counts = count_tokens(spark, str(tmp_path), separator, dtype, block_tokens)
+    expected = sorted(row for name, tokens in FILES.items() for row in plain_documents(name, tokens, separator))
     assert rows_of(counts.withColumn("file", F.substring_index("file", "/", -1))) == expected
 
 
+def test_small_and_large_files_on_a_path_that_only_spark_resolves(spark, tmp_path):
+    document = np.append(np.random.default_rng(1).integers(0, 50256, 999), 50256).astype("<u2")
+    for n_documents in (10, 12_000):
+        np.tile(document, n_documents).tofile(tmp_path / f"{n_documents}.bin")
+    counts = count_tokens(spark, mount(spark, tmp_path), 50256).where("start = 1000 * number AND terminated")
+    assert rows_of(counts.groupBy("file", "n_tokens").count(), "n_tokens", "count") == [(999, 10), (999, 12_000)]
+
+
+@pytest.mark.parametrize("n_texts, records_per_file", [(0, 0), (40, 0), (40, 3)])
+def test_counts_keep_their_document_in_files_of_any_size(spark, tmp_path, n_texts, records_per_file):
+    texts = numbered(*[*ODD_TEXTS, *(prose(seed, seed**3) for seed in range(28))][:n_texts])
+    docs = documents(spark, texts).withColumns(dict.fromkeys([*CLASHING_COLUMNS, "kind", "place"], F.lit("clash")))
+    tokens = tokenize(docs.union(docs), dtype="<u2", special_tokens=False)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(records_per_file)}):
+        write_token_corpus(tokens.repartition(3), f"{tmp_path}/corpus", 50256)
+    counts = count_corpus_tokens(spark, f"{tmp_path}/corpus", 50256)
+    assert rows_of(counts, "doc_id", "n_tokens") == rows_of(tokens, "doc_id", "length")
+
+
+def test_a_compressed_file_is_an_error(spark, tmp_path):
+    (tmp_path / "tokens.gz").write_bytes(gzip.compress(bytes([1, 9] * 500)))
+    with pytest.raises(Exception, match="is compressed"):
+        count_tokens(spark, str(tmp_path), 9, "u1")
+
+
 def test_written_documents_are_counted_again(spark, tmp_path):
     docs = documents(spark, numbered(*ODD_TEXTS, "a <|endoftext|> b!", prose(1, 20_000)))
     tokens = tokenize(docs, dtype="<u2", special_tokens=False)
     write_token_files(tokens, f"{tmp_path}/tokens", 50256)
-    counts = count_tokens(spark, f"{tmp_path}/tokens", 50256, block_tokens=1000, whole_file_bytes=1000)
+    counts = count_tokens(spark, f"{tmp_path}/tokens", 50256, block_tokens=1000)
     assert rows_of(counts.where("terminated"), "n_tokens") == rows_of(tokens, "length")
 
 
