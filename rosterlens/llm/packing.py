@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import product
 from math import comb
 from typing import NamedTuple
 
@@ -72,13 +73,20 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Plan the sequences for so many pieces of each length.
 
     From the longest piece down, the gap beside it is filled exactly with one, two or three others, as often as
-    the stock allows. Each such step about exhausts a length, so there are a few layouts per length at most.
+    the stock allows, and best fit places what is left. Each step about exhausts a length, so there are a few
+    layouts per length at most. Pairs and triples can use up pieces that would have filled later gaps alone, so
+    they are tried early, late and not at all, and the plan with the fewest sequences is kept.
     """
-    stock, layouts = _Stock(histogram, capacity), []
-    for length in sorted(histogram, reverse=True):
-        while stock.counts[length] and (combination := stock.complete(length)):
-            layouts.append(stock.consume(combination))
-    return layouts + _best_fit(stock.counts.tolist(), capacity)
+
+    def plan(most_others: tuple[int, ...]) -> list[Layout]:
+        stock, layouts = _Stock(histogram, capacity), []
+        for limit, length in product(most_others, sorted(histogram, reverse=True)):
+            while stock.counts[length] and (combination := stock.complete(length, limit)):
+                layouts.append(stock.consume(combination))
+        return layouts + _best_fit(stock.counts.tolist(), capacity)
+
+    plans = map(plan, [(3,), (1, 3), (1,), (0,)])
+    return min(plans, key=lambda layouts: sum(layout.sequences for layout in layouts))
 
 
 class _Stock:
@@ -95,9 +103,9 @@ class _Stock:
         for length in histogram:
             self._index(length, +1)
 
-    def complete(self, length: int) -> tuple[int, ...] | None:
+    def complete(self, length: int, most_others: int = 3) -> tuple[int, ...] | None:
         """The length with the fewest others in stock that fill a sequence exactly."""
-        for size in range(len(self.sums)):
+        for size in range(most_others + 1):
             for combination in self._extend((length,), self.capacity - length, size):
                 return combination
         return None

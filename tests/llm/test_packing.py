@@ -1,5 +1,6 @@
 import random
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,36 @@ def test_exact_complements_leave_no_room(histogram):
     assert 100 * sum(layout.sequences for layout in layouts) == sum(length * n for length, n in histogram.items())
 
 
+def planned_sequences(lengths, capacity):
+    return sum(layout.sequences for layout in plan_layouts(Counter(lengths), capacity))
+
+
+def fewest_sequences(lengths, capacity):
+    """Try every sequence for every piece."""
+    fillings = {()}
+    for length in lengths:
+        tried = (([*filled, 0], at) for filled in fillings for at in range(len(filled) + 1))
+        added = ([*filled[:at], filled[at] + length, *filled[at + 1 :]] for filled, at in tried)
+        fillings = {tuple(sorted(filter(None, filled))) for filled in added if max(filled) <= capacity}
+    return min(map(len, fillings))
+
+
+def test_small_plans_are_nearly_always_the_best_possible():
+    draw = random.Random(1)
+    cases = [draw.choices(range(3, 22), k=draw.randint(1, 9)) for _ in range(400)]
+    excess = Counter(planned_sequences(lengths, 30) - fewest_sequences(lengths, 30) for lengths in cases)
+    assert excess.keys() <= {0, 1} and excess[1] <= 4
+
+
+@pytest.mark.parametrize("shortest, longest", [(1, 2048), (400, 1100), (600, 800), (1, 300)])
+def test_a_plan_is_never_worse_than_plain_best_fit(shortest, longest):
+    lengths, rooms = random.Random(longest).choices(range(shortest, longest + 1), k=20_000), []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 2048) - length)
+    assert planned_sequences(lengths, 2048) <= len(rooms)
+
+
 def test_sequences_give_the_documents_back(spark, encode):
     texts = numbered(*ODD_TEXTS, *[prose(seed, seed) for seed in range(60)], prose(0, 3000), " a" * 31, " a" * 63)
     packed = pack_pieces(tokenize(documents(spark, texts), end_id=0, max_length=32), 32)
