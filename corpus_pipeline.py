@@ -2,14 +2,17 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 documents, with the columns that they were given. A row without an id is left out, rows that share an id count once, a
-null text is treated as empty but stays null, and an empty table gives an empty one.
+null text is treated as empty but stays null, a long text is judged whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens import storage
 from rosterlens.llm.corpus import one_row_per_id
 from rosterlens.llm.decontamination import measure_contamination
 from rosterlens.llm.packing import pack_pieces
@@ -17,7 +20,9 @@ from rosterlens.llm.queries import judge_quality, read_corpus_table, training_pi
 from rosterlens.llm.secret_scan import redact_secrets
 from rosterlens.llm.simhash import group_near_duplicates
 from rosterlens.llm.staging import broadcast_if_small, keep
-from rosterlens.storage import new_folder, write_table
+from rosterlens.sources.tables import table_path
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +62,42 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Run all stages on the folder's documents. Each result is written under ``folder`` and read by the next stage."""
-    folder, rows = folder or new_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
+    """Run all stages on the folder's documents and return the last one's result. See :func:`run_stages`."""
+    return run_stages(spark, sf_dir, folder)[STAGES[-1][0]]
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Each stage's result, which is written under ``<folder>/<stage>`` and read from there by the next stage.
+
+    A rerun into the same folder reuses the stages that finished on the same input files, so it resumes after a
+    failure; after a change to a stage's code, name a new folder. Without a folder the tables last until the
+    application ends.
+    """
+    folder, rows, results = folder or storage.session_folder(spark, "corpus"), read_corpus_table(spark, sf_dir), {}
+    source = "".join(storage.fingerprint(spark, table_path(sf_dir, name)) for name in _INPUTS)
     for name, stage in STAGES:
-        rows = write_table(stage(spark, rows, sf_dir), f"{folder}/{name}")
-    return rows
+        table = _finished_table(spark, f"{folder}/{name}", source)
+        table = table or _write_stage(stage(spark, rows, sf_dir), f"{folder}/{name}", source)
+        rows = results[name] = spark.read.parquet(table)
+        source = posixpath.basename(table)
+    return results
+
+
+def _finished_table(spark: SparkSession, parent: str, source: str) -> str | None:
+    tables = (f"{parent}/{name}" for name in sorted(storage.list_names(spark, parent)))
+    return next((table for table in tables if storage.exists(spark, f"{table}/_from_{source}")), None)
+
+
+def _write_stage(rows: DataFrame, parent: str, source: str) -> str:
+    """Write a new table, and only then stamp it with what it was made from."""
+    table = storage.own_folder(rows.sparkSession, "table", parent)
+    try:
+        rows.write.parquet(table, mode="append")
+    except BaseException:
+        storage.remove_own_folder(table)
+        raise
+    storage.create_file(rows.sparkSession, f"{table}/_from_{source}", source)
+    return table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -1,3 +1,7 @@
+import os
+import shutil
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +15,8 @@ SCHEMA = "doc_id long, text string, n_chars long"
 
 
 def test_each_stage_narrows_the_sample(spark, sample_dir, tmp_path):
-    packed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
+    *stored, packed = corpus_pipeline.run_stages(spark, sample_dir, str(tmp_path)).values()
     docs = read_corpus_table(spark, sample_dir)
-    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(rows.dtypes == docs.dtypes for rows in stored)
 
     given, good, distinct, clean, redacted = (by_id(rows, "text") for rows in (docs, *stored))
@@ -45,3 +48,39 @@ def test_planted_cases_among_odd_rows(spark, sample_dir):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_documents(spark, sample_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, literal_table(spark, [], SCHEMA), sample_dir).collect() == []
+
+
+def test_every_stage_judges_a_very_long_text_whole(spark, sample_dir):
+    passages = " ".join(sample_texts(sample_dir, "benchmark", "item_id").values())
+    # The password is made up for the test.
+    texts = {1: prose(1, 200_000) + " password=made-up-1", 2: prose(1, 200_000), 3: f"{prose(3, 9000)} {passages * 10}"}
+    docs = literal_table(spark, [(*entry, 0) for entry in texts.items()], SCHEMA)
+    good, distinct, clean, redacted, pieces = (stage(spark, docs, sample_dir) for _, stage in corpus_pipeline.STAGES)
+    assert by_id(good, "text").items() <= texts.items()
+    assert by_id(distinct, "n_chars").keys() == {1, 3} and by_id(clean, "n_chars").keys() == {1, 2}
+    assert by_id(redacted, "text")[1] == texts[2] + " password=<SECRET>"
+    assert pieces.where("doc_id = 2").agg(F.sum("length")).first()[0] > 200_000
+
+
+def test_a_rerun_resumes_after_a_failure_and_starts_over_after_new_input(spark, sample_dir, tmp_path, monkeypatch):
+    def stage(number, spark, docs, data_dir):
+        started.append(number)
+        is_sound = F.lit(number not in failing) | F.raise_error("planned failure").cast("boolean")
+        return docs.where((F.col("doc_id") != number) & is_sound)
+
+    def run():
+        started.clear()
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").count()
+
+    for name in ("documents", "labels", "benchmark"):
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"stage{n}", partial(stage, n)) for n in range(1, 6)])
+    started, failing, n_kept = [], [4], read_corpus_table(spark, sample_dir).count() - 5
+    with pytest.raises(Exception, match="planned failure"):
+        run()
+    failing.clear()
+    assert (run(), started) == (n_kept, [4, 5])
+    assert (run(), started) == (n_kept, [])
+    assert len(list(tmp_path.glob("out/*/*"))) == 5
+    os.utime(tmp_path / "benchmark.parquet", (0, 0))
+    assert (run(), started) == (n_kept, [1, 2, 3, 4, 5])
