@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents with a positional inverted index, in built-in functions only.
 
 The index stores a posting for every word of the corpus. A phrase is looked up by its rarest words: their postings,
-each moved back by the word's offset in the phrase, agree where the phrase can start. Common words thus never reach
-a shuffle. The few places left are then compared with the phrase word by word.
+each moved back by the word's offset in the phrase, agree where the phrase can start. A posting also hints at the
+next word, which rules out most of them before they are shuffled. The few places left are then compared with the
+phrase word by word, in passages of bounded length. Bloom filters keep other terms and texts out of the shuffles.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.corpus import lower_ascii, texts_of
-from rosterlens.llm.staging import Store, broadcast_if_small, keep, scratch_tables
+from rosterlens.llm.staging import Store, broadcast_if_small, keep, scratch_tables, screen
 
 # Runs of digits, ASCII letters and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -21,6 +22,11 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MAX_LISTS = 3
 _MAX_LIST_RATIO = 8
 
+# About one posting in so many has the right hint by chance.
+_HINT_ODDS = 32
+
+_PASSAGE_WORDS = 256
+
 
 def measure_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, slop: int = 0
@@ -30,11 +36,12 @@ def measure_contamination(
     Each run of ``window`` words of a benchmark item (``item_id``, ``text``) is searched for; a shorter item is
     searched for whole. ``n_hit`` counts the document's words inside any occurrence, and it is ``contaminated`` if
     these are at least ``min_percent`` of its words. Texts without words, null ones too, match nothing. A repeated
-    item is listed once, and one without an id hits words but isn't listed. For ``slop`` see ``find_phrases``.
+    item is listed once, and one without an id hits words but isn't listed. A long text needs memory in proportion to
+    its length, however many matches it has. For ``slop`` see ``find_phrases``.
     """
     texts = texts_of(docs)
     with scratch_tables(docs.sparkSession, "decontamination") as store:
-        index = store(positional_index(texts))
+        index = store(_postings(texts))
         windows = store(_windows(benchmark, window))
         matches = _find_phrases(index, texts, windows, slop, store)
 
@@ -44,7 +51,7 @@ def measure_contamination(
             .groupBy("doc_id")
             .agg(_covered(F.collect_set(span)).alias("covered"), F.collect_set("item_id").alias("item_ids"))
         )
-        lengths = index.groupBy("doc_id").agg(F.count("*").alias("n_words"))
+        lengths = index.where(F.col("hint").isNull()).selectExpr("doc_id", "position + 1L AS n_words")
         counted = texts.select("doc_id").join(lengths, "doc_id", "left").fillna(0).join(hits, "doc_id", "left")
         # With slop, the last occurrence can reach past the end of the document.
         n_hit = F.col("covered.words") - F.greatest(F.col("covered.end") - F.col("n_words"), F.lit(0))
@@ -55,9 +62,11 @@ def measure_contamination(
 
 
 def positional_index(docs: DataFrame) -> DataFrame:
-    """A posting for each word: ``term`` (its hash with A-Z lower-cased), ``doc_id`` and ``position`` from 0."""
-    words = texts_of(docs).select("doc_id", F.posexplode(_words(F.col("text"))).alias("position", "word"))
-    return words.select(F.xxhash64(lower_ascii(F.col("word"))).alias("term"), "doc_id", "position")
+    """A posting for each word: ``term`` (its hash with A-Z lower-cased), ``doc_id``, ``position`` and ``hint``.
+
+    Positions count from 0. The hint is one byte about the next word, and null for a text's last.
+    """
+    return _postings(texts_of(docs))
 
 
 def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -70,54 +79,76 @@ def find_phrases(index: DataFrame, docs: DataFrame, phrases: DataFrame, slop: in
         return keep(_find_phrases(index, texts_of(docs), phrases, slop, store), "phrase-matches")
 
 
+def _postings(texts: DataFrame) -> DataFrame:
+    words = _each_word(texts.select("doc_id", _words(F.col("text")).alias("words")), "position")
+    return words.select(F.xxhash64(lower_ascii(F.col("word"))).alias("term"), "doc_id", "position", "hint")
+
+
+def _each_word(rows: DataFrame, position: str) -> DataFrame:
+    """A row for each of the ``words``. Its ``hint`` holds bits of the next one's size and initial, but not its case."""
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    hint = F.octet_length("pair.next").bitwiseAND(7) * 32 + F.ascii("pair.next").bitwiseAND(31)
+    exploded = rows.select(*rows.drop("words").columns, F.posexplode(pairs).alias(position, "pair"))
+    return exploded.withColumns({"word": F.col("pair.word"), "hint": hint}).drop("pair")
+
+
 def _find_phrases(index: DataFrame, texts: DataFrame, phrases: DataFrame, slop: int, store: Store) -> DataFrame:
     phrases = store(phrases.select("words").distinct().withColumn("phrase", F.monotonically_increasing_id()))
-    probes = broadcast_if_small(store(_rarest_terms(index, phrases, store)), 64)
+    probes = store(_rarest_terms(index, phrases, slop, store))
 
     starts = F.array(*[F.col("position") - F.col("offset") + shift for shift in range(-slop, slop + 1)])
-    candidates = (
-        index.join(probes, "term")
+    candidates = store(
+        screen(index, probes, "term")
+        .join(broadcast_if_small(probes, 64), "term")
+        .where(F.col("wanted_hint").isNull() | (F.col("hint") == F.col("wanted_hint")))
         .withColumn("start", F.explode(starts))
         .where(F.col("start") >= 0)
         .groupBy("doc_id", "phrase", "start", "length", "all_lists")
         .agg(F.bit_or("list").alias("lists"))
         .where(F.col("lists") == F.col("all_lists"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("phrase", "start", "length")).alias("places"))
+        .selectExpr("doc_id", "phrase", "start", "length", f"int(start DIV {_PASSAGE_WORDS}) AS passage")
     )
 
     def is_near(word: Column, offset: Column) -> Column:
-        return F.array_contains(F.array(*[F.get("nearby", offset + shift) for shift in range(2 * slop + 1)]), word)
+        around = [lower_ascii(F.get("nearby", offset + shift)) for shift in range(2 * slop + 1)]
+        return F.when(offset == 0, around[slop] == word).otherwise(F.array_contains(F.array(*around), word))
 
-    around = F.sequence(F.col("start") - slop, F.col("start") + F.col("length") - 1 + slop)
-    nearby = F.transform(around, lambda position: lower_ascii(F.get("text_words", position))).alias("nearby")
-    # As the output of a generator, the words around a place are fetched once and not for every comparison.
+    longest = phrases.agg(F.max(F.size("words"))).first()[0] or 0
+    nearby = F.slice("passage_words", F.col("start") % _PASSAGE_WORDS + 1, F.col("length") + 2 * slop)
     return (
-        texts.join(candidates, "doc_id")
-        .select("doc_id", "places", _words(F.col("text")).alias("text_words"))
-        .select("doc_id", "text_words", F.inline("places"))
-        .select("doc_id", "phrase", "start", F.inline(F.array(F.struct(nearby))))
+        _passages(screen(texts, candidates, "doc_id"), before=slop, after=longest + slop)
+        .join(candidates, ["doc_id", "passage"])
+        .select("doc_id", "phrase", "start", nearby.alias("nearby"))
         .join(broadcast_if_small(phrases, _phrase_bytes()), "phrase")
-        .where((F.get("nearby", slop) == F.get("words", 0)) & F.forall(F.transform("words", is_near), lambda x: x))
+        .where(F.forall(F.transform("words", is_near), lambda is_there: is_there))
         .select("doc_id", "start", "words")
     )
 
 
-def _rarest_terms(index: DataFrame, phrases: DataFrame, store: Store) -> DataFrame:
+def _passages(texts: DataFrame, before: int, after: int) -> DataFrame:
+    """Each text's words in numbered passages, each with so many of the words before and after it."""
+    padded = F.concat(F.array_repeat(F.lit(None).cast("string"), before), _words(F.col("text"))).alias("padded")
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("padded"), F.lit(1)), F.lit(_PASSAGE_WORDS))
+    passages = F.transform(firsts, lambda first: F.slice("padded", first, before + _PASSAGE_WORDS + after))
+    return texts.select("doc_id", padded).select("doc_id", F.posexplode(passages).alias("passage", "passage_words"))
+
+
+def _rarest_terms(index: DataFrame, phrases: DataFrame, slop: int, store: Store) -> DataFrame:
     """The terms to look each phrase up by. ``list`` is a bit of its own for each, and ``all_lists`` their sum."""
-    words = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
-    terms = words.withColumn("term", F.xxhash64("word"))
-    vocabulary = broadcast_if_small(store(terms.select("term").distinct()), 16)
-    frequencies = store(index.join(vocabulary, "term", "semi").groupBy("term").count())
+    words = _each_word(phrases.withColumn("length", F.size("words")), "offset")
+    # With slop, the phrase's next word needn't be the text's.
+    terms = words.withColumns({"term": F.xxhash64("word"), "wanted_hint": F.when(F.lit(slop == 0), F.col("hint"))})
+    frequencies = store(screen(index, terms, "term").groupBy("term").count())
 
+    size = F.coalesce("count", F.lit(0)) / F.when(F.col("wanted_hint").isNull(), 1).otherwise(_HINT_ODDS)
     phrase = Window.partitionBy("phrase")
-    rank = F.row_number().over(phrase.orderBy("count", "offset"))
+    rank = F.row_number().over(phrase.orderBy("size", "offset"))
     return (
         terms.join(frequencies, "term", "left")
-        .fillna(0, "count")
-        .withColumns({"rank": rank, "shortest": F.min("count").over(phrase)})
-        .where((F.col("rank") <= _MAX_LISTS) & (F.col("count") <= _MAX_LIST_RATIO * F.col("shortest")))
-        .select("term", "phrase", "length", "offset", F.expr("shiftleft(1, rank)").alias("list"))
+        .withColumn("size", size)
+        .withColumns({"rank": rank, "shortest": F.min("size").over(phrase)})
+        .where((F.col("rank") <= _MAX_LISTS) & (F.col("size") <= _MAX_LIST_RATIO * F.col("shortest")))
+        .select("term", "wanted_hint", "phrase", "length", "offset", F.expr("shiftleft(1, rank)").alias("list"))
         .withColumn("all_lists", F.sum("list").over(phrase))
     )
 

@@ -9,7 +9,8 @@ from rosterlens.llm import staging
 from rosterlens.llm.decontamination import find_phrases, measure_contamination, positional_index
 from rosterlens.llm.queries import contamination_report
 from rosterlens.sources.tables import literal_table
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts
+from rosterlens.storage import write_table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts, shuffled_bytes
 from tests.support.compare import rows_of
 
 
@@ -89,3 +90,20 @@ def test_report_on_the_sample(spark, sample_dir):
     report = contamination_report(spark, sample_dir)
     assert by_id(report, *report.columns[1:]) == expected
     assert any(row[-1] for row in expected.values())
+
+
+def test_very_long_texts_that_match_everywhere(spark, as_on_a_cluster):
+    items = [*[(seed, prose(seed, 100)) for seed in range(200)], (200, "zz " * 13)]
+    texts = {1: " ".join(text for _, text in items[:200] * 10), 2: "zz " * 200_000, 3: prose(-1, 50)}
+    measured = measure_contamination(documents(spark, texts), literal_table(spark, items, "item_id long, text string"))
+    assert by_id(measured, "n_words", "n_hit", "item_ids", "contaminated") == dict(plain_contamination(texts, items))
+
+
+def test_clean_texts_and_common_words_are_not_shuffled(spark, tmp_path, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_BYTES", 0)
+    texts = {seed: prose(seed, 5000).replace(" a", " the a") for seed in range(150)}
+    benchmark = literal_table(spark, [(1, "the xx the yy")], "item_id long, text string")
+    docs = write_table(documents(spark, texts | {-1: "The xx the yy"}), f"{tmp_path}/docs")
+    before = shuffled_bytes(spark)
+    assert rows_of(measure_contamination(docs, benchmark).where("contaminated"), "doc_id") == [(-1,)]
+    assert shuffled_bytes(spark) - before < 0.02 * sum(map(len, texts.values()))
