@@ -2,10 +2,12 @@
 
 Each rule's pattern gives a Boolean trigram query. Intersecting the posting lists names the documents that can
 match, and only these are searched with the pattern. A rule without mandatory trigrams searches every document.
+Bloom filters keep the other texts out of the shuffles.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.functions.text import lower_case
 from rosterlens.llm.corpus import one_row_per_id, texts_of
-from rosterlens.llm.staging import keep
+from rosterlens.llm.staging import keep, screen
 from rosterlens.llm.trigram_queries import ANY_TEXT, Query, trigram_query
 from rosterlens.operators.joins import union_all
 
@@ -72,7 +74,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         trigrams = {trigram for query in indexed.values() for alternative in query for trigram in alternative}
         candidates = keep(_intersect(trigram_postings(texts, trigrams), indexed), "secret-candidates")
         chosen = {number: F.getbit(f"rule_{number}", _bit()) == 1 for number in indexed}
-        matches.append(_verify(texts.withColumn("block", _block()).join(candidates, "block"), rules, chosen))
+        first = F.shiftleft("block", 6)
+        in_blocks = candidates.withColumn("doc_id", F.explode(F.sequence(first, first + 63)))
+        suspects = screen(texts, in_blocks.where(reduce(operator.or_, chosen.values())), "doc_id")
+        matches.append(_verify(suspects.withColumn("block", _block()).join(candidates, "block"), rules, chosen))
 
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc_id", "rule").orderBy("number"))
     kind, least = (F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "min_length"))
@@ -108,10 +113,12 @@ def redact_secrets(
     stretch = F.struct(F.coalesce("reach", F.lit(0)).alias("start"), F.col("start").alias("end"))
     stretches = F.collect_list(F.when(F.col("reach").isNull() | (F.col("reach") < F.col("start")), stretch))
     edits = found.groupBy("doc_id").agg(F.sort_array(stretches).alias("stretches"), F.max("end").alias("tail"))
+    edits = keep(edits, "secret-edits")
+    whole = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
 
     # Looking characters up in an array keeps the cost linear however many secrets a text has.
     characters = F.when(F.col("tail").isNotNull(), F.split("row.text", "")).alias("characters")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(keep(edits, "secret-edits"), "doc_id", "left")
+    rows = screen(whole, edits, "doc_id").join(edits, "doc_id", "left")
 
     def kept(part: Column) -> Column:
         letters = F.transform(F.sequence(part["start"], part["end"] - 1), lambda at: F.get("characters", at))
@@ -123,7 +130,8 @@ def redact_secrets(
     if length_column:
         length = F.length("redacted").cast(docs.schema[length_column].dataType)
         edited = edited.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
-    return rows.select("*", characters).withColumn("redacted", redacted).select(edited.alias("row")).select("row.*")
+    suspects = rows.select("*", characters).withColumn("redacted", redacted).select(edited.alias("row"))
+    return suspects.union(screen(whole, edits, "doc_id", "anti").select("row")).select("row.*")
 
 
 def _block() -> Column:

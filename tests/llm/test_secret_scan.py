@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from rosterlens.llm.queries import secret_report
 from rosterlens.llm.secret_scan import BASE_RULES, RULES, find_secrets, redact_secrets, trigram_postings
 from rosterlens.llm.trigram_queries import ANY_TEXT, trigram_query
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, sample_texts
+from rosterlens.storage import write_table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts, shuffled_bytes
 from tests.support.compare import rows_of
 
 # Every credential in this file is made up for the test.
@@ -106,3 +107,12 @@ def test_report_on_the_sample(spark, sample_dir):
 
     found = by_id(secret_report(spark, sample_dir), "n_assign", "n_access", "n_hex", "base_sha256")
     assert found == {doc_id: expected(plain_spans(text)) for doc_id, text in sample_texts(sample_dir).items()}
+
+
+def test_texts_without_candidates_are_not_shuffled(spark, tmp_path, as_on_a_cluster):
+    # These letters spell no rule's trigrams.
+    texts = {seed: prose(seed, 3000, "cdfjlmnqvz") for seed in range(200)}
+    docs = write_table(documents(spark, texts | {70: ACCESS_KEY}), f"{tmp_path}/docs")
+    before = shuffled_bytes(spark)
+    assert by_id(redact_secrets(docs), "text") == texts | {70: "<SECRET>"}
+    assert shuffled_bytes(spark) - before < 0.02 * sum(map(len, texts.values()))
