@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterlens.llm.reply_trees import MESSAGE, PATH, best_paths, one_row_per_message
+from rosterlens.llm.reply_trees import CONTENT, PATH, ReplyTrees, best_paths
+from rosterlens.llm.staging import broadcast_if_small, keep
+from rosterlens.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,11 @@ class ChatTemplate:
 
     def escape(self, text: Column | str) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._first_characters(), r"$1\\")
+        return self._rewrite(text, "", r"$1\\")
 
     def unescape(self, text: Column | str) -> Column:
         """The text that ``escape`` was given."""
-        return F.regexp_replace(text, self._first_characters() + r"\\", "$1")
+        return self._rewrite(text, "\\", "$1")
 
     def read_turns(self, text: Column | str = "text") -> Column:
         """The ``role`` and ``text`` of each turn of a formatted text, as they were before escaping."""
@@ -60,14 +64,18 @@ class ChatTemplate:
         """What lies under each span of the loss mask, as it was before escaping."""
         return F.transform(spans, lambda at: self.unescape(F.substr(text, at["start"] + 1, at["end"] - at["start"])))
 
-    def _first_characters(self) -> str:
-        starts = [rf"{_quoted(control[0])}(?=\\*+{_quoted(control[1:])})" for control in self.controls]
-        # The class in front lets the search pass over ordinary characters without trying each control string.
-        return f"(?=[{''.join(_quoted(control[0]) for control in self.controls)}])({'|'.join(starts)})"
+    def _rewrite(self, text: Column | str, after: str, replacement: str) -> Column:
+        """Replace the first character of each control string, however it is escaped, and what comes ``after`` it."""
+        text = F.col(text) if isinstance(text, str) else text
+        starts = "|".join(rf"{_quoted(control[0])}(?=\\*+{_quoted(control[1:])})" for control in self.controls)
+        # Few texts have any such character, and looking for one is far cheaper than the pattern.
+        found = [text.contains(first + after) for first in sorted({control[0] for control in self.controls})]
+        rewritten = F.regexp_replace(text, f"({starts}){_quoted(after)}", replacement)
+        return F.when(reduce(operator.or_, found), rewritten).otherwise(text)
 
 
 def format_conversations(
-    messages: DataFrame,
+    trees: ReplyTrees,
     template: ChatTemplate = ChatTemplate(),
     branches: int | None = 1,
     learned_roles: Collection[str] = ("assistant",),
@@ -75,17 +83,38 @@ def format_conversations(
 ) -> DataFrame:
     """Format each of the best ``branches`` paths of every reply tree, or all its paths, as one conversation.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``; other columns are
-    ignored. ``reply_trees.as_reply_trees`` makes them from plain turns, ``one_row_per_message`` says what becomes of
-    nulls and repeated rows, and ``best_paths`` how paths are ranked and ties broken. No messages give no rows.
+    The two constructors of ``ReplyTrees`` say what becomes of nulls, repeated rows and other columns, and
+    ``best_paths`` how paths are ranked and ties broken. No messages give no rows.
 
     Returns ``conv_id``, ``branch``, ``leaf_id``, ``score``, ``n_turns``, ``part``, ``n_parts``, ``text`` and
     ``loss_spans``: the ``start`` and exclusive ``end``, in code points, of each text of a learned role, empty ones
     too. No text is shortened. A conversation is one row, part 0, unless it has over ``turns_per_row`` turns: then
     it goes on in further parts, which other tasks build.
     """
-    messages = one_row_per_message(messages)
-    turns = best_paths(messages, branches).join(messages.select(*MESSAGE, "role", "text"), MESSAGE)
+    paths, contents = best_paths(trees.replies, branches), trees.contents
+    # Finding a text's paths and building them takes one shuffle if a tree and its paths fit a task, and else two.
+    sizes = trees.replies.select("conv_id").union(paths.select("conv_id")).groupBy("conv_id").count()
+    large = keep(sizes.where(F.col("count") > 2 * turns_per_row).select("conv_id"), "large-trees")
+    write = partial(_write_paths, template=template, learned_roles=learned_roles, turns_per_row=turns_per_row)
+    if large.isEmpty():
+        return write(_tree_by_tree(paths, contents))
+
+    large = broadcast_if_small(large, 16)
+    together = _tree_by_tree(*(rows.join(large, "conv_id", "anti") for rows in (paths, contents)))
+    spread = join_lookup(paths, contents.join(large, "conv_id", "semi").dropDuplicates(CONTENT), CONTENT)
+    return write(together).union(write(spread))
+
+
+def _tree_by_tree(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """The paths with their roles and texts, partitioned by tree. A join would partition them by content instead."""
+    rows = paths.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    known = {name: F.first(name, ignorenulls=True).over(Window.partitionBy(*CONTENT)) for name in ("role", "text")}
+    return rows.withColumns(known).where(F.col("branch").isNotNull())
+
+
+def _write_paths(
+    turns: DataFrame, template: ChatTemplate, learned_roles: Collection[str], turns_per_row: int
+) -> DataFrame:
     turns = turns.select(
         *PATH,
         "depth",

@@ -23,7 +23,7 @@ MIN_QUALITY = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -7,83 +7,113 @@ messages on the chosen paths. Only ids and scores take part, and no tree or path
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.corpus import one_row_per_id, text_or_empty
 from rosterlens.llm.staging import Store, keep, scratch_tables
-from rosterlens.llm.turns import numbered_turns
+from rosterlens.llm.turns import clean_turns
 from rosterlens.operators.joins import union_all
 from rosterlens.operators.numbering import number_rows
 
 MESSAGE = ["conv_id", "message_id"]
+CONTENT = ["conv_id", "content_id"]
 PATH = ["conv_id", "branch", "leaf_id", "score", "n_turns"]
 
 # What a link adds up over the messages from its own up to, but not including, its ancestor.
 _SUMS = ("n_turns", "n_scores", "total_score")
 
 
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Conversations of plain turns, read as in ``turns.numbered_turns``, as trees in which each answers the last."""
-    links = {"message_id": F.col("place"), "parent_id": F.col("place") - 1, "score": F.lit(None).cast("double")}
-    return numbered_turns(turns).withColumns(links).drop("turn", "place")
-
+class ReplyTrees(NamedTuple):
+    """The shape of the trees, apart from their texts, so that finding paths moves none of these.
 
-def one_row_per_message(messages: DataFrame) -> DataFrame:
-    """``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text`` of the messages with both ids.
-
-    A null role or text is empty, and a score that isn't finite is null. Of rows that share both ids, that with the
-    greatest text stays.
+    ``replies`` has ``MESSAGE``, ``parent_id``, ``score`` and ``content_id``. ``contents`` has ``CONTENT``, ``role``
+    and ``text``, and may repeat rows.
     """
-    ids, score = [F.col(name).cast("long") for name in (*MESSAGE, "parent_id")], F.col("score").cast("double")
-    finite = F.when(F.abs(score) < float("inf"), score).alias("score")
-    rows = messages.select(*ids, finite, text_or_empty("role"), text_or_empty("text")).dropna(subset=MESSAGE)
-    return one_row_per_id(rows.withColumn("key", F.struct(*MESSAGE)), "key").drop("key")
-
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The messages on each tree's best ``branches`` paths, or all: ``PATH``, ``message_id`` and ``depth`` from 0.
-
-    ``messages`` is the result of ``one_row_per_message``. One whose parent is null or not in its ``conv_id`` is a
-    root; those that a cycle of replies cuts off from every root are on no path. A path's ``score`` is the mean of
-    its messages' scores. ``branch`` ranks from 1: by score, nulls last, then the longer path, then the smaller leaf.
+    replies: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def from_messages(cls, messages: DataFrame) -> ReplyTrees:
+        """From ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``, ignoring other columns.
+
+        A null role or text is empty, and a score that isn't finite is null. A row that lacks either of its own ids
+        is left out, and of rows that share both, that with the greatest text stays.
+        """
+        ids, score = [F.col(name).cast("long") for name in (*MESSAGE, "parent_id")], F.col("score").cast("double")
+        finite = F.when(F.abs(score) < float("inf"), score).alias("score")
+        rows = messages.select(*ids, finite, text_or_empty("role"), text_or_empty("text")).dropna(subset=MESSAGE)
+        rows = one_row_per_id(rows.withColumns({"key": F.struct(*MESSAGE), "content_id": F.col("message_id")}), "key")
+        return cls(rows.drop("key", "role", "text"), rows.select(*CONTENT, "role", "text"))
+
+    @classmethod
+    def from_turns(cls, turns: DataFrame) -> ReplyTrees:
+        """From plain conversations, read as in ``turns.clean_turns``, in which each turn answers the one before.
+
+        Ties in turn and role go by the first 32 characters of the text, and then by a hash of all of it.
+        """
+        rows = clean_turns(turns).withColumn("content_id", F.xxhash64("turn", "role", "text"))
+        order = rows.select("conv_id", "turn", "role", F.substring("text", 1, 32).alias("opening"), "content_id")
+        links = {"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")}
+        replies = number_rows(order, order.columns, "message_id").select(*MESSAGE, "content_id").withColumns(links)
+        return cls(replies, rows.drop("turn"))
+
+
+def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The messages on each tree's best ``branches`` paths, or all: ``PATH``, both ids and ``depth`` from 0.
+
+    A message whose parent is null or not in its ``conv_id`` is a root; those that a cycle of replies cuts off from
+    every root are on no path. A path's ``score`` is the mean of its messages' scores. ``branch`` ranks from 1: by
+    score, nulls last, then the longer path, then the smaller leaf.
     """
-    with scratch_tables(messages.sparkSession, "reply-trees") as store:
-        replies = store(messages.select(*MESSAGE, "parent_id", "score"))
+    with scratch_tables(replies.sparkSession, "reply-trees") as store:
+        replies = store(replies)
         rooted, jumps = _climb(replies, store)
 
         answered = replies.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         score = F.try_divide("total_score", "n_scores").alias("score")
-        leaves = store(rooted.join(answered, MESSAGE, "anti").select(*MESSAGE, score, "n_turns"))
-        ranked = number_rows(leaves, [F.desc("score"), F.desc("n_turns"), "message_id"], "branch", ["conv_id"])
-        chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-
+        leaves = rooted.join(answered, MESSAGE, "anti").select(*MESSAGE, "content_id", score, "n_turns")
+        ends = {"leaf_id": F.col("message_id"), "depth": F.col("n_turns") - 1}
+        found = [keep(_rank(leaves, branches).withColumns(ends), "reply-paths")]
         # Going from the longest jump to the shortest, each halves the gaps between the messages found so far.
-        found = [store(chosen.withColumns({"leaf_id": F.col("message_id"), "depth": F.col("n_turns") - 1}))]
         for power, jump in reversed(list(enumerate(jumps))):
-            landed = {"message_id": F.col("ancestor"), "depth": F.col("depth") - 2**power}
-            found.append(store(union_all(found).join(jump, MESSAGE).withColumns(landed).drop("ancestor")))
-        return keep(union_all(found).select(*PATH, "message_id", "depth"), "reply-paths")
+            depth = (F.col("depth") - 2**power).alias("depth")
+            found.append(keep(union_all(found).join(jump, MESSAGE).select(*PATH, "ancestor.*", depth), "reply-paths"))
+        return union_all(found).select(*PATH, "message_id", "content_id", "depth")
 
 
 def _climb(replies: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's sums up to its root, and for each power of two the ``ancestor`` so many replies above."""
-    parents = replies.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor"))
+    ids = F.struct("message_id", "content_id").alias("ancestor")
+    parents = replies.select("conv_id", F.col("message_id").alias("parent_id"), ids)
     own = [F.lit(1).cast("long"), F.col("score").isNotNull().cast("long"), F.coalesce("score", F.lit(0.0))]
     links = replies.join(parents, ["conv_id", "parent_id"], "left").withColumns(dict(zip(_SUMS, own)))
 
     rooted, jumps, n_climbing = [], [], None
     while True:
-        links = store(links.select(*MESSAGE, "ancestor", *_SUMS))
-        rooted.append(links.where(F.col("ancestor").isNull()))
-        climbing = links.where(F.col("ancestor").isNotNull())
+        links = store(links.select(*MESSAGE, "content_id", "ancestor", *_SUMS))
+        rooted.append(links.where(F.col("ancestor.message_id").isNull()))
+        climbing = links.where(F.col("ancestor.message_id").isNotNull())
         n_before, n_climbing = n_climbing, climbing.count()
         # If no link has reached a root, all that are left go round in cycles.
         if n_climbing in (0, n_before):
             return union_all(rooted), jumps
         jumps.append(climbing.select(*MESSAGE, "ancestor"))
         above = union_all([climbing, *rooted]).select(
-            "conv_id", F.col("message_id").alias("ancestor"), F.struct("ancestor", *_SUMS).alias("above")
+            "conv_id", F.col("message_id").alias("reached"), F.struct("ancestor", *_SUMS).alias("above")
         )
+        doubled = climbing.withColumn("reached", F.col("ancestor.message_id")).join(above, ["conv_id", "reached"])
         sums = {name: F.col(name) + F.col("above")[name] for name in _SUMS}
-        links = climbing.join(above, ["conv_id", "ancestor"]).withColumns({"ancestor": F.col("above.ancestor"), **sums})
+        links = doubled.withColumns({"ancestor": F.col("above.ancestor"), **sums})
+
+
+def _rank(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """Spark cuts a tree's leaves down to the best before it shuffles them. To rank them all, a range sort is used."""
+    order = [F.desc("score"), F.desc("n_turns"), "message_id"]
+    if branches is None:
+        return number_rows(leaves, order, "branch", ["conv_id"])
+    ranked = leaves.withColumn("branch", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    return ranked.where(F.col("branch") <= branches).withColumn("branch", F.col("branch").cast("long"))

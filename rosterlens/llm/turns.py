@@ -16,15 +16,21 @@ from rosterlens.llm.corpus import text_or_empty
 from rosterlens.llm.staging import keep
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """The turns with a ``place`` that counts through all conversations in order, without gaps.
+def clean_turns(turns: DataFrame) -> DataFrame:
+    """The four columns, without any others. A null role or text is empty, and a row without a ``conv_id`` is left out.
 
-    A conversation runs by ``turn``, nulls first, with ties by role and then text. Repeated rows all stay. A null
-    role or text is empty, a row without a ``conv_id`` is left out, and other columns are ignored. A range sort
-    spreads a long conversation over as many tasks as it needs.
+    Repeated rows all stay. A conversation runs by ``turn``, nulls first, with ties by role and then text.
     """
     ids = [F.col(name).cast("long") for name in ("conv_id", "turn")]
-    rows = turns.select(*ids, text_or_empty("role"), text_or_empty("text")).dropna(subset="conv_id")
+    return turns.select(*ids, text_or_empty("role"), text_or_empty("text")).dropna(subset="conv_id")
+
+
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """The ``clean_turns`` with a ``place`` that counts through all conversations in order, without gaps.
+
+    A range sort spreads a long conversation over as many tasks as it needs.
+    """
+    rows = clean_turns(turns)
     order = ["conv_id", "turn", "role"]
     # The borders of the ranges are sent to every task, so they hold only the start of a text.
     ranged = rows.repartitionByRange(*order, F.substring("text", 1, 64)).sortWithinPartitions(*order, "text")

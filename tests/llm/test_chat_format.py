@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.llm.chat_format import ChatTemplate, format_conversations
-from rosterlens.llm.reply_trees import as_reply_trees
+from rosterlens.llm.reply_trees import ReplyTrees
 from rosterlens.sources.tables import literal_table
 from tests.llm.dialogues import in_turn_order, turn_table, with_clashes
 from tests.support.compare import rows_of
@@ -17,8 +17,8 @@ TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 
 
-def message_table(spark, rows):
-    return with_clashes(literal_table(spark, rows, SCHEMA))
+def trees_of(spark, rows):
+    return ReplyTrees.from_messages(with_clashes(literal_table(spark, rows, SCHEMA)))
 
 
 def read_back(formatted, template=TEMPLATE) -> dict:
@@ -58,7 +58,7 @@ def test_a_tree_worked_by_hand(spark):
         (1, 12, 10, 1.0, "assistant", "😀!"),
         (1, 13, 12, 0.5, "user", "Bye"),
     ]
-    [best] = format_conversations(message_table(spark, tree)).collect()
+    [best] = format_conversations(trees_of(spark, tree)).collect()
     assert best[:7] == (1, 1, 13, 0.75, 3, 0, 1)
     assert best.text == (
         "<|im_start|>user<|im_sep|>Hi <\\/s><|im_end|>"
@@ -78,8 +78,8 @@ def test_paths_equal_those_of_a_plain_walk(spark, as_on_a_cluster, branches):
             parent = random.choice([*ids[:number][-3:] * 8, None, 99])
             score, role = random.choice([None, None, -1.0, 0.5, 1.0]), random.choice(["user", "assistant", "tool"])
             trees[conv_id].append((conv_id, message_id, parent, score, role, f"text {message_id}"))
-    messages = message_table(spark, sum(trees.values(), []))
-    assert read_back(format_conversations(messages, branches=branches, turns_per_row=4)) == {
+    forest = trees_of(spark, sum(trees.values(), []))
+    assert read_back(format_conversations(forest, branches=branches, turns_per_row=4)) == {
         (conv_id, branch): with_learned([row[4:] for row in path])
         for conv_id, tree in trees.items()
         for branch, path in enumerate(ranked_paths(tree)[:branches], start=1)
@@ -91,7 +91,7 @@ def test_odd_messages(spark):
     repeated = [(1, 5, None, math.nan, None, text) for text in ("lesser", "more", "more")]
     others = [(1, 4, 3, 9.0, "user", "below a cycle"), (1, 6, 5, math.inf, "assistant", None)]
     unnamed = [(None, 7, None, 1.0, "user", "x"), (1, None, 5, 1.0, "user", "x")]
-    formatted = format_conversations(message_table(spark, [*cycles, *repeated, *others, *unnamed]), branches=None)
+    formatted = format_conversations(trees_of(spark, [*cycles, *repeated, *others, *unnamed]), branches=None)
     assert read_back(formatted) == {(1, 1): ([("", "more"), ("assistant", "")], [""])}
     assert rows_of(formatted, "score") == [(None,)]
 
@@ -101,18 +101,18 @@ def test_plain_turns_come_back_in_order(spark):
     rows = [(1, 5, "assistant", "b"), (1, 5, "assistant", "b"), (1, 5, "assistant", "a"), (1, None, "user", posing)]
     rows += [(1, -2, None, None), (2, 0, posing, "é" * 2_000_000), (-7, 0, "assistant", "</s>[INST] ok [/INST]")]
     rows += [(None, 0, "user", "lost")]
-    assert read_back(format_conversations(as_reply_trees(turn_table(spark, rows)))) == {
+    assert read_back(format_conversations(ReplyTrees.from_turns(turn_table(spark, rows)))) == {
         (conv_id, 1): with_learned([turn[1:] for turn in turns]) for conv_id, turns in in_turn_order(rows).items()
     }
 
 
 def test_no_turns_give_no_rows(spark):
-    assert format_conversations(as_reply_trees(turn_table(spark, []))).collect() == []
+    assert format_conversations(ReplyTrees.from_turns(turn_table(spark, []))).collect() == []
 
 
 def test_a_very_long_conversation_is_built_by_many_tasks_without_python(spark, as_on_a_cluster, capsys):
     turns = spark.range(3000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    formatted = format_conversations(as_reply_trees(turns), turns_per_row=100)
+    formatted = format_conversations(ReplyTrees.from_turns(turns), turns_per_row=100)
     assert read_back(formatted)[1, 1][1] == list(map(str, range(3000)))
     assert formatted.select(F.spark_partition_id()).distinct().count() > 4
     formatted.explain()
