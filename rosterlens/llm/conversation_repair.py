@@ -42,7 +42,7 @@ class Repair(NamedTuple):
 def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), segment_rows: int = 1024) -> Repair:
     """Edit each conversation into an optional system turn and pairs of user and assistant turns, or into nothing.
 
-    ``turns.numbered_turns`` says what becomes of nulls, ties, repeated rows and other columns. Roles are told
+    ``turns.clean_turns`` says what becomes of nulls, ties, repeated rows and other columns. Roles are told
     apart by their first character. A row's fault is the first of: ``blank`` (nothing but ASCII white space),
     ``duplicate`` (its role and text came earlier), ``truncated`` (it doesn't end with ``.``, ``!`` or ``?``). Texts
     are judged whole, however long. A row is kept, given the user or assistant role, or deleted, as blank and
@@ -147,8 +147,9 @@ def _apply_edits(edits: DataFrame, numbered: DataFrame) -> DataFrame:
     counted = edits.withColumns(
         {"turn": F.sum(made).over(conversation.orderBy("place")) - made, "n_turns": F.sum(made).over(conversation)}
     )
-    steps = counted.select("*", F.posexplode(F.split("audit", "")).alias("step", "edit")).where(F.col("edit") != "D")
-    steps = steps.select(
+    # The window has brought a conversation's segments together. They are spread again before they turn into rows.
+    steps = counted.repartition("place").select("*", F.posexplode(F.split("audit", "")).alias("step", "edit"))
+    steps = steps.where(F.col("edit") != "D").select(
         "conv_id",
         (F.col("place") + edits_other_than("I", earlier)).alias("place"),
         (F.col("turn") + edits_other_than("D", earlier)).alias("turn"),
