@@ -5,12 +5,12 @@ shards are cut by content, in a way that brings all copies of a window together.
 hash among its substrings of a fixed width, and neighbouring windows with the same anchor form a *segment*.
 
 1. A segment whose anchor occurs nowhere else holds no repeat. The windows of all others are candidates.
-2. Equal candidate segments are merged into the first of them, so that no group of copies fills a shard.
-3. Each merged segment is sent to the shard of its anchor, unless it would have nothing to be compared with there.
-4. The shard's suffix array and common prefixes name the windows that occur earlier.
+2. Each candidate segment is sent to the shard of its anchor.
+3. The shard's suffix array and common prefixes name the windows that occur earlier.
 
-Hashes only route the text; bytes decide. An anchor with too many distinct segments, as in a line that many
-documents quote, is routed again by hashes of whole windows, which spreads it evenly.
+Hashes only route the text; bytes decide. Under a *crowded* anchor, one with too many segments for a shard, equal
+segments are first merged into the earliest. If too many distinct ones are left, as in a line that many documents
+quote, they are routed again by hashes of whole windows, which spreads them evenly.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) ->
 
     A byte of the UTF-8 text is removed if it lies in a window that also starts earlier: in a document with a smaller
     id, or earlier in the same one. Spans are maximal, with ``start`` and exclusive ``end``, and can cut a character.
-    A null, empty or short text has none. An anchor that occurs over ``crowd`` times in distinct segments is routed
-    again, which changes no result.
+    A null, empty or short text has none. An anchor is crowded if it occurs over ``crowd`` times, which changes no
+    result.
     """
     pieces = texts_of(docs).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession, "repeats") as store:
@@ -79,17 +79,20 @@ def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> I
     for width in sorted({max(window // 3 - 1, 1), window}):
         with scratch_tables(pieces.sparkSession, "anchors") as store_briefly:
             segments = store_briefly(_segments(pieces, window, width))
+            merge = ((F.col("times") > crowd) | F.lit(width == window)).cast("long").alias("merge")
             # Distinct hashes fill all partitions alike, so they can be looked up without sorting the segments.
-            recurring = store_briefly(_shared_anchors(segments).select("anchor")).hint("shuffle_hash")
-            candidates = store(segments.join(recurring, "anchor", "semi"))
-        distinct = store(_distinct_texts(pieces, candidates, window))
-        yield marked(candidates, +1)
+            recurring = store_briefly(_shared_anchors(segments).select("anchor", merge)).hint("shuffle_hash")
+            candidates = store(segments.join(recurring, "anchor"))
+        with_texts = store(_candidate_texts(pieces, candidates, window))
+        distinct = store(_first_of_equal(with_texts.where("merge = 1"), window))
+        yield marked(candidates.where("merge = 1"), +1)
         yield marked(distinct, -1)
 
         shared = store(_shared_anchors(distinct))
         is_crowded = (F.col("times") > crowd) & F.lit(width < window)
         texts = distinct.select("anchor", *pieces.columns)
-        shards = clustered(texts.join(shared.where(~is_crowded), "anchor", "semi"), "anchor")
+        thinned = texts.join(shared.where(~is_crowded), "anchor", "semi")
+        shards = clustered(with_texts.where("merge = 0").select(texts.columns).union(thinned), "anchor")
         later = shards.mapInArrow(lambda batches: _later_windows(batches, window), "doc_id long, start long, end long")
         yield marked(store(later), +1)
 
@@ -153,28 +156,33 @@ def _doublings(width: int) -> Iterator[tuple[int, int]]:
         covered *= 2
 
 
-def _distinct_texts(pieces: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    """The first occurrence of each distinct candidate segment, with its ``text``."""
-    fields = ("anchor", "start", "end", "times")
+def _candidate_texts(pieces: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
+    """The candidate segments with their ``text``."""
+    fields = ("anchor", "start", "end", "times", "merge")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             data, offsets = flatten(block["text"])
-            (anchor, runs), (start, _), (end, _), (times, _) = (flatten(block[name]) for name in fields)
+            (anchor, start, end, times, merge), (runs, *_) = zip(*(flatten(block[name]) for name in fields))
             row, lengths = np.repeat(np.arange(len(block)), np.diff(runs)), end - start + window - 1
             doc_id, first_byte = block["doc_id"].to_numpy()[row], offsets[row] + start - block["piece"].to_numpy()[row]
             for first in range(0, len(row), _SEGMENTS_AT_ONCE):
                 some = slice(first, first + _SEGMENTS_AT_ONCE)
                 text = binaries(data[ranges(first_byte[some], lengths[some])], offsets_of(lengths[some]))
-                columns = [anchor[some], text, times[some], doc_id[some], start[some]]
-                yield pa.record_batch(columns, ["anchor", "text", "times", "doc_id", "start"])
+                columns = [anchor[some], text, times[some], merge[some], doc_id[some], start[some]]
+                yield pa.record_batch(columns, ["anchor", "text", "times", "merge", "doc_id", "start"])
 
     runs = [F.collect_list(name).alias(name) for name in fields]
     return (
         pieces.withColumnRenamed("start", "piece")
         .join(candidates.groupBy("doc_id", "piece").agg(*runs), ["doc_id", "piece"])
-        .mapInArrow(cut, "anchor long, text binary, times long, doc_id long, start long")
-        .groupBy("anchor", "text", "times")
+        .mapInArrow(cut, "anchor long, text binary, times long, merge long, doc_id long, start long")
+    )
+
+
+def _first_of_equal(segments: DataFrame, window: int) -> DataFrame:
+    return (
+        segments.groupBy("anchor", "text", "times")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
         .select("anchor", "times", "first.*", "text")
         .withColumn("end", F.col("start") + F.length("text") - window + 1)
