@@ -6,7 +6,8 @@
 4. The joined counts return to their block, where each word's score is worked out and summed per document.
 
 A row holds all n-grams of one block in one bucket as arrays, which spares most of a shuffle's cost per row. An
-n-gram occurs once per block however frequent it is, so no phrase makes its bucket hot.
+n-gram occurs once per block however frequent it is. Where even that is too often for one task, the blocks are dealt
+into *salts*: each salt is counted and joined apart, and only the salts' subtotals meet.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 _BLOCK_WORDS = 1_000_000
 _BUCKET_NGRAMS = 1_000_000
+_BLOCKS_PER_SALT = 100_000
+
+_GROUP = ["bucket", "salt"]
 
 
 def score_documents(
@@ -52,13 +56,15 @@ def score_documents(
         counted = scored if own_corpus else store(_word_blocks(train))
         n_scored, n_counted = (blocks.agg(F.sum("n_words")).first()[0] or 0 for blocks in (scored, counted))
         per_pass = max(order * max(n_scored, n_counted) // (passes * _BUCKET_NGRAMS), 2 * shuffle_partitions(spark))
+        salts = max(scored.count(), counted.count()) // _BLOCKS_PER_SALT + 1
 
         joined = []
         for turn in range(passes):
             explode = partial(_explode, order=order, first=turn * per_pass, count=per_pass, total=passes * per_pass)
-            exploded = explode(scored)
+            exploded = explode(scored, salts=salts)
             # An n-gram that occurs once is in no other document, so it would count zero anyway.
-            table = _count_table(exploded, min_count=2) if own_corpus else _count_table(explode(counted), min_count=1)
+            source, min_count = (exploded, 2) if own_corpus else (explode(counted, salts=salts), 1)
+            table = _count_table(source, min_count) if salts == 1 else _totals_per_salt(exploded, source, min_count)
             joined.append(store(_join_counts(exploded, table)))
 
         def sum_scores(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -97,10 +103,10 @@ def _ngrams(words: pa.BinaryScalar, lengths: pa.ListScalar, order: int) -> Itera
         yield ends, hashes[ends]
 
 
-def _explode(blocks: DataFrame, order: int, first: int, count: int, total: int) -> DataFrame:
+def _explode(blocks: DataFrame, order: int, first: int, count: int, total: int, salts: int = 1) -> DataFrame:
     """Each block's distinct n-grams in ``count`` of the ``total`` buckets, which are equal ranges of hashes.
 
-    The rows are partitioned by bucket here, so that counting and joining them share one shuffle.
+    The rows are partitioned by bucket and salt here, so that counting and joining them share one shuffle.
     """
     width = (1 << 64) // total + 1
     lowest, highest = np.uint64(first * width), np.uint64(min((first + count) * width, 1 << 64) - 1)
@@ -118,11 +124,12 @@ def _explode(blocks: DataFrame, order: int, first: int, count: int, total: int)
                 yield pa.record_batch(keys | arrays)
 
     schema = "block long, bucket long, ngrams array<long>, counts array<long>"
-    return blocks.select("block", "words", "lengths").mapInArrow(explode, schema).repartition("bucket")
+    exploded = blocks.select("block", "words", "lengths").mapInArrow(explode, schema)
+    return exploded.withColumn("salt", F.pmod(F.xxhash64("block"), F.lit(salts))).repartition(*_GROUP)
 
 
 def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
-    """One row per bucket: its n-grams in order, and their counts over all blocks."""
+    """One row per bucket and salt: its n-grams in order, and their counts over the salt's blocks."""
 
     def add_up(rows: pa.Table) -> pa.Table:
         ngrams, counts = (flatten(rows[name].combine_chunks())[0] for name in ("ngrams", "counts"))
@@ -132,23 +139,34 @@ def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
         listed = counts >= min_count
         whole = np.array([0, listed.sum()])
         arrays = {"ngrams": lists(ngrams[listed], whole), "counts": lists(counts[listed], whole)}
-        return pa.table({"bucket": rows["bucket"][:1], **arrays})
+        return pa.table({name: rows[name][:1] for name in _GROUP} | arrays)
+
+    schema = "bucket long, salt long, ngrams array<long>, counts array<long>"
+    return exploded.groupBy(*_GROUP).applyInArrow(add_up, schema)
+
+
+def _totals_per_salt(exploded: DataFrame, source: DataFrame, min_count: int) -> DataFrame:
+    """A count table with the n-grams that each salt asks for, and their counts over all salts of the source."""
+
+    def as_blocks(rows: DataFrame) -> DataFrame:
+        return _count_table(rows, min_count=1).withColumns({"block": F.col("salt"), "salt": F.lit(0).cast("long")})
 
-    schema = "bucket long, ngrams array<long>, counts array<long>"
-    return exploded.groupBy("bucket").applyInArrow(add_up, schema)
+    totals = _join_counts(as_blocks(exploded), _count_table(as_blocks(source), min_count), "ngrams")
+    return totals.withColumnRenamed("block", "salt")
 
 
-def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
-    """Left-join on the n-gram. Only the counts are returned, in the order of each row's n-grams; 0 if unlisted."""
+def _join_counts(exploded: DataFrame, table: DataFrame, *more: str) -> DataFrame:
+    """Left-join on the n-gram. A row gets its n-grams' counts in order, 0 if unlisted, and keeps ``more`` columns."""
+    kept = ["block", "bucket", *more]
 
     def look_up(rows: pa.Table, listed: pa.Table) -> pa.Table:
         wanted, offsets = flatten(rows["ngrams"].combine_chunks())
         places = pc.index_in(wanted, listed["ngrams"].combine_chunks().flatten())
         counts = listed["counts"].combine_chunks().flatten().take(places).fill_null(0)
-        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "counts": lists(counts, offsets)})
+        return rows.select(kept).append_column("counts", lists(counts, offsets))
 
-    both = exploded.groupBy("bucket").cogroup(table.groupBy("bucket"))
-    return both.applyInArrow(look_up, "block long, bucket long, counts array<long>")
+    both = exploded.groupBy(*_GROUP).cogroup(table.groupBy(*_GROUP))
+    return both.applyInArrow(look_up, exploded.select(*kept, "counts").schema)
 
 
 def _sum_scores(

@@ -54,3 +54,20 @@ def test_counting_and_joining_share_one_shuffle(spark, capsys):
     assert sorted(count for row in joined.collect() for count in row.counts) == [0, 2, 2, 2]
     joined.explain()
     assert "ReusedExchange" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("own_corpus", [True, False])
+def test_a_word_in_every_block_fills_no_group_and_salting_changes_no_score(spark, monkeypatch, own_corpus):
+    def count_table(rows, min_count):
+        largest_groups.append(max(row["count"] for row in rows.groupBy("bucket", "salt").count().collect()))
+        return plain_count_table(rows, min_count)
+
+    docs = documents(spark, {seed: f"the {prose(seed, 20, 'ab')}" for seed in range(300)})
+    train = None if own_corpus else docs.where("doc_id % 3 > 0")
+    unsalted = by_id(score_documents(docs, train, passes=1), "log10_score")
+
+    plain_count_table, largest_groups = backoff._count_table, []
+    for name, value in {"_BLOCK_WORDS": 10, "_BLOCKS_PER_SALT": 20, "_count_table": count_table}.items():
+        monkeypatch.setattr(backoff, name, value)
+    assert by_id(score_documents(docs, train, passes=1), "log10_score") == unsalted
+    assert max(largest_groups) < 40
