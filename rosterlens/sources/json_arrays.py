@@ -9,6 +9,7 @@ This module runs in executor tasks and is shipped to them by value.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,8 +30,8 @@ _WHITE_SPACE = " \t\n\r"
 
 # ``readings`` sums up the marks, that is the brackets and commas, if the block begins outside and inside a string.
 _SUMMARY = """
-    file string, range_start long, number long, data binary, first int, last int, quotes long,
-    readings array<struct<deeper: long, level: long, marks: long, commas: long>>
+    file string, file_size long, range_start long, number long, data binary, size long, first int, last int,
+    quotes long, readings array<struct<deeper: long, level: long, marks: long, commas: long>>
 """
 
 # Small row groups, checked from the first row on, keep a reader from holding many blocks at once.
@@ -80,12 +81,13 @@ def _scan_states(summaries: DataFrame) -> DataFrame:
 
 def _count_elements(states: DataFrame, path: str) -> int:
     place = F.when(F.col("first").isNotNull(), F.struct(*BLOCK_ORDER))
+    lost_a_brace = (F.max("file_size") - F.sum("size")).isin(1, 1 + len(BOM_UTF8))
     checks = {
         "is not a single file": F.count_distinct("file") <= 1,
         "does not begin with an array": F.min_by("first", place) == ord("["),
         "is cut off": (F.sum("quotes") % 2 == 0) & (F.sum("deeper") <= 0),
         "goes on after its array": (F.min("level") == 1) & (F.sum("cuts.marks") - F.sum("cuts.commas") == 2),
-        "does not end with its array": F.max_by("last", place) == ord("]"),
+        "does not end with its array": (F.max_by("last", place) == ord("]")) & ~lost_a_brace,
     }
     n_commas, *passed = states.agg(F.sum("cuts.commas"), *checks.values()).first()
     for fault, is_sound in zip(checks, passed):
@@ -106,8 +108,8 @@ def _summarize(batches: Iterator[pa.RecordBatch], block_bytes: int, schema: pa.S
             commas = np.count_nonzero(shallowest == ord(","))
             readings.append({"deeper": deeper, "level": level, "marks": len(shallowest), "commas": commas})
         visible = block.data.strip(_WHITE_SPACE.encode()) or [None]
-        summary = {"first": visible[0], "last": visible[-1], "quotes": quotes, "readings": readings}
-        yield pa.RecordBatch.from_pylist([block._asdict() | summary], schema)
+        summary = {"size": len(block.data), "first": visible[0], "last": visible[-1], "quotes": quotes}
+        yield pa.RecordBatch.from_pylist([{**block._asdict(), **summary, "readings": readings}], schema)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], at_edges: bool) -> Iterator[pa.RecordBatch]:

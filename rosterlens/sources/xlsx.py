@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import lru_cache, partial
-from itertools import count, islice
+from itertools import count
 from xml.etree import ElementTree
 from xml.parsers.expat import errors as xml_errors
 from zipfile import ZipFile
@@ -31,7 +31,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
 _CHUNK_BYTES = 2**16
-_BATCH_ROWS = 4096
+_BATCH_SIZE = 2**21
 _DECODED_STRINGS = 2**14
 
 # The rows of a sheet with no more XML than this are kept from the first pass, which saves the second.
@@ -283,9 +283,18 @@ def decode_batches(
     for batch in batches:
         downloads = batch.drop_columns("file_bytes")
         rows = ((index, *row) for index, data in enumerate(batch["file_bytes"]) for row in decode(data.as_py()))
-        while chunk := list(islice(rows, _BATCH_ROWS)):
+        while chunk := list(_next_batch(rows)):
             indices, *columns = zip(*chunk)
             decoded = downloads.take(pa.array(indices))
             for field, values in zip(fields, columns):
                 decoded = decoded.append_column(field, pa.array(values, field.type))
             yield decoded
+
+
+def _next_batch(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Rows until their cells, which come last in each, fill a batch. So wide or wordy rows make shorter ones."""
+    size = 0
+    while size < _BATCH_SIZE and (row := next(rows, None)):
+        cells = row[-1] or [None]
+        size += 16 * len(cells) + sum(map(len, filter(None, cells)))
+        yield row

@@ -17,9 +17,10 @@ def mount(spark: SparkSession, folder: Path) -> str:
     return f"viewfs://{table}/data"
 
 
-def ranges_of(n_bytes: int) -> dict[str, str]:
-    """Session settings under which files are cut into byte ranges of this size."""
-    return {"spark.sql.files.maxPartitionBytes": str(n_bytes), "spark.sql.files.maxPartitionNum": "6"}
+def in_ranges(count: int) -> dict[str, str]:
+    """Session settings under which the files of a scan are cut into about so many byte ranges, for six tasks."""
+    limits = {"minPartitionNum": count, "maxPartitionNum": 6, "openCostInBytes": 1}
+    return {f"spark.sql.files.{name}": str(value) for name, value in limits.items()}
 
 
 @contextmanager

@@ -13,11 +13,11 @@ from rosterlens.schema import SHEET_COLUMNS, SHEET_HEADERS
 from rosterlens.session import settings
 from rosterlens.sinks.json_records import write_json_array, write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
-from rosterlens.sources.file_blocks import read_fragments
+from rosterlens.sources.file_blocks import join_fragments, read_fragments
 from rosterlens.sources.json_arrays import read_array_elements
 from rosterlens.sources.tables import read_roster
 from tests.support.compare import in_order, rows_of
-from tests.support.file_systems import hadoop_settings, mount, ranges_of
+from tests.support.file_systems import hadoop_settings, in_ranges, mount
 from tests.support.small_roster import PERIOD, SITES
 from tests.support.tables import frame
 
@@ -39,23 +39,32 @@ def load(spark, path, **options) -> list:
 
 
 @pytest.mark.parametrize(
-    "layout, range_bytes, block_bytes",
-    [({"separators": ",:"}, 301, 1), ({"indent": "\r\t", "ensure_ascii": False}, 2000, 700), ({}, 1 << 20, 1 << 20)],
+    "layout, n_ranges, block_bytes",
+    [({"separators": ",:"}, 80, 1), ({"indent": "\r\t", "ensure_ascii": False}, 15, 700), ({}, 1, 1 << 20)],
 )
-def test_elements_and_order_equal_those_of_a_plain_parse(spark, tmp_path, layout, range_bytes, block_bytes):
-    random, file = Random(range_bytes), tmp_path / "array.json"
+def test_elements_and_order_equal_those_of_a_plain_parse(spark, tmp_path, layout, n_ranges, block_bytes):
+    random, file = Random(n_ranges), tmp_path / "array.json"
     values = [made_up_value(random) for _ in range(80)]
     values[40] = {"Notes": '"},{' * 2000}
     file.write_text(f" \n{json.dumps(values, **layout)}\n", encoding="utf-8")
-    with settings(spark, ranges_of(range_bytes)):
+    with settings(spark, in_ranges(n_ranges)):
         assert load(spark, file, block_bytes=block_bytes) == json.loads(file.read_bytes())
 
 
+def test_a_range_may_begin_at_any_byte(spark, tmp_path):
+    data = '}[{"a": "}}}", "é}": [{}, {"}": "😀\r\n"}]}, "}", {}]'.encode()
+    (tmp_path / "file").write_bytes(data)
+    with settings(spark, in_ranges(len(data))):
+        fragments = read_fragments(spark, str(tmp_path), b"}").toArrow()
+    blocks = sorted(join_fragments(fragments.to_batches(), block_bytes=100))
+    assert b"".join(block.data for block in blocks) == data and len(blocks) >= data.count(b"}")
+
+
 def test_several_tasks_read_one_line_from_any_file_system(spark, tmp_path):
     values = [{"Office": f"Office {number}"} for number in range(20_000)]
     (tmp_path / "array.json").write_text(json.dumps(values))
     path = f"{mount(spark, tmp_path)}/array.json"
-    with settings(spark, ranges_of(100_000)):
+    with settings(spark, in_ranges(6)):
         assert load(spark, path) == values
         shares = read_fragments(spark, path, b"}").groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in shares) < len(values) / 4
@@ -83,6 +92,7 @@ def test_a_compressed_array(spark, tmp_path):
         ("[{}] [{}]", "goes on after its array"),
         ("[{}]]", "goes on after its array"),
         ("[{}] x", "does not end with its array"),
+        ("[{}]}", "does not end with its array"),
     ],
 )
 def test_anything_but_one_whole_array_is_refused(spark, tmp_path, text, fault):

@@ -5,6 +5,7 @@ import re
 import sys
 from zipfile import ZIP_DEFLATED, ZipFile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -75,3 +76,11 @@ def test_rows_that_are_stored_out_of_order_come_out_in_order(monkeypatch):
     monkeypatch.setattr(xlsx, "_SORTED_ROWS", 3)
     assert list(decode(with_sheet(data, reverse_rows))) == list(decode(data))
     assert [row[0] for row in decode(data)] == list(range(1, 10))
+
+
+def test_long_notes_make_short_batches():
+    downloads = pa.record_batch({"workbook_id": [1], "file_bytes": [workbook_bytes([["x" * 30_000] * 5] * 1000)]})
+    texts = pa.list_(pa.string())
+    fields = pa.schema({"sheet_row": pa.int64(), "names": texts, "kinds": pa.string(), "cells": texts})
+    sizes = [len(batch) for batch in xlsx.decode_batches([downloads], xlsx.all_columns, fields)]
+    assert sum(sizes) == 1000 and max(sizes) < 20
