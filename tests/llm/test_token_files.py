@@ -10,7 +10,7 @@ from rosterlens.llm.tokens import tokenize
 from rosterlens.session import settings
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, numbered, prose
 from tests.support.compare import rows_of
-from tests.support.file_systems import mount, ranges_of
+from tests.support.file_systems import in_ranges, mount
 
 FILES = {
     "empty": [],
@@ -35,13 +35,13 @@ def plain_documents(name, tokens, separator):
 
 
 @pytest.mark.parametrize(
-    "dtype, separator, block_tokens, range_bytes",
-    [("<u2", 9, 1, 13), ("<u4", 9, 7, 200), ("<u2", 9, 1000, 9999), ("<u2", 0, 5, 31), ("<u2", 0xBF, 5, 9999)],
+    "dtype, separator, block_tokens, n_ranges",
+    [("<u2", 9, 1, 90), ("<u4", 9, 7, 12), ("<u2", 9, 1000, 1), ("<u2", 0, 5, 39), ("<u2", 0xBF, 5, 1)],
 )
-def test_blocks_are_stitched(spark, tmp_path, dtype, separator, block_tokens, range_bytes):
+def test_blocks_are_stitched(spark, tmp_path, dtype, separator, block_tokens, n_ranges):
     for name, tokens in FILES.items():
         np.array(tokens, dtype).tofile(tmp_path / name)
-    with settings(spark, ranges_of(range_bytes)):
+    with settings(spark, in_ranges(n_ranges)):
         counts = count_tokens(spark, str(tmp_path), separator, dtype, block_tokens)
     expected = sorted(row for name, tokens in FILES.items() for row in plain_documents(name, tokens, separator))
     assert rows_of(counts.withColumn("file", F.substring_index("file", "/", -1))) == expected
