@@ -1,4 +1,4 @@
-"""The command line: run a report, answer a dashboard view, run any named query, or find what they published."""
+"""The command line: publish or refresh reports, answer dashboard views, run named queries and find the outputs."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import logging
 import posixpath
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -20,10 +21,12 @@ from rosterlens.reports.tables import dashboard_view
 from rosterlens.schema import SITE_TYPES
 from rosterlens.session import build_session
 from rosterlens.sinks.editions import Editions, all_periods
-from rosterlens.sources.offices import default_offices
+from rosterlens.sources.offices import default_offices, read_offices
+from rosterlens.sources.tables import read_roster, stream_table
 from rosterlens.sources.typed_records import read_typed_records
 from rosterlens.sources.workbooks import read_sheet
 from rosterlens.storage import list_names, write_table
+from rosterlens.streaming.refresh import REFRESH, refresh_job
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +69,15 @@ def _view(arguments: argparse.Namespace) -> None:
     log.info("published %s", outputs.folder)
 
 
+def _watch(arguments: argparse.Namespace) -> None:
+    """Keep running, and republish the period's report whenever a newer copy of the sheet is announced."""
+    period, spark, data_dir = _period(arguments), build_session(), arguments.data
+    editions = Editions(spark, arguments.output_dir, period, REFRESH, arguments.keep)
+    copies = partial(read_roster, spark, data_dir, "snapshot_sites")
+    job = refresh_job(stream_table(spark, data_dir, "snapshots"), copies, read_offices(spark, data_dir), editions)
+    job.run(arguments.every)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a named query on a data folder, and show or store its result. Its dates follow the calendar."""
     query = named_queries()[arguments.name]
@@ -154,6 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--input", required=True, help="JSON records: an export, a .parquet table or a .json array")
     view.add_argument("--site-type", choices=SITE_TYPES, default="all")
 
+    watch = add_command("watch", _watch, period, outputs)
+    watch.add_argument("--data", required=True, help="folder with the snapshots and snapshot_sites tables")
+    watch.add_argument("--every", default="1 minute", help="how often to look for announcements (default: 1 minute)")
+    watch.add_argument("--keep", type=int, help="how many of the editions that this run publishes to retain")
+
     query = add_command("query", _query, period, filters)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of Parquet tables")

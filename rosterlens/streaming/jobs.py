@@ -37,14 +37,18 @@ class StreamJob:
         """Run at an interval such as ``"5 minutes"``, or by default until the waiting input is used up."""
         return self._start(self._journal_writer(), every)
 
-    def catch_up(self) -> DataFrame:
-        """Process all waiting input and return the table as it then stands."""
-        query = self._start(journal := self._journal_writer())
+    def run(self, every: str | None = None) -> None:
+        """Like :meth:`start`, but return, or raise, only when the run has ended and its journal says how."""
+        query = self._start(journal := self._journal_writer(), every)
         try:
             query.awaitTermination()
         finally:
             if journal and not query.isActive:
                 journal.finished.wait(_JOURNAL_WAIT_SECONDS)
+
+    def catch_up(self) -> DataFrame:
+        """Process all waiting input and return the table as it then stands."""
+        self.run()
         return self.read()
 
     def _journal_writer(self) -> JournalWriter | None:

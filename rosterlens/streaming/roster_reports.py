@@ -71,9 +71,10 @@ class RosterReports:
                 raise
             self._log.upsert(entries, batch_id)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The four published tables by section, keyed by ``file_name``; nothing before the first report."""
-        return self._tables(self._published.read())
+    def tables(self, file_name: str | None = None) -> dict[str, DataFrame]:
+        """The four published tables of one file, or of all, by section. There are none before the first report."""
+        only = None if file_name is None else literal_table(self._spark, [[file_name]], "file_name string")
+        return self._tables(self._published.read(only=only))
 
     def outcomes(self) -> DataFrame:
         """One row per download: ``failed``, ``published`` or ``superseded``, with the rows of what is published."""

@@ -1,5 +1,6 @@
 """All outputs of a run are published together or not at all, and old editions can be retired."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -138,3 +139,31 @@ def test_a_refresh_keeps_its_last_editions(spark, tmp_path):
     history = Editions(spark, str(tmp_path), PERIOD, REFRESH).history()
     assert [edition.snapshot_id for edition in history if Path(edition.outputs.folder).exists()] == [3, 2]
     assert set(rows_of(report, "snapshot_id")) == {(3,)}
+
+
+def test_watching_republishes_and_retires_until_it_is_stopped(spark, tmp_path, monkeypatch):
+    def announce(snapshot_id):
+        append_file(tmp_path, "snapshot_sites", [site(snapshot_id=snapshot_id)])
+        # A running stream must not see a file before it is whole.
+        append_file(tmp_path / "drafts", "snapshots", [{"snapshot_id": snapshot_id, "announced_at": at("2025-10-01")}])
+        name = f"snapshots.parquet/part-{snapshot_id}.parquet"
+        (tmp_path / name).hardlink_to(tmp_path / "drafts" / name)
+        deadline = time.monotonic() + 120
+        while editions.is_behind(snapshot_id) or editions.expired():
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    monkeypatch.setattr("rosterlens.cli.build_session", lambda: spark)
+    (tmp_path / "snapshots.parquet").mkdir()
+    editions = Editions(spark, str(tmp_path), PERIOD, REFRESH, keep=1)
+    options = {"data": tmp_path, "output-dir": tmp_path, "today": "2025-10-01", "every": "1 second", "keep": 1}
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(main, ["watch", *(f"--{name}={value}" for name, value in options.items())])
+        try:
+            announce(0)
+            announce(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert watching.result() is None and len(list(tmp_path.glob("editions/*"))) == 1

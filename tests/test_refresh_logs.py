@@ -158,3 +158,18 @@ def test_neither_a_broken_download_nor_a_failed_write_changes_a_report(spark, tm
     journal = read_journal(spark, f"{tmp_path}/period={PERIOD.key}").collect()
     assert sum(row.observed["downloads"] for row in journal if row.observed) == 5
     assert ["planned failure" in row.message for row in journal if row.event == "failed"] == [True]
+
+
+def test_rosters_are_refreshed_and_read_one_by_one(spark, tmp_path):
+    def arrive(*downloads):
+        append_file(tmp_path, "workbooks", downloads)
+        return streams.refresh_outcome_log(spark, str(tmp_path), folder=str(tmp_path))
+
+    reports = RosterReports(spark, f"{tmp_path}/period={PERIOD.key}", PERIOD)
+    nothing = arrive()
+    assert nothing.isEmpty() and reports.tables() == {}
+    arrive(download(1, roster_bytes(SITES), "a.xlsx"), download(2, roster_bytes(SITES), "b.xlsx"))
+    assert arrive(download(3, roster_bytes([site(office="ITO")]), "b.xlsx")).dtypes == nothing.dtypes
+    assert rows_of(reports.tables("b.xlsx")["summary"], "workbook_id", "office") == [(3, "ITO"), (3, "Total")]
+    assert rows_of(reports.tables("a.xlsx")["completed"], "file_name") == [("a.xlsx",)] * 2
+    assert reports.tables("A.xlsx") == {}
