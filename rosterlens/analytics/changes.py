@@ -53,9 +53,12 @@ def row_changes(snapshots: Snapshots) -> DataFrame:
 
     An edit is one removal and one addition; moving a row is no change. The first copy adds all its rows.
     """
-    rows = coerce_numbers(snapshots.rows)
+    # A row is shuffled as 128 bits of hash. The hash passes over nulls, so their places go into it too.
+    cells = [*SHEET_COLUMNS, *map(F.isnull, SHEET_COLUMNS)]
+    halves = {half: F.xxhash64(F.lit(half), *cells) for half in ("high", "low")}
+    rows = coerce_numbers(snapshots.rows).withColumns(halves)
     return (
-        compare_copies(rows, snapshots.ids, SHEET_COLUMNS, lambda copy: F.sum(F.when(copy, 1)))
+        compare_copies(rows, snapshots.ids, ["office", "cohort_name", *halves], lambda copy: F.sum(F.when(copy, 1)))
         .fillna(0, ["now", "before"])
         .groupBy("snapshot_id", "office", "cohort_name")
         .agg(*row_turnover())
