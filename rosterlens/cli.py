@@ -74,8 +74,8 @@ def _watch(arguments: argparse.Namespace) -> None:
     period, spark, data_dir = _period(arguments), build_session(), arguments.data
     editions = Editions(spark, arguments.output_dir, period, REFRESH, arguments.keep)
     copies = partial(read_roster, spark, data_dir, "snapshot_sites")
-    job = refresh_job(stream_table(spark, data_dir, "snapshots"), copies, read_offices(spark, data_dir), editions)
-    job.run(arguments.every)
+    announcements, offices = stream_table(spark, data_dir, "snapshots"), read_offices(spark, data_dir)
+    refresh_job(announcements, copies, offices, editions, arguments.array).run(arguments.every)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -169,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add_command("watch", _watch, period, outputs)
     watch.add_argument("--data", required=True, help="folder with the snapshots and snapshot_sites tables")
     watch.add_argument("--every", default="1 minute", help="how often to look for announcements (default: 1 minute)")
+    watch.add_argument("--array", action="store_true", help="also write the records as one JSON array")
     watch.add_argument("--keep", type=int, help="how many of the editions that this run publishes to retain")
 
     query = add_command("query", _query, period, filters)

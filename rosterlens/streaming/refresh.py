@@ -25,7 +25,7 @@ from rosterlens.reports.tables import SECTIONS, STATIC_REPORT_SCHEMA, stack_sect
 from rosterlens.session import run_together
 from rosterlens.sinks.csv_files import read_csv_records, write_completed_csv, write_summary_csv
 from rosterlens.sinks.editions import Editions, all_periods
-from rosterlens.sinks.json_records import write_json_records
+from rosterlens.sinks.json_records import write_json_array, write_json_records
 from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.json_records import read_exported_texts
 from rosterlens.sources.tables import literal_table
@@ -43,13 +43,21 @@ _FILE_RECORDS = """
 
 
 def refresh_job(
-    announcements: DataFrame, read_downloads: Callable[[], DataFrame], offices: DataFrame, editions: Editions
+    announcements: DataFrame,
+    read_downloads: Callable[[], DataFrame],
+    offices: DataFrame,
+    editions: Editions,
+    as_array: bool = False,
 ) -> StreamJob:
-    """Keep one period's four tables, two CSV files and JSON records published, from the highest announced copy."""
+    """Keep one period's four tables, two CSV files and JSON records published, from the highest announced copy.
+
+    With ``as_array``, the records are also published as the one JSON array that a dashboard page loads.
+    """
+    exports = [write_json_records, write_json_array] if as_array else [write_json_records]
 
     def write(sheet: DataFrame, outputs: PeriodOutputs) -> None:
         report = partial(write_batch_report, prepare_sites(sheet, outputs.period.start), offices, outputs)
-        run_together(report, partial(write_json_records, sheet, outputs))
+        run_together(report, *[partial(export, sheet, outputs) for export in exports])
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         if offers := collect_offers(batch):

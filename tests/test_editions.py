@@ -158,7 +158,7 @@ def test_watching_republishes_and_retires_until_it_is_stopped(spark, tmp_path, m
     editions = Editions(spark, str(tmp_path), PERIOD, REFRESH, keep=1)
     options = {"data": tmp_path, "output-dir": tmp_path, "today": "2025-10-01", "every": "1 second", "keep": 1}
     with ThreadPoolExecutor() as pool:
-        watching = pool.submit(main, ["watch", *(f"--{name}={value}" for name, value in options.items())])
+        watching = pool.submit(main, ["watch", "--array", *(f"--{name}={value}" for name, value in options.items())])
         try:
             announce(0)
             announce(1)
@@ -166,4 +166,6 @@ def test_watching_republishes_and_retires_until_it_is_stopped(spark, tmp_path, m
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert watching.result() is None and len(list(tmp_path.glob("editions/*"))) == 1
+    assert watching.result() is None
+    [edition] = tmp_path.glob("editions/*")
+    assert (edition / f"records_array/period={PERIOD.key}/records.json").is_file()
