@@ -6,11 +6,18 @@ point of E8, whose cells are rounder than cubes and so part fewer close vectors.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 
+# The share of the pairs right at the distance sought that a tuned hash brings together.
+TUNED_RECALL = 0.999
+
+# Sending a vector to a cell costs about as much as so many visits to cells where it meets nobody.
+_SENDING_COST = 10
+
 
 @dataclass(frozen=True)
 class LatticeHash:
@@ -42,6 +49,35 @@ class LatticeHash:
         nearest = np.argpartition(away, self.probes, axis=2)[:, :, : self.probes]
         return np.concatenate([own[:, :, None], own[:, :, None] + np.take_along_axis(step_keys, nearest, 2)], axis=2)
 
+    def tuned(self, n_vectors: int, gaps: np.ndarray, tile_rows: int) -> LatticeHash:
+        """This hash, or a finer one with more blocks and tables if that makes less work of so many vectors.
+
+        ``gaps`` are the distances of a sample of pairs in multiples of the one sought, infinite for pairs that are
+        never compared. Blocks are added until strangers seldom share a cell, so their number grows with log(n).
+        """
+        # No lattice parts pairs that only just miss the distance, so they are no reason for a finer one.
+        strangers = gaps[gaps > 2]
+        # A cell has volume 1, so this is about the chance that a block of a pair lands in a given one.
+        chance = (1 + math.pi / 4 * np.square(self.reach * strangers)) ** -4
+        options, finer = [], self
+        while True:
+            met = n_vectors * np.sum(chance**finer.blocks) / max(len(gaps), 1)
+            options.append((finer.tables * (1 + _SENDING_COST * (met / tile_rows - math.expm1(-met))), finer))
+            if _SENDING_COST * met < 0.5 or finer.tables > min(work for work, _ in options):
+                return min(options, key=lambda option: option[0])[1]
+            finer = replace(finer, blocks=finer.blocks + 1)
+            finer = replace(finer, tables=math.ceil(math.log1p(-TUNED_RECALL) / math.log1p(-finer._table_recall())))
+
+    def _table_recall(self, n_pairs: int = 8000) -> float:
+        """The chance that one table brings together a pair at the distance sought, by trial."""
+        random, met = np.random.default_rng(self.seed), 1
+        for seed in range(n_pairs // 200):
+            one, step = random.normal(size=(2, 200, 64))
+            other = one + step / np.linalg.norm(step, axis=1, keepdims=True)
+            a, b = (replace(self, tables=1, seed=seed).cells(vectors, 1) for vectors in (one, other))
+            met += ((a == b[:, :, :1]) | (b == a[:, :, :1])).any(axis=(1, 2)).sum()
+        return met / (n_pairs + 2)
+
 
 def nearest_points(values: np.ndarray) -> np.ndarray:
     """Decode along the last axis (Conway and Sloane, 1982). E8 is D8 together with D8 shifted by one half."""

@@ -8,6 +8,7 @@ size, and a tile returns link counts and a spanning forest, so the pairs of a la
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -19,43 +20,53 @@ from pyspark.sql import functions as F
 from rosterlens.llm.arrays import flatten, lists, run_offsets, whole_groups
 from rosterlens.llm.corpus import one_row_per_id
 from rosterlens.llm.lattice import LatticeHash
-from rosterlens.llm.staging import Store, clustered, keep, scratch_tables
+from rosterlens.llm.staging import Store, clustered, keep, scratch_tables, screen
 from rosterlens.operators.components import add_component_totals, label_components, lowest_connected
 from rosterlens.operators.joins import join_lookup
 
-_VECTORS_AT_ONCE = 1000
+_LATTICE_POINTS_AT_ONCE = 20_000
 
 
 def group_similar_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
     within: str | None = None,
-    lattice: LatticeHash = LatticeHash(),
+    lattice: LatticeHash | None = None,
     tile_rows: int = 256,
+    sample_rows: int = 1000,
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links`` and ``component_id`` for every row of ``vec_id`` and ``embedding``.
 
-    Vectors that meet in a cell are linked if their cosine, in double precision, is ``min_cosine`` or more. The default
-    lattice brings together over 99.9% of the pairs right at that cosine, and more of the closer ones. ``n_links``
+    Vectors that meet in a cell are linked if their cosine, in double precision, is ``min_cosine`` or more. ``n_links``
     counts the other vectors linked directly, and ``component_id`` is the smallest id that links lead to.
 
+    By default the lattice is tuned, on a sample of ``sample_rows`` vectors, to their number and to how close strangers
+    are. It brings together about 99.9% of the pairs right at that cosine, and more of the closer ones.
+
     Only vectors of equal length, and with equal values in the column ``within`` if one is named, are compared. A row
     links with nothing if that value is null, or its vector is null, zero or has a null or non-finite component.
-    ``tile_rows`` bounds a tile's visitors and residents and changes no result.
+    A row without an id is left out, and of rows that share one, that with the greatest vector stays. ``tile_rows``
+    bounds a tile's visitors and residents, and with a given lattice changes no result.
     """
     scope = F.col(within) if within else F.lit(0)
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), scope.alias("scope"))
+    # Floats are widened only inside tasks, which halves the shuffles.
+    kind = "array<float>" if ("embedding", "array<float>") in vectors.dtypes else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind), scope.alias("scope"))
     rows = one_row_per_id(rows, "vec_id", "embedding")
     # A vector's name is 128 bits of hash, so that copies can be told without shuffling the vectors again.
     name = F.struct(*[F.xxhash64(F.lit(half), "scope", "embedding").alias(half) for half in ("high", "low")])
     usable = rows.where(F.col("scope").isNotNull() & _has_direction(F.col("embedding"))).withColumn("name", name)
+    distance = math.sqrt(max(2 - 2 * min_cosine, 1e-6))
+    lattice = lattice or LatticeHash().tuned(rows.count(), _sample_distances(usable, sample_rows) / distance, tile_rows)
 
     with scratch_tables(vectors.sparkSession, "vector-groups") as store:
         merged = usable.groupBy("name", F.xxhash64("scope", F.size("embedding")).alias("scope")).agg(
             F.min("vec_id").alias("point"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
         )
-        points = store(_hash_points(clustered(merged, "point"), lattice, math.sqrt(max(2 - 2 * min_cosine, 1e-6))))
-        members = _tiles(points, lattice, tile_rows, store).join(points.drop("name"), "point")
+        points = store(_hash_points(clustered(merged, "point"), lattice, distance))
+        # A tile only compares the cells of close pairs, for which half the bits do.
+        sent = points.drop("name").withColumn("cells", F.transform("cells", lambda cell: F.hash(cell)))
+        members = _tiles(points, lattice, tile_rows, store).join(sent, "point")
         compared = clustered(members, "tile").mapInArrow(
             lambda batches: _compare_tiles(batches, lattice, min_cosine), "a long, b long, links long"
         )
@@ -75,14 +86,27 @@ def _has_direction(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
 
+def _sample_distances(usable: DataFrame, n_rows: int) -> np.ndarray:
+    """The distances between the unit vectors of a sample, infinite for those that aren't compared."""
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(n_rows)
+    by_scope = defaultdict(list)
+    for scope, embedding in sample.select(F.xxhash64("scope", F.size("embedding")), "embedding").collect():
+        by_scope[scope].append(embedding)
+    units = [_unit(np.array(vectors)) for vectors in by_scope.values()]
+    cosines = np.concatenate([[], *((unit @ unit.T)[np.triu_indices(len(unit), 1)] for unit in units)])
+    apart = np.full(math.comb(sum(map(len, units)), 2) - len(cosines), np.inf)
+    return np.append(np.sqrt(np.maximum(2 - 2 * cosines, 0)), apart)
+
+
 def _hash_points(points: DataFrame, lattice: LatticeHash, distance: float) -> DataFrame:
     """Add ``cells``: the keys of each table's own and neighbouring cells, which differ between scopes."""
+    at_once = _LATTICE_POINTS_AT_ONCE // (lattice.tables * lattice.blocks) + 1
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["embedding"].value_lengths().to_numpy()
             for size in np.unique(sizes):
-                for part in pa.table(batch.filter(sizes == size)).to_batches(_VECTORS_AT_ONCE):
+                for part in pa.table(batch.filter(sizes == size)).to_batches(at_once):
                     cells = lattice.cells(_unit(flatten(part["embedding"])[0].reshape(-1, size)), distance)
                     keys = cells.reshape(len(part), -1) + part["scope"].to_numpy()[:, None]
                     yield part.append_column("cells", lists(keys.ravel(), keys.shape[1] * np.arange(len(part) + 1)))
@@ -92,7 +116,7 @@ def _hash_points(points: DataFrame, lattice: LatticeHash, distance: float) -> Da
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Scale to length 1. Dividing by the largest component first keeps the squares in range."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.sqrt(np.square(scaled).sum(axis=1, keepdims=True))
 
 
@@ -108,6 +132,7 @@ def _tiles(points: DataFrame, lattice: LatticeHash, tile_rows: int, store: Store
     sizes = visits.groupBy("cell").agg(F.count("*").alias("visitors"), F.count_if("own").alias("residents"))
     height, width = (F.ceil(F.col(count) / tile_rows) for count in ("visitors", "residents"))
     grids = sizes.where("visitors > 1 AND residents > 0").select("cell", height.alias("height"), width.alias("width"))
+    grids = store(grids)
 
     def place(row: Column, column: Column) -> Column:
         tile = F.xxhash64("cell", "table", row, column).alias("tile")
@@ -118,7 +143,8 @@ def _tiles(points: DataFrame, lattice: LatticeHash, tile_rows: int, store: Store
     along_row = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda column: place(own_row, column))
     along_column = F.transform(F.sequence(F.lit(0), F.col("height") - 1), lambda row: place(row, own_column))
     places = F.when(F.col("own"), F.concat(along_row, F.filter(along_column, lambda at: ~at["visits"])))
-    return visits.join(store(grids), "cell").select("point", "table", F.inline(places.otherwise(along_row)))
+    meetings = screen(visits, grids, "cell").join(grids, "cell")
+    return meetings.select("point", "table", F.inline(places.otherwise(along_row)))
 
 
 def _compare_tiles(

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -64,6 +65,33 @@ def test_recall_of_near_copies_planted_in_the_sample(spark, sample_dir, tmp_path
     assert found.sum() >= 0.99 * expected.sum() > 0
 
 
+def test_ten_times_the_vectors_with_a_shared_direction_meet_hardly_more_strangers_each():
+    random, meetings = np.random.default_rng(3), []
+    vectors = unit(random.normal(size=(100_000, 64)) + 2)
+    cosines = (vectors[:300] @ vectors[300:600].T).ravel()
+    assert cosines.mean() == pytest.approx(0.8, abs=0.01)
+    for n_vectors in (10_000, 100_000):
+        lattice = LatticeHash().tuned(n_vectors, np.sqrt(2 - 2 * cosines) / 0.2, 256)
+        few_tables = replace(lattice, tables=3)
+        cells = np.concatenate([few_tables.cells(part, 0.2) for part in np.split(vectors[:n_vectors], 50)])
+        homes, visits = np.sort(cells[:, :, 0], axis=None), cells.ravel()
+        met = np.searchsorted(homes, visits, "right") - np.searchsorted(homes, visits)
+        meetings.append((met.sum() / n_vectors / 3 - 1) * lattice.tables)
+    assert meetings[1] < 2 * meetings[0] < 100
+
+    aside = random.normal(size=(1000, 64))
+    one, aside = vectors[:1000], aside - vectors[:1000] * (aside * vectors[:1000]).sum(axis=1, keepdims=True)
+    a, b = (lattice.cells(side, 0.2) for side in (one, 0.98 * one + math.sqrt(1 - 0.98**2) * unit(aside)))
+    assert lattice.blocks > 2 and ((a == b[:, :, :1]) | (b == a[:, :, :1])).any(axis=(1, 2)).mean() >= 0.995
+
+
+def test_floats_on_either_side_of_the_threshold(spark):
+    # The cosine of the first two is 49 / 50.
+    rows = [(1, [1.0, 0, 0, 0], 1), (2, [49.0, 7, 7, 1], 1), (3, [49.0, -7, -7, -1.00001], 1)]
+    groups = group_similar_vectors(literal_table(spark, rows, SCHEMA.replace("double", "float")))
+    assert by_id(groups, "n_links", "component_id") == {1: (1, 1), 2: (1, 1), 3: (0, 3)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [*[(vector, 1) for vector in unusable * 2], ([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0, 0.0], 1)]
