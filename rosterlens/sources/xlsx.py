@@ -90,6 +90,8 @@ class _Workbook:
                 parser.feed(chunk)
                 for children in document.findall(parent):
                     yield from children[:-1]
+                # Its siblings can be as long, like a list of every row's hyperlink.
+                for children in document.findall(posixpath.join(posixpath.dirname(parent), "*")):
                     del children[:-1]
         parser.close()
         yield from document.find(parent)

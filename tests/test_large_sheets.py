@@ -3,6 +3,7 @@
 import io
 import re
 import sys
+from itertools import islice
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
@@ -84,3 +85,13 @@ def test_long_notes_make_short_batches():
     fields = pa.schema({"sheet_row": pa.int64(), "names": texts, "kinds": pa.string(), "cells": texts})
     sizes = [len(batch) for batch in xlsx.decode_batches([downloads], xlsx.all_columns, fields)]
     assert sum(sizes) == 1000 and max(sizes) < 20
+
+
+def test_neither_shared_strings_nor_hyperlinks_are_held_as_objects():
+    links = b"</sheetData><hyperlinks>" + b'<hyperlink ref="A1"/>' * 60_000 + b"</hyperlinks>"
+    data = workbook_bytes([["Start"], *([f"text {number}"] for number in range(60_000))])
+    data = with_sheet(data, lambda xml: xml.replace(b"</sheetData>", links))
+    objects_before = sys.getallocatedblocks()
+    rows = decode(data)
+    assert next(islice(rows, 60_000, None))[-1] == ["text 59999"]
+    assert sys.getallocatedblocks() - objects_before < 60_000
