@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions.hashing import row_hash
 from rosterlens.operators.joins import union_all
 from rosterlens.period import Period
 from rosterlens.reports.measures import categorize_implementation, measure
@@ -53,9 +54,7 @@ def row_changes(snapshots: Snapshots) -> DataFrame:
 
     An edit is one removal and one addition; moving a row is no change. The first copy adds all its rows.
     """
-    # A row is shuffled as 128 bits of hash. The hash passes over nulls, so their places go into it too.
-    cells = [*SHEET_COLUMNS, *map(F.isnull, SHEET_COLUMNS)]
-    halves = {half: F.xxhash64(F.lit(half), *cells) for half in ("high", "low")}
+    halves = row_hash(SHEET_COLUMNS)
     rows = coerce_numbers(snapshots.rows).withColumns(halves)
     return (
         compare_copies(rows, snapshots.ids, ["office", "cohort_name", *halves], lambda copy: F.sum(F.when(copy, 1)))

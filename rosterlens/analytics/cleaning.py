@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.analytics.spellings import LABEL_COLUMNS, spelling_variants
 from rosterlens.functions.dates import parse_any_date
+from rosterlens.functions.hashing import row_hash
 from rosterlens.functions.text import lower_case, squeeze_spaces
 from rosterlens.reports.prepare import coerce_numbers, parse_dates
 from rosterlens.schema import DATE_COLUMNS, SHEET_COLUMNS, TRACKS
@@ -20,11 +21,14 @@ from rosterlens.storage import measured
 def clean_sites(sheet: DataFrame, offices: DataFrame) -> DataFrame:
     """A typed site table with both forms of date read, one spelling per value, and pasted copies dropped.
 
-    Of rows that are equal after the other repairs, the topmost stays.
+    Of rows that are equal after the other repairs, the topmost stays. They are found by their hashes alone.
     """
     respelled = _restore_known_words(unify_spellings(sheet), offices)
-    typed = coerce_numbers(parse_dates(respelled, DATE_COLUMNS, parse_any_date))
-    return typed.groupBy(*SHEET_COLUMNS).agg(F.min("row_id").alias("row_id")).select("row_id", *SHEET_COLUMNS)
+    halves = row_hash(SHEET_COLUMNS)
+    typed = coerce_numbers(parse_dates(respelled, DATE_COLUMNS, parse_any_date)).withColumns(halves)
+    copies = typed.groupBy(*halves).agg(F.min("row_id").alias("topmost"), F.count("*").alias("copies"))
+    marked = typed.join(measured(copies.where(F.col("copies") > 1)), list(halves), "left")
+    return marked.where(F.col("row_id") == F.coalesce("topmost", "row_id")).select("row_id", *SHEET_COLUMNS)
 
 
 def unify_spellings(sheet: DataFrame) -> DataFrame:
