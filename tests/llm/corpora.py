@@ -45,6 +45,5 @@ def by_id(result: DataFrame, *columns: str) -> dict:
 
 def shuffled_bytes(spark: SparkSession) -> int:
     """The bytes that the local session has written to shuffles so far."""
-    context = spark._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleBytesWritten").getCount()
