@@ -5,7 +5,9 @@ Rows of uneven length are held as one flat array and ``offsets``: row ``i`` is `
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice, pairwise
 
 import numpy as np
@@ -107,3 +109,15 @@ def batches_of(rows: Iterator[tuple], size: int = 4096) -> Iterator[pa.RecordBat
     """Rows without nulls as batches, in which whole numbers are longs."""
     while chunk := list(islice(rows, size)):
         yield pa.record_batch({str(number): column for number, column in enumerate(zip(*chunk))})
+
+
+def returns_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a task hand its freed memory back when it ends. Spark keeps the worker, which would otherwise sit on it."""
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return run

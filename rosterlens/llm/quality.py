@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.arrays import GOLDEN, each_row, extend_hashes, tally
+from rosterlens.llm.arrays import GOLDEN, each_row, extend_hashes, returns_memory, tally
 from rosterlens.llm.corpus import one_row_per_id, texts_of
 from rosterlens.llm.staging import keep
 
@@ -75,6 +75,7 @@ def fit_quality_model(
         nothing, share = np.zeros(1 << FEATURE_BITS, np.float32), (n_good + 1) / (n_rows + 2)
         return QualityModel(nothing, nothing, float(np.log(share / (1 - share))), blank_score=share)
 
+    @returns_memory
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _fit_without_fold(pa.Table.from_batches(batches), folds, cost).to_batches()
 
@@ -95,6 +96,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A text that is null, empty or all white space scores 0, unless the model had too few labels to learn anything.
     """
 
+    @returns_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             margins = [model.margin(_features(tokens)) for tokens in each_row(batch["tokens"])]

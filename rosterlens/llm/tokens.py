@@ -13,13 +13,13 @@ import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from rosterlens.llm.arrays import binaries, blocks_of, flatten, offsets_of, ranges
+from rosterlens.llm.arrays import binaries, blocks_of, flatten, offsets_of, ranges, returns_memory
 from rosterlens.llm.corpus import texts_of
 
 # How byte-level BPE splits a text before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 6 << 20
 
 # A text is cut at the space in this string, so no word holds it and it can stand between words.
 _BETWEEN_WORDS = "< >"
@@ -53,6 +53,7 @@ def tokenize(
     if max(vocabulary.size - 1, end_id or 0) > np.iinfo(dtype).max:
         raise ValueError(f"the token ids don't fit into {dtype}")
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches, "text", _BLOCK_BYTES):
             ids, offsets = _encode_texts(block["text"], vocabulary, np.dtype(dtype))
