@@ -142,5 +142,5 @@ def _write_paths(
 
 
 def _quoted(text: str) -> str:
-    """A pattern for exactly this text, which is also valid inside a character class."""
+    """A pattern for exactly this text."""
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)

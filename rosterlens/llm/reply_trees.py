@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.corpus import one_row_per_id, text_or_empty
-from rosterlens.llm.staging import Store, keep, scratch_tables
+from rosterlens.llm.staging import Pile, scratch_tables
 from rosterlens.llm.turns import clean_turns
-from rosterlens.operators.joins import union_all
 from rosterlens.operators.numbering import number_rows
+from rosterlens.storage import scratch_folder, session_folder
 
 MESSAGE = ["conv_id", "message_id"]
 CONTENT = ["conv_id", "content_id"]
@@ -69,40 +69,39 @@ def best_paths(replies: DataFrame, branches: int | None = 1) -> DataFrame:
     every root are on no path. A path's ``score`` is the mean of its messages' scores. ``branch`` ranks from 1: by
     score, nulls last, then the longer path, then the smaller leaf.
     """
-    with scratch_tables(replies.sparkSession, "reply-trees") as store:
+    spark = replies.sparkSession
+    with scratch_tables(spark, "replies") as store, scratch_folder(spark, "reply-links") as folder:
         replies = store(replies)
-        rooted, jumps = _climb(replies, store)
+        rooted, jumps = _climb(replies, Pile(folder))
 
         answered = replies.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         score = F.try_divide("total_score", "n_scores").alias("score")
         leaves = rooted.join(answered, MESSAGE, "anti").select(*MESSAGE, "content_id", score, "n_turns")
-        ends = {"leaf_id": F.col("message_id"), "depth": F.col("n_turns") - 1}
-        found = [keep(_rank(leaves, branches).withColumns(ends), "reply-paths")]
+        found = Pile(session_folder(spark, "reply-paths"))
+        found.add(_rank(leaves, branches).withColumns({"leaf_id": F.col("message_id"), "depth": F.col("n_turns") - 1}))
         # Going from the longest jump to the shortest, each halves the gaps between the messages found so far.
         for power, jump in reversed(list(enumerate(jumps))):
-            depth = (F.col("depth") - 2**power).alias("depth")
-            found.append(keep(union_all(found).join(jump, MESSAGE).select(*PATH, "ancestor.*", depth), "reply-paths"))
-        return union_all(found).select(*PATH, "message_id", "content_id", "depth")
+            leaping = found.rows.where(F.col("depth") >= 2**power).withColumn("depth", F.col("depth") - 2**power)
+            found.add(leaping.join(jump, MESSAGE).select(*PATH, "ancestor.*", "depth"))
+        return found.rows.select(*PATH, "message_id", "content_id", "depth")
 
 
-def _climb(replies: DataFrame, store: Store) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(replies: DataFrame, all_links: Pile) -> tuple[DataFrame, list[DataFrame]]:
     """Each message's sums up to its root, and for each power of two the ``ancestor`` so many replies above."""
     ids = F.struct("message_id", "content_id").alias("ancestor")
     parents = replies.select("conv_id", F.col("message_id").alias("parent_id"), ids)
     own = [F.lit(1).cast("long"), F.col("score").isNotNull().cast("long"), F.coalesce("score", F.lit(0.0))]
     links = replies.join(parents, ["conv_id", "parent_id"], "left").withColumns(dict(zip(_SUMS, own)))
 
-    rooted, jumps, n_climbing = [], [], None
+    jumps, n_climbing, is_rooted = [], None, F.col("ancestor.message_id").isNull()
     while True:
-        links = store(links.select(*MESSAGE, "content_id", "ancestor", *_SUMS))
-        rooted.append(links.where(F.col("ancestor.message_id").isNull()))
-        climbing = links.where(F.col("ancestor.message_id").isNotNull())
-        n_before, n_climbing = n_climbing, climbing.count()
+        climbing = all_links.add(links.select(*MESSAGE, "content_id", "ancestor", *_SUMS)).where(~is_rooted)
+        rooted, n_before, n_climbing = all_links.rows.where(is_rooted), n_climbing, climbing.count()
         # If no link has reached a root, all that are left go round in cycles.
         if n_climbing in (0, n_before):
-            return union_all(rooted), jumps
+            return rooted, jumps
         jumps.append(climbing.select(*MESSAGE, "ancestor"))
-        above = union_all([climbing, *rooted]).select(
+        above = climbing.union(rooted).select(
             "conv_id", F.col("message_id").alias("reached"), F.struct("ancestor", *_SUMS).alias("above")
         )
         doubled = climbing.withColumn("reached", F.col("ancestor.message_id")).join(above, ["conv_id", "reached"])

@@ -47,6 +47,20 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     return _store(rows, f"{session_folder(rows.sparkSession, purpose)}/rows")
 
 
+class Pile:
+    """A table in a new folder that grows step by step. ``rows`` reads all steps so far in a single scan."""
+
+    def __init__(self, folder: str):
+        self._folder, self._paths, self.rows = folder, [], None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store more rows, and return just these."""
+        self._paths.append(f"{self._folder}/{len(self._paths)}")
+        added = _store(rows, self._paths[-1])
+        self.rows = rows.sparkSession.read.schema(added.schema).parquet(*self._paths)
+        return added
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Broadcast a stored table if it measures ``BROADCAST_BYTES`` at most. A larger one is joined by shuffle."""
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
