@@ -11,6 +11,9 @@ hash among its substrings of a fixed width, and neighbouring windows with the sa
 Hashes only route the text; bytes decide. Under a *crowded* anchor, one with too many segments for a shard, equal
 segments are first merged into the earliest. If too many distinct ones are left, as in a line that many documents
 quote, they are routed again by hashes of whole windows, which spreads them evenly.
+
+Segments overlap, so their bytes are sorted about four times. A first round of suffix arrays therefore takes long
+*stretches* that begin alike, which hardly overlap. Only the windows that it doesn't find repeated go on.
 """
 
 from __future__ import annotations
@@ -40,11 +43,15 @@ from rosterlens.llm.suffix_arrays import permuted_lcp, suffix_array
 from rosterlens.operators.joins import union_all
 
 _BLOCK_BYTES = 4 << 20
+_SHARD_BYTES = 1 << 20
+_STRETCH_BYTES = 1 << 10
 _WINDOWS_AT_ONCE = 1 << 15
 _SEGMENTS_AT_ONCE = 1 << 11
 _MARKS_AT_ONCE = 1 << 16
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 
+_RUNS = "doc_id long, start long, end long, text binary"
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) -> DataFrame:
     """Return ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every document.
@@ -56,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) ->
     """
     pieces = texts_of(docs).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession, "repeats") as store:
-        marks = union_all(_mark_windows(pieces, min_bytes, crowd, store))
+        repeated, rest = _sort_out_stretches(pieces, min_bytes, store)
+        marks = union_all([repeated.withColumn("sign", F.lit(1)), *_mark_windows(rest, min_bytes, crowd, store)])
         by_document = marks.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in marks.columns[1:]])
         schema = "doc_id long, starts array<long>, ends array<long>"
         spans = keep(by_document.mapInArrow(lambda batches: _merge_marks(batches, min_bytes), schema), "repeat-spans")
@@ -70,6 +78,35 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 2000) ->
     )
 
 
+def _sort_out_stretches(pieces: DataFrame, window: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Runs of windows that repeat within stretches that begin alike, and pieces that hold all other windows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, "text", _BLOCK_BYTES):
+            data, offsets = flatten(block["text"])
+            eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+            cuts = np.flatnonzero(eights * np.uint64(GOLDEN) < (1 << 64) // _STRETCH_BYTES)
+            first = np.union1d(cuts[np.diff(cuts, prepend=0) > window], offsets[:-1])
+            row = np.searchsorted(offsets, first, side="right") - 1
+            lengths = np.minimum(np.append(first[1:], len(data)) + window - 1, offsets[row + 1]) - first
+            first, row, lengths = (column[lengths >= window] for column in (first, row, lengths))
+            text = binaries(data[ranges(first, lengths)], offsets_of(lengths))
+            yield pa.record_batch({"doc_id": block["doc_id"].take(row), "start": first - offsets[row], "text": text})
+
+    with scratch_tables(pieces.sparkSession, "stretches") as store_briefly:
+        stretches = pieces.where(F.length("text") >= window).mapInArrow(cut, "doc_id long, start long, text binary")
+        opening = F.xxhash64(F.substring("text", 1, window // 3 + 1))
+        stretches = store_briefly(stretches.withColumns({"anchor": opening, "size": F.length("text")}))
+        fits = (F.count("*") > 1) & (F.sum("size") <= _SHARD_BYTES)
+        alike = store_briefly(stretches.groupBy("anchor").agg(fits.alias("fits")).where("fits").select("anchor"))
+        alike = broadcast_if_small(alike, 16)
+
+        shards = clustered(stretches.join(alike, "anchor", "semi"), "anchor")
+        runs = store(shards.mapInArrow(lambda batches: _window_runs(batches, window, with_firsts=True), _RUNS))
+        rest = [stretches.join(alike, "anchor", "anti"), runs.where(F.length("text") > 0)]
+        return runs.where(F.length("text") == 0).drop("text"), store(union_all(rest).select(pieces.columns))
+
+
 def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> Iterator[DataFrame]:
     """Runs of window starts with a ``sign``. The signs add up to 1 for a repeat, and else to 0."""
 
@@ -93,8 +130,7 @@ def _mark_windows(pieces: DataFrame, window: int, crowd: int, store: Store) -> I
         texts = distinct.select("anchor", *pieces.columns)
         thinned = texts.join(shared.where(~is_crowded), "anchor", "semi")
         shards = clustered(with_texts.where("merge = 0").select(texts.columns).union(thinned), "anchor")
-        later = shards.mapInArrow(lambda batches: _later_windows(batches, window), "doc_id long, start long, end long")
-        yield marked(store(later), +1)
+        yield marked(store(shards.mapInArrow(lambda batches: _window_runs(batches, window), _RUNS)), +1)
 
         if (crowded := shared.where(is_crowded)).isEmpty():
             return
@@ -189,13 +225,14 @@ def _first_of_equal(segments: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that also occur earlier in their shard."""
-    for shard in whole_groups(batches, "anchor"):
+def _window_runs(batches: Iterator[pa.RecordBatch], window: int, with_firsts: bool = False) -> Iterator[pa.RecordBatch]:
+    """The runs of windows that also occur earlier in their shard, without text. On request the others, with theirs."""
+    for shard in whole_groups(blocks_of(batches, "text", _SHARD_BYTES), "anchor"):
         # In this order, a window that is earlier in the shard's text is earlier in the corpus.
         shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         data, offsets = flatten(shard["text"])
-        text = np.append(data + np.uint16(1), np.uint16(0))
+        # UTF-8 has no byte 255, so there is mostly room for the final 0 without wider symbols.
+        text = np.pad(data.astype(np.min_scalar_type(int(data.max()) + 1)) + 1, (0, 1))
         suffixes = suffix_array(text)
         groups = np.flatnonzero(permuted_lcp(text, suffixes)[suffixes] < window)
 
@@ -204,11 +241,13 @@ def _later_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         is_first = np.zeros(len(text), bool)
         is_first[np.minimum.reduceat(np.where(is_window[suffixes], suffixes, len(data)), groups)] = True
         # A gap after each segment keeps a run from continuing into the next.
-        start, end = _true_runs(np.insert(is_window & ~is_first, offsets[1:], False))
-        offsets = offsets + np.arange(len(offsets))
-        row = np.searchsorted(offsets, start, side="right") - 1
-        shift = shard["start"].to_numpy()[row] - offsets[row]
-        yield pa.record_batch({"doc_id": shard["doc_id"].take(row), "start": start + shift, "end": end + shift})
+        spaced = offsets + np.arange(len(offsets))
+        for firsts in range(1 + with_firsts):
+            start, end = _true_runs(np.insert(is_window & (is_first == firsts), offsets[1:], False))
+            row, lengths = np.searchsorted(spaced, start, side="right") - 1, (end - start + window - 1) * firsts
+            shift = shard["start"].to_numpy()[row] - spaced[row]
+            place = {"doc_id": shard["doc_id"].take(row), "start": start + shift, "end": end + shift}
+            yield pa.record_batch(place | {"text": binaries(data[ranges(start - row, lengths)], offsets_of(lengths))})
 
 
 def _merge_marks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

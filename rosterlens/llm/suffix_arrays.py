@@ -116,12 +116,14 @@ def _scan(suffixes: np.ndarray, to_fill: np.ndarray, targets: np.ndarray, heads:
         wave = suffixes[start:read]
         into = targets.take(wave)
         movers = (into >= 0).nonzero()[0]
-        # Sorting the bucket and the place in the wave as one number is stable, and faster than an argsort.
-        order = into.take(movers).astype(np.int64) << 32 | movers
-        order.sort()
-        into = order >> 32
+        # NumPy sorts short numbers by radix. Longer ones sort faster with the place in the wave as their low bits.
+        if len(heads) <= 1 << 16:
+            movers = movers.take(into.take(movers).astype(np.uint16).argsort(kind="stable"))
+        else:
+            movers = np.sort(into.take(movers).astype(np.int64) << 32 | movers) & 0xFFFFFFFF
+        into = into.take(movers)
         runs = run_offsets(into)
         reached, counts = into[runs[:-1]], runs[1:] - runs[:-1]
         places = (heads[reached] - runs[:-1]).repeat(counts) + np.arange(len(into))
-        suffixes[places], flags[places] = wave[order & 0xFFFFFFFF] - 1, 0
+        suffixes[places], flags[places] = wave.take(movers) - 1, 0
         heads[reached] += counts

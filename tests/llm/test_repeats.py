@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rosterlens.llm import repeats
 from rosterlens.llm.queries import repeat_report
 from rosterlens.llm.repeats import remove_repeats
 from rosterlens.llm.suffix_arrays import permuted_lcp, suffix_array
@@ -47,6 +48,11 @@ def test_suffix_arrays_with_large_buckets(alphabet):
     assert_sorted_with_prefixes(symbols + symbols[:700])
 
 
+def test_a_suffix_array_over_many_symbols():
+    text = np.append(np.random.default_rng(0).choice([1, 2, 70_000, 70_001], 3000), 0)
+    assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: text[start:].tolist())
+
+
 @pytest.mark.parametrize("window, crowd", [(100, 2000), (100, 2), (8, 5), (1, 1)])
 def test_removal_equals_a_plain_search(spark, as_on_a_cluster, window, crowd):
     draw, source = random.Random(window), prose(1, 400, "abcdéf😀")
@@ -71,6 +77,19 @@ def test_merged_copies_keep_their_inner_and_partial_repeats(spark, as_on_a_clust
     assert found == dict(plain_removal(texts, 100))
 
 
+def test_without_common_prefixes_no_repeat_is_found(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "permuted_lcp", lambda text, suffixes: np.zeros(len(text), int))
+    docs = documents(spark, numbered(*[prose(6, 2000)] * 5))
+    assert set(by_id(remove_repeats(docs), "kept").values()) == {prose(6, 2000).encode()}
+
+
+def test_more_copies_than_fit_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_SHARD_BYTES", 3000)
+    texts = numbered(*[f"{number % 7} {prose(7, 300)} {number}" for number in range(40)])
+    found = by_id(remove_repeats(documents(spark, texts), crowd=20), "n_bytes", "spans", "kept")
+    assert found == dict(plain_removal(texts, 100))
+
+
 def test_report_on_the_sample(spark, sample_dir):
     expected = {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
