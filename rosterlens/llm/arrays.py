@@ -77,6 +77,13 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values)])
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of so many bytes from each start. They may overlap."""
+    view = memoryview(data)
+    joined = b"".join([view[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())])
+    return binaries(np.frombuffer(joined, np.uint8), offsets_of(lengths))
+
+
 def blocks_of(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches evenly into blocks with up to about ``size`` values or bytes in a column. Rows stay whole."""
     for batch in filter(len, batches):

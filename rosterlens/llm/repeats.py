@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.arrays import (
     GOLDEN,
-    binaries,
     blocks_of,
     each_row,
+    excerpts,
     flatten,
     lists,
-    offsets_of,
     ranges,
     run_offsets,
     whole_groups,
@@ -44,6 +43,7 @@ from rosterlens.operators.joins import union_all
 
 _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 1 << 20
+_CUT_BYTES = 1 << 18
 _STRETCH_BYTES = 1 << 10
 _WINDOWS_AT_ONCE = 1 << 15
 _SEGMENTS_AT_ONCE = 1 << 11
@@ -82,7 +82,7 @@ def _sort_out_stretches(pieces: DataFrame, window: int, store: Store) -> tuple[D
     """Runs of windows that repeat within stretches that begin alike, and pieces that hold all other windows."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, "text", _BLOCK_BYTES):
+        for block in blocks_of(batches, "text", _CUT_BYTES):
             data, offsets = flatten(block["text"])
             eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
             cuts = np.flatnonzero(eights * np.uint64(GOLDEN) < (1 << 64) // _STRETCH_BYTES)
@@ -90,7 +90,7 @@ def _sort_out_stretches(pieces: DataFrame, window: int, store: Store) -> tuple[D
             row = np.searchsorted(offsets, first, side="right") - 1
             lengths = np.minimum(np.append(first[1:], len(data)) + window - 1, offsets[row + 1]) - first
             first, row, lengths = (column[lengths >= window] for column in (first, row, lengths))
-            text = binaries(data[ranges(first, lengths)], offsets_of(lengths))
+            text = excerpts(data, first, lengths)
             yield pa.record_batch({"doc_id": block["doc_id"].take(row), "start": first - offsets[row], "text": text})
 
     with scratch_tables(pieces.sparkSession, "stretches") as store_briefly:
@@ -147,23 +147,26 @@ def _segments(pieces: DataFrame, window: int, width: int) -> DataFrame:
     """Each piece's segments, as runs of window starts. ``times`` is 2 if the anchor recurs within the segment."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches, "text", _BLOCK_BYTES):
-            owners, parts = [], []
-            for row, data in enumerate(each_row(block["text"])):
-                for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-                    owners.append((row, first))
-                    parts.append(_anchor_runs(data[first : first + _WINDOWS_AT_ONCE + window - 1], window, width))
-            if parts:
-                row, first = np.repeat(owners, [len(part[0]) for part in parts], axis=0).T
-                anchor, start, end, times = map(np.concatenate, zip(*parts))
-                doc_id, piece = block["doc_id"].to_numpy()[row], block["start"].to_numpy()[row]
-                columns = [anchor.view(np.int64), doc_id, piece, piece + first + start, piece + first + end, times]
+        # Short pieces are hashed together, and the windows that reach from one into the next are dropped afterwards.
+        for block in blocks_of(batches, "text", _WINDOWS_AT_ONCE // 2):
+            data, offsets = flatten(block["text"])
+            doc_ids, piece_starts = block["doc_id"].to_numpy(), block["start"].to_numpy()
+            window_ends = offsets[1:] - window + 1
+            for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+                part, breaks = data[first : first + _WINDOWS_AT_ONCE + window - 1], np.append(offsets, window_ends)
+                runs = _anchor_runs(part, window, width, breaks - first)
+                row = np.searchsorted(offsets, first + runs[1], side="right") - 1
+                inside = first + runs[1] < window_ends[row]
+                anchor, start, end, times, row = (column[inside] for column in (*runs, row))
+                shift = piece_starts[row] + first - offsets[row]
+                columns = [anchor.view(np.int64), doc_ids[row], piece_starts[row], start + shift, end + shift, times]
                 yield pa.record_batch(columns, ["anchor", "doc_id", "piece", "start", "end", "times"])
 
     return pieces.mapInArrow(cut, "anchor long, doc_id long, piece long, start long, end long, times long")
 
 
-def _anchor_runs(data: np.ndarray, window: int, width: int) -> tuple[np.ndarray, ...]:
+def _anchor_runs(data: np.ndarray, window: int, width: int, breaks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchor, start, end and times of each run of windows with one anchor. No run crosses a break."""
     hashes = (data + np.uint64(1)) * np.uint64(GOLDEN)
     for covered, step in _doublings(width):
         hashes = hashes[:-step] * np.uint64(pow(GOLDEN, covered, 1 << 64)) + hashes[step:]
@@ -175,7 +178,9 @@ def _anchor_runs(data: np.ndarray, window: int, width: int) -> tuple[np.ndarray,
     position = (least & _POSITION_BITS).view(np.int64)
 
     anchors = hashes[position]
-    edges = run_offsets(anchors)
+    is_edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
+    is_edge.put(breaks, True, mode="clip")
+    edges = np.flatnonzero(is_edge)
     # Only periodic text keeps an anchor for longer. Cutting its runs up keeps every segment short.
     if (lengths := edges[1:] - edges[:-1]).max() > choices:
         parts = -(-lengths // choices)
@@ -204,7 +209,7 @@ def _candidate_texts(pieces: DataFrame, candidates: DataFrame, window: int) -> D
             doc_id, first_byte = block["doc_id"].to_numpy()[row], offsets[row] + start - block["piece"].to_numpy()[row]
             for first in range(0, len(row), _SEGMENTS_AT_ONCE):
                 some = slice(first, first + _SEGMENTS_AT_ONCE)
-                text = binaries(data[ranges(first_byte[some], lengths[some])], offsets_of(lengths[some]))
+                text = excerpts(data, first_byte[some], lengths[some])
                 columns = [anchor[some], text, times[some], merge[some], doc_id[some], start[some]]
                 yield pa.record_batch(columns, ["anchor", "text", "times", "merge", "doc_id", "start"])
 
@@ -247,7 +252,7 @@ def _window_runs(batches: Iterator[pa.RecordBatch], window: int, with_firsts: bo
             row, lengths = np.searchsorted(spaced, start, side="right") - 1, (end - start + window - 1) * firsts
             shift = shard["start"].to_numpy()[row] - spaced[row]
             place = {"doc_id": shard["doc_id"].take(row), "start": start + shift, "end": end + shift}
-            yield pa.record_batch(place | {"text": binaries(data[ranges(start - row, lengths)], offsets_of(lengths))})
+            yield pa.record_batch(place | {"text": excerpts(data, start - row, lengths)})
 
 
 def _merge_marks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -18,26 +18,16 @@ _SHORT_WAVE = 100
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in sorted order, in linear time."""
+    """The starts of all suffixes in sorted order."""
     if len(text) == 1:
         return np.zeros(1, np.int64)
-    run_ends = np.flatnonzero(text[:-1] != text[1:])
-    smaller = np.append(np.repeat(text[run_ends] < text[run_ends + 1], np.diff(run_ends, prepend=-1)), True)
+    smaller = np.append(text[:-1] < text[1:], True)
+    # In a run of equal symbols, every suffix is of the kind of the last one.
+    level = np.flatnonzero(text[:-1] == text[1:])
+    runs = run_offsets(level - np.arange(len(level)))
+    smaller[level] = smaller[level[runs[1:] - 1] + 1].repeat(np.diff(runs))
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-
-    # Inducing from the leftmost-smaller suffixes in any order sorts the substrings between them.
-    induce = _inducer(text, smaller)
-    rough = induce(np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF)
-    numbers = np.full(len(text), -1, np.int32)
-    numbers[leftmost] = np.arange(len(leftmost))
-    numbers = numbers[rough]
-    order = numbers[numbers >= 0]
-    names = _name_substrings(text, leftmost[order], np.diff(leftmost, append=len(text) - 1)[order] + 1)
-    if names[-1] + 1 < len(names):
-        reduced = np.empty_like(names)
-        reduced[order] = names
-        order = suffix_array(reduced)
-    return induce(leftmost[order])
+    return _induce(text, smaller, leftmost.take(_break_ties(_rank_substrings(text, leftmost))))
 
 
 def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -61,17 +51,50 @@ def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(ends) - np.arange(len(text))
 
 
-def _name_substrings(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Number sorted substrings from 0, giving equal ones the same number."""
-    is_new = lengths[1:] != lengths[:-1]
-    alike = np.flatnonzero(~is_new)
-    differs = text[ranges(starts[alike], lengths[alike])] != text[ranges(starts[alike + 1], lengths[alike])]
-    is_new[alike] = np.logical_or.reduceat(differs, offsets_of(lengths[alike])[:-1])
-    return offsets_of(is_new)
+def _rank_substrings(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the substring from each leftmost-smaller suffix to the next one, how many others sort before it.
 
+    As many symbols as fit into a machine word are compared at once, and only ties go on. A substring ends on a
+    smaller suffix, so it sorts after any longer one that begins with it.
+    """
+    lasts, beyond = np.append(starts[1:], starts[-1]), np.int64(text.max()) + 1
+    bits = int(beyond).bit_length()
+    ranks, tied, depth = np.zeros(len(starts), np.int64), np.arange(len(starts)), 0
+    while len(tied):
+        before, first, last = ranks.take(tied), starts.take(tied), lasts.take(tied)
+        keys = before.copy()
+        for _ in range((63 - int(before[-1]).bit_length()) // bits):
+            at, depth = first + depth, depth + 1
+            keys <<= bits
+            keys |= np.maximum(text.take(at, mode="clip"), (at > last) * beyond)
+        order = keys.argsort()
+        tied, keys = tied.take(order), keys.take(order)
+        old, new = run_offsets(before), run_offsets(keys)
+        sizes = np.diff(new)
+        ranks[tied] = before - old[:-1].repeat(np.diff(old)) + new[:-1].repeat(sizes)
+        tied = tied[(sizes > 1).repeat(sizes) & (keys & (1 << bits) - 1 != beyond)]
+    return ranks
+
+
+def _break_ties(ranks: np.ndarray) -> np.ndarray:
+    """The order of the leftmost-smaller suffixes, from the suffix array of their substrings' ranks.
+
+    A rank that occurs once ends every comparison, so of several in a row only the first enters the recursion.
+    """
+    order = np.empty_like(ranks)
+    order[ranks] = np.arange(len(ranks))
+    counts = np.bincount(ranks, minlength=len(ranks))
+    if (tied := counts.take(ranks) > 1).any():
+        needed = tied | np.roll(tied, 1) | (ranks == 0)
+        kept, is_open = np.flatnonzero(needed), np.ones(len(ranks), bool)
+        is_open[ranks[~needed]] = False
+        names = offsets_of(is_open & (counts > 0))
+        order[is_open] = kept.take(suffix_array(names.take(ranks.take(kept))))
+    return order
 
-def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that induces the order of all suffixes from seeds that are sorted at least by their first symbol.
+
+def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The order of all suffixes, from that of the leftmost-smaller ones, in two linear scans.
 
     A bucket holds the suffixes that start with one symbol, the larger ones first. With the seeds at their buckets'
     ends, an upward scan places the larger suffixes. A downward scan, which is an upward one in a mirror, then places
@@ -82,19 +105,16 @@ def _inducer(text: np.ndarray, smaller: np.ndarray) -> Callable[[np.ndarray], np
     buckets = offsets_of(part_sizes)[::2]
     holds_smaller = np.repeat(np.arange(len(part_sizes)) % 2 == 1, part_sizes)
     # Suffix 0 has no predecessor, so it can stand in a slot that is to induce nothing.
-    upwards, downwards = np.full((2, len(text)), -1, np.int32)
+    upwards, downwards = np.full((2, len(text)), -1, np.min_scalar_type(-len(buckets)))
     upwards[1:] = symbols[:-1] | -kinds[:-1]
     downwards[1:] = (len(buckets) - 2 - symbols[:-1]) | (kinds[:-1] - 1)
 
-    def induce(seeds: np.ndarray) -> np.ndarray:
-        seed_counts = np.bincount(symbols[seeds], minlength=len(buckets) - 1)
-        suffixes = np.zeros(len(text), np.int64)
-        suffixes[ranges(buckets[1:] - seed_counts, seed_counts)] = seeds
-        _scan(suffixes, ~holds_smaller, upwards, buckets.copy())
-        _scan(suffixes[:0:-1], holds_smaller[:0:-1], downwards, len(text) - buckets[::-1])
-        return suffixes
-
-    return induce
+    seed_counts = np.bincount(text.take(seeds), minlength=len(buckets) - 1)
+    suffixes = np.zeros(len(text), np.int64)
+    suffixes[ranges(buckets[1:] - seed_counts, seed_counts)] = seeds
+    _scan(suffixes, ~holds_smaller, upwards, buckets.copy())
+    _scan(suffixes[:0:-1], holds_smaller[:0:-1], downwards, len(text) - buckets[::-1])
+    return suffixes
 
 
 def _scan(suffixes: np.ndarray, to_fill: np.ndarray, targets: np.ndarray, heads: np.ndarray) -> None:

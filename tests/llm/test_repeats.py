@@ -53,6 +53,12 @@ def test_a_suffix_array_over_many_symbols():
     assert suffix_array(text).tolist() == sorted(range(len(text)), key=lambda start: text[start:].tolist())
 
 
+def test_substrings_that_differ_only_after_many_machine_words():
+    draw = random.Random(3)
+    slopes = [[1, *[9] * draw.choice([6, 7, 30, 31]), *[draw.randint(2, 4)] * draw.choice([1, 20])] for _ in range(60)]
+    assert_sorted_with_prefixes([symbol for slope in slopes for symbol in slope] + [255] * 40)
+
+
 @pytest.mark.parametrize("window, crowd", [(100, 2000), (100, 2), (8, 5), (1, 1)])
 def test_removal_equals_a_plain_search(spark, as_on_a_cluster, window, crowd):
     draw, source = random.Random(window), prose(1, 400, "abcdéf😀")
@@ -77,6 +83,15 @@ def test_merged_copies_keep_their_inner_and_partial_repeats(spark, as_on_a_clust
     assert found == dict(plain_removal(texts, 100))
 
 
+def test_where_texts_are_cut_for_hashing_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_WINDOWS_AT_ONCE", 300)
+    source, draw = prose(8, 600), random.Random(8)
+    sizes = draw.choices([1, 19, 20, 21, 60, 900], k=80)
+    texts = numbered(*[source[(start := draw.randrange(1500)) : start + size] for size in sizes])
+    found = by_id(remove_repeats(documents(spark, texts), 20), "n_bytes", "spans", "kept")
+    assert found == dict(plain_removal(texts, 20))
+
+
 def test_without_common_prefixes_no_repeat_is_found(spark, monkeypatch):
     monkeypatch.setattr(repeats, "permuted_lcp", lambda text, suffixes: np.zeros(len(text), int))
     docs = documents(spark, numbered(*[prose(6, 2000)] * 5))
