@@ -2,7 +2,8 @@
 
 Pieces of equal length are interchangeable, so the plan is made from the histogram of lengths, whose size depends
 on the capacity and not on the corpus. It is one plan for all pieces, however they are partitioned. A piece then
-finds its place from its rank among the pieces of its length.
+finds its place from its rank among the pieces of its length. The places are sent to where the pieces are stored, so
+token ids are shuffled only once, when the sequences are assembled.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.llm.staging import keep
+from rosterlens.llm.lots import ROW, add_to_lots, keep_in_lots
 from rosterlens.operators.numbering import number_rows
 from rosterlens.sources.tables import literal_table
 
@@ -39,26 +40,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold ``capacity`` tokens at most. Among
     pieces of equal length the lower ``doc_id`` and ``piece`` are placed first. A piece without tokens is left out,
-    and one above the capacity is an error.
+    one above the capacity is an error, and a repeated one gets a place for each of its rows.
     """
-    pieces = keep(pieces.drop("sequence_id", "offset").where(F.col("length") > 0), "pieces")
+    pieces = keep_in_lots(pieces.drop("sequence_id", "offset").where(F.col("length") > 0), "pieces")
     histogram = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     if capacity + 1 in histogram:
         raise ValueError(f"a piece is longer than the capacity of {capacity}")
     slots = literal_table(pieces.sparkSession, _slots(plan_layouts(histogram, capacity)), _SLOTS)
 
-    ranked = number_rows(pieces.select("doc_id", "piece", "length"), ["doc_id", "piece"], "rank", within=["length"])
+    order = ["doc_id", "piece", ROW]
+    ranked = number_rows(pieces.select(*order, "length"), order, "rank", within=["length"])
     places = (
         ranked.join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
-            "doc_id",
-            "piece",
+            ROW,
             "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
             "first_offset + (rank - first_rank) % copies * length AS offset",
         )
     )
-    return pieces.join(places, ["doc_id", "piece"])
+    return add_to_lots(pieces, places)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ BROADCAST_BYTES = 32 << 20
 _FILTER_WORDS = 1 << 19
 
 # Some rows hold arrays of megabytes. Small row groups, checked from the first row on, bound a reader's memory.
-_PARQUET = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 # Releasing shuffle files is a setting of the whole session, so the last write to finish switches it back.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -94,7 +94,7 @@ def clustered(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_PARQUET).parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rosterlens.llm.packing import assemble_sequences, pack_pieces, plan_layouts
 from rosterlens.llm.queries import packed_pieces
 from rosterlens.llm.tokens import default_tokenizer_file, tokenize
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts
+from rosterlens.sources.tables import literal_table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose, sample_texts, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +113,16 @@ def test_sequences_give_the_documents_back(spark, encode):
     assert rebuilt == {doc_id: [*encode(text), 0] for doc_id, text in texts.items()}
 
 
+def test_token_ids_are_shuffled_only_to_assemble_the_sequences(spark, as_on_a_cluster):
+    draw = random.Random(2)
+    rows = [(n, 0, length, draw.randbytes(4 * length)) for n, length in enumerate(draw.choices(range(1, 2049), k=1500))]
+    pieces, size = literal_table(spark, rows, "doc_id long, piece int, length long, ids binary"), F.sum(F.length("ids"))
+    total, before = sum(len(row[-1]) for row in rows), shuffled_bytes(spark)
+    packed = pack_pieces(pieces)
+    assert packed.agg(size, F.max("offset")).first()[0] == total and shuffled_bytes(spark) - before < 0.1 * total
+    assert assemble_sequences(packed).agg(size).first()[0] == total and shuffled_bytes(spark) - before < 1.2 * total
+
+
 def test_a_piece_above_the_capacity_is_refused(spark):
     with pytest.raises(ValueError, match="longer than"):
         pack_pieces(tokenize(documents(spark, {1: prose(1, 50)})), 8)
