@@ -51,14 +51,18 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    A base rule's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])))
 
     docs = read_corpus_table(spark, data_dir)
     counts = {f"n_{rule.kind}": F.count_if(F.col("kind") == rule.kind) for rule in BASE_RULES}
-    spans = F.sort_array(F.collect_list(F.struct("start", "rule", "kind", "end"))).alias("spans")
+    start = F.when(F.col("rule") < len(BASE_RULES), F.col("match_start")).otherwise(F.col("start")).alias("start")
+    spans = F.sort_array(F.collect_list(F.struct(start, "rule", "kind", "end"))).alias("spans")
     found = find_secrets(docs).groupBy("doc_id").agg(spans, *[count.alias(name) for name, count in counts.items()])
     digest = F.sha2(listed(F.filter("spans", lambda span: span["rule"] < len(BASE_RULES))), 256)
     report = texts_of(docs).select("doc_id").join(found, "doc_id", "left").fillna(0)

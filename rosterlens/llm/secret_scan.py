@@ -61,7 +61,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per secret: ``doc_id``, ``rule`` (its place in ``rules``), ``kind``, ``start`` and ``end``.
 
     Positions count code points from 0, and the end is exclusive. Each rule's matches are leftmost and don't
-    overlap; those of different rules may. A null or empty text has none.
+    overlap; those of different rules may. A null or empty text has none. A last column, ``match_start``, tells where
+    the whole match begins, with the lead in front of the secret.
     """
     texts = texts_of(docs)
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
@@ -83,7 +84,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     kind, least = (F.lit([getattr(rule, name) for rule in rules])[F.col("rule")] for name in ("kind", "min_length"))
     secret_length = F.col("length") - F.col("lead")
     located = union_all(matches).withColumn("end", end).where(secret_length >= least)
-    return located.select("doc_id", "rule", kind.alias("kind"), (F.col("end") - secret_length).alias("start"), "end")
+    starts = {"start": F.col("end") - secret_length, "match_start": F.col("end") - F.col("length")}
+    return located.withColumns(starts).select("doc_id", "rule", kind.alias("kind"), "start", "end", "match_start")
 
 
 def trigram_postings(texts: DataFrame, trigrams: Collection[str]) -> DataFrame:

@@ -18,9 +18,9 @@ ACCESS_KEY = "AKIA" + "TEST" * 4
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 
-def plain_spans(text):
+def plain_spans(text, assign_group=2):
     text = text or ""
-    spans = [("assign", *match.span(2)) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
+    spans = [("assign", *match.span(assign_group)) for match in ASSIGN.finditer(text) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -106,7 +106,21 @@ def test_report_on_the_sample(spark, sample_dir):
         return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     found = by_id(secret_report(spark, sample_dir), "n_assign", "n_access", "n_hex", "base_sha256")
-    assert found == {doc_id: expected(plain_spans(text)) for doc_id, text in sample_texts(sample_dir).items()}
+    texts = sample_texts(sample_dir)
+    assert found == {doc_id: expected(plain_spans(text, assign_group=0)) for doc_id, text in texts.items()}
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    listed = {
+        None: "",
+        "token=1234567": "",
+        '😀 "Password" : "12345678"': "assign:3:24",
+        f"token={ACCESS_KEY}": "assign:0:26,access:6:26",
+        f"{'0' * 32}api_key={'f' * 32}": "hex:0:33,assign:32:72,hex:40:72",
+    }
+    write_table(documents(spark, dict(enumerate(listed))), f"{tmp_path}/documents.parquet")
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in listed.values()]
+    assert by_id(secret_report(spark, str(tmp_path)), "spans", "base_sha256") == dict(enumerate(expected))
 
 
 def test_texts_without_candidates_are_not_shuffled(spark, tmp_path, as_on_a_cluster):
