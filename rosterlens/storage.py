@@ -18,6 +18,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlens.file_stretches import BLOCK_STORAGE, pack_lines, write_blocks
+
 # The file system and path of every folder that this application made and may remove.
 _own_folders: dict[str, tuple] = {}
 
@@ -171,27 +173,52 @@ def read_file(spark: SparkSession, location: str) -> str:
 def write_one_file(lines: DataFrame, location: str) -> None:
     """Write sorted lines as a single file, which takes the place of an earlier one only once it is complete.
 
-    Where the file system can chain files without copying them, as HDFS can, every task writes its own stretch.
-    Elsewhere a file has one writer, so one task streams the sorted ranges into it.
+    Every task sorts its own stretch. Many tasks write as well where the file system is mounted, or can chain files
+    without copying them, as HDFS can. Elsewhere a file has one writer, so one task streams the stored stretches.
     """
     spark = lines.sparkSession
     with scratch_folder(spark, "_draft", posixpath.dirname(location)) as drafts:
-        file_system, folder = _locate(spark, f"{drafts}/parts")
-        can_chain = file_system.hasPathCapability(folder, "fs.capability.paths.concat")
-        writer = (lines if can_chain else lines.coalesce(1)).write.option("maxRecordsPerFile", 0)
-        writer.text(f"{drafts}/parts", compression="none")
-
-        written = [status.getPath() for status in file_system.listStatus(folder) if status.getLen()]
-        parts = {int(name[1]): path for path in written if (name := re.match(r"part-(\d+)", path.getName()))}
-        _, whole = _locate(spark, f"{drafts}/parts/whole")
-        file_system.create(whole).close()
-        if len(parts) == 1:
-            [whole] = parts.values()
-        elif parts:
-            file_system.concat(whole, _java_array(spark, "Path", [parts[number] for number in sorted(parts)]))
+        file_system, folder = _locate(spark, drafts)
+        whole = None
+        if file_system.hasPathCapability(folder, "fs.capability.paths.concat"):
+            whole = _write_chained(lines, drafts)
+        elif file_system.getUri().getScheme() == "file":
+            whole = _write_in_place(lines, drafts, location)
+        if whole is None:
+            # Unless the stretches are stored first, merging them moves all their sorts into the one task.
+            whole = _write_chained(checkpoint(lines).coalesce(1), drafts)
         _rename(spark, whole, location, "OVERWRITE")
 
 
+def _write_chained(lines: DataFrame, drafts: str):
+    spark = lines.sparkSession
+    file_system, folder = _locate(spark, f"{drafts}/parts")
+    lines.write.option("maxRecordsPerFile", 0).text(f"{drafts}/parts", compression="none")
+
+    written = [status.getPath() for status in file_system.listStatus(folder) if status.getLen()]
+    parts = {int(name[1]): path for path in written if (name := re.match(r"part-(\d+)", path.getName()))}
+    _, whole = _locate(spark, f"{drafts}/parts/whole")
+    file_system.create(whole).close()
+    if len(parts) == 1:
+        [whole] = parts.values()
+    elif parts:
+        file_system.concat(whole, _java_array(spark, "Path", [parts[number] for number in sorted(parts)]))
+    return whole
+
+
+def _write_in_place(lines: DataFrame, drafts: str, location: str):
+    spark, (parent, name) = lines.sparkSession, posixpath.split(location)
+    file_system, whole = _locate(spark, f"{drafts}/whole")
+    mounted = file_system.makeQualified(whole).getParent().toUri().getPath()
+    blocks = write_table(pack_lines(lines), f"{drafts}/blocks", **BLOCK_STORAGE)
+    if not write_blocks(blocks, f"{mounted}/whole"):
+        return None
+    if exists(spark, f"{parent}/.{name}.crc"):
+        # Hadoop would hold the new file to the earlier one's checksums. The rename replaces them with none.
+        open(f"{mounted}/.whole.crc", "xb").close()
+    return whole
+
+
 def _rename(spark: SparkSession, path, location: str, mode: str) -> None:
     file_system, target = _locate(spark, location)
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -6,8 +6,10 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from rosterlens import file_stretches
 from rosterlens.plans.exports import json_array_round_trip
 from rosterlens.schema import SHEET_COLUMNS, SHEET_HEADERS
 from rosterlens.session import settings
@@ -16,6 +18,7 @@ from rosterlens.sinks.periods import PeriodOutputs
 from rosterlens.sources.file_blocks import join_fragments, read_fragments
 from rosterlens.sources.json_arrays import read_array_elements
 from rosterlens.sources.tables import read_roster
+from rosterlens.storage import read_file, write_one_file
 from tests.support.compare import in_order, rows_of
 from tests.support.file_systems import hadoop_settings, in_ranges, mount
 from tests.support.small_roster import PERIOD, SITES
@@ -136,6 +139,38 @@ def test_a_rerun_replaces_the_file_only_if_it_succeeds(spark, tmp_path):
     assert [json.loads(file.read_text()) for file in tmp_path.rglob("[!.]*.*")] == [[]]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_no_task_sorts_the_whole_file(spark, tmp_path, as_on_a_cluster, is_mounted):
+    task = F.udf(lambda: TaskContext.get().partitionId(), "int").asNondeterministic()
+    numbers = spark.range(4000).orderBy(F.desc("id"))
+    lines = numbers.select(F.concat_ws(" ", "id", task(), F.lit("é😀" * 500)).alias("line"))
+    write_one_file(lines, f"{tmp_path if is_mounted else mount(spark, tmp_path)}/a b%20/lines")
+
+    ids, tasks, texts = zip(*map(str.split, (tmp_path / "a b%20/lines").read_text("utf-8").splitlines()))
+    assert list(map(int, ids)) == list(range(3999, -1, -1)) and set(texts) == {"é😀" * 500}
+    assert max(map(tasks.count, set(tasks))) < len(ids) / 4
+
+
+def test_blocks_reach_their_places_in_any_order(spark, tmp_path):
+    blocks = file_stretches.pack_lines(spark.range(0, 20, 1, 12).select(F.col("id").cast("string")))
+    assert file_stretches.write_blocks(blocks.repartition(3, "data"), str(tmp_path / "lines"))
+    assert (tmp_path / "lines").read_text() == "".join(f"{number}\n" for number in range(20))
+
+
+def test_a_mount_that_loses_writes_still_gets_the_whole_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_stretches, "_write", lambda file, data: True)
+    write_one_file(spark.range(3).select(F.col("id").cast("string")), str(tmp_path / "lines"))
+    assert (tmp_path / "lines").read_text() == "0\n1\n2\n"
+
+
+def test_the_checksums_of_a_replaced_file_do_not_outlive_it(spark, tmp_path):
+    spark.createDataFrame([["earlier"]]).coalesce(1).write.text(str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("part-*")
+    assert file.with_name(f".{file.name}.crc").exists()
+    write_one_file(spark.range(3).select(F.col("id").cast("string")), str(file))
+    assert read_file(spark, str(file)) == "0\n1\n2\n"
+
+
 def test_a_sheet_without_an_order_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="row_id"):
         write_json_array(frame(spark, SITES).withColumn("row_id", F.lit(1)), PeriodOutputs(str(tmp_path), PERIOD))
